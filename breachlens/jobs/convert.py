@@ -1,0 +1,71 @@
+"""Portal exports to unified breach CSV files. The output folder must not exist yet."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from breachlens.plans import portal
+from breachlens.session import concurrently
+from breachlens.sources.csv_documents import CsvDocuments, write_csv
+from breachlens.sources.scratch import cached, materialize
+
+log = logging.getLogger(__name__)
+
+# An export is written as one file per 2 ** 22 record numbers, so a huge one is shared by tasks.
+_PART_BITS = 22
+
+
+@dataclass(frozen=True)
+class Conversion:
+    """What a conversion wrote."""
+
+    rows: DataFrame
+    rows_written: int
+    unusable_files: int = 0
+
+
+def convert_exports(
+    exports: CsvDocuments, output: str, source_url: str = portal.PORTAL_URL
+) -> Conversion:
+    """Write each usable export to ``<output>/breaches/file_id=<id>``.
+
+    The others are listed in ``<output>/unusable`` as JSON, with missing roles and found headers.
+    """
+    spark = exports.files.sparkSession
+
+    def write_breaches() -> DataFrame:
+        with cached(portal.read_disclosures(exports)) as disclosures:
+            converted = materialize(portal.convert_disclosures(disclosures, source_url), "converted")
+        # Opening many small files takes longer than filling them, so don't let tasks be merged.
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = converted.repartition(writers, "file_id", F.shiftright("record_no", _PART_BITS))
+        columns = ["file_id", *portal.CONVERTED_COLUMNS]
+        in_order = parts.sortWithinPartitions("file_id", "record_no").select(*columns)
+        write_csv(in_order, f"{output}/breaches", "file_id")
+        return converted.select(*columns)
+
+    def write_unusable() -> int:
+        with cached(portal.unusable_exports(exports)) as unusable:
+            unusable.write.json(f"{output}/unusable")
+            return unusable.count()
+
+    rows, unusable_files = concurrently(spark, [write_breaches, write_unusable])
+    if unusable_files:
+        log.warning("%d exports lack a needed column; see %s/unusable", unusable_files, output)
+    return _reported(Conversion(rows, rows.count(), unusable_files), output)
+
+
+def convert_archive(
+    archive: DataFrame, output: str, source_url: str = portal.PORTAL_URL
+) -> Conversion:
+    """Write one very large export, already split into cells, to ``<output>/breaches``."""
+    rows = materialize(portal.convert_archive(archive, source_url), "converted")
+    write_csv(rows.select(*portal.CONVERTED_COLUMNS), f"{output}/breaches")
+    return _reported(Conversion(rows, rows.count()), output)
+
+
+def _reported(conversion: Conversion, output: str) -> Conversion:
+    log.info("Wrote %d converted rows to %s/breaches", conversion.rows_written, output)
+    return conversion

@@ -1,0 +1,77 @@
+"""Listings and small files on any file system that Spark can reach: HDFS, object stores, local."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_VERSIONS = "_versions"
+
+
+def require_input(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless the path, which may be a glob, names something."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.globStatus(location):
+        raise FileNotFoundError(f"Input path does not exist: {path}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file rather than a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same from any working directory."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if the folder is missing."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def fresh_name(label: str) -> str:
+    """A file or folder name that no other run uses."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
+    """The number and content of the newest record published in a folder, or 0 and ``None``."""
+    stems = (name.removesuffix(".json") for name in list_names(spark, f"{folder}/{_VERSIONS}"))
+    number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+    if number == 0:
+        return 0, None
+    filesystem, location = _locate(spark, _version_path(folder, number))
+    stream = filesystem.open(location)
+    try:
+        return number, json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish_version(spark: SparkSession, folder: str, number: int, record: dict[str, Any]) -> None:
+    """Make a record appear whole or not at all, by writing it aside and renaming it."""
+    filesystem, target = _locate(spark, _version_path(folder, number))
+    _, draft = _locate(spark, f"{folder}/{_VERSIONS}/{fresh_name('draft')}")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(json.dumps(record, indent=1).encode())
+    finally:
+        stream.close()
+    if filesystem.exists(target) or not filesystem.rename(draft, target):
+        raise FileExistsError(f"Another writer published version {number} of {folder} first")
+
+
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/{_VERSIONS}/{number:08d}.json"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

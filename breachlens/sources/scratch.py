@@ -1,0 +1,50 @@
+"""Intermediate results, kept where they outlive a lost executor."""
+
+import functools
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from breachlens.sources.filesystem import fresh_name
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a session that runs on one machine may leave the setting unset.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        shared = _own_temporary_folder().name
+    return f"{shared.rstrip('/')}/breachlens-{context.applicationId}/{fresh_name(label)}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows now and return them as a written table, without their lineage.
+
+    Later steps read just the columns they need from it, and Spark chooses joins by its real size.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions of one block. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@functools.cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself and removes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="breachlens-", ignore_cleanup_errors=True)

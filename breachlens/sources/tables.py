@@ -1,0 +1,223 @@
+"""The stored tables: columns, keys, required values and defaults."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Columns = Mapping[str, str]
+
+
+def ddl(columns: Columns) -> str:
+    """Names and types as a schema string for Spark's readers."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
+
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A table's declaration.
+
+    Attributes:
+        name: ``layer.table``.
+        columns: Names and Spark types, in order.
+        key: Columns that identify a row. They are never null.
+        required: Further columns that are never null.
+        defaults: Values of columns that a writer leaves out.
+        stamp: The column that says when a row was first stored; by default the time of writing.
+        position: The type of a row's place in its source, if a stream upserts into the table.
+            The places of a key's first and last row are then stored beside it.
+    """
+
+    name: str
+    columns: Columns
+    key: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    defaults: Mapping[str, object] = field(default_factory=dict)
+    stamp: str | None = None
+    position: str | None = None
+
+    @property
+    def values(self) -> list[str]:
+        """The columns that an upsert replaces."""
+        return [name for name in self.columns if name not in (*self.key, self.stamp)]
+
+    @property
+    def never_null(self) -> list[str]:
+        """The key, the required columns and the stamp."""
+        return [name for name in self.columns if name in (*self.key, *self.required, self.stamp)]
+
+    @property
+    def stored_columns(self) -> Columns:
+        """The columns together with the source positions, where these are kept."""
+        if self.position is None:
+            return self.columns
+        return {**self.columns, "first_position": self.position, "last_position": self.position}
+
+    def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        """Give rows the declared columns and types. Absent columns get their default or null."""
+        present = set(rows.columns)
+
+        def source(name: str) -> Column:
+            if name in present:
+                return F.col(name)
+            return F.current_timestamp() if name == self.stamp else F.lit(self.defaults.get(name))
+
+        typed = (source(name).cast(kind).alias(name) for name, kind in self.stored_columns.items())
+        return rows.select(*typed, *extra)
+
+
+RAW_BREACHES = Table(
+    "raw.breach_events",
+    {
+        "event_id": "string",
+        "event_date": "date",
+        "organization": "string",
+        "industry": "string",
+        "breach_type": "string",
+        "records_affected": "bigint",
+        "location": "string",
+        "description": "string",
+        "source_url": "string",
+        "ingested_at": "timestamp",
+    },
+    key=("event_id",),
+    stamp="ingested_at",
+    position="struct<load_id: bigint, line_no: bigint>",
+)
+
+RAW_CATALOG = Table(
+    "raw.kev_cves",
+    {
+        "cve_id": "string",
+        "vendor_project": "string",
+        "product": "string",
+        "vulnerability_name": "string",
+        "date_added": "date",
+        "short_description": "string",
+        "required_action": "string",
+        "due_date": "date",
+        "known_ransomware_campaign_use": "string",
+        "notes": "string",
+        "source_url": "string",
+        "ingested_at": "timestamp",
+    },
+    key=("cve_id", "date_added"),
+    stamp="ingested_at",
+    position="struct<fetched_at: timestamp, feed_id: bigint, entry_no: int>",
+)
+
+STAGED_BREACHES = Table(
+    "staging.breach_events",
+    {
+        "event_id": "string",
+        "event_date": "date",
+        "industry": "string",
+        "breach_type": "string",
+        "records_affected": "bigint",
+        "location": "string",
+        "ransomware_flag": "boolean",
+        "mega_breach": "boolean",
+        "source_url": "string",
+        "updated_at": "timestamp",
+    },
+    key=("event_id",),
+    required=("event_date", "ransomware_flag", "mega_breach"),
+    defaults={"ransomware_flag": False, "mega_breach": False},
+    stamp="updated_at",
+)
+
+STAGED_CATALOG = Table(
+    "staging.kev_cves",
+    {
+        "cve_id": "string",
+        "vendor_project": "string",
+        "product": "string",
+        "vulnerability_name": "string",
+        "date_added": "date",
+        "due_date": "date",
+        "known_ransomware_campaign_use": "boolean",
+        "notes": "string",
+        "source_url": "string",
+        "updated_at": "timestamp",
+    },
+    key=("cve_id",),
+    stamp="updated_at",
+)
+
+ENRICHED_CVES = Table(
+    "staging.cve_enriched",
+    {
+        "cve_id": "string",
+        "published_date": "timestamp",
+        "last_modified": "timestamp",
+        "cvss_base_score": "decimal(3,1)",
+        "cvss_severity": "string",
+        "attack_vector": "string",
+        "cwe_id": "string",
+        "updated_at": "timestamp",
+    },
+    key=("cve_id",),
+    stamp="updated_at",
+)
+
+INDUSTRY_MART = Table(
+    "mart.industry_time_metrics",
+    {
+        "period_start": "date",
+        "industry": "string",
+        "breach_count": "bigint",
+        "ransomware_count": "bigint",
+        "ransomware_share": "double",
+        "median_records": "bigint",
+        "mega_breach_rate": "double",
+    },
+    key=("period_start", "industry"),
+    required=("breach_count", "ransomware_count", "ransomware_share", "mega_breach_rate"),
+)
+
+PRESSURE_MART = Table(
+    "mart.kev_pressure",
+    {
+        "period_start": "date",
+        "kev_added_count": "bigint",
+        "kev_added_30d": "bigint",
+        "avg_cvss_recent": "double",
+    },
+    key=("period_start",),
+    required=("kev_added_count", "kev_added_30d"),
+)
+
+TRAINING_MART = Table(
+    "mart.model_training_set",
+    {
+        "event_id": "string",
+        "event_date": "date",
+        "industry": "string",
+        "breach_type": "string",
+        "ransomware_flag": "boolean",
+        "kev_added_30d": "bigint",
+        "kev_added_90d": "bigint",
+        "avg_cvss_recent": "double",
+        "target_high_impact": "boolean",
+    },
+    key=("event_id",),
+    required=(
+        "event_date",
+        "ransomware_flag",
+        "kev_added_30d",
+        "kev_added_90d",
+        "target_high_impact",
+    ),
+)
+
+CORE_TABLES = (
+    RAW_BREACHES,
+    RAW_CATALOG,
+    STAGED_CATALOG,
+    STAGED_BREACHES,
+    ENRICHED_CVES,
+    INDUSTRY_MART,
+    PRESSURE_MART,
+    TRAINING_MART,
+)
