@@ -1,14 +1,16 @@
 """A random forest that can learn the interactions which the linear model cannot.
 
 Trees split on ordered values. So each feature enters as the log odds that the linear model gives
-it: that puts categories in order of risk, and an unseen one in the middle.
+it: that puts categories in order of risk, and an unseen one in the middle. The trees regress on the
+0/1 label, so a leaf holds its rate of high impact. Classification trees would not do: MLlib merges
+their leaves wherever the majority class is the same, which for a rare class is nearly everywhere.
 """
 
 import dataclasses
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,12 @@ class Challenger:
     """A forest together with the linear model that orders its inputs."""
 
     baseline: LinearModel
-    forest: RandomForestClassificationModel
+    forest: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, cells: DataFrame, baseline: LinearModel, seed: int = SEED) -> "Challenger":
         """Grow the forest on the cells that the baseline was fitted on."""
-        classifier = RandomForestClassifier(
+        forest = RandomForestRegressor(
             weightCol="row_count",
             numTrees=TREES,
             maxDepth=MAX_DEPTH,
@@ -48,14 +50,14 @@ class Challenger:
         # The seed repeats a forest only if the cells lie in the same places.
         identity = [*baseline.encoding.features.names, "label"]
         arranged = cells.repartition(solver_tasks(cells), *identity).sortWithinPartitions(*identity)
-        return cls(baseline, classifier.fit(_with_inputs(arranged, baseline)))
+        return cls(baseline, forest.fit(_with_inputs(arranged, baseline)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the probabilities ``p_baseline`` and ``p_challenger``."""
         return self.forest.transform(_with_inputs(rows, self.baseline)).select(
             *rows.columns,
             self.baseline.probability().alias("p_baseline"),
-            vector_to_array("probability")[1].alias("p_challenger"),
+            F.col("prediction").alias("p_challenger"),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -69,7 +71,7 @@ class Challenger:
     def load(cls, spark: SparkSession, path: str) -> "Challenger":
         """Load the newest version in a folder, or raise ``FileNotFoundError``."""
         content = load_record(spark, path, _KIND)
-        forest = RandomForestClassificationModel.load(f"{path}/{content['forest']}")
+        forest = RandomForestRegressionModel.load(f"{path}/{content['forest']}")
         return cls(LinearModel.from_dict(content["baseline"]), forest)
 
 

@@ -62,23 +62,23 @@ def forecast(
     lines = _fit_lines(_history(cleaned, as_of), as_of)
     ahead = lines.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     period_start = F.add_months(F.lit(months_before(as_of, 0)), "months_ahead")
-    season = F.try_element_at("seasons", F.month(period_start))
+    season = F.coalesce(F.try_element_at("seasons", F.month(period_start)), F.lit(1.0))
     distance = F.col("months_ahead") - F.col("mean_time")
     # The line's own error adds to that of a single month, and grows with the distance.
     leverage = (1 + ratio_or_zero(distance**2, "time_variance")) / F.col("effective_months")
     deviations = NormalDist().inv_cdf((1 + coverage) / 2)
     columns = []
+    # Ransomware is a part of all breaches, so none of its figures may exceed theirs.
+    ceilings = dict.fromkeys(("forecast", "low", "high"), F.lit(None))
     for name in _MEASURES:
         trend = F.col(f"{name}_level") + F.col(f"{name}_slope") * distance
         expected = F.greatest(trend, F.lit(0.0)) * season
         # A count varies at least as much as a Poisson count does.
         variance = F.greatest(F.col(f"{name}_variance") * season**2, expected)
         margin = F.sqrt(variance * (1 + leverage)) * deviations
-        columns += [
-            expected.alias(f"{name}_forecast"),
-            F.greatest(expected - margin, F.lit(0.0)).alias(f"{name}_low"),
-            (expected + margin).alias(f"{name}_high"),
-        ]
+        figures = (expected, F.greatest(expected - margin, F.lit(0.0)), expected + margin)
+        ceilings = {kind: F.least(ceilings[kind], value) for kind, value in zip(ceilings, figures)}
+        columns += [value.alias(f"{name}_{kind}") for kind, value in ceilings.items()]
     return ahead.select(period_start.alias("period_start"), "industry", "months_ahead", *columns)
 
 
@@ -117,7 +117,7 @@ def _reporting_triangle(cleaned: DataFrame, as_of: date) -> DataFrame:
 
 
 def _completeness(triangle: DataFrame, as_of: date) -> DataFrame:
-    """Per month: the ``reported`` breaches of all industries, and their ``known_share``."""
+    """Per month since reports began: the ``reported`` breaches and their ``known_share``."""
     month_age = _age(as_of)
     age, count = F.col("age"), F.col("breach_count")
     # Months older than an age show how much of what they had a month later was known at that age.
@@ -131,11 +131,14 @@ def _completeness(triangle: DataFrame, as_of: date) -> DataFrame:
             or_zero(F.sum(F.when(month_age == age, count))).alias("reported"),
         )
     )
-    return steps.select(
+    oldest_first = Window.orderBy(age.desc())
+    months = steps.select(
         F.add_months(F.lit(months_before(as_of, 0)), -age).alias("period_start"),
         "reported",
-        F.product("step").over(Window.orderBy(age.desc())).alias("known_share"),
+        F.product("step").over(oldest_first).alias("known_share"),
+        F.sum("reported").over(oldest_first).alias("reported_so_far"),
     )
+    return months.where(F.col("reported_so_far") > 0)
 
 
 def _with_season(months: DataFrame) -> DataFrame:

@@ -99,13 +99,15 @@ class Warehouse:
             self._publish(table, version, patches=patches)
         return count
 
-    def append(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Add the rows of a stream batch, whose keys must be new. A replayed batch is skipped."""
+    def append(self, table: Table, rows: DataFrame, batch: str) -> bool:
+        """Add the rows of a stream batch, whose keys must be new; false if it was added before."""
         version = self._version(table)
-        if version.last_batch != batch:
-            name, count = self._write_checked(table, table.conform(rows), "base")
-            base = [*version.base, name] if count > 0 else version.base
-            self._publish(table, version, base=base, last_batch=batch)
+        if version.last_batch == batch:
+            return False
+        name, count = self._write_checked(table, table.conform(rows), "base")
+        base = [*version.base, name] if count > 0 else version.base
+        self._publish(table, version, base=base, last_batch=batch)
+        return True
 
     def compact(self, table: Table) -> int:
         """Rewrite the table as one folder that any Parquet reader can use; return its rows."""

@@ -14,37 +14,10 @@ from breachlens.plans.loads import LOAD_ORDER, accepted_rows
 from breachlens.plans.pressure import with_pressure
 from breachlens.plans.staging import clean_breaches
 from breachlens.sources.scratch import cached
-from breachlens.sources.tables import INDUSTRY_MART, RAW_BREACHES, Table
+from breachlens.sources.tables import INDUSTRY_MART, RAW_BREACHES
 from breachlens.sources.warehouse import Warehouse
 from breachlens.streaming.runner import start_stream
-
-MEGA_BREACH_ALERTS = Table(
-    "live.mega_breach_alerts",
-    {
-        "event_id": "string",
-        "load_id": "bigint",
-        "line_no": "bigint",
-        "loaded_at": "timestamp",
-        "event_date": "date",
-        "organization": "string",
-        "records_affected": "bigint",
-        "stored_records": "bigint",
-    },
-    key=("event_id",),
-)
-
-BREACH_SCORES = Table(
-    "live.breach_scores",
-    {
-        "load_id": "bigint",
-        "line_no": "bigint",
-        "event_id": "string",
-        "event_date": "date",
-        "p_high_impact": "double",
-    },
-    key=LOAD_ORDER,
-    required=("event_id", "event_date", "p_high_impact"),
-)
+from breachlens.streaming.tables import BREACH_SCORES, MEGA_BREACH_ALERTS
 
 
 def upsert_breaches(
@@ -131,7 +104,9 @@ def score_reports(
     scores = model.score(reports).select(*BREACH_SCORES.columns).dropDuplicates(list(LOAD_ORDER))
 
     def write_batch(batch: DataFrame, token: str) -> None:
-        warehouse.append(BREACH_SCORES, batch, token)
+        if not warehouse.append(BREACH_SCORES, batch, token):
+            # Spark remembers a batch's lines as seen only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     return start_stream(warehouse, "breach_scores", scores, write_batch, interval)
 

@@ -8,29 +8,9 @@ from breachlens.plans import portal
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.scratch import cached
-from breachlens.sources.tables import RAW_BREACHES, Table
 from breachlens.sources.warehouse import Warehouse
 from breachlens.streaming.runner import start_stream
-
-CONVERTED_DISCLOSURES = Table(
-    "live.converted_disclosures",
-    {"file_id": "bigint", **{name: RAW_BREACHES.columns[name] for name in portal.CONVERTED_COLUMNS}},
-    key=("file_id", "event_id"),
-    required=("event_date",),
-)
-
-EXPORT_LEDGER = Table(
-    "live.export_ledger",
-    {
-        "file_id": "bigint",
-        "usable": "boolean",
-        "record_count": "bigint",
-        "converted_count": "bigint",
-        "undated_count": "bigint",
-        "suffixed_count": "bigint",
-    },
-    key=("file_id",),
-)
+from breachlens.streaming.tables import CONVERTED_DISCLOSURES, EXPORT_LEDGER
 
 
 def convert_exports(

@@ -14,66 +14,21 @@ from breachlens.plans.catalog import ENTRY_ORDER, accepted_entries, flatten_feed
 from breachlens.plans.enrichment import fetch_state, is_ok, read_responses
 from breachlens.plans.pressure import MART_WINDOWS, adjusted_window_counts, window_counts
 from breachlens.sources.scratch import cached
-from breachlens.sources.tables import ENRICHED_CVES, RAW_CATALOG, Table
+from breachlens.sources.tables import RAW_CATALOG, Table
 from breachlens.sources.warehouse import Warehouse
 from breachlens.streaming.runner import start_stream
+from breachlens.streaming.tables import (
+    ENRICHMENT_DELAYS,
+    FETCH_HEALTH,
+    FETCH_STATE,
+    GOOD_ANSWERS,
+    LIVE_PRESSURE,
+)
 
 RATE_LIMITED_STATUS = 429
 # A newly listed vulnerability should be enriched within a week.
 ENRICHMENT_DEADLINE_HOURS = 168
 
-LIVE_PRESSURE = Table(
-    "live.kev_pressure",
-    {"period_start": "date", **dict.fromkeys(MART_WINDOWS, "bigint")},
-    key=("period_start",),
-    required=tuple(MART_WINDOWS),
-)
-
-FETCH_STATE = Table(
-    "live.cve_enrichment",
-    {
-        "cve_id": "string",
-        "response_count": "bigint",
-        "last_outcome": "string",
-        "last_ok_at": "timestamp",
-        **{name: ENRICHED_CVES.columns[name] for name in ENRICHED_CVES.values},
-    },
-    key=("cve_id",),
-)
-
-FETCH_HEALTH = Table(
-    "live.fetch_health",
-    {
-        "window_start": "timestamp",
-        "response_count": "bigint",
-        "ok_count": "bigint",
-        "skipped_count": "bigint",
-        "failed_count": "bigint",
-        "rate_limited_count": "bigint",
-        "retry_count": "bigint",
-        "failure_rate": "double",
-    },
-    key=("window_start",),
-)
-
-ENRICHMENT_DELAYS = Table(
-    "live.enrichment_delay",
-    {
-        "cve_id": "string",
-        "first_seen_at": "timestamp",
-        "enriched_at": "timestamp",
-        "delay_seconds": "bigint",
-    },
-    key=("cve_id",),
-    required=("first_seen_at",),
-)
-
-GOOD_ANSWERS = Table(
-    "live.good_answers",
-    {"cve_id": "string", "enriched_at": "timestamp"},
-    key=("cve_id", "enriched_at"),
-)
-
 
 def maintain_pressure(
     warehouse: Warehouse, feeds: DataFrame, as_of: date, interval: str | None = None

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from breachlens.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_tables
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,21 @@ def medium(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

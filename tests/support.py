@@ -1,17 +1,19 @@
-"""Building small inputs, and comparing results."""
+"""Building small inputs, comparing results and stopping jobs."""
 
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
-from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens.sources import filesystem
 from breachlens.sources.dataset import DATASET_COLUMNS
+from breachlens.sources.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -30,10 +32,6 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def score(text: str) -> Decimal:
-    return Decimal(text)
-
-
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples in column order, or mappings in which absent columns are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
@@ -72,20 +70,41 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
-    """Both hold the same rows in any order. Floats may differ in their last digits."""
+def assert_rows(
+    actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple], tolerance: float = 1e-9
+) -> None:
+    """Both hold the same rows in any order. Floats may differ by the relative tolerance."""
     found = tuples(actual)
     is_table = isinstance(expected, DataFrame | pa.Table)
     wanted = tuples(expected) if is_table else sorted(expected, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         pairs = zip(found_row, wanted_row, strict=True)
-        assert all(_same(*pair) for pair in pairs), f"{found_row} is not {wanted_row}"
+        assert all(_same(*pair, tolerance) for pair in pairs), f"{found_row} is not {wanted_row}"
     assert len(found) == len(wanted)
 
 
-def _same(left: object, right: object) -> bool:
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop_at_publishing(table: Table, in_stream_only: bool = False, just_after: bool = False):
+    """A context in which a job dies as it is about to publish a version of the table."""
+    publish = filesystem.publish_version
+
+    def publish_or_stop(spark: SparkSession, folder: str, *version: object) -> None:
+        is_in_stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") is not None
+        stops = folder.endswith(table.name.replace(".", "/")) and (is_in_stream or not in_stream_only)
+        if just_after or not stops:
+            publish(spark, folder, *version)
+        if stops:
+            raise Stopped(table.name)
+
+    return mock.patch.object(filesystem, "publish_version", publish_or_stop)
+
+
+def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12)
     return left == right
 
 

@@ -8,7 +8,7 @@ from tests.support import assert_rows, run_sql
 
 
 @pytest.mark.parametrize("name", stated_queries())
-@pytest.mark.parametrize("dataset", ["medium"])
+@pytest.mark.parametrize("dataset", ["medium", "awkward", "empty"])
 def test_query_matches_its_statement(spark, request, dataset, name):
     folder = request.getfixturevalue(dataset)
     expected = run_sql(folder, statement(name))
