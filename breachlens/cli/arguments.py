@@ -53,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(commands.attach, "--warehouse", "table", "input")
     command(commands.show, "--warehouse", "table", *printing)
-    command(commands.compact, "--warehouse", "table")
+    command(commands.compact, "--warehouse", "table", "--buckets")
     query = command(commands.query, *printing)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("folder", help="the folder of Parquet tables")
@@ -95,6 +95,7 @@ def _options() -> dict[str, dict]:
             "nargs": "*",
             "help": "for industry-trends (default: the first five; without names: all)",
         },
+        "--buckets": {"type": int, "help": "bucket by key, so that upserts don't shuffle the table"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--show": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},

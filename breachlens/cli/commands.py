@@ -182,7 +182,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table as one folder, and print the folders that it no longer uses."""
     warehouse, table = Warehouse(spark, args.warehouse), TABLES[args.table]
-    warehouse.compact(table)
+    warehouse.compact(table, args.buckets)
     print(*warehouse.unused_folders(table), sep="\n")
 
 

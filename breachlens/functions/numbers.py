@@ -3,28 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from breachlens.functions.text import empty_to_null
-
 _SHORT_INTEGER = r"^ *[+-]?\d{1,18} *\z"
-# A decimal number with four groups: sign, whole digits, fraction digits, exponent.
-_DECIMAL = r"^ *([+-]?)(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))? *\z"
-_BIGINT_DIGITS = 19
+_DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+# Everything in such a number but its significant digits.
+_NOT_SIGNIFICANT = r"^[^1-9]+|[eE].*|[. ]"
 
 
 def lenient_count(text: Column) -> Column:
-    """A decimal number cut toward zero, or null for other text and numbers beyond 64 bits.
-
-    The point is moved in the text itself, because a detour through a double would change
-    large counts and round ``0.99999999999999999`` up.
-    """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = or_zero(empty_to_null(exponent).try_cast("double"))
-    width = F.length(digits) - F.length(fraction) + shift
-    truncated = F.concat(sign, F.rpad(digits, width.try_cast("int"), "0")).try_cast("bigint")
-    general = F.when((digits == "") | (width <= 0), 0).when(width <= _BIGINT_DIGITS, truncated)
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("bigint")).when(
-        text.rlike(_DECIMAL), general
+    """A decimal number cut toward zero, or null for other text and numbers beyond 64 bits."""
+    roughly = text.try_cast("double")
+    # A double would change large counts. A decimal keeps them, but rounds 0.999... up if it is
+    # long enough, which shows in a whole part that doesn't start the written digits.
+    whole = F.floor(F.abs(text.try_cast("decimal(38,18)")))
+    digits = F.rpad(F.regexp_replace(text, _NOT_SIGNIFICANT, ""), 20, "0")
+    was_rounded_up = ~digits.startswith(whole.cast("string"))
+    magnitude = F.greatest(whole - was_rounded_up.cast("int"), F.lit(0))
+    return (
+        F.when(text.rlike(_SHORT_INTEGER), text.try_cast("bigint"))
+        .when(~text.rlike(_DECIMAL_NUMBER), None)
+        .when(F.abs(roughly) < 0.5, 0)
+        .when(F.abs(roughly) < 1e19, (magnitude * F.sign(roughly).cast("int")).try_cast("bigint"))
     )
 
 

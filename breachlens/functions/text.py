@@ -23,8 +23,10 @@ def has_text(text: Column) -> Column:
 
 def slug(name: Column) -> Column:
     """The lower-cased words of a name joined by ``-``, so that case and spacing don't matter."""
-    words = F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
-    return F.lower(F.replace(words, F.lit(" "), F.lit("-")))
+    # Most names are ASCII with single spaces, and finding that out is quicker than rewriting them.
+    is_tidy = name.rlike(r"^[ -~]*+\z") & ~name.contains("  ")
+    words = F.when(is_tidy, name).otherwise(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
+    return F.lower(F.replace(F.trim(words), F.lit(" "), F.lit("-")))
 
 
 def letters_and_digits(name: Column) -> Column:

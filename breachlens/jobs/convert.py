@@ -13,6 +13,10 @@ from breachlens.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
+# A folder for each of many more exports than this would swamp a file system with tiny files.
+MAX_EXPORT_FOLDERS = 10_000
+
+_EXPORT_COLUMNS = ("file_id", *portal.CONVERTED_COLUMNS)
 # An export is written as one file per 2 ** 22 record numbers, so a huge one is shared by tasks.
 _PART_BITS = 22
 
@@ -27,30 +31,32 @@ class Conversion:
 
 
 def convert_exports(
-    exports: CsvDocuments, output: str, source_url: str = portal.PORTAL_URL
+    exports: CsvDocuments,
+    output: str,
+    source_url: str = portal.PORTAL_URL,
+    max_folders: int = MAX_EXPORT_FOLDERS,
 ) -> Conversion:
     """Write each usable export to ``<output>/breaches/file_id=<id>``.
 
-    The others are listed in ``<output>/unusable`` as JSON, with missing roles and found headers.
+    More than ``max_folders`` exports share large files instead, with ``file_id`` as a further
+    column. Unusable exports are listed in ``<output>/unusable`` as JSON, with their missing roles
+    and the headers they have.
     """
-    spark = exports.files.sparkSession
 
     def write_breaches() -> DataFrame:
-        with cached(portal.read_disclosures(exports)) as disclosures:
-            converted = materialize(portal.convert_disclosures(disclosures, source_url), "converted")
-        # Opening many small files takes longer than filling them, so don't let tasks be merged.
-        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        parts = converted.repartition(writers, "file_id", F.shiftright("record_no", _PART_BITS))
-        columns = ["file_id", *portal.CONVERTED_COLUMNS]
-        in_order = parts.sortWithinPartitions("file_id", "record_no").select(*columns)
-        write_csv(in_order, f"{output}/breaches", "file_id")
-        return converted.select(*columns)
+        converted = portal.convert_exports(exports, source_url)
+        if exports.count() > max_folders:
+            write_csv(converted.select(*_EXPORT_COLUMNS), f"{output}/breaches")
+        else:
+            write_csv(_by_export(converted), f"{output}/breaches", "file_id")
+        return converted.select(*_EXPORT_COLUMNS)
 
     def write_unusable() -> int:
         with cached(portal.unusable_exports(exports)) as unusable:
             unusable.write.json(f"{output}/unusable")
             return unusable.count()
 
+    spark = exports.files.sparkSession
     rows, unusable_files = concurrently(spark, [write_breaches, write_unusable])
     if unusable_files:
         log.warning("%d exports lack a needed column; see %s/unusable", unusable_files, output)
@@ -66,6 +72,13 @@ def convert_archive(
     return _reported(Conversion(rows, rows.count()), output)
 
 
+def _by_export(converted: DataFrame) -> DataFrame:
+    # Opening many small files takes longer than filling them, so don't let tasks be merged.
+    writers = int(converted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = converted.repartition(writers, "file_id", F.shiftright("record_no", _PART_BITS))
+    return parts.sortWithinPartitions("file_id", "record_no").select(*_EXPORT_COLUMNS)
+
+
 def _reported(conversion: Conversion, output: str) -> Conversion:
     log.info("Wrote %d converted rows to %s/breaches", conversion.rows_written, output)
     return conversion

@@ -52,8 +52,7 @@ def load_exports(
     warehouse.create(RAW_BREACHES)
 
     def upsert_converted() -> tuple[int, int, DataFrame]:
-        with cached(portal.read_disclosures(exports)) as disclosures:
-            converted = materialize(portal.convert_disclosures(disclosures, source_url), "converted")
+        converted = portal.convert_exports(exports, source_url)
         rows = portal.upserted_disclosures(warehouse.read(RAW_BREACHES), converted)
         rows = materialize(rows, "loaded-exports")
         return converted.count(), warehouse.upsert(RAW_BREACHES, rows), rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import or_zero, ratio_or_zero
-from breachlens.operators.ordering import sequence_within
+from breachlens.operators.ordering import sequence_in_blocks
 
 DECILES = 10
 
@@ -133,7 +133,7 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
 def calibration(scored_examples: DataFrame) -> DataFrame:
     """Predicted and observed rates in each tenth of scored breaches, from low risk to high."""
     narrow = scored_examples.select("event_id", "label", "p_high_impact")
-    ranked = sequence_within(narrow, [], ["p_high_impact", "event_id"])
+    ranked = sequence_in_blocks(narrow, [], ["p_high_impact", "event_id"])
     decile = F.expr(f"int((position - 1) * {DECILES} div group_size + 1)")
     return ranked.groupBy(decile.alias("risk_decile")).agg(
         F.count("*").alias("test_rows"),

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.operators.joins import lookup_join, salt
+from breachlens.operators.joins import salted_join
+from breachlens.operators.skew import Salting
 from breachlens.sources.scratch import materialize
 
 # A task holds about so many links in memory at a time.
@@ -19,22 +20,20 @@ def link_runs(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect the nodes of a group whose positions are within reach.
 
-    They give the same components as all such pairs would, with at most one link per node. Without
-    a position the whole group is connected. Nodes at one position first link to a leader of their
-    salt, so however large a group is, only its leaders meet in one task.
+    They give the same components as all such pairs would, with about one link per node. Without a
+    position the whole group is connected. A very large group is linked in salted parts, and then
+    one node per part and position links the parts.
     """
     placed = rows.select(
         *group, F.col(node).alias("a"), (F.lit(0) if position is None else position).alias("_at")
     )
-    led = placed.withColumn("b", F.min("a").over(Window.partitionBy(*group, "_at", salt("a"))))
-    in_order = Window.partitionBy(*group).orderBy("_at", "a")
-    gap = F.col("_at") - F.lag("_at").over(in_order)
-    leaders = (
-        led.where(F.col("a") == F.col("b"))
-        .withColumn("b", F.when(gap.isNull() | (gap > reach), F.col("a")))
-        .withColumn("b", F.last("b", ignorenulls=True).over(in_order))
-    )
-    return led.unionByName(leaders).where(F.col("a") != F.col("b")).select("a", "b")
+    salting = Salting.measure(placed, group)
+    salted = placed.withColumn("_salt", salting.salt("a"))
+    links = _link_to_run_starts(salted, [*group, "_salt"], reach)
+    if not salting.crowded:
+        return links
+    parts = salted.where(salting.is_crowded()).groupBy(*group, "_salt", "_at")
+    return links.union(_link_to_run_starts(parts.agg(F.min("a").alias("a")), group, reach))
 
 
 def with_component_totals(
@@ -49,15 +48,16 @@ def with_component_totals(
     links is a component of its own and takes the argument as it is.
     """
     members = connected_components(links).withColumnRenamed("node", node)
-    per_component = (
-        nodes.join(members, node)
-        .groupBy("component")
-        .agg(*(aggregate(argument).alias(name) for name, (aggregate, argument) in totals.items()))
+    placed = materialize(nodes.join(members, node, "left"), "nodes")
+    linked = placed.where(F.isnotnull("component"))
+    per_component = linked.groupBy("component").agg(
+        *(aggregate(argument).alias(name) for name, (aggregate, argument) in totals.items())
     )
-    linked = lookup_join(members, per_component, ["component"], node).drop("component")
-    return nodes.join(linked, node, "left").withColumns(
-        {name: F.coalesce(name, argument) for name, (_, argument) in totals.items()}
+    alone = placed.where(F.isnull("component")).withColumns(
+        {name: argument for name, (_, argument) in totals.items()}
     )
+    together = salted_join(linked, per_component, ["component"], node)
+    return together.unionByName(alone).drop("component")
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -87,6 +87,19 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     return resolved
 
 
+def _link_to_run_starts(placed: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
+    # Sorting by a hash first is much quicker for keys that begin alike, such as URLs.
+    in_order = Window.partitionBy("_hash", *group).orderBy("_at", "a")
+    gap = F.col("_at") - F.lag("_at").over(in_order)
+    return (
+        placed.withColumn("_hash", F.xxhash64(*group))
+        .withColumn("b", F.when(gap.isNull() | (gap > reach), F.col("a")))
+        .withColumn("b", F.last("b", ignorenulls=True).over(in_order))
+        .where(F.col("a") != F.col("b"))
+        .select("a", "b")
+    )
+
+
 def _merge_in_tasks(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
     """Each ``node`` with every ``root`` that a chunk gave it, and as ``component`` the first root.
 
@@ -98,7 +111,8 @@ def _merge_in_tasks(links: DataFrame, seed: int, links_per_chunk: int) -> DataFr
         _chunk_merger(links_per_chunk), f"node {node_type}, root {node_type}"
     )
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
-    return roots.repartition("node").distinct().withColumn("component", F.first("root").over(by_rank))
+    distinct_roots = roots.repartition("node").distinct()
+    return distinct_roots.withColumn("component", F.first("root").over(by_rank))
 
 
 def _chunk_merger(

@@ -2,47 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachlens.operators.skew import Salting
+
 # Narrow tables of up to so many rows, a few megabytes, are broadcast.
 MAX_BROADCAST_ROWS = 100_000
-# The rows of one key are spread over at most so many tasks.
-SALTS = 1024
-
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow aggregate now and mark it for broadcast if it has at most ``max_rows``.
 
-    Spark estimates an aggregate by the size of its input, and so would shuffle the other side of
-    a join before it learns better. A larger table is returned as it is, for a shuffled join.
-    """
-    fetched = lookup.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+def fetch_if_small(aggregate: DataFrame) -> DataFrame | None:
+    """Compute a narrow aggregate now and return it in memory, or ``None`` if it is too large."""
+    fetched = aggregate.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > MAX_BROADCAST_ROWS:
+        return None
+    return aggregate.sparkSession.createDataFrame(fetched, aggregate.schema)
 
 
-def salt(unique_column: str) -> Column:
-    """One of ``SALTS`` values, evenly spread and the same when a task is run again."""
-    return F.pmod(F.xxhash64(unique_column), F.lit(SALTS))
+def broadcast_if_small(aggregate: DataFrame) -> DataFrame:
+    """Mark an aggregate for broadcast if it turns out small; else it is left to a shuffled join.
 
+    On its own, Spark estimates an aggregate by the size of its input, and so would shuffle the
+    other side of the join before it learns better.
+    """
+    fetched = fetch_if_small(aggregate)
+    return aggregate if fetched is None else F.broadcast(fetched)
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    spread_by: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """An inner join of rows, many of which may share a key, to a narrow table with unique keys.
 
-    A small lookup is broadcast. Otherwise the rows are salted by ``spread_by``, and a lookup row is
-    copied for just the salts that its key has, so that rare keys aren't copied at all.
-    """
-    checked = broadcast_if_small(lookup, max_broadcast_rows)
-    if checked is not lookup:
-        return rows.join(checked, list(key))
-    salted = rows.withColumn("_salt", salt(spread_by))
-    copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join of rows, many of which may share a key, to a table with unique keys."""
+    salting = Salting.measure(rows, key)
+    copies = lookup.withColumn("_salt", salting.every_salt())
+    salted = rows.withColumn("_salt", salting.salt(spread_by))
     return salted.join(copies, [*key, "_salt"]).drop("_salt")

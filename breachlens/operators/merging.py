@@ -25,7 +25,9 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     Unlike an outer join from the batch, this lets Spark broadcast a small batch, so that the
     large table is scanned but not shuffled.
     """
-    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+    # Grouped as one struct, the keys bring no partitioning to which a bucketed table must yield.
+    keys = batch.select(F.struct(*key).alias("key")).distinct().select("key.*")
+    return stored.join(keys, list(key), "left_semi")
 
 
 def upsert_rows(
@@ -62,7 +64,7 @@ def upsert_rows_in_source_order(
     """
     known = matching(stored, batch, table.key).select(
         *table.key,
-        F.struct(*table.values).alias("_values"),
+        F.when(F.isnotnull("last_position"), F.struct(*table.values)).alias("_values"),
         table.stamp,
         "first_position",
         "last_position",

@@ -1,7 +1,7 @@
 """Row numbers and neighbours within groups that may be too large for one task.
 
-A window sorts each group in a single task. Here a group is cut into blocks that follow its order.
-Windows run within blocks, and a summary of one row per block carries counts and edge values
+A window sorts each group in a single task. So a large group is cut into blocks that follow its
+order. Windows run within blocks, and a summary of one row per block carries counts and edge values
 across the cuts.
 """
 
@@ -10,45 +10,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.functions.numbers import or_zero
 from breachlens.operators.merging import matching
+from breachlens.operators.skew import Salting
 from breachlens.sources.scratch import materialize
 
 
 def sequence_within(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    block: Column | None = None,
-    carry: Sequence[str] = (),
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position``, counted from 1, and its ``group_size``.
 
+    The groups are measured first. Ordinary ones take a plain window, and only those that would
+    overload a task take ``sequence_in_blocks``.
+
     Args:
-        rows: The input. It is read twice if ``block`` is given.
-        group: Columns without nulls; none for a single sequence of all rows.
+        rows: The input.
+        group: Columns without nulls.
         order: Columns that order a group's rows without ties.
-        block: An expression that never falls along the order and that few rows share. By default
-            the rows are cut into even ranges and written to the scratch folder.
         carry: Columns to add as the structs ``previous`` and ``next``, from the neighbouring
             rows. These are null at the ends of a group.
     """
+    salting = Salting.measure(rows, group)
+    if not salting.crowded:
+        return _sequence(rows, group, order, carry)
+    large = sequence_in_blocks(rows.where(salting.is_crowded()), group, order, carry)
+    return _sequence(rows.where(~salting.is_crowded()), group, order, carry).unionByName(large)
+
+
+def sequence_in_blocks(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    block: Column | None = None,
+) -> DataFrame:
+    """``sequence_within`` for a few large groups, or for all rows if there is no group column.
+
+    ``block`` is an expression that never falls along the order and cuts it evenly. Without one,
+    the rows are cut into even ranges and written to the scratch folder, which fixes the cuts.
+    """
     if block is None:
-        ranges = rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
-        blocked = materialize(ranges, "ranges")
+        ranges = rows.repartitionByRange(*group, *order)
+        blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()), "ranges")
     else:
         blocked = rows.withColumn("_block", block)
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {
-        "position": or_zero("_rows_before") + F.row_number().over(in_block),
-        "group_size": F.coalesce("group_size", F.count("*").over(whole_block)),
+    local = _sequence(blocked, [*group, "_block"], order, carry)
+    joined = local.join(_across_blocks(blocked, group, order, carry), [*group, "_block"])
+    overall = {
+        "position": F.col("_rows_before") + F.col("position"),
+        "group_size": F.col("_group_size"),
+        **{side: F.coalesce(side, f"_{side}") for side in ("previous", "next") if carry},
     }
-    if carry:
-        added["previous"] = F.coalesce(F.lag(F.struct(*carry)).over(in_block), "previous")
-        added["next"] = F.coalesce(F.lead(F.struct(*carry)).over(in_block), "next")
-    joined = blocked.join(_across_blocks(blocked, group, order, carry), [*group, "_block"], "left")
-    return joined.withColumns(added).drop("_block", "_rows_before")
+    return joined.withColumns(overall).select(*local.columns).drop("_block")
 
 
 def with_previous_state(
@@ -64,7 +77,8 @@ def with_previous_state(
     because its order columns are null.
     """
     timeline = changes.unionByName(matching(stored, changes, key), allowMissingColumns=True)
-    return sequence_within(timeline, key, order, carry=state).drop("position", "group_size", "next")
+    lined_up = sequence_within(materialize(timeline, "timeline"), key, order, carry=state)
+    return lined_up.drop("position", "group_size", "next")
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -73,26 +87,35 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: s
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def _sequence(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {
+        "position": F.row_number().over(in_order).cast("bigint"),
+        "group_size": F.count("*").over(whole),
+    }
+    if carry:
+        added["previous"] = F.lag(F.struct(*carry)).over(in_order)
+        added["next"] = F.lead(F.struct(*carry)).over(in_order)
+    return rows.withColumns(added)
+
+
 def _across_blocks(
     blocked: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
-    """What a block needs to know of the others, for groups that have more than one."""
+    """What each block needs to know of the other blocks of its group."""
     blocks = Window.partitionBy(*group).orderBy("_block")
     all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = [F.count("*").alias("_rows")]
     context = {
         "_rows_before": F.sum("_rows").over(blocks) - F.col("_rows"),
-        "group_size": F.sum("_rows").over(all_blocks),
+        "_group_size": F.sum("_rows").over(all_blocks),
     }
     if carry:
         summary.append(F.min_by(F.struct(*carry), F.struct(*order)).alias("_first"))
         summary.append(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-        context["previous"] = F.lag("_last").over(blocks)
-        context["next"] = F.lead("_first").over(blocks)
-    return (
-        blocked.groupBy(*group, "_block")
-        .agg(*summary)
-        .withColumns(context)
-        .where(F.col("group_size") > F.col("_rows"))
-        .drop("_rows", "_first", "_last")
-    )
+        context["_previous"] = F.lag("_last").over(blocks)
+        context["_next"] = F.lead("_first").over(blocks)
+    return blocked.groupBy(*group, "_block").agg(*summary).withColumns(context)

@@ -7,46 +7,48 @@ pass looks only at the values in those ranges, so most rows are never shuffled.
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import widened
-from breachlens.operators.joins import broadcast_if_small
+from breachlens.operators.joins import fetch_if_small
 
 # Ranges are narrow near zero, where sizes crowd. None spans more distinct values than the last.
 _RANGE_WIDTHS = (2**8, 2**12, 2**16, 2**20)
 
 
 def percentile_bounds(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int], **counts: Column
 ) -> DataFrame:
-    """Per group with a non-null value: ``value_count``, and a struct ``p<percent>`` per percent.
+    """Per group: ``value_count`` and, for each percent, a struct ``p<percent>`` of its bounds.
 
     The struct holds the neighbours ``low`` and ``high`` of the position ``percent / 100 * (n - 1)``
-    among the ascending values, and the ``weight`` of the higher. Group columns must not be null.
+    among the ascending non-null values, and the ``weight`` of the higher. It is null if there are
+    no values. Each keyword adds a counting aggregate of the group, at no further pass. Group
+    columns must not be null.
     """
-    values = rows.where(F.isnotnull(value)).select(
-        *group, F.col(value).alias("_value"), _range_start(F.col(value)).alias("_range")
-    )
-    wanted = broadcast_if_small(_wanted_ranges(values, group, percents))
-    in_range = Window.partitionBy(*group, "_range").orderBy("_value")
+    ranged = rows.withColumn("_range", _range_start(F.col(value)))
+    groups = _wanted_ranges(ranged, group, percents, counts)
+    fetched = fetch_if_small(groups)
+    groups = groups if fetched is None else fetched
+    wanted = groups.select(*group, "value_count", F.inline("_wanted"))
+    in_range = Window.partitionBy(*group, "_range").orderBy(value)
     placed = (
-        values.join(wanted, [*group, "_range"])
-        .groupBy(*group, "_range", "_value", "value_count", "_before")
+        ranged.join(wanted if fetched is None else F.broadcast(wanted), [*group, "_range"])
+        .groupBy(*group, "_range", value, "value_count", "_before")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_range) - F.col("_rows"))
     )
 
     def bounds(percent: int) -> Column:
-        low, high = (F.max(F.when(_holds(at), F.col("_value"))) for at in _positions(percent))
-        weight = (F.col("value_count") - 1) * percent % 100 / 100
+        low, high = (F.max(F.when(_holds(at), F.col(value))) for at in _positions(percent))
+        weight = (F.max("value_count") - 1) * percent % 100 / 100
         return F.struct(low.alias("low"), high.alias("high"), weight.alias("weight"))
 
-    return placed.groupBy(*group, "value_count").agg(
-        *(bounds(percent).alias(f"p{percent}") for percent in percents)
-    )
+    found = placed.groupBy(*group).agg(*(bounds(p).alias(f"p{p}") for p in percents))
+    return groups.drop("_wanted").join(found, list(group), "left")
 
 
 def interpolated(bounds: Column) -> Column:
@@ -71,21 +73,24 @@ def _range_start(value: Column) -> Column:
     return value - F.pmod(value, width)
 
 
-def _wanted_ranges(values: DataFrame, group: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def _wanted_ranges(
+    ranged: DataFrame, group: Sequence[str], percents: Sequence[int], counts: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group, with its counts and the ranges that hold a wanted position."""
     ranges = Window.partitionBy(*group).orderBy("_range")
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     holds_position = (_holds(at) for percent in percents for at in _positions(percent))
+    is_wanted = functools.reduce(operator.or_, holds_position)
     return (
-        values.groupBy(*group, "_range")
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "value_count": F.sum("_rows").over(all_ranges),
-                "_before": F.sum("_rows").over(ranges) - F.col("_rows"),
-            }
+        ranged.groupBy(*group, "_range")
+        .agg(F.count("_range").alias("_rows"), *(c.alias(name) for name, c in counts.items()))
+        .withColumn("value_count", F.sum("_rows").over(all_ranges))
+        .withColumn("_before", F.sum("_rows").over(ranges) - F.col("_rows"))
+        .groupBy(*group, "value_count")
+        .agg(
+            F.collect_list(F.when(is_wanted, F.struct("_range", "_before"))).alias("_wanted"),
+            *(F.sum(name).alias(name) for name in counts),
         )
-        .where(functools.reduce(operator.or_, holds_position))
-        .drop("_rows")
     )
 
 

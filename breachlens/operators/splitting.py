@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.operators.ordering import sequence_within
+from breachlens.functions.evaluation import computed_once
+from breachlens.operators.ordering import sequence_in_blocks
 
 TEST_SHARE = 0.25
 SEED = 42
@@ -34,7 +35,8 @@ def stratified_split(
     place = _place(id_column, seed)
     # About as many blocks as rows per block, so that both stay small.
     digits = max(1, round(math.log(sum(sizes) + 1, 16) / 2))
-    last_places = _nth_places(rows.select("label", place.alias("place")), quotas, digits)
+    places = rows.select("label", computed_once(place).alias("place"))
+    last_places = _nth_places(places, quotas, digits)
     is_test = place <= _by_label(last_places, "string")
     return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
@@ -56,7 +58,7 @@ def stratified_folds(rows: DataFrame, id_column: str, folds: int, seed: int = SE
     """Add ``fold``, counted from 0, by dealing out each class in the order of the split."""
     placed = rows.withColumn("_place", _place(id_column, seed))
     block = F.substring("_place", 1, _FOLD_BLOCK_DIGITS)
-    numbered = sequence_within(placed, ["label"], ["_place"], block)
+    numbered = sequence_in_blocks(placed, ["label"], ["_place"], block=block)
     fold = ((F.col("position") - 1) % folds).cast("int")
     return numbered.withColumn("fold", fold).drop("_place", "position", "group_size")
 

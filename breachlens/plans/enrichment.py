@@ -7,7 +7,7 @@ from breachlens.functions.dates import lenient_timestamp
 from breachlens.functions.numbers import or_zero
 from breachlens.functions.text import empty_to_null
 from breachlens.operators.merging import upsert_rows
-from breachlens.operators.ordering import sequence_within, top_rows
+from breachlens.operators.ordering import sequence_in_blocks, top_rows
 from breachlens.sources.json_documents import with_document
 from breachlens.sources.tables import ENRICHED_CVES
 
@@ -41,7 +41,7 @@ def worklist(catalog: DataFrame, limit: int | None = WORKLIST_LIMIT) -> DataFram
     """The ids to ask for, numbered in text order. ``None`` lifts the limit."""
     if limit is not None:
         return top_rows(catalog_ids(catalog), ["cve_id"], limit, "list_position")
-    numbered = sequence_within(catalog_ids(catalog), [], ["cve_id"])
+    numbered = sequence_in_blocks(catalog_ids(catalog), [], ["cve_id"])
     return numbered.select(F.col("position").cast("int").alias("list_position"), "cve_id")
 
 

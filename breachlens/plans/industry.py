@@ -1,6 +1,6 @@
 """The monthly industry mart: built in full, or restated where breaches changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.functions.dates import month_start
@@ -19,33 +19,33 @@ def with_month(breaches: DataFrame) -> DataFrame:
     return breaches.withColumn("period_start", month_start(F.col("event_date")))
 
 
+def breach_counts() -> dict[str, Column]:
+    """The aggregates that count all, ransomware and mega breaches among staged rows."""
+    return {
+        "breach_count": F.count("*"),
+        "ransomware_count": F.count_if("ransomware_flag"),
+        "mega_count": F.count_if("mega_breach"),
+    }
+
+
 def monthly_counts(staged: DataFrame, *by: str) -> DataFrame:
     """All, ransomware and mega breaches per month that has any, and per value of the columns."""
-    return (
-        with_month(staged)
-        .groupBy("period_start", *by)
-        .agg(
-            F.count("*").alias("breach_count"),
-            F.count_if("ransomware_flag").alias("ransomware_count"),
-            F.count_if("mega_breach").alias("mega_count"),
-        )
-    )
+    counts = (count.alias(name) for name, count in breach_counts().items())
+    return with_month(staged).groupBy("period_start", *by).agg(*counts)
 
 
 def industry_time_metrics(staged: DataFrame) -> DataFrame:
     """Breach count, ransomware share, exact median size and mega rate per month and industry."""
-    medians = percentile_bounds(with_month(staged), _GROUP, "records_affected", [50])
-    return (
-        monthly_counts(staged, "industry")
-        .join(medians, _GROUP, "left")
-        .select(
-            *_GROUP,
-            "breach_count",
-            "ransomware_count",
-            (F.col("ransomware_count") / F.col("breach_count")).alias("ransomware_share"),
-            rounded(F.col("p50")).alias("median_records"),
-            (F.col("mega_count") / F.col("breach_count")).alias("mega_breach_rate"),
-        )
+    groups = percentile_bounds(
+        with_month(staged), _GROUP, "records_affected", [50], **breach_counts()
+    )
+    return groups.select(
+        *_GROUP,
+        "breach_count",
+        "ransomware_count",
+        (F.col("ransomware_count") / F.col("breach_count")).alias("ransomware_share"),
+        rounded(F.col("p50")).alias("median_records"),
+        (F.col("mega_count") / F.col("breach_count")).alias("mega_breach_rate"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.text import letters_and_digits
 from breachlens.operators.components import link_runs, with_component_totals
-from breachlens.operators.joins import lookup_join
+from breachlens.operators.joins import salted_join
 from breachlens.operators.typos import link_typos
 from breachlens.plans.organizations import named_breaches
 from breachlens.sources.scratch import materialize
@@ -75,7 +75,7 @@ def related_cve_groups(staged_catalog: DataFrame) -> DataFrame:
         "mentions",
     )
     mentioning = listings.select(F.col("cve_id").alias("a"), F.explode("mentions").alias("b"))
-    links = lookup_join(mentioning, listings.select(F.col("cve_id").alias("b")), ["b"], "a")
+    links = salted_join(mentioning, listings.select(F.col("cve_id").alias("b")), ["b"], "a")
     totals = {
         "group_id": (F.min, F.col("cve_id")),
         "group_size": (F.sum, F.lit(1)),

@@ -13,9 +13,10 @@ from breachlens.functions.dates import lenient_date
 from breachlens.functions.evaluation import computed_once
 from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import UNKNOWN, empty_to_null, slug
-from breachlens.operators.merging import upsert_rows
+from breachlens.operators.merging import matching, upsert_rows
 from breachlens.operators.ordering import sequence_within
 from breachlens.sources.csv_documents import CsvDocuments
+from breachlens.sources.scratch import cached, materialize
 from breachlens.sources.tables import RAW_BREACHES
 
 # The phrases, best first, by which the header of each role is recognized.
@@ -45,9 +46,6 @@ CONVERTED_COLUMNS = (
     "source_url",
 )
 
-# Records that share an id are numbered in blocks of 2 ** 18 record numbers.
-_BLOCK_BITS = 18
-
 
 def bind_headers(exports: CsvDocuments) -> DataFrame:
     """The header that serves each role in every export, and whether the export is ``usable``."""
@@ -83,6 +81,12 @@ def convert_disclosures(disclosures: DataFrame, source_url: str = PORTAL_URL) ->
     return converted.select("file_id", "landed_at", "record_no", *CONVERTED_COLUMNS)
 
 
+def convert_exports(exports: CsvDocuments, source_url: str = PORTAL_URL) -> DataFrame:
+    """Read and convert the exports now, parsing each once, for a result that is cheap to reuse."""
+    with cached(read_disclosures(exports)) as disclosures:
+        return materialize(convert_disclosures(disclosures, source_url), "converted")
+
+
 def convert_archive(archive: DataFrame, source_url: str = PORTAL_URL) -> DataFrame:
     """The dated rows of one very large export as breaches, with ids unique across all of it."""
     typed = _typed(
@@ -136,19 +140,28 @@ def id_conflicts(converted: DataFrame, stored: DataFrame) -> DataFrame:
     pool = converted.select("event_id", "file_id").unionByName(
         stored.select("event_id"), allowMissingColumns=True
     )
-    # Every id may be a base itself, and a suffixed id also counts toward its own base.
-    bases = F.array_distinct(F.array(event_id, F.regexp_replace(event_id, suffix, "")))
-    is_base = event_id == F.col("base_id")
-    return (
-        pool.withColumn("base_id", F.explode(bases))
-        .groupBy("base_id")
+    suffixed = materialize(
+        pool.where(event_id.contains(DUPLICATE_MARK) & event_id.rlike(suffix))
+        .groupBy(F.regexp_replace(event_id, suffix, "").alias("base_id"))
         .agg(
-            F.count_distinct(F.when(~is_base, event_id)).alias("suffixed_ids"),
-            F.bool_or(is_base & F.isnull("file_id")).alias("base_stored"),
-            F.count(F.when(is_base, F.col("file_id"))).alias("base_files"),
-            F.count_distinct(F.when(~is_base, F.col("file_id"))).alias("suffixed_files"),
+            F.count_distinct("event_id").alias("suffixed_ids"),
+            F.count_distinct("file_id").alias("suffixed_files"),
+        ),
+        "suffixed-ids",
+    )
+    stored_bases = matching(stored.select(event_id.alias("base_id")), suffixed, ["base_id"])
+    converted_bases = converted.groupBy(event_id.alias("base_id")).count()
+    return (
+        suffixed.join(stored_bases.withColumn("stored", F.lit(True)), "base_id", "left")
+        .join(converted_bases, "base_id", "left")
+        .select(
+            "base_id",
+            "suffixed_ids",
+            F.isnotnull("stored").alias("base_stored"),
+            or_zero("count").alias("base_files"),
+            "suffixed_files",
         )
-        .where("suffixed_ids > 0 AND (base_stored OR base_files > 0)")
+        .where(F.col("base_stored") | (F.col("base_files") > 0))
     )
 
 
@@ -187,7 +200,6 @@ def _as_breaches(
         disclosures.where(F.isnotnull("event_date")),
         [*export, "name_part", "event_date"],
         [record_number],
-        block=F.shiftright(record_number, _BLOCK_BITS),
     )
     suffix = F.when(F.col("group_size") > 1, F.concat(F.lit(DUPLICATE_MARK), "position"))
     day = F.date_format("event_date", "yyyyMMdd")

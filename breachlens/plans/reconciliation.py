@@ -7,37 +7,36 @@ from breachlens.functions.dates import lenient_date
 from breachlens.functions.evaluation import computed_once
 from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import slug
-from breachlens.operators.joins import salt
+from breachlens.operators.skew import Salting
 from breachlens.plans.organizations import named_breaches
 
 MAX_GAP_DAYS = 30
 
-_DAY = ["organization_key", "event_date"]
 
-
-def reconcile(archive: DataFrame, cleaned: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+def reconcile(archive: DataFrame, cleaned: DataFrame, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
     """Each dated disclosure with the same organization's nearest report, if one is near enough.
 
-    Ties go to the earlier report, then to the smallest id. Both sides are reduced to one timeline
-    of days per organization, on which the nearest report is the last before or the first after.
-    The match returns to the disclosures by salt, in case many share an organization and a day.
+    Ties go to the earlier report, then to the smallest id. No pairs are formed: disclosures and one
+    report per day share a timeline, on which the nearest is the last before or the first after. An
+    organization with very many disclosures gets several timelines, each with all its report days.
     """
     disclosures = archive.select(
         "row_no",
         slug(F.col("name_of_covered_entity")).alias("organization_key"),
         computed_once(lenient_date(F.col("breach_submission_date"))).alias("event_date"),
         or_zero(lenient_count(F.col("individuals_affected"))).alias("records_affected"),
-        salt("row_no").alias("salt"),
     ).where(F.isnotnull("event_date"))
-    reports = named_breaches(cleaned).select(
-        *_DAY, F.struct("event_id", "event_date", "records_affected").alias("report")
+    salting = Salting.measure(disclosures, ["organization_key"])
+    report_days = (
+        named_breaches(cleaned)
+        .groupBy("organization_key", "event_date")
+        .agg(F.min(F.struct("event_id", "event_date", "records_affected")).alias("report"))
+        .withColumn("salt", salting.every_salt())
     )
-    timeline = (
-        reports.unionByName(disclosures.select(*_DAY, "salt"), allowMissingColumns=True)
-        .groupBy(*_DAY)
-        .agg(F.min("report").alias("report"), F.collect_set("salt").alias("salts"))
+    timeline = report_days.unionByName(
+        disclosures.withColumn("salt", salting.salt("row_no")), allowMissingColumns=True
     )
-    organization = Window.partitionBy("organization_key")
+    organization = Window.partitionBy("organization_key", "salt")
     last_report = F.last("report", ignorenulls=True)
     neighbours = timeline.withColumns(
         {
@@ -47,16 +46,15 @@ def reconcile(archive: DataFrame, cleaned: DataFrame, max_gap_days: int = MAX_GA
     )
     days_back = F.datediff("event_date", "before.event_date")
     days_ahead = F.datediff("after.event_date", "event_date")
-    nearest = F.when(days_back <= F.least(days_ahead, F.lit(max_gap_days)), F.col("before")).when(
-        days_ahead <= max_gap_days, F.col("after")
+    nearest = F.when(days_back <= F.least(days_ahead, F.lit(max_gap)), F.col("before")).when(
+        days_ahead <= max_gap, F.col("after")
     )
-    matches = neighbours.select(*_DAY, nearest.alias("match"), F.explode("salts").alias("salt"))
-    is_matched = F.isnotnull("match")
     same_size = F.col("records_affected").eqNullSafe(F.col("match.records_affected"))
-    return disclosures.join(matches.where(is_matched), [*_DAY, "salt"], "left").select(
+    matched = neighbours.where(F.isnotnull("row_no")).withColumn("match", nearest)
+    return matched.select(
         "row_no",
         "event_date",
         F.col("match.event_id").alias("matched_event_id"),
         F.datediff("event_date", "match.event_date").alias("gap_days"),
-        F.when(is_matched, same_size).alias("same_size"),
+        F.when(F.isnotnull("match"), same_size).alias("same_size"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import or_zero, widened
 from breachlens.functions.text import or_unknown
+from breachlens.plans.industry import breach_counts
 
 FACTORS = ("industry", "breach_type", "location", "ransomware_flag")
 # What a dimension of the cube shows where it is summed over.
@@ -68,9 +69,7 @@ def summary_cube(staged: DataFrame) -> DataFrame:
 
 def _totals(staged: DataFrame, *by: str) -> DataFrame:
     return staged.groupBy(*by).agg(
-        F.count("*").alias("breach_count"),
-        F.count_if("ransomware_flag").alias("ransomware_count"),
-        F.count_if("mega_breach").alias("mega_count"),
+        *(count.alias(name) for name, count in breach_counts().items()),
         F.sum(widened(F.col("records_affected"))).alias("records_total"),
     )
 

@@ -19,7 +19,8 @@ _GROUP = ["event_year", "industry"]
 
 def size_percentiles(staged: DataFrame) -> DataFrame:
     """Exact, interpolated percentiles of the known sizes per year and industry."""
-    bounds = percentile_bounds(_with_year(staged), _GROUP, "records_affected", [*SIZE_PERCENTS, 100])
+    sized = _with_year(staged).where(F.isnotnull("records_affected"))
+    bounds = percentile_bounds(sized, _GROUP, "records_affected", [*SIZE_PERCENTS, 100])
     return bounds.select(
         *_GROUP,
         F.col("value_count").alias("sized_count"),

@@ -8,7 +8,7 @@ from breachlens.plans.reconciliation import reconcile
 from breachlens.plans.staging import clean_breaches
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.dataset import Dataset
-from breachlens.sources.scratch import materialize, scratch_folder
+from breachlens.sources.scratch import scratch_folder
 
 
 def bind_portal_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +36,8 @@ def load_portal_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def portal_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find disclosures that loading would store twice: with a duplicate suffix and without."""
-    disclosures = materialize(portal.read_disclosures(_exports(spark, folder)), "disclosures")
-    stored = Dataset(spark, folder).read("breach_events")
-    return portal.id_conflicts(portal.convert_disclosures(disclosures), stored)
+    converted = portal.convert_exports(_exports(spark, folder))
+    return portal.id_conflicts(converted, Dataset(spark, folder).read("breach_events"))
 
 
 def portal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

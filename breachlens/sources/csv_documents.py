@@ -33,6 +33,10 @@ class CsvDocuments(ABC):
 
     files: DataFrame
 
+    def count(self) -> int:
+        """The number of documents."""
+        return self.files.count()
+
     @abstractmethod
     def records(self, files: DataFrame) -> DataFrame:
         """Expand rows of ``self.files``, with any columns added to them, to one per data record.
@@ -45,9 +49,13 @@ class CsvTexts(CsvDocuments):
     """Documents that a table or stream batch holds whole in its ``csv_text`` column."""
 
     def __init__(self, texts: DataFrame):
+        self._texts = texts
         first = texts.withColumn("header", computed_once(first_csv_record(F.col("csv_text"))))
         self.files = first.withColumn("header", computed_once(csv_cells(F.col("header"))))
 
+    def count(self) -> int:
+        return self._texts.count()
+
     def records(self, files: DataFrame) -> DataFrame:
         numbered = F.posexplode(csv_records(F.col("csv_text"))).alias("record_no", "cells")
         data = files.select("*", numbered).where(F.col("record_no") > 0).drop("csv_text")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.constraints import enforce_constraints
 from breachlens.operators.merging import latest_per_key
-from breachlens.sources import filesystem
+from breachlens.sources import buckets, filesystem
 from breachlens.sources.tables import Columns, Table, ddl
 
 # An upserted row in which this column is true removes its key from the table.
@@ -27,10 +27,16 @@ _PATCH_NUMBER = "_patch_number"
 
 @dataclass(frozen=True)
 class _Version:
-    """The folders that make up a table, and the last stream batch that was appended to it."""
+    """The folders that make up a table, and the last stream batch that was appended to it.
+
+    Rows come from an ``attached`` path, a ``bucketed`` folder and plain ``base`` folders. The
+    ``patches`` override them by key.
+    """
 
     number: int = 0
     attached: str | None = None
+    bucketed: str | None = None
+    buckets: int | None = None
     base: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     last_batch: str | None = None
@@ -68,8 +74,11 @@ class Warehouse:
         version = self._version(table)
         if version.number == 0:
             raise FileNotFoundError(f"Table {table.name} does not exist in {self.root}")
-        attached = [version.attached] if version.attached else []
-        rows = self._scan(table.stored_columns, attached + self._paths(table, version.base))
+        rows = self._scan(table.stored_columns, self._paths(table, version.base))
+        if version.attached:
+            rows = rows.unionByName(table.conform(self._scan(table.columns, [version.attached])))
+        if version.bucketed:
+            rows = rows.unionByName(self._scan_buckets(table, version))
         if version.patches:
             patched_keys = self._scan(table.columns, self._paths(table, version.patches))
             kept = rows.join(patched_keys, list(table.key), "left_anti")
@@ -81,7 +90,7 @@ class Warehouse:
         """Make the rows the whole table and return their number."""
         version = self._version(table)
         name, count = self._write_checked(table, table.conform(rows), "base")
-        self._publish(table, version, attached=None, base=[name], patches=[])
+        self._publish(table, _Version(version.number, last_batch=version.last_batch), base=[name])
         return count
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
@@ -109,15 +118,26 @@ class Warehouse:
         self._publish(table, version, base=base, last_batch=batch)
         return True
 
-    def compact(self, table: Table) -> int:
-        """Rewrite the table as one folder that any Parquet reader can use; return its rows."""
-        return self.replace(table, self.read(table, with_positions=True))
+    def compact(self, table: Table, bucket_count: int | None = None) -> int:
+        """Rewrite the table as one folder that any Parquet reader can use; return its rows.
+
+        With a ``bucket_count`` the rows are bucketed by key. Upserts and reads then shuffle only
+        the changed rows, however many there are, and never the table.
+        """
+        rows = self.read(table, with_positions=True)
+        if bucket_count is None:
+            return self.replace(table, rows)
+        version, name = self._version(table), filesystem.fresh_name("base")
+        buckets.write(rows, *self._paths(table, [name]), table, bucket_count)
+        emptied = _Version(version.number, last_batch=version.last_batch)
+        self._publish(table, emptied, bucketed=name, buckets=bucket_count)
+        return self.read(table).count()
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of older versions and of failed writes, which can go once no job is running."""
         version = self._version(table)
         names = set(filesystem.list_names(self.spark, self._folder(table)))
-        unused = sorted(names - {*version.base, *version.patches})
+        unused = sorted(names - {version.bucketed, *version.base, *version.patches})
         return self._paths(table, [name for name in unused if name.startswith(("base-", "patch-"))])
 
     def _folder(self, table: Table) -> str:
@@ -141,6 +161,10 @@ class Warehouse:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
+    def _scan_buckets(self, table: Table, version: _Version) -> DataFrame:
+        (path,) = self._paths(table, [version.bucketed])
+        return buckets.read(self.spark, path, table, version.buckets)
+
     def _patch_rows(self, table: Table, names: list[str]) -> DataFrame:
         columns = {**table.stored_columns, REMOVED: "boolean", _PATCH_NUMBER: "int"}
         rows = self._scan(columns, self._paths(table, names))

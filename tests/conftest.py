@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from breachlens.operators import joins, skew
 from breachlens.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
@@ -60,6 +61,22 @@ def empty(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Send small data the way of large data: frequent keys are salted and nothing is broadcast."""
+    monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

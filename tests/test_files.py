@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from breachlens.jobs.convert import convert_archive, convert_exports
 from breachlens.plans import catalog, enrichment, loads, portal
 from breachlens.sources import inputs
-from breachlens.sources.csv_documents import CsvFiles, CsvTexts, breach_loads_from
+from breachlens.sources.csv_documents import CSV_DIALECT, CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.dataset import Dataset
 from tests.support import assert_rows, read_rows, tuples
 
@@ -75,6 +75,14 @@ def test_written_exports_read_back_to_the_same_values(spark, awkward, tmp_path):
     assert any(r["missing_roles"] == "date,affected" and "Day" in r["found_headers"] for r in unusable)
 
 
+def test_very_many_exports_share_files(spark, awkward, tmp_path):
+    exports = CsvTexts(Dataset(spark, awkward).read("portal_files"))
+    rows = convert_exports(exports, str(tmp_path), max_folders=3).rows
+    assert not list(tmp_path.glob("breaches/file_id=*"))
+    reader = spark.read.schema(rows.schema).options(**CSV_DIALECT, multiLine=True)
+    assert_rows(reader.csv(str(tmp_path / "breaches")), rows)
+
+
 def test_the_written_archive_is_a_load_with_the_same_values(spark, awkward, tmp_path):
     conversion = convert_archive(Dataset(spark, awkward).read("portal_archive"), str(tmp_path))
     read_back = loads.accepted_rows(breach_loads_from(CsvFiles(spark, str(tmp_path / "breaches"))))

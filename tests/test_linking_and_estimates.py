@@ -16,6 +16,8 @@ from tests.support import assert_rows, read_rows, tuples
 
 @pytest.fixture(params=["small", "awkward", "empty"])
 def few_rows(request) -> str:
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.components import connected_components, link_runs
 from breachlens.operators.constraints import count_violations
-from breachlens.operators.joins import broadcast_if_small, lookup_join
+from breachlens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, salted_join
 from breachlens.operators.merging import overlay, upsert_rows
-from breachlens.operators.ordering import sequence_within
+from breachlens.operators.ordering import sequence_in_blocks, sequence_within
 from breachlens.operators.quantiles import interpolated, percentile_bounds, rounded
 from breachlens.operators.series import fill_months
+from breachlens.operators.skew import Salting
 from breachlens.operators.splitting import holdout_quotas, stratified_folds, stratified_split
 from breachlens.operators.typos import link_typos
 from breachlens.sources.tables import Table
@@ -29,20 +30,6 @@ from tests.support import assert_rows, frame, tuples
 LINKS = {"a": "string", "b": "string"}
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Keep Spark from merging small partitions and from broadcasting, as with large data."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 def test_upsert_takes_the_last_row_and_keeps_the_first_stamp(spark):
     table = Table("test.pairs", {"k": "string", "v": "int", "at": "int"}, key=("k",), stamp="at")
     stored = frame(spark, table.columns, [("a", 1, 0), ("b", 2, 0), ("c", 3, 0)])
@@ -62,7 +49,7 @@ def test_violations_count_key_values_and_leave_out_partial_keys(spark):
 
 
 @pytest.mark.parametrize("block_size", [None, 1, 7, 10_000])
-def test_sequences_run_across_blocks(spark, many_tasks, block_size):
+def test_sequences_run_across_blocks(spark, as_if_large, block_size):
     dice = random.Random(3)
     values = [(dice.choice("aaaaaabbc"), at) for at in dice.sample(range(-300, 300), 200)]
     values.append(("single", 0))
@@ -72,13 +59,16 @@ def test_sequences_run_across_blocks(spark, many_tasks, block_size):
         size = len(line) - 2
         expected += [(group, line[n], n, size, line[n - 1], line[n + 1]) for n in range(1, size + 1)]
     rows = frame(spark, {"group": "string", "at": "int"}, values)
-    block = F.floor(F.col("at") / block_size) if block_size else None
-    result = sequence_within(rows, ["group"], ["at"], block, carry=["at"])
+    if block_size:
+        block = F.floor(F.col("at") / block_size)
+        result = sequence_in_blocks(rows, ["group"], ["at"], ["at"], block)
+    else:
+        result = sequence_within(rows, ["group"], ["at"], ["at"])
     columns = ["group", "at", "position", "group_size", "previous.at", "next.at"]
     assert_rows(result.select(*columns).toDF(*"abcdef"), expected)
 
 
-def test_percentiles_are_exact_over_all_64_bits(spark, many_tasks):
+def test_percentiles_are_exact_over_all_64_bits(spark, as_if_large):
     dice = random.Random(4)
     edges = [sign * 2**bits + step for bits in range(63) for step in (-1, 0, 1) for sign in (1, -1)]
     groups = {
@@ -105,22 +95,29 @@ def test_percentiles_are_exact_over_all_64_bits(spark, many_tasks):
     for finish, convert in ((interpolated, float), (rounded, away_from_zero)):
         assert_rows(
             bounds.select("group", "value_count", *(finish(F.col(f"p{p}")) for p in percents)),
-            [(g, len(m), *(convert(exact(m, p)) for p in percents)) for g, m in groups.items()],
+            [(g, len(m), *(convert(exact(m, p)) for p in percents)) for g, m in groups.items()]
+            + [("unknown", 0, *[None] * len(percents))],
         )
 
 
 def test_only_a_small_table_is_broadcast(spark):
-    rows = spark.range(10)
-    assert broadcast_if_small(rows, max_rows=9) is rows
-    assert_rows(broadcast_if_small(rows, max_rows=10), rows)
+    largest, too_large = spark.range(MAX_BROADCAST_ROWS), spark.range(MAX_BROADCAST_ROWS + 1)
+    assert broadcast_if_small(too_large) is too_large
+    assert broadcast_if_small(largest) is not largest
+
+
+def test_salting_cuts_up_a_frequent_key_and_leaves_the_others_whole(spark):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key")
+    parts = rows.groupBy("key", Salting.measure(rows, ["key"]).salt("id")).count()
+    assert parts.agg(F.max("count")).first()[0] < 300_000 / 8
+    assert parts.where("key >= 0").count() == 500
+    assert not Salting.measure(rows, ["id"]).crowded
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_lookup_join_is_an_inner_join_with_or_without_salt(spark, many_tasks, max_broadcast_rows):
+def test_a_salted_join_is_an_inner_join(spark, as_if_large):
     rows = spark.range(3000).selectExpr("id", "nullif(if(id % 3 = 0, 1, id % 40), 7) AS key")
     lookup = spark.range(30).selectExpr("id AS key", "id * id AS square")
-    joined = lookup_join(rows, lookup, ["key"], "id", max_broadcast_rows)
-    assert_rows(joined, rows.join(lookup, "key"))
+    assert_rows(salted_join(rows, lookup, ["key"], "id"), rows.join(lookup, "key"))
 
 
 @settings(database=None)
@@ -139,7 +136,7 @@ def test_a_tied_place_goes_to_the_lower_label():
 
 
 @pytest.mark.parametrize(("size", "share", "seed"), [(1, 0.25, 42), (5, 0.9, 1), (900, 0.1, 7)])
-def test_split_and_folds_follow_the_seeded_digest(spark, many_tasks, size, share, seed):
+def test_split_and_folds_follow_the_seeded_digest(spark, as_if_large, size, share, seed):
     values = [(f"é{number}", int(number % 7 == 3)) for number in range(size)]
     quotas = holdout_quotas(Counter(label for _, label in values), share)
     seen, expected = Counter(), []
@@ -166,7 +163,7 @@ def test_months_are_filled_for_every_group(spark):
 
 
 @pytest.mark.parametrize("shape", ["chain", "star", "sparse", "dense"])
-def test_components_span_many_small_chunks(spark, many_tasks, shape):
+def test_components_span_many_small_chunks(spark, as_if_large, shape):
     dice = random.Random(5)
     pairs = {
         "chain": [(n, n + 1) for n in range(3000) if n != 1000],
@@ -183,7 +180,7 @@ def test_components_span_many_small_chunks(spark, many_tasks, shape):
     assert sorted(found.values()) == sorted(map(sorted, expected))
 
 
-def test_runs_connect_what_all_pairs_within_reach_would(spark, many_tasks):
+def test_runs_connect_what_all_pairs_within_reach_would(spark, as_if_large):
     dice = random.Random(6)
     values = [(f"n{n}", dice.choice("ab"), dice.choice([0, dice.randrange(900)])) for n in range(500)]
     rows = frame(spark, {"id": "string", "group": "string", "at": "int"}, values)
@@ -191,11 +188,11 @@ def test_runs_connect_what_all_pairs_within_reach_would(spark, many_tasks):
     pairs = itertools.combinations(values, 2)
     near = [(a[0], b[0]) for a, b in pairs if a[1] == b[1] and abs(a[2] - b[2]) <= 7]
     nodes = [row[0] for row in values]
-    assert len(links) < len(values)
+    assert len(links) < 2 * len(values)
     assert set(brute_force.components(nodes, links)) == set(brute_force.components(nodes, near))
 
 
-def test_typo_links_connect_what_all_pairs_one_edit_apart_would(spark, many_tasks):
+def test_typo_links_connect_what_all_pairs_one_edit_apart_would(spark, as_if_large):
     dice = random.Random(7)
     long = "".join(dice.choices("abcdefgh", k=3000))
     words = {"".join(dice.choices("abcé\U0001d400", k=dice.randint(4, 6))) for _ in range(500)}

@@ -7,11 +7,21 @@ from breachlens.queries.sql import stated_queries, statement
 from tests.support import assert_rows, run_sql
 
 
-@pytest.mark.parametrize("name", stated_queries())
-@pytest.mark.parametrize("dataset", ["medium", "awkward", "empty"])
-def test_query_matches_its_statement(spark, request, dataset, name):
-    folder = request.getfixturevalue(dataset)
+def assert_matches_statement(spark, folder: str, name: str) -> None:
     expected = run_sql(folder, statement(name))
     actual = QUERIES[name](spark, folder)
     assert actual.columns == expected.column_names
     assert_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+@pytest.mark.parametrize("dataset", ["medium", "empty"])
+def test_query_matches_its_statement(spark, request, dataset, name):
+    assert_matches_statement(spark, request.getfixturevalue(dataset), name)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement_on_awkward_rows_run_as_if_large(
+    spark, awkward, as_if_large, name
+):
+    assert_matches_statement(spark, awkward, name)

@@ -1,5 +1,6 @@
 """Stored tables: types and defaults, upserts, and what a refused or stopped write leaves."""
 
+import itertools
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlens.operators.constraints import ConstraintError
+from breachlens.operators.merging import matching
 from breachlens.sources import filesystem
 from breachlens.sources import warehouse as warehouse_module
 from breachlens.sources.scratch import scratch_folder
@@ -81,6 +83,22 @@ def test_upserts_and_removals_survive_folding_and_compaction(warehouse, pairs, m
     assert len(in_use) == 1 and unused and not in_use & unused
 
 
+def test_a_bucketed_table_is_patched_and_searched_without_being_shuffled(
+    spark, warehouse, pairs, as_if_large, capsys
+):
+    warehouse.replace(PAIRS, pairs(*((f"k{n}", 0) for n in range(50))))
+    assert warehouse.compact(PAIRS, bucket_count=4) == 50
+    for entry in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {entry.name}")
+    warehouse.upsert(PAIRS, pairs(("k1", 1), ("new", 1)))
+    found = matching(warehouse.read(PAIRS), pairs(("k1", 9), ("k2", 9), ("new", 9)), ["k"])
+    found.explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert_rows(found, [("k1", 1), ("k2", 0), ("new", 1)])
+    above_scan = itertools.takewhile(lambda line: "Bucketed: true" not in line, plan)
+    assert not any("Exchange" in line for line in above_scan)
+
+
 def test_a_replayed_batch_is_appended_once(warehouse, pairs):
     for token, key in (("first", "a"), ("first", "a"), ("second", "b")):
         warehouse.append(PAIRS, pairs((key, 1)), token)
