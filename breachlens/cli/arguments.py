@@ -95,7 +95,7 @@ def _options() -> dict[str, dict]:
             "nargs": "*",
             "help": "for industry-trends (default: the first five; without names: all)",
         },
-        "--buckets": {"type": int, "help": "bucket by key, so that upserts don't shuffle the table"},
+        "--buckets": {"type": int, "help": "bucket by key, so that upserts shuffle only changes"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--show": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},

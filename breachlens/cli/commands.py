@@ -68,7 +68,8 @@ _INPUT_COLUMNS = {
 
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert portal exports to unified breach CSV files."""
-    done = conversion.convert_exports(_exports(spark, args.input, args), args.output, args.portal_url)
+    documents = _exports(spark, args.input, args)
+    done = conversion.convert_exports(documents, args.output, args.portal_url)
     print(f"Wrote {done.rows_written} rows; {done.unusable_files} files were unusable.")
 
 
@@ -96,8 +97,8 @@ def ingest_breaches(spark: SparkSession, args: Namespace) -> None:
 
 def revision_history(spark: SparkSession, args: Namespace) -> None:
     """Record the versions of each breach, before these loads are ingested and overwrite them."""
-    loads = _loads(spark, args.input, args)
-    print(f"Wrote {marts.build_revision_history(Warehouse(spark, args.warehouse), loads)} versions.")
+    warehouse, loads = Warehouse(spark, args.warehouse), _loads(spark, args.input, args)
+    print(f"Wrote {marts.build_revision_history(warehouse, loads)} versions.")
 
 
 def ingest_kev(spark: SparkSession, args: Namespace) -> None:

@@ -12,7 +12,7 @@ _NOT_SIGNIFICANT = r"^[^1-9]+|[eE].*|[. ]"
 def lenient_count(text: Column) -> Column:
     """A decimal number cut toward zero, or null for other text and numbers beyond 64 bits."""
     roughly = text.try_cast("double")
-    # A double would change large counts. A decimal keeps them, but rounds 0.999... up if it is
+    # A double would change large counts. A decimal keeps them, but turns 0.999... into 1 if it is
     # long enough, which shows in a whole part that doesn't start the written digits.
     whole = F.floor(F.abs(text.try_cast("decimal(38,18)")))
     digits = F.rpad(F.regexp_replace(text, _NOT_SIGNIFICANT, ""), 20, "0")

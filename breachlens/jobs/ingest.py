@@ -92,8 +92,8 @@ def ingest_catalog(warehouse: Warehouse, feeds: DataFrame) -> IngestReport:
     """
     warehouse.create(RAW_CATALOG)
     with cached(catalog.flatten_feeds(feeds)) as flattened:
-        entries = catalog.accepted_entries(flattened)
-        upserted = upsert_rows(warehouse.read(RAW_CATALOG), entries, RAW_CATALOG, catalog.ENTRY_ORDER)
+        stored, entries = warehouse.read(RAW_CATALOG), catalog.accepted_entries(flattened)
+        upserted = upsert_rows(stored, entries, RAW_CATALOG, catalog.ENTRY_ORDER)
         return store_entries(warehouse, feeds, flattened, upserted)
 
 

@@ -67,8 +67,8 @@ def build_pressure_mart(warehouse: Warehouse, as_of: date) -> int:
 
 def build_training_mart(warehouse: Warehouse, as_of: date) -> int:
     """Replace the training mart, straight from the raw tables."""
-    monthly = _pressure(warehouse, RAW_CATALOG, as_of)
-    return warehouse.replace(TRAINING_MART, pressure.training_set(_staged_breaches(warehouse), monthly))
+    staged, monthly = _staged_breaches(warehouse), _pressure(warehouse, RAW_CATALOG, as_of)
+    return warehouse.replace(TRAINING_MART, pressure.training_set(staged, monthly))
 
 
 def build_marts(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -77,7 +77,9 @@ def build_marts(warehouse: Warehouse, as_of: date) -> DataFrame:
     Each table is replaced on its own and in one step, so all five stay readable if the job stops.
     """
     warehouse.create(RAW_BREACHES, RAW_CATALOG, ENRICHED_CVES)
-    concurrently(warehouse.spark, [lambda: stage_catalog(warehouse), lambda: stage_breaches(warehouse)])
+    concurrently(
+        warehouse.spark, [lambda: stage_catalog(warehouse), lambda: stage_breaches(warehouse)]
+    )
     build_marts_from_staged(warehouse, as_of)
     return describe_tables(warehouse, REBUILT_TABLES)
 
@@ -103,11 +105,14 @@ def update_industry_mart(warehouse: Warehouse, breach_loads: DataFrame) -> DataF
     The stored mart must agree with the raw table beforehand. It is written first: until the raw
     table follows, a second run still finds the groups that the breaches are leaving.
     """
-    if not warehouse.exists(INDUSTRY_MART):
-        build_industry_mart(warehouse)
+    warehouse.create(RAW_BREACHES)
     raw = warehouse.read(RAW_BREACHES)
-    upserted = materialize(loads.upserted_breaches(raw, breach_loads), "upserted")
-    restated = materialize(industry.restatements(warehouse.read(INDUSTRY_MART), raw, upserted), "restated")
+    preparations = [lambda: materialize(loads.upserted_breaches(raw, breach_loads), "upserted")]
+    if not warehouse.exists(INDUSTRY_MART):
+        preparations.append(lambda: build_industry_mart(warehouse))
+    upserted, *_ = concurrently(warehouse.spark, preparations)
+    mart = warehouse.read(INDUSTRY_MART)
+    restated = materialize(industry.restatements(mart, raw, upserted), "restated")
     apply_restatements(warehouse, restated)
     store_breaches(warehouse, breach_loads, upserted)
     return restated

@@ -47,7 +47,7 @@ def tune(holdout: Holdout, model_path: str) -> DataFrame:
     """Cross-validate the penalty, save the model refitted with the best, and return the losses."""
     losses = materialize(experiments.cross_validate(holdout), "cross-validation")
     chosen = losses.where("chosen").first()
-    log.info("Chose the exponent %d, with a log loss of %f", chosen.c_exponent, chosen.mean_log_loss)
+    log.info("Chose the exponent %d, with log loss %f", chosen.c_exponent, chosen.mean_log_loss)
     train(holdout, model_path, experiments.penalty_for(chosen.c_exponent))
     return losses
 

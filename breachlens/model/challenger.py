@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.model.examples import solver_tasks
+from breachlens.model.examples import take_census
 from breachlens.model.linear import LinearModel
 from breachlens.model.registry import load_record, save_record
 from breachlens.operators.splitting import SEED
@@ -49,7 +49,8 @@ class Challenger:
         )
         # The seed repeats a forest only if the cells lie in the same places.
         identity = [*baseline.encoding.features.names, "label"]
-        arranged = cells.repartition(solver_tasks(cells), *identity).sortWithinPartitions(*identity)
+        tasks = take_census(cells).solver_tasks
+        arranged = cells.repartition(tasks, *identity).sortWithinPartitions(*identity)
         return cls(baseline, forest.fit(_with_inputs(arranged, baseline)))
 
     def score(self, rows: DataFrame) -> DataFrame:

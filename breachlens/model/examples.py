@@ -1,6 +1,7 @@
 """Labelled breaches, their split into training and test rows, and their cells."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from breachlens.operators.splitting import SEED, TEST_SHARE, stratified_split
 from breachlens.sources.scratch import materialize
 
 # A solver makes many quick passes, so each of its tasks should be worth starting.
-CELLS_PER_TASK = 200_000
+CELLS_PER_TASK = 50_000
 
 
 def labelled(breaches: DataFrame, target: str = "target_high_impact") -> DataFrame:
@@ -25,29 +26,47 @@ def count_cells(examples: DataFrame, features: Features, *by: str) -> DataFrame:
     return materialize(counts, "cells")
 
 
-def class_sizes(cells: DataFrame) -> tuple[int, int]:
-    """The numbers of negative and of positive rows."""
+class Census(NamedTuple):
+    """The numbers of negative rows, of positive rows and of the cells that hold them."""
+
+    negatives: int
+    positives: int
+    cells: int
+
+    @property
+    def rows(self) -> int:
+        """The number of rows."""
+        return self.negatives + self.positives
+
+    @property
+    def smaller_class(self) -> int:
+        """The number of rows in the smaller class."""
+        return min(self.negatives, self.positives)
+
+    @property
+    def solver_tasks(self) -> int:
+        """The number of partitions in which a solver should see the cells."""
+        return self.cells // CELLS_PER_TASK + 1
+
+
+def take_census(cells: DataFrame) -> Census:
+    """Count the rows of each class, and the cells."""
     sums = (or_zero(F.sum(F.when(F.col("label") == label, F.col("row_count")))) for label in (0, 1))
-    return tuple(cells.agg(*sums).first())
+    return Census(*cells.agg(*sums, F.count("*")).first())
 
 
 def require_both_classes(cells: DataFrame, minimum: int, purpose: str) -> None:
     """Raise ``ValueError`` unless each class has at least so many rows."""
-    negatives, positives = class_sizes(cells)
-    if negatives + positives == 0:
+    census = take_census(cells)
+    if census.rows == 0:
         raise ValueError("The training set is empty. Load breaches and build the marts first.")
-    if min(negatives, positives) < minimum:
+    if census.smaller_class < minimum:
         raise ValueError(
-            f"{purpose} needs at least {minimum} rows of each class, "
-            f"but there are {positives} high-impact and {negatives} other breaches."
+            f"{purpose} needs at least {minimum} rows of each class, but there are "
+            f"{census.positives} high-impact and {census.negatives} other breaches."
         )
 
 
-def solver_tasks(cells: DataFrame) -> int:
-    """The number of partitions in which a solver should see the cells."""
-    return cells.count() // CELLS_PER_TASK + 1
-
-
 class Holdout:
     """A training set, split into rows to learn from and rows to test on.
 

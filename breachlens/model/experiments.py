@@ -10,13 +10,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.functions.numbers import or_zero
 from breachlens.model.examples import (
     Holdout,
-    class_sizes,
     count_cells,
     labelled,
     require_both_classes,
+    take_census,
 )
 from breachlens.model.features import MONTHLY_FEATURES, POINT_IN_TIME_FEATURES, Encoding
 from breachlens.model.linear import LinearModel, fit, logistic
@@ -50,8 +49,8 @@ def backtest(point_in_time: DataFrame, as_of: date, years: int = BACKTEST_YEARS)
 
     def evaluate(test_year: int) -> DataFrame:
         past, present = cells.where(year < test_year), cells.where(year == test_year)
-        sizes = class_sizes(past)
-        can_fit = min(sizes) > 0
+        census = take_census(past)
+        can_fit = census.smaller_class > 0
         probability = F.lit(None).cast("double")
         if can_fit:
             probability = fit(past, Encoding.learn(past, POINT_IN_TIME_FEATURES)).probability()
@@ -59,7 +58,7 @@ def backtest(point_in_time: DataFrame, as_of: date, years: int = BACKTEST_YEARS)
         is_defined = F.lit(can_fit) & F.isnotnull("auc")
         return quality(scored, mean_probability=F.col("p_high_impact")).select(
             F.lit(test_year).alias("test_year"),
-            F.lit(sum(sizes)).cast("bigint").alias("train_rows"),
+            F.lit(census.rows).cast("bigint").alias("train_rows"),
             "test_rows",
             F.col("positives").alias("test_positives"),
             *(F.when(is_defined, F.col(name)).alias(name) for name in ("mean_probability", "auc")),

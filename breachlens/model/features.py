@@ -29,7 +29,9 @@ class Features:
 
 
 BREACH_CATEGORIES = ("industry", "breach_type", "ransomware_flag")
-MONTHLY_FEATURES = Features(BREACH_CATEGORIES, ("kev_added_30d", "kev_added_90d", "avg_cvss_recent"))
+MONTHLY_FEATURES = Features(
+    BREACH_CATEGORIES, ("kev_added_30d", "kev_added_90d", "avg_cvss_recent")
+)
 POINT_IN_TIME_FEATURES = Features(
     BREACH_CATEGORIES, ("kev_prior_30d", "kev_prior_90d", "avg_cvss_prior_30d")
 )
@@ -85,6 +87,11 @@ class Encoding:
         indicators = [(name, value) for name, values in self.categories.items() for value in values]
         return indicators + [(name, "") for name in self.fill_number]
 
+    @property
+    def size(self) -> int:
+        """The length of the feature vector."""
+        return len(self.terms)
+
     def without(self, *dropped: str) -> "Encoding":
         """The encoding of the other features."""
         parts = (self.categories, self.fill_text, self.fill_number)
@@ -115,7 +122,8 @@ class Encoding:
         if indexes:
             # Unseen values have the last index, the one that gets no indicator.
             stages.insert(0, OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True))
-        prepared = rows.select("*", *map(self._index, self.categories, indexes)).withColumns(numbers)
+        indexed = rows.select("*", *map(self._index, self.categories, indexes))
+        prepared = indexed.withColumns(numbers)
         assembled = Pipeline(stages=stages).fit(prepared).transform(prepared)
         return assembled.drop(*indexes, *indicators, *numbers)
 
@@ -133,7 +141,7 @@ def encoded_rows(examples: DataFrame, encoding: Encoding) -> DataFrame:
         "event_id",
         "split_name",
         "label",
-        F.lit(len(encoding.terms)).alias("vector_size"),
+        F.lit(encoding.size).alias("vector_size"),
         *(
             encoding.slot(name).alias(f"{name.removesuffix('_flag')}_slot")
             for name in encoding.categories

@@ -4,25 +4,20 @@ import dataclasses
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import or_zero
-from breachlens.model.examples import class_sizes, solver_tasks
+from breachlens.model.examples import take_census
 from breachlens.model.features import Encoding
 from breachlens.model.registry import load_record, save_record
+from breachlens.model.solver import solve
 
-MAX_ITERATIONS = 500
 # A probability of at least this predicts a high-impact breach.
 THRESHOLD = 0.5
 
 _KIND = "logistic regression"
-_TOLERANCE = 1e-11
-# The greatest table of category combinations by slots that is used to centre the weights.
-_MAX_CENTRING_ENTRIES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -65,11 +60,12 @@ class LinearModel:
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Every term with its weight and the number of training rows that it rests on."""
         terms = zip([*self.encoding.terms, ("intercept", "")], [*self.weights, self.intercept])
+        category_rows = self.encoding.categories
         rows = [
             {
                 "feature": feature,
                 "category": category,
-                "train_rows": self.encoding.categories.get(feature, {}).get(category, self.train_rows),
+                "train_rows": category_rows.get(feature, {}).get(category, self.train_rows),
                 "coefficient": weight,
             }
             for (feature, category), weight in terms
@@ -104,44 +100,13 @@ def fit(
     The intercept is not penalized. With ``balanced``, both classes carry the same total weight.
     The cells must hold both classes.
     """
-    negatives, positives = class_sizes(cells)
-    train_rows = negatives + positives
-    weight = F.col("row_count").cast("double")
+    census = take_census(cells)
+    rows_sharing_weight = F.lit(census.rows)
     if balanced:
-        weight *= train_rows / 2 / F.when(F.col("label") == 1, positives).otherwise(negatives)
-    regression = LogisticRegression(
-        weightCol="weight",
-        # MLlib averages the loss instead of summing it.
-        regParam=penalty / train_rows,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    )
-    vectors = encoding.assemble(cells.withColumn("weight", weight))
-    fitted = regression.fit(vectors.coalesce(solver_tasks(cells)))
-    weights, intercept = _centred(cells, encoding, fitted.coefficients.toArray(), fitted.intercept)
-    return LinearModel(encoding, weights.tolist(), float(intercept), train_rows)
-
-
-def _centred(
-    cells: DataFrame, encoding: Encoding, weights: np.ndarray, intercept: float
-) -> tuple[np.ndarray, float]:
-    """The least penalized weights among those that give the training rows the same log odds.
-
-    Indicators overlap with each other and with the intercept, and only the penalty decides how
-    they share their effect. Against billions of rows it is too faint for the solver to notice,
-    yet the sharing sets the score of an unseen category.
-    """
-    size = len(encoding.terms) - len(encoding.fill_number)
-    if size == 0:
-        return weights, intercept
-    limit = _MAX_CENTRING_ENTRIES // size
-    combinations = cells.select(*map(encoding.slot, encoding.categories)).distinct().take(limit + 1)
-    if len(combinations) > limit:
-        return weights, intercept
-    indicators = np.zeros((len(combinations), size))
-    np.put_along_axis(indicators, np.array(combinations), 1.0, axis=1)
-    means = indicators.mean(axis=0)
-    contrasts = indicators - means
-    least = np.linalg.lstsq(contrasts, contrasts @ weights[:size], rcond=1e-9)[0]
-    return np.concatenate([least, weights[size:]]), intercept + means @ (weights[:size] - least)
+        class_size = F.when(F.col("label") == 1, census.positives).otherwise(census.negatives)
+        rows_sharing_weight = 2.0 * class_size
+    weighted = cells.withColumn("weight", F.col("row_count") / rows_sharing_weight)
+    vectors = encoding.assemble(weighted).select("features", "label", "weight")
+    solution = solve(vectors.coalesce(census.solver_tasks), encoding.size, penalty / census.rows)
+    *weights, intercept = solution.tolist()
+    return LinearModel(encoding, weights, intercept, census.rows)

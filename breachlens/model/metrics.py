@@ -21,11 +21,12 @@ def quality(scored: DataFrame, by: Sequence[str] = (), **means: Column) -> DataF
     both. Wins are counted first within narrow blocks of scores and then between the blocks, so no
     task sorts all scores.
     """
-    probability = F.col("p_high_impact")
-    levels = scored.groupBy(*by, F.floor(probability * _SCORE_BLOCKS).alias("block"), probability).agg(
+    block = F.floor(F.col("p_high_impact") * _SCORE_BLOCKS).alias("block")
+    weight = F.col("row_count")
+    levels = scored.groupBy(*by, block, "p_high_impact").agg(
         _rows(F.col("label") == 1).alias("positives"),
         _rows(F.col("label") == 0).alias("negatives"),
-        *(F.sum(value.cast("double") * F.col("row_count")).alias(name) for name, value in means.items()),
+        *(F.sum(value.cast("double") * weight).alias(name) for name, value in means.items()),
     )
     positives, negatives = F.col("positives").cast("double"), F.col("negatives")
     levels = levels.withColumn("wins", positives * negatives / 2)
@@ -89,12 +90,12 @@ def class_report(scored: DataFrame) -> DataFrame:
         "*",
     )
     weights = {side: F.col(f"{side}_weight") for side in ("negative", "positive")}
-    means = (
-        ratio_or_zero(
-            sum(F.col(side)[name] * weight for side, weight in weights.items()), sum(weights.values())
-        ).alias(name)
-        for name in ("precision_score", "recall_score", "f1_score")
-    )
+
+    def mean(name: str) -> Column:
+        total = sum(F.col(side)[name] * weight for side, weight in weights.items())
+        return ratio_or_zero(total, sum(weights.values())).alias(name)
+
+    means = map(mean, ("precision_score", "recall_score", "f1_score"))
     support = sum(or_zero(F.when(w > 0, F.col(side)["support"])) for side, w in weights.items())
     return weighted.select("report_row", *means, support.alias("support"), "accuracy")
 

@@ -29,7 +29,9 @@ def broadcast_if_small(aggregate: DataFrame) -> DataFrame:
     return aggregate if fetched is None else F.broadcast(fetched)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
+) -> DataFrame:
     """An inner join of rows, many of which may share a key, to a table with unique keys."""
     salting = Salting.measure(rows, key)
     copies = lookup.withColumn("_salt", salting.every_salt())

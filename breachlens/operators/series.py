@@ -42,7 +42,8 @@ def fill_months(
     first = months_before(as_of, history)
     entry = F.struct("period_start", F.struct(*measures))
     in_range = F.when(F.col("period_start").between(first, as_of), entry)
-    packed = monthly.groupBy(*group).agg(F.map_from_entries(F.collect_list(in_range)).alias("_rows"))
+    by_month = F.map_from_entries(F.collect_list(in_range))
+    packed = monthly.groupBy(*group).agg(by_month.alias("_rows"))
     months = packed.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(history))))
     period_start = F.add_months(F.lit(first), "_step")
     found = F.try_element_at("_rows", period_start)
@@ -59,8 +60,8 @@ def sum_around_month_starts(
     """Sum a daily amount over windows that are anchored at each ``period_start``.
 
     A window is a range of days counted from the month's first, such as ``range(30)`` or
-    ``range(-90, 0)``, or ``None`` for the calendar month. Each day is handed to the few months whose
-    windows can reach it.
+    ``range(-90, 0)``, or ``None`` for the calendar month. Each day is handed to the few months
+    whose windows can reach it.
     """
     spans = [days for days in windows.values() if days is not None]
     back = math.ceil(max([0, *(days.stop for days in spans)]) / _SHORTEST_MONTH_DAYS)

@@ -88,12 +88,14 @@ def feed_summary(stored: DataFrame, feeds: DataFrame) -> DataFrame:
     key = list(RAW_CATALOG.key)
     # Small enough to keep, so that the documents are parsed only once.
     mentions = materialize(
-        flatten_feeds(feeds).groupBy(*FEED_ORDER, "outcome", *key).agg(F.count("entry_no").alias("n")),
+        flatten_feeds(feeds)
+        .groupBy(*FEED_ORDER, "outcome", *key)
+        .agg(F.count("entry_no").alias("entries")),
         "feed-keys",
     )
     per_feed = mentions.groupBy("feed_id", "outcome").agg(
-        F.sum("n").alias("entry_count"),
-        F.sum(F.when(_has_key(), 0).otherwise(F.col("n"))).alias("rejected"),
+        F.sum("entries").alias("entry_count"),
+        F.sum(F.when(_has_key(), 0).otherwise(F.col("entries"))).alias("rejected"),
         F.count_if(_has_key()).alias("key_count"),
     )
     additions = (

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachlens.operators.ordering import top_rows
+
 DEFAULT_INDUSTRIES = 5
 RANSOMWARE_LEADERS = 10
 
@@ -32,10 +34,10 @@ def ransomware_leaders(industry_mart: DataFrame, limit: int = RANSOMWARE_LEADERS
     """The industries with the highest ransomware share in the mart's latest month."""
     order = [F.desc("period_start"), F.desc("ransomware_share"), "industry"]
     leading = Window.orderBy(*order)
-    ranked = industry_mart.orderBy(*order).limit(limit).withColumns(
-        {"share_rank": F.row_number().over(leading), "latest": F.first("period_start").over(leading)}
-    )
-    return ranked.where(F.col("period_start") == F.col("latest")).select(
+    leaders = top_rows(industry_mart, order, limit, "share_rank")
+    # The latest month may have fewer industries than the limit.
+    with_latest = leaders.withColumn("latest", F.first("period_start").over(leading))
+    return with_latest.where(F.col("period_start") == F.col("latest")).select(
         "share_rank", "industry", "breach_count", "ransomware_count", "ransomware_share"
     )
 

@@ -150,7 +150,8 @@ def _with_season(months: DataFrame) -> DataFrame:
     # One made-up breach on either side keeps a sparse history from giving a season of 0.
     ratios = months.withColumn("ratio", F.when(is_surrounded, (total + 1) / (year_mean + 1)))
     typical = F.median("ratio").over(Window.partitionBy(F.month("period_start")))
-    return ratios.select("period_start", "known_share", F.coalesce(typical, F.lit(1.0)).alias("season"))
+    season = F.coalesce(typical, F.lit(1.0))
+    return ratios.select("period_start", "known_share", season.alias("season"))
 
 
 def _fit_lines(history: DataFrame, as_of: date) -> DataFrame:
@@ -164,11 +165,12 @@ def _fit_lines(history: DataFrame, as_of: date) -> DataFrame:
     def covariance(x: Column, y: Column) -> Column:
         return mean(x * y) - mean(x) * mean(y)
 
+    month_and_season = F.struct(F.month("period_start"), "season")
     fitted = [
         mean(time).alias("mean_time"),
         covariance(time, time).alias("time_variance"),
         F.try_divide(F.sum(weight) ** 2, F.sum(weight**2)).alias("effective_months"),
-        F.map_from_entries(F.collect_set(F.struct(F.month("period_start"), "season"))).alias("seasons"),
+        F.map_from_entries(F.collect_set(month_and_season)).alias("seasons"),
     ]
     for name in _MEASURES:
         adjusted = F.try_divide(f"{name}_count", F.col("known_share") * F.col("season"))

@@ -9,9 +9,11 @@ from breachlens.operators.joins import broadcast_if_small
 from breachlens.operators.merging import matching, overlay
 from breachlens.operators.quantiles import percentile_bounds, rounded
 from breachlens.plans.staging import stage_breaches
+from breachlens.sources.scratch import materialize
 from breachlens.sources.tables import INDUSTRY_MART
 
 _GROUP = list(INDUSTRY_MART.key)
+_MEASURED_COLUMNS = ("event_date", "industry", "records_affected", "ransomware_flag", "mega_breach")
 
 
 def with_month(breaches: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def restatements(mart: DataFrame, raw: DataFrame, upserted: DataFrame) -> DataFr
     touched = broadcast_if_small(with_month(stage_breaches(moved)).select(*_GROUP).distinct())
     current = with_month(stage_breaches(overlay(raw, upserted, ["event_id"])))
     old = mart.join(touched, _GROUP, "left_semi")
-    new = industry_time_metrics(current.join(touched, _GROUP, "left_semi"))
+    members = current.join(touched, _GROUP, "left_semi").select(*_MEASURED_COLUMNS)
+    new = industry_time_metrics(materialize(members, "touched-groups"))
     measures = F.struct(*INDUSTRY_MART.values)
     both = old.select(*_GROUP, measures.alias("old")).join(
         new.select(*_GROUP, measures.alias("new")), _GROUP, "full"

@@ -70,15 +70,15 @@ def organization_aliases(raw_breaches: DataFrame, archive: DataFrame) -> DataFra
 def related_cve_groups(staged_catalog: DataFrame) -> DataFrame:
     """Each vulnerability with the group that a chain of mentions in the notes puts it in."""
     mentions = F.array_distinct(F.regexp_extract_all("notes", F.lit(CVE_MENTION), 0))
+    uses_ransomware = F.col("known_ransomware_campaign_use")
     listings = materialize(
-        staged_catalog.select("cve_id", "known_ransomware_campaign_use", mentions.alias("mentions")),
-        "mentions",
+        staged_catalog.select("cve_id", uses_ransomware, mentions.alias("mentions")), "mentions"
     )
     mentioning = listings.select(F.col("cve_id").alias("a"), F.explode("mentions").alias("b"))
     links = salted_join(mentioning, listings.select(F.col("cve_id").alias("b")), ["b"], "a")
     totals = {
         "group_id": (F.min, F.col("cve_id")),
         "group_size": (F.sum, F.lit(1)),
-        "group_ransomware": (F.max, F.col("known_ransomware_campaign_use")),
+        "group_ransomware": (F.max, uses_ransomware),
     }
     return with_component_totals(listings, "cve_id", links, totals).select("cve_id", *totals)

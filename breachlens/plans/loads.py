@@ -102,7 +102,9 @@ def revision_history(stored: DataFrame, loads: DataFrame) -> DataFrame:
         reports.distinct(), originals, ["event_id"], LOAD_ORDER, VERSIONED_COLUMNS
     )
     starts = timeline.where(~F.col("previous").eqNullSafe(F.struct(*VERSIONED_COLUMNS)))
-    revised = sequence_within(starts.drop("previous"), ["event_id"], LOAD_ORDER, carry=["valid_from"])
+    revised = sequence_within(
+        materialize(starts.drop("previous"), "versions"), ["event_id"], LOAD_ORDER, ["valid_from"]
+    )
     never_reported_again = originals.join(reports, "event_id", "left_anti")
     return revised.unionByName(never_reported_again, allowMissingColumns=True).select(
         "event_id",

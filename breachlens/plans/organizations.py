@@ -88,7 +88,9 @@ def estimated_frequent(cleaned: DataFrame) -> DataFrame:
         .groupBy("industry")
         .agg(leaders.alias("leaders"), F.count("*").alias("industry_rows"))
         .select(
-            "industry", F.inline("leaders").alias("organization_key", "approx_count"), "industry_rows"
+            "industry",
+            F.inline("leaders").alias("organization_key", "approx_count"),
+            "industry_rows",
         )
         .where(F.col("approx_count") >= F.col("industry_rows") * FREQUENT_SHARE)
     )

@@ -179,10 +179,13 @@ def _with_roles(files: DataFrame) -> DataFrame:
         for role, phrases in ROLE_PHRASES.items()
     }
     missing = F.concat_ws(",", *(F.when(_index(role).isNull(), role) for role in REQUIRED_ROLES))
-    return files.withColumns(indexes).withColumns({"missing_roles": missing, "usable": missing == ""})
+    bound = files.withColumns(indexes).withColumn("missing_roles", missing)
+    return bound.withColumn("usable", F.col("missing_roles") == "")
 
 
-def _typed(name: Column, day: Column, kind: Column, affected: Column, place: Column) -> list[Column]:
+def _typed(
+    name: Column, day: Column, kind: Column, affected: Column, place: Column
+) -> list[Column]:
     name_part = F.coalesce(slug(empty_to_null(name)), F.lit(NAMELESS))
     return [
         computed_once(lenient_date(day)).alias("event_date"),

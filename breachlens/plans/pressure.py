@@ -8,7 +8,7 @@ the staged table unless a function says otherwise.
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.functions.dates import month_start, utc_day
@@ -128,15 +128,17 @@ def point_in_time_training_set(
             F.sum("tenths").alias("tenths"),
         )
     )
-    is_recent = F.col("age") <= SHORT_WINDOW_DAYS
-    recent = {name: F.sum(F.when(is_recent, F.col(name))) for name in ("listed", "scored", "tenths")}
+
+    def recent(total: str) -> Column:
+        return F.sum(F.when(F.col("age") <= SHORT_WINDOW_DAYS, F.col(total)))
+
     prior = (
         daily.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(LONG_WINDOW_DAYS))))
         .groupBy(F.date_add("day", "age").alias("event_date"))
         .agg(
-            recent["listed"].alias("kev_prior_30d"),
+            recent("listed").alias("kev_prior_30d"),
             F.sum("listed").alias("kev_prior_90d"),
-            F.try_divide(recent["tenths"], recent["scored"] * 10).alias("avg_cvss_prior_30d"),
+            F.try_divide(recent("tenths"), recent("scored") * 10).alias("avg_cvss_prior_30d"),
         )
     )
     return staged.join(broadcast_if_small(prior), "event_date", "left").select(
@@ -170,7 +172,8 @@ def daily_pressure(staged_catalog: DataFrame, as_of: date) -> DataFrame:
         for measure, days in spans.items()
         for offset, sign in ((F.lit(0), 1), (days, -1))
     ]
-    steps = staged_catalog.groupBy("date_added", "due_date").count().select(F.inline(F.array(*edges)))
+    listings = staged_catalog.groupBy("date_added", "due_date").count()
+    steps = listings.select(F.inline(F.array(*edges)))
     day_count = (as_of + timedelta(days=1) - first_day).days
     calendar = staged_catalog.sparkSession.range(0, day_count, numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("calendar_day")

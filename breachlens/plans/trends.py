@@ -24,7 +24,8 @@ MIN_CORRELATION_PAIRS = 3
 
 def trend_changes(staged: DataFrame, as_of: date) -> DataFrame:
     """A gapless series per industry with month-on-month, year-on-year and trailing-year figures."""
-    series = fill_months(monthly_counts(staged, "industry"), as_of, HISTORY_MONTHS + YEAR, ["industry"])
+    counts = monthly_counts(staged, "industry")
+    series = fill_months(counts, as_of, HISTORY_MONTHS + YEAR, ["industry"])
     months = Window.partitionBy("industry").orderBy("period_start")
     trailing = {
         name: F.sum(f"{name}_count").over(months.rowsBetween(1 - YEAR, 0))

@@ -45,12 +45,16 @@ def pressure_impact_correlation(spark: SparkSession, folder: str, as_of: date =
     return trends.pressure_correlation(data.staged_breaches(), data.pressure(as_of))
 
 
-def forecast_breach_counts(spark: SparkSession, folder: str, as_of: date = STORED_UNTIL) -> DataFrame:
+def forecast_breach_counts(
+    spark: SparkSession, folder: str, as_of: date = STORED_UNTIL
+) -> DataFrame:
     """Forecast each industry's breaches and ransomware for six months, with 90% ranges."""
     return forecast.forecast(Views(spark, folder).cleaned_breaches(), as_of)
 
 
-def nowcast_breach_counts(spark: SparkSession, folder: str, as_of: date = STORED_UNTIL) -> DataFrame:
+def nowcast_breach_counts(
+    spark: SparkSession, folder: str, as_of: date = STORED_UNTIL
+) -> DataFrame:
     """Estimate what each industry's monthly counts will be once the late reports are in."""
     return forecast.nowcast(Views(spark, folder).cleaned_breaches(), as_of)
 

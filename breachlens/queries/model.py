@@ -25,7 +25,8 @@ def stratified_split(
 ) -> DataFrame:
     """Assign each dated breach to the training or the test rows, keeping class proportions."""
     examples = labelled(Views(spark, folder).staged_breaches(), "mega_breach")
-    return splitting.stratified_split(examples.select("event_id", "label"), "event_id", test_share, seed)
+    split = splitting.stratified_split(examples, "event_id", test_share, seed)
+    return split.select("event_id", "label", "split_name")
 
 
 def imputation_values(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -2,8 +2,8 @@ WITH last_lines AS (
     SELECT
         event_id, load_id, line_no, step,
         struct_pack(
-            event_date, organization, industry, breach_type, records_affected, location, description,
-            source_url
+            event_date, organization, industry, breach_type, records_affected,
+            location, description, source_url
         ) AS content
     FROM ${breach_timeline}
     QUALIFY step = max(step) OVER (PARTITION BY event_id, load_id)

@@ -4,7 +4,8 @@ WITH starts AS (
         SELECT *, struct_pack(event_date, industry, breach_type, records_affected) AS content
         FROM ${breach_timeline}
     )
-    QUALIFY step = 1 OR lag(content) OVER (PARTITION BY event_id ORDER BY step) IS DISTINCT FROM content
+    QUALIFY step = 1
+        OR lag(content) OVER (PARTITION BY event_id ORDER BY step) IS DISTINCT FROM content
 )
 SELECT
     event_id,

@@ -1,5 +1,6 @@
 WITH mart AS ${industry_time_metrics}, baselines AS (
-    SELECT this.period_start, this.industry, this.breach_count, coalesce(past.breach_count, 0) AS earlier
+    SELECT this.period_start, this.industry, this.breach_count, coalesce(past.breach_count, 0)
+        AS earlier
     FROM (SELECT *, unnest(range(1, 13))::INTEGER AS age FROM mart) AS this
     LEFT JOIN mart AS past
         ON past.industry = this.industry AND past.period_start = this.period_start - to_months(age)

@@ -1 +1,2 @@
-SELECT * EXCLUDE (fetched_at, attempt, status, outcome, age) FROM ${read_responses} WHERE outcome = 'ok'
+SELECT * EXCLUDE (fetched_at, attempt, status, outcome, age)
+FROM ${read_responses} WHERE outcome = 'ok'

@@ -14,7 +14,8 @@ merged_scores AS (
     FROM (
         SELECT *, 1 AS precedence FROM cve_enriched
         UNION ALL BY NAME
-        SELECT *, 2 AS precedence FROM ${last_good_responses} SEMI JOIN merged_catalog USING (cve_id)
+        SELECT *, 2 AS precedence
+        FROM ${last_good_responses} SEMI JOIN merged_catalog USING (cve_id)
     )
     ORDER BY precedence DESC
 ), pressure AS ${monthly_pressure(merged_catalog, merged_scores, '2024-06-01')}

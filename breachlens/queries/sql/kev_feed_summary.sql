@@ -11,8 +11,11 @@ WITH entries AS (
 )
 SELECT
     feed_id,
-    CASE WHEN ${json_object(body)} IS NULL THEN 'unreadable' WHEN total > 0 THEN 'loaded' ELSE 'empty' END
-        AS outcome,
+    CASE
+        WHEN ${json_object(body)} IS NULL THEN 'unreadable'
+        WHEN total > 0 THEN 'loaded'
+        ELSE 'empty'
+    END AS outcome,
     coalesce(total, 0) AS entry_count,
     coalesce(refused, 0) AS rejected,
     coalesce(distinct_keys, 0) AS key_count,

@@ -3,7 +3,8 @@ WITH pool AS (
     UNION ALL
     SELECT event_id, NULL FROM breach_events
 ), bases AS (
-    SELECT event_id AS base_id, bool_or(file_id IS NULL) AS base_stored, count(file_id) AS base_files
+    SELECT event_id AS base_id, bool_or(file_id IS NULL) AS base_stored, count(file_id)
+        AS base_files
     FROM pool
     GROUP BY ALL
 ), suffixed AS (

@@ -1,5 +1,8 @@
 SELECT
-    * REPLACE (coalesce(industry, 'unknown') AS industry, coalesce(breach_type, 'unknown') AS breach_type),
+    * REPLACE (
+        coalesce(industry, 'unknown') AS industry,
+        coalesce(breach_type, 'unknown') AS breach_type
+    ),
     date_trunc('month', event_date)::DATE AS period_start,
     year(event_date)::INTEGER AS event_year,
     nullif(${slug(organization)}, '') AS organization_key,

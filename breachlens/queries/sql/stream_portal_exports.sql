@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT file_id, count(*) - 1 AS total FROM ${portal_records} GROUP BY file_id
 ), converted AS (
-    SELECT file_id, count(*) AS kept, count(*) FILTER (regexp_matches(event_id, '-dup\d+$')) AS suffixed
+    SELECT file_id, count(*) AS kept, count(*) FILTER (regexp_matches(event_id, '-dup\d+$'))
+        AS suffixed
     FROM ${convert_disclosures}
     GROUP BY file_id
 )

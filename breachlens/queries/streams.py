@@ -60,7 +60,9 @@ def stream_score_breaches(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return warehouse.read(breaches.BREACH_SCORES)
 
 
-def stream_kev_pressure(spark: SparkSession, folder: str, as_of: date = REFRESHED_AS_OF) -> DataFrame:
+def stream_kev_pressure(
+    spark: SparkSession, folder: str, as_of: date = REFRESHED_AS_OF
+) -> DataFrame:
     """Keep the catalog and its monthly counts current as feeds arrive."""
     data = Dataset(spark, folder)
     warehouse = data.working_copy("kev_entries")

@@ -7,7 +7,10 @@ from breachlens.sources.tables import ENRICHED_CVES, RAW_BREACHES, Table
 
 CONVERTED_DISCLOSURES = Table(
     "live.converted_disclosures",
-    {"file_id": "bigint", **{name: RAW_BREACHES.columns[name] for name in portal.CONVERTED_COLUMNS}},
+    {
+        "file_id": "bigint",
+        **{name: RAW_BREACHES.columns[name] for name in portal.CONVERTED_COLUMNS},
+    },
     key=("file_id", "event_id"),
     required=("event_date",),
 )

@@ -12,7 +12,7 @@ from breachlens.operators.joins import salted_join
 from breachlens.operators.merging import matching, upsert_rows_in_source_order
 from breachlens.plans.catalog import ENTRY_ORDER, accepted_entries, flatten_feeds
 from breachlens.plans.enrichment import fetch_state, is_ok, read_responses
-from breachlens.plans.pressure import MART_WINDOWS, adjusted_window_counts, window_counts
+from breachlens.plans.pressure import adjusted_window_counts, window_counts
 from breachlens.sources.scratch import cached
 from breachlens.sources.tables import RAW_CATALOG, Table
 from breachlens.sources.warehouse import Warehouse
@@ -112,7 +112,8 @@ def measure_enrichment_delay(
                 .join(matching(listed, events, ["cve_id"]), "cve_id", "left_anti")
             )
             with cached(first_seen):
-                warehouse.upsert(ENRICHMENT_DELAYS, _delays(first_seen, warehouse.read(GOOD_ANSWERS)))
+                delays = _delays(first_seen, warehouse.read(GOOD_ANSWERS))
+                warehouse.upsert(ENRICHMENT_DELAYS, delays)
 
     both = sightings.unionByName(answers, allowMissingColumns=True)
     return start_stream(warehouse, "enrichment_delay", both, write_batch, interval)

@@ -45,7 +45,7 @@ TIMES = [
     for hours in (0, 1, 5, 168, 169, 400)
     for micros in (-1, 0, 0)
 ]
-CVES = [f"CVE-2024-{number}" for number in (*range(1, 40), 100, 1000)] + [" CVE-2024-1", "cve-2024-1"]
+CVES = [*(f"CVE-2024-{n}" for n in (*range(1, 40), 100, 1000)), " CVE-2024-1", "cve-2024-1"]
 USES = ["Known", "Unknown", "Yes", " yes", "TRUE", "1", "No", "", None]
 SCORES = [None, "0.0", "0.1", "4.3", "7.1", "9.8", "10.0"]
 SEVERITIES = ["CRITICAL", "HIGH", "MEDIUM", "LOW", "NONE", "high", "unknown", "", None]
@@ -54,7 +54,7 @@ WRITTEN_TIMES = [
     *("2023-12-10T08:00:00Z", "2024-02-30T08:00:00.000", "not yet", "2024", "", None),
 ]
 HEADERS = [
-    ["Name of Covered Entity", "State", "Individuals Affected", "Submission Date", "Type of Breach"],
+    ["Name of Covered Entity", "State", "Affected", "Breach Submission Date", "Type of Breach"],
     ["COVERED ENTITY", "Location", "No. Affected, est.", "DATE", "BREACH TYPE"],
     ["Covered Entity", "Remarks", " Affected ", 'The "Date"', "Breach Type\n(main)"],
     ["Covered Entity", "Statement By", "Affected", "Last Updated", "Breach Type", "Location"],
@@ -69,7 +69,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "breach_events": _breach_events(dice),
         "breach_loads": _with_repeats(dice, _breach_loads(dice)),
         "portal_files": _portal_files(dice),
-        "portal_archive": [(row * 70_001 - 9, *_disclosure(dice), None, None) for row in range(300)],
+        "portal_archive": [(n * 70_001 - 9, *_disclosure(dice), None, None) for n in range(300)],
         "kev_entries": _kev_entries(dice),
         "kev_feeds": _kev_feeds(dice),
         "cve_enriched": _cve_enriched(dice),
@@ -87,9 +87,10 @@ def _with_repeats(dice: random.Random, rows: list) -> list:
 
 
 def _breach_events(dice: random.Random) -> list:
-    portal_ids = ["alder-clinic-20240101", "alder-clinic-20240131-dup7", "E-1-dup1", "E-1-dup1-dup2"]
+    portal_ids = ["alder-clinic-20240101", "alder-clinic-20240131-dup7"]
+    portal_ids += ["E-1-dup1", "E-1-dup1-dup2"]
     urls = [f"https://notices.example/{number}" for number in range(300)] + ["", None] * 150
-    stored = [at("2024-01-31T23:59:59.999999"), at("2024-02-01"), at("2024-03-31"), at("1969-12-31")]
+    stored = [*map(at, ("2024-01-31T23:59:59.999999", "2024-02-01", "2024-03-31", "1969-12-31"))]
     columns = [*DAYS, None], NAMES, INDUSTRIES, TYPES, SIZES, ["CA", "", None], ["x", None], urls
     ids = portal_ids + [f"E-{number}" for number in range(500)]
     return [(event_id, *_pick(dice, *columns, stored)) for event_id in ids]
@@ -121,7 +122,8 @@ def _portal_files(dice: random.Random) -> list:
         text.write(dice.choice(["", "\ufeff", ending, "\ufeff" + ending]))
         writer.writerow(dice.choice(HEADERS))
         for _ in range(dice.choice([0, 1, 12, 30])):
-            writer.writerow([*_disclosure(dice), "Laptop", "?"][: dice.choice([0, 1, 4, 5, 5, 6, 7])])
+            cells = [*_disclosure(dice), "Laptop", "?"]
+            writer.writerow(cells[: dice.choice([0, 1, 4, 5, 5, 6, 7])])
         texts.append(text.getvalue().removesuffix(dice.choice(["", ending])))
     return [(number, "export.csv", dice.choice(TIMES), text) for number, text in enumerate(texts)]
 
@@ -142,7 +144,8 @@ def _kev_entries(dice: random.Random) -> list:
 
 
 def _document(dice: random.Random, entries: list) -> str | None:
-    whole = json.dumps({"title": "a } b", "vulnerabilities": entries}, indent=dice.choice([None, 1]))
+    content = {"title": "a } b", "vulnerabilities": entries}
+    whole = json.dumps(content, indent=dice.choice([None, 1]))
     damaged = [whole[:-1], whole[: len(whole) // 2], f"{whole} x", f"{whole}}}", f"{whole}]}}"]
     damaged += [f"[{whole}]", whole * 2, f"{whole},{whole}", whole.replace('"', "'"), f"{whole},"]
     other = ["{}", '{"vulnerabilities": null}', whole.replace("vuln", "Vuln"), '{"a": NaX}', "null"]
@@ -170,7 +173,7 @@ def _kev_feeds(dice: random.Random) -> list:
         return dice.choice([fields] * 30 + [None])
 
     bodies = (_document(dice, [entry() for _ in range(dice.choice([0, 1, 15]))]) for _ in range(90))
-    return [(number, dice.choice(TIMES), f"feed-{number}", body) for number, body in enumerate(bodies)]
+    return [(n, dice.choice(TIMES), f"feed-{n}", body) for n, body in enumerate(bodies)]
 
 
 def _cve_enriched(dice: random.Random) -> list:

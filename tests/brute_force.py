@@ -10,7 +10,8 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> list[frozen
         if small is not large:
             large |= small
             group_of.update(dict.fromkeys(small, large))
-    return [frozenset(group) for group in {id(group): group for group in group_of.values()}.values()]
+    distinct = {id(group): group for group in group_of.values()}
+    return [frozenset(group) for group in distinct.values()]
 
 
 def is_one_edit_apart(a: str, b: str) -> bool:

@@ -8,7 +8,9 @@ NUMBERS = ("kev_added_30d", "kev_added_90d", "avg_cvss_recent")
 
 
 class ExactModel:
-    def __init__(self, train: pd.DataFrame, categories=CATEGORIES, numbers=NUMBERS, penalty=1.0, weight=1.0):
+    def __init__(
+        self, train: pd.DataFrame, categories=CATEGORIES, numbers=NUMBERS, penalty=1.0, weight=1.0
+    ):
         self.values = {name: sorted(set(train[name])) for name in categories}
         self.medians = {name: train[name].dropna().median() for name in numbers}
         x, y = self.design(train), train["label"].to_numpy()
@@ -17,10 +19,11 @@ class ExactModel:
         for _ in range(50):
             p = self.predict(train)
             curvature = (x.T * (weight * p * (1 - p))) @ x + ridge
-            self.weights -= np.linalg.solve(curvature, x.T @ (weight * (p - y)) + ridge @ self.weights)
+            slope = x.T @ (weight * (p - y)) + ridge @ self.weights
+            self.weights -= np.linalg.solve(curvature, slope)
 
     def design(self, rows: pd.DataFrame) -> np.ndarray:
-        columns = [rows[name].to_numpy() == v for name, values in self.values.items() for v in values]
+        columns = [rows[name] == value for name, values in self.values.items() for value in values]
         columns += [rows[name].fillna(median).fillna(0) for name, median in self.medians.items()]
         return np.column_stack([*columns, np.ones(len(rows))]).astype(float)
 

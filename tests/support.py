@@ -93,7 +93,8 @@ def stop_at_publishing(table: Table, in_stream_only: bool = False, just_after: b
 
     def publish_or_stop(spark: SparkSession, folder: str, *version: object) -> None:
         is_in_stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") is not None
-        stops = folder.endswith(table.name.replace(".", "/")) and (is_in_stream or not in_stream_only)
+        is_table = folder.endswith(table.name.replace(".", "/"))
+        stops = is_table and (is_in_stream or not in_stream_only)
         if just_after or not stops:
             publish(spark, folder, *version)
         if stops:

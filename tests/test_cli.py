@@ -28,7 +28,7 @@ def test_from_files_to_a_report(run, tmp_path):
         'ACME Health,NY,"1,200",01/05/2024,Theft\n'
         "Cedar,TX,500,pending,Loss\n"
     )
-    feed.write_text(json.dumps({"vulnerabilities": [{"cveID": "CVE-A", "dateAdded": "2024-01-31"}]}))
+    feed.write_text('{"vulnerabilities": [{"cveID": "CVE-A", "dateAdded": "2024-01-31"}]}')
     metrics = {"cvssMetricV31": [{"cvssData": {"baseScore": 9.8}}]}
     body = {"vulnerabilities": [{"cve": {"published": "2024-01-02T08:00:00", "metrics": metrics}}]}
     envelope = {"response_id": 1, "cve_id": "CVE-A", "fetched_at": "2024-02-01T00:00:00Z"}

@@ -35,7 +35,8 @@ def converted_by_name(documents, name):
 def test_exports_convert_alike_from_files_and_from_the_table(spark, request, dataset, tmp_path):
     folder = request.getfixturevalue(dataset)
     exports = read_rows(folder, "portal_files")
-    path = land(tmp_path / "in", {f"[a b%] {e['file_id']}.csv": e["csv_text"] or "" for e in exports})
+    texts = {f"[a b%] {export['file_id']}.csv": export["csv_text"] or "" for export in exports}
+    path = land(tmp_path / "in", texts)
     number = F.regexp_extract(F.url_decode("file_name"), r"(\d+)\.csv", 1).cast("bigint")
     from_table = CsvTexts(Dataset(spark, folder).read("portal_files"))
     assert_rows(
@@ -46,7 +47,8 @@ def test_exports_convert_alike_from_files_and_from_the_table(spark, request, dat
 
 def test_a_file_that_is_split_between_tasks_keeps_its_record_order(spark, tmp_path):
     records = "".join(f"Alder,1/5/2024,Theft,{number}\n" for number in range(1, 3001))
-    path = land(tmp_path / "in", {"big.csv": f"Covered Entity,Date,Breach Type,Affected\n{records}"})
+    header = "Covered Entity,Date,Breach Type,Affected\n"
+    path = land(tmp_path / "in", {"big.csv": header + records})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         disclosures = portal.read_disclosures(CsvFiles(spark, path, multi_line=False))
@@ -72,7 +74,8 @@ def test_written_exports_read_back_to_the_same_values(spark, awkward, tmp_path):
     lines = (line for path in tmp_path.glob("unusable/*.json") for line in path.open())
     unusable = [json.loads(line) for line in lines]
     assert conversion.unusable_files == len(unusable)
-    assert any(r["missing_roles"] == "date,affected" and "Day" in r["found_headers"] for r in unusable)
+    reasons = [(report["missing_roles"], report.get("found_headers")) for report in unusable]
+    assert ("date,affected", HEADERS[-1]) in reasons
 
 
 def test_very_many_exports_share_files(spark, awkward, tmp_path):
@@ -99,7 +102,8 @@ def test_load_columns_are_bound_by_name_in_each_file(spark, tmp_path):
     rows = breach_loads_from(CsvFiles(spark, land(tmp_path / "in", texts)))
     assert rows.dtypes == list(inputs.BREACH_LOADS.items())
     in_order = tuples(rows.select(*loads.LOAD_ORDER, "event_id", "industry", "records_affected"))
-    assert [row[2:] for row in in_order] == [("a", None, "1"), ('b,\n"c"', None, "2"), ("a", " NA ", None)]
+    expected = [("a", None, "1"), ('b,\n"c"', None, "2"), ("a", " NA ", None)]
+    assert [row[2:] for row in in_order] == expected
 
 
 def test_a_load_without_a_required_column_is_refused(spark, tmp_path):
@@ -120,8 +124,9 @@ def test_a_missing_input_is_reported(spark, tmp_path, reader):
 
 def test_feeds_flatten_alike_from_files_and_from_the_table(spark, awkward, tmp_path):
     feeds = Dataset(spark, awkward).read("kev_feeds").where("body != ''")
-    bodies = {f"feed {number}.json": body for number, body in tuples(feeds.select("feed_id", "body"))}
-    from_files = inputs.read_feed_files(spark, land(tmp_path / "in", bodies), "https://feed.example")
+    bodies = {f"feed {n}.json": body for n, body in tuples(feeds.select("feed_id", "body"))}
+    path = land(tmp_path / "in", bodies)
+    from_files = inputs.read_feed_files(spark, path, "https://feed.example")
     columns = ["outcome", "entry_no", *catalog.ENTRY_FIELDS.values()]
     assert_rows(from_files.select("source_url").distinct(), [("https://feed.example",)])
     assert_rows(*(catalog.flatten_feeds(source).select(*columns) for source in (from_files, feeds)))

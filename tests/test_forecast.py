@@ -51,7 +51,9 @@ def test_months_before_the_first_report_are_not_taken_for_growth(spark):
 def test_held_back_months_are_forecast_better_than_by_last_years_mean(spark, large):
     as_of = date(2023, 3, 31)
     rows = [row for row in read_rows(large, "breach_events") if row["event_date"]]
-    actual = Counter((row["event_date"].replace(day=1), row["industry"] or "unknown") for row in rows)
+    actual = Counter(
+        (row["event_date"].replace(day=1), row["industry"] or "unknown") for row in rows
+    )
     ahead = breaches.forecast_breach_counts(spark, large, as_of).collect()
     error = naive_error = covered = 0
     for row in ahead:

@@ -29,7 +29,8 @@ def check(spark):
 
 def test_dates_are_read_in_two_formats_and_nothing_else(check):
     day = date(2024, 1, 5)
-    readable = ["2024-01-05", "1/5/2024", "01/05/2024", "  2024-01-05 ", "2024-01-05T23:30:00-05:00"]
+    readable = ["2024-01-05", "1/5/2024", "01/05/2024", "  2024-01-05 "]
+    readable += ["2024-01-05T23:30:00-05:00", "1/5/2024 8:00"]
     unreadable = ["2024-1-5", "05.01.2024", "1/5/24", "2023-02-29", "0000-01-05", "2024-01-05\n"]
     unreadable += ["\t2024-01-05", "20240105", "pending", "", None]
     check(lenient_date, dict.fromkeys(readable, day) | dict.fromkeys(unreadable))
@@ -80,7 +81,9 @@ def test_counts_agree_with_exact_decimal_arithmetic(check):
     def digits() -> str:
         return "".join(dice.choices("0012349", k=dice.randint(1, 22)))
 
-    texts = [f"{dice.choice('+-0')}{digits()}.{digits()}e{dice.randint(-25, 25)}" for _ in range(999)]
+    texts = [
+        f"{dice.choice('+-0')}{digits()}.{digits()}e{dice.randint(-25, 25)}" for _ in range(999)
+    ]
     exact = {text: int(Decimal(text)) for text in texts}
     check(lenient_count, {text: n if -(2**63) <= n < 2**63 else None for text, n in exact.items()})
 
@@ -129,5 +132,6 @@ def test_only_one_whole_json_object_is_a_document(spark):
     expected = {' {"a": 1, "b": [{}]}\n': (True, 1), '{"A": 1}': (True, None)}
     expected |= dict.fromkeys([*unreadable, None], (False, None))
     texts = frame(spark, {"text": "string", "body": "string"}, [(text, text) for text in expected])
-    parsed = with_document(texts, "body", "a: int").select("text", F.isnotnull("document"), "document.a")
+    documents = with_document(texts, "body", "a: int")
+    parsed = documents.select("text", F.isnotnull("document"), "document.a")
     assert {text: tuple(rest) for text, *rest in tuples(parsed)} == expected

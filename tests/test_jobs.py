@@ -89,7 +89,8 @@ def test_exports_load_around_unusable_files_and_only_once(data, stocked):
 def test_enrichment_lists_failed_ids_with_their_status(data, stocked):
     ingest.enrich_cves(stocked, data.read("nvd_responses"))
     report = ingest.enrich_cves(stocked, data.read("nvd_responses"))
-    failures = [row[1:] for row in tuples(expected(data, "enrichment_outcomes")) if row[0] == "failed"]
+    outcomes = tuples(expected(data, "enrichment_outcomes"))
+    failures = [(status, ids) for outcome, status, ids in outcomes if outcome == "failed"]
     assert report.submitted == count(data, "stage_kev")
     assert_rows(stocked.read(rejects.FAILED_LOOKUPS).groupBy("status_text").count(), failures)
     assert_rows(stocked.read(tables.ENRICHED_CVES), expected(data, "enrich_cves"))
@@ -136,7 +137,8 @@ def test_a_refresh_of_nothing_creates_all_tables(warehouse):
     summary = full_refresh(warehouse, LandedInput(), date(2030, 1, 31))
     assert summary.count() == 8
     assert_rows(
-        summary.where("row_count > 0"), [("mart.kev_pressure", 37, date(2027, 1, 1), date(2030, 1, 1))]
+        summary.where("row_count > 0"),
+        [("mart.kev_pressure", 37, date(2027, 1, 1), date(2030, 1, 1))],
     )
 
 
@@ -145,7 +147,8 @@ def test_trends_follow_the_selection_in_month_order(data, stocked):
     mart = stocked.read(tables.INDUSTRY_MART)
     industries = [row.industry for row in dashboards.industry_list(mart).collect()]
     assert industries == sorted(set(industries))
-    for selection, shown in ((None, industries[:5]), ([], industries), (["ALL", "absent"], ["ALL"])):
+    cases = (None, industries[:5]), ([], industries), (["ALL", "absent"], ["ALL"])
+    for selection, shown in cases:
         rows = dashboards.industry_trends(mart, selection).collect()
         assert sorted({row.industry for row in rows}) == shown
         assert [row.period_start for row in rows] == sorted(row.period_start for row in rows)

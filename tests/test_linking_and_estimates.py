@@ -64,7 +64,8 @@ def test_incident_clusters(spark, few_rows):
 def test_organization_aliases(spark, few_rows):
     names = [row["organization"] for row in read_rows(few_rows, "breach_events")]
     names += [row["name_of_covered_entity"] for row in read_rows(few_rows, "portal_archive")]
-    keys = ("".join(c for c in (name or "").lower() if c.isalpha() or c.isdecimal()) for name in names)
+    lowered = (name.lower() for name in names if name)
+    keys = ("".join(c for c in name if c.isalpha() or c.isdecimal()) for name in lowered)
     mentions = Counter(key for key in keys if key)
     pairs = itertools.combinations((key for key in mentions if len(key) >= 8), 2)
     links = [pair for pair in pairs if brute_force.is_one_edit_apart(*pair)]
@@ -85,9 +86,13 @@ def test_related_cve_groups(spark, few_rows):
         for mentioned in re.findall("CVE-[0-9]{4}-[0-9]+", row["notes"] or "")
         if mentioned in latest
     ]
-    uses = {key: (row["known_ransomware_campaign_use"] or "").lower() for key, row in latest.items()}
+    in_ransomware = {
+        cve_id
+        for cve_id, row in latest.items()
+        if (row["known_ransomware_campaign_use"] or "").lower() in ("yes", "true", "1")
+    }
     expected = [
-        (member, min(group), len(group), any(uses[other] in ("yes", "true", "1") for other in group))
+        (member, min(group), len(group), bool(group & in_ransomware))
         for group in brute_force.components(latest, links)
         for member in group
     ]
@@ -105,7 +110,8 @@ def test_estimated_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, ma
         assert count == len(known)
         assert estimates == (sorted(estimates) if known else [None] * 3)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates if known else []):
-            first, last = bisect.bisect_left(known, estimate) + 1, bisect.bisect_right(known, estimate)
+            first = bisect.bisect_left(known, estimate) + 1
+            last = bisect.bisect_right(known, estimate)
             slack = 0.01 * count + 1
             assert first <= last and first - slack <= quantile * count <= last + slack
 

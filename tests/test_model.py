@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlens.jobs import training
-from breachlens.model import experiments, metrics
+from breachlens.model import experiments, metrics, solver
 from breachlens.model.challenger import Challenger
 from breachlens.model.examples import Holdout
 from breachlens.model.features import Encoding, Features, fill_values
@@ -66,8 +66,12 @@ def test_an_even_chance_predicts_high_impact(cells):
 
 def test_weights_stay_exact_for_a_trillion_rows(spark):
     dice = np.random.default_rng(8)
+
+    def size(industry: int, kind: int, label: int) -> int:
+        return int(10**11 / (industry + 1) ** 2 * dice.uniform(1, 2 + kind) / (1 + 9 * label))
+
     rows = [
-        (f"i{i}", f"t{t}", t < 2, x, label, int(10**11 / (i + 1) ** 2 * dice.uniform(1, 2 + t) / (1 + 9 * label)))
+        (f"i{i}", f"t{t}", t < 2, x, label, size(i, t, label))
         for i, t, x, label in itertools.product(range(5), range(6), range(3), (0, 1))
     ]
     columns = {"i": "string", "t": "string", "f": "boolean", "x": "int"}
@@ -79,6 +83,17 @@ def test_weights_stay_exact_for_a_trillion_rows(spark):
     assert [*model.weights, model.intercept] == pytest.approx(exact.weights, abs=1e-3)
 
 
+@pytest.mark.parametrize("limit", ["MAX_NEWTON_FEATURES", "MAX_NEWTON_STEPS"])
+def test_both_solvers_find_the_same_weights(cells, monkeypatch, limit):
+    encoding = Encoding.learn(cells, FEATURES)
+    by_newton = fit(cells, encoding, penalty=0.1, balanced=True)
+    monkeypatch.setattr(solver, limit, 1)
+    by_lbfgs = fit(cells, encoding, penalty=0.1, balanced=True)
+    assert by_lbfgs != by_newton
+    assert by_lbfgs.weights == pytest.approx(by_newton.weights, abs=1e-4)
+    assert by_lbfgs.intercept == pytest.approx(by_newton.intercept, abs=1e-4)
+
+
 def test_the_newest_saved_model_is_loaded_unchanged(spark, cells, tmp_path):
     encoding = Encoding.learn(cells.replace("b", 'it\'s "é" \\ ${x}'), FEATURES)
     for intercept in (0.1, 1 / 3):
@@ -153,7 +168,8 @@ def test_a_score_right_on_a_threshold_is_flagged(spark):
 
 def test_the_challenger_learns_an_interaction_and_survives_saving(spark, tmp_path):
     rates = {("a", 0): 10, ("a", 1): 80, ("b", 0): 90, ("b", 1): 30}
-    rows = [(*key, None, y, rate if y else 100 - rate) for key, rate in rates.items() for y in (0, 1)]
+    rows = [(*key, None, 1, rate) for key, rate in rates.items()]
+    rows += [(*key, None, 0, 100 - rate) for key, rate in rates.items()]
     cells = frame(spark, CELLS, rows)
     baseline = fit(cells, Encoding.learn(cells, FEATURES).without("gap"))
     challenger = Challenger.fit(cells, baseline)

@@ -53,8 +53,9 @@ def test_scores(spark, folder, examples):
 
 def test_coefficients(spark, folder, train):
     exact = ExactModel(train)
+    as_text = {False: "false", True: "true"}
     terms = [
-        (name, str(value).lower() if name == "ransomware_flag" else value, sum(train[name] == value))
+        (name, as_text.get(value, value), sum(train[name] == value))
         for name, values in exact.values.items()
         for value in values
     ]
@@ -77,8 +78,9 @@ def test_class_report(spark, folder, held_out):
     for label in (0, 1):
         actual, claimed = held_out.label == label, predicted == label
         hits = (actual & claimed).sum()
-        scores = hits / max(claimed.sum(), 1), hits / actual.sum(), 2 * hits / (claimed.sum() + actual.sum())
-        assert report[str(label)] == approx((*scores, actual.sum(), (predicted == held_out.label).mean()))
+        precision, recall = hits / max(claimed.sum(), 1), hits / actual.sum()
+        f1, accuracy = 2 * hits / (claimed.sum() + actual.sum()), (actual == claimed).mean()
+        assert report[str(label)] == approx((precision, recall, f1, actual.sum(), accuracy))
 
 
 def test_threshold_curve(spark, folder, held_out):
@@ -86,7 +88,8 @@ def test_threshold_curve(spark, folder, held_out):
     expected = []
     for percent in range(101):
         hits, false_alarms = ((scores >= percent / 100).sum() for scores in (positives, negatives))
-        rates = hits / len(positives), false_alarms / len(negatives), hits / max(hits + false_alarms, 1)
+        precision = hits / max(hits + false_alarms, 1)
+        rates = hits / len(positives), false_alarms / len(negatives), precision
         expected.append((percent, len(positives), len(negatives), hits, false_alarms, *rates))
     assert_close(model.holdout_threshold_curve(spark, folder), expected)
 
@@ -138,10 +141,10 @@ def test_cross_validation(spark, folder, train):
     folds = dealt.groupby("label").cumcount() % 3
 
     def mean_loss(exponent: int) -> float:
-        losses = [
-            log_losses(rows.label, ExactModel(dealt[folds != fold], penalty=0.1**exponent).predict(rows))
-            for fold, rows in dealt.groupby(folds)
-        ]
+        losses = []
+        for fold, rows in dealt.groupby(folds):
+            exact = ExactModel(dealt[folds != fold], penalty=0.1**exponent)
+            losses.append(log_losses(rows.label, exact.predict(rows)))
         return np.concatenate(losses).mean()
 
     losses = {exponent: mean_loss(exponent) for exponent in (-2, -1, 0, 1)}

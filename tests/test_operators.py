@@ -57,7 +57,8 @@ def test_sequences_run_across_blocks(spark, as_if_large, block_size):
     for group, members in itertools.groupby(sorted(values), lambda row: row[0]):
         line = [None, *(at for _, at in members), None]
         size = len(line) - 2
-        expected += [(group, line[n], n, size, line[n - 1], line[n + 1]) for n in range(1, size + 1)]
+        for n in range(1, size + 1):
+            expected.append((group, line[n], n, size, line[n - 1], line[n + 1]))
     rows = frame(spark, {"group": "string", "at": "int"}, values)
     if block_size:
         block = F.floor(F.col("at") / block_size)
@@ -182,7 +183,9 @@ def test_components_span_many_small_chunks(spark, as_if_large, shape):
 
 def test_runs_connect_what_all_pairs_within_reach_would(spark, as_if_large):
     dice = random.Random(6)
-    values = [(f"n{n}", dice.choice("ab"), dice.choice([0, dice.randrange(900)])) for n in range(500)]
+    values = [
+        (f"n{n}", dice.choice("ab"), dice.choice([0, dice.randrange(900)])) for n in range(500)
+    ]
     rows = frame(spark, {"id": "string", "group": "string", "at": "int"}, values)
     links = tuples(link_runs(rows, "id", ["group"], F.col("at"), reach=7))
     pairs = itertools.combinations(values, 2)
@@ -198,6 +201,7 @@ def test_typo_links_connect_what_all_pairs_one_edit_apart_would(spark, as_if_lar
     words = {"".join(dice.choices("abcé\U0001d400", k=dice.randint(4, 6))) for _ in range(500)}
     words |= {long, long[:-1], f"{long[:2500]}x{long[2501:]}", f"xx{long}"}
     links = tuples(link_typos(frame(spark, {"word": "string"}, zip(words)), "word"))
-    near = [pair for pair in itertools.combinations(words, 2) if brute_force.is_one_edit_apart(*pair)]
+    pairs = itertools.combinations(words, 2)
+    near = [pair for pair in pairs if brute_force.is_one_edit_apart(*pair)]
     assert all(brute_force.is_one_edit_apart(*link) for link in links)
     assert set(brute_force.components(words, links)) == set(brute_force.components(words, near))

@@ -33,7 +33,8 @@ class Landing:
         order = random.Random(name).sample(range(len(table)), len(table))
         (self.folder / name).mkdir(exist_ok=True)
         for number in numbers:
-            pq.write_table(table.take(order[number::FILES]), self.folder / name / f"{number}.parquet")
+            part = table.take(order[number::FILES])
+            pq.write_table(part, self.folder / name / f"{number}.parquet")
 
     def run(self, start, names: list[str], *arguments) -> None:
         streams = [

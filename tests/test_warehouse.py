@@ -72,7 +72,8 @@ def test_upserts_and_removals_survive_folding_and_compaction(warehouse, pairs, m
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 3)
     expected = {"a": 0, "b": 0, "c": 0}
     warehouse.replace(PAIRS, pairs(*expected.items()))
-    for change in ({"a": 1, "d": 1}, {"b": None}, {"a": 2}, {"d": None, "b": 3}, {"e": 4}, {"a": 5}):
+    changes = {"a": 1, "d": 1}, {"b": None}, {"a": 2}, {"d": None, "b": 3}, {"e": 4}, {"a": 5}
+    for change in changes:
         warehouse.upsert(PAIRS, pairs(*change.items()).withColumn(REMOVED, F.isnull("v")))
         expected = {k: v for k, v in (expected | change).items() if v is not None}
         assert_rows(warehouse.read(PAIRS), expected.items())
