@@ -5,8 +5,8 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.jobs import convert as conversion
 from breachlens.jobs import ingest, marts, training
+from breachlens.jobs import convert as conversion
 from breachlens.jobs.refresh import LandedInput, full_refresh
 from breachlens.jobs.rejects import REJECT_TABLES
 from breachlens.model.examples import Holdout
@@ -17,7 +17,10 @@ from breachlens.plans.pressure import monthly_pressure
 from breachlens.queries.index import QUERIES
 from breachlens.sources import inputs
 from breachlens.sources.csv_documents import CsvDocuments, CsvFiles, CsvTexts, breach_loads_from
-from breachlens.sources.tables import (
+from breachlens.sources.warehouse import Warehouse
+from breachlens.streaming import breaches, exports, vulnerabilities
+from breachlens.streaming.tables import LIVE_TABLES
+from breachlens.tables import (
     CORE_TABLES,
     ENRICHED_CVES,
     INDUSTRY_MART,
@@ -25,9 +28,6 @@ from breachlens.sources.tables import (
     RAW_CATALOG,
     TRAINING_MART,
 )
-from breachlens.sources.warehouse import Warehouse
-from breachlens.streaming import breaches, exports, vulnerabilities
-from breachlens.streaming.tables import LIVE_TABLES
 
 TABLES = {
     table.name: table
@@ -124,6 +124,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         breach_loads=_loads(spark, args.loads, args) if args.loads else None,
         feeds=_feeds(spark, args.feeds, args) if args.feeds else None,
         responses=_responses(spark, args.responses) if args.responses else None,
+        portal_url=args.portal_url,
     )
     full_refresh(Warehouse(spark, args.warehouse), landed, args.as_of).show(truncate=False)
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.plans import portal
+from breachlens.scratch import cached, materialize
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvDocuments, write_csv
-from breachlens.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 

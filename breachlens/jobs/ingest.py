@@ -9,16 +9,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from breachlens.jobs import rejects
 from breachlens.operators.merging import upsert_rows
 from breachlens.plans import catalog, enrichment, loads, portal
+from breachlens.scratch import cached, materialize
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvDocuments
-from breachlens.sources.scratch import cached, materialize
-from breachlens.sources.tables import ENRICHED_CVES, RAW_BREACHES, RAW_CATALOG, Table
 from breachlens.sources.warehouse import Warehouse
+from breachlens.tables import ENRICHED_CVES, RAW_BREACHES, RAW_CATALOG, Table
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +128,7 @@ def enrich_cves(
     with cached(enrichment.look_up(ids, responses)) as lookups:
         submitted = lookups.count()
         upserted = enrichment.upserted_enrichments(warehouse.read(ENRICHED_CVES), lookups)
-        failed = enrichment.lookup_outcomes(lookups).where(F.col("outcome") == "failed")
+        failed = enrichment.failed_lookups(lookups)
         counts = concurrently(
             warehouse.spark,
             [

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from breachlens.jobs.ingest import store_breaches
 from breachlens.plans import industry, loads, pressure, staging
+from breachlens.scratch import materialize
 from breachlens.session import concurrently
-from breachlens.sources.scratch import materialize
-from breachlens.sources.tables import (
+from breachlens.sources.warehouse import REMOVED, Warehouse
+from breachlens.tables import (
     ENRICHED_CVES,
     INDUSTRY_MART,
     PRESSURE_MART,
@@ -22,7 +23,6 @@ from breachlens.sources.tables import (
     TRAINING_MART,
     Table,
 )
-from breachlens.sources.warehouse import REMOVED, Warehouse
 
 REBUILT_TABLES = (STAGED_CATALOG, STAGED_BREACHES, INDUSTRY_MART, PRESSURE_MART, TRAINING_MART)
 

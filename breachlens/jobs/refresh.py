@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from breachlens.jobs import ingest, marts
+from breachlens.plans.portal import PORTAL_URL
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvDocuments
-from breachlens.sources.tables import CORE_TABLES, STAGED_CATALOG
 from breachlens.sources.warehouse import Warehouse
+from breachlens.tables import CORE_TABLES, STAGED_CATALOG
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class LandedInput:
     breach_loads: DataFrame | None = None
     feeds: DataFrame | None = None
     responses: DataFrame | None = None
+    portal_url: str = PORTAL_URL
 
 
 def full_refresh(warehouse: Warehouse, landed: LandedInput, as_of: date) -> DataFrame:
@@ -34,7 +36,7 @@ def full_refresh(warehouse: Warehouse, landed: LandedInput, as_of: date) -> Data
     def refresh_breaches() -> None:
         # Loads come second, so that they win over exports.
         if landed.exports is not None:
-            ingest.load_exports(warehouse, landed.exports)
+            ingest.load_exports(warehouse, landed.exports, landed.portal_url)
         if landed.breach_loads is not None:
             ingest.ingest_breaches(warehouse, landed.breach_loads)
         marts.stage_breaches(warehouse)

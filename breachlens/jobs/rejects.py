@@ -2,7 +2,7 @@
 
 from breachlens.plans.catalog import ENTRY_FIELDS
 from breachlens.sources.inputs import BREACH_LOADS, KEV_FEEDS
-from breachlens.sources.tables import RAW_CATALOG, Table
+from breachlens.tables import RAW_CATALOG, Table
 
 UNUSABLE_EXPORTS = Table(
     "rejects.portal_files",

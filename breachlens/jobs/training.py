@@ -9,7 +9,7 @@ from breachlens.model import experiments, metrics
 from breachlens.model.challenger import Challenger
 from breachlens.model.examples import Holdout, require_both_classes
 from breachlens.model.linear import LinearModel, fit
-from breachlens.sources.scratch import materialize
+from breachlens.scratch import materialize
 
 log = logging.getLogger(__name__)
 

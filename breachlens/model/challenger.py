@@ -18,7 +18,7 @@ from breachlens.model.examples import take_census
 from breachlens.model.linear import LinearModel
 from breachlens.model.registry import load_record, save_record
 from breachlens.operators.splitting import SEED
-from breachlens.sources.filesystem import fresh_name
+from breachlens.scratch import fresh_name
 
 TREES = 30
 MAX_DEPTH = 6

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from breachlens.functions.numbers import or_zero
 from breachlens.model.features import MONTHLY_FEATURES, Encoding, Features
 from breachlens.operators.splitting import SEED, TEST_SHARE, stratified_split
-from breachlens.sources.scratch import materialize
+from breachlens.scratch import materialize
 
 # A solver makes many quick passes, so each of its tasks should be worth starting.
 CELLS_PER_TASK = 50_000

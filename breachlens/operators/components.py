@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.joins import salted_join
 from breachlens.operators.skew import Salting
-from breachlens.sources.scratch import materialize
+from breachlens.scratch import materialize
 
 # A task holds about so many links in memory at a time.
 LINKS_PER_CHUNK = 500_000

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import or_zero
-from breachlens.sources.tables import Table
+from breachlens.tables import Table
 
 
 class ConstraintError(ValueError):

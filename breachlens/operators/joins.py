@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.skew import Salting
 
-# Narrow tables of up to so many rows, a few megabytes, are broadcast.
+# A table is broadcast only within both of these limits.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def fetch_if_small(aggregate: DataFrame) -> DataFrame | None:
     """Compute a narrow aggregate now and return it in memory, or ``None`` if it is too large."""
     fetched = aggregate.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > MAX_BROADCAST_ROWS:
+    if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
         return None
     return aggregate.sparkSession.createDataFrame(fetched, aggregate.schema)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.merging import matching
 from breachlens.operators.skew import Salting
-from breachlens.sources.scratch import materialize
+from breachlens.scratch import materialize
 
 
 def sequence_within(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from breachlens.functions.dates import lenient_date
 from breachlens.functions.text import empty_to_null
 from breachlens.operators.ordering import with_previous_state
+from breachlens.scratch import materialize
 from breachlens.sources.json_documents import with_document
-from breachlens.sources.scratch import materialize
-from breachlens.sources.tables import RAW_CATALOG
+from breachlens.tables import RAW_CATALOG
 
 # The fields of a feed entry, and the catalog column that each one fills.
 ENTRY_FIELDS = {

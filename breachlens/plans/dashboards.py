@@ -11,9 +11,9 @@ DEFAULT_INDUSTRIES = 5
 RANSOMWARE_LEADERS = 10
 
 
-def industry_list(industry_mart: DataFrame) -> DataFrame:
-    """All industries, in code point order."""
-    return industry_mart.select("industry").distinct().orderBy("industry")
+def industry_list(rows: DataFrame) -> DataFrame:
+    """The industries of the mart, or of the breaches behind it, in code point order."""
+    return rows.select("industry").distinct().orderBy("industry")
 
 
 def industry_trends(industry_mart: DataFrame, industries: Sequence[str] | None = None) -> DataFrame:

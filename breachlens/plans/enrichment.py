@@ -9,7 +9,7 @@ from breachlens.functions.text import empty_to_null
 from breachlens.operators.merging import upsert_rows
 from breachlens.operators.ordering import sequence_in_blocks, top_rows
 from breachlens.sources.json_documents import with_document
-from breachlens.sources.tables import ENRICHED_CVES
+from breachlens.tables import ENRICHED_CVES
 
 # HTTP statuses after which asking again may help: rate limit and server errors.
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
@@ -125,6 +125,11 @@ def lookup_outcomes(lookups: DataFrame) -> DataFrame:
     return lookups.select("cve_id", outcome.alias("outcome"), status_text.alias("status_text"))
 
 
+def failed_lookups(lookups: DataFrame) -> DataFrame:
+    """The ids that are worth asking for again, with the status of their last fetch."""
+    return lookup_outcomes(lookups).where(F.col("outcome") == "failed").drop("outcome")
+
+
 def outcome_counts(lookups: DataFrame) -> DataFrame:
     """The number of ids per outcome and status of their last fetch."""
     outcomes = lookup_outcomes(lookups).groupBy("outcome", "status_text")

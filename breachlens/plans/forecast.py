@@ -18,7 +18,7 @@ from breachlens.functions.dates import month_number, utc_day
 from breachlens.functions.numbers import or_zero, ratio_or_zero
 from breachlens.operators.series import fill_months, months_before
 from breachlens.plans.industry import with_month
-from breachlens.sources.scratch import materialize
+from breachlens.scratch import materialize
 
 HORIZON_MONTHS = 6
 # The share of outcomes that a range is meant to hold.

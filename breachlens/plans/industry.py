@@ -9,8 +9,8 @@ from breachlens.operators.joins import broadcast_if_small
 from breachlens.operators.merging import matching, overlay
 from breachlens.operators.quantiles import percentile_bounds, rounded
 from breachlens.plans.staging import stage_breaches
-from breachlens.sources.scratch import materialize
-from breachlens.sources.tables import INDUSTRY_MART
+from breachlens.scratch import materialize
+from breachlens.tables import INDUSTRY_MART
 
 _GROUP = list(INDUSTRY_MART.key)
 _MEASURED_COLUMNS = ("event_date", "industry", "records_affected", "ransomware_flag", "mega_breach")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.functions.text import letters_and_digits
-from breachlens.operators.components import link_runs, with_component_totals
+from breachlens.operators.components import connected_components, link_runs, with_component_totals
 from breachlens.operators.joins import salted_join
 from breachlens.operators.typos import link_typos
 from breachlens.plans.organizations import named_breaches
-from breachlens.sources.scratch import materialize
+from breachlens.scratch import materialize
 
 # Reports of one organization and size that are at most so many days apart describe one incident.
 SAME_INCIDENT_DAYS = 7
@@ -28,25 +28,28 @@ def incident_clusters(cleaned: DataFrame) -> DataFrame:
     Reports that name an organization are linked by the same notice URL, or by the same
     organization and positive size within a week. A chain of links makes one incident.
     """
-    named = named_breaches(cleaned)
-    same_notice = link_runs(named.where(F.col("source_url") != ""), "event_id", ["source_url"])
-    same_figures = link_runs(
-        named.where(F.col("records_affected") > 0),
-        "event_id",
-        ["records_affected", "organization_key"],
-        F.unix_date("event_date"),
-        SAME_INCIDENT_DAYS,
-    )
     totals = {
         "incident_id": (F.min, F.col("event_id")),
         "report_count": (F.sum, F.lit(1)),
         "first_date": (F.min, F.col("event_date")),
     }
     reports = cleaned.select("event_id", "event_date")
-    grouped = with_component_totals(reports, "event_id", same_notice.union(same_figures), totals)
+    grouped = with_component_totals(reports, "event_id", _incident_links(cleaned), totals)
     return grouped.select("event_id", *totals)
 
 
+def first_reports(cleaned: DataFrame) -> DataFrame:
+    """One report per incident of ``incident_clusters``: its earliest, ties by id."""
+    members = connected_components(_incident_links(cleaned)).withColumnRenamed("node", "event_id")
+    firsts = (
+        cleaned.join(members, "event_id")
+        .groupBy("component")
+        .agg(F.min_by("event_id", F.struct("event_date", "event_id")).alias("event_id"))
+    )
+    repeats = materialize(members.join(firsts, "event_id", "left_anti"), "repeated-reports")
+    return cleaned.join(repeats, "event_id", "left_anti")
+
+
 def organization_aliases(raw_breaches: DataFrame, archive: DataFrame) -> DataFrame:
     """Each spelling of a name with the most used spelling that a chain of typos leads to."""
     names = raw_breaches.select("organization").union(archive.select("name_of_covered_entity"))
@@ -82,3 +85,16 @@ def related_cve_groups(staged_catalog: DataFrame) -> DataFrame:
         "group_ransomware": (F.max, uses_ransomware),
     }
     return with_component_totals(listings, "cve_id", links, totals).select("cve_id", *totals)
+
+
+def _incident_links(cleaned: DataFrame) -> DataFrame:
+    named = named_breaches(cleaned)
+    same_notice = link_runs(named.where(F.col("source_url") != ""), "event_id", ["source_url"])
+    same_figures = link_runs(
+        named.where(F.col("records_affected") > 0),
+        "event_id",
+        ["records_affected", "organization_key"],
+        F.unix_date("event_date"),
+        SAME_INCIDENT_DAYS,
+    )
+    return same_notice.union(same_figures)

@@ -8,8 +8,9 @@ from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import empty_to_null
 from breachlens.operators.merging import upsert_rows
 from breachlens.operators.ordering import sequence_within, with_previous_state
+from breachlens.scratch import materialize
 from breachlens.sources.inputs import BREACH_CELLS
-from breachlens.sources.tables import RAW_BREACHES
+from breachlens.tables import RAW_BREACHES
 
 # Rows apply in this order, whatever the time at which they were loaded.
 LOAD_ORDER = ("load_id", "line_no")

@@ -15,9 +15,9 @@ from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import UNKNOWN, empty_to_null, slug
 from breachlens.operators.merging import matching, upsert_rows
 from breachlens.operators.ordering import sequence_within
+from breachlens.scratch import cached, materialize
 from breachlens.sources.csv_documents import CsvDocuments
-from breachlens.sources.scratch import cached, materialize
-from breachlens.sources.tables import RAW_BREACHES
+from breachlens.tables import RAW_BREACHES
 
 # The phrases, best first, by which the header of each role is recognized.
 ROLE_PHRASES = {

@@ -11,7 +11,7 @@ from breachlens.operators.constraints import count_violations
 from breachlens.plans.catalog import all_entries, flatten_feeds
 from breachlens.plans.industry import with_month
 from breachlens.plans.loads import type_cells
-from breachlens.sources.tables import RAW_BREACHES, RAW_CATALOG, STAGED_CATALOG
+from breachlens.tables import RAW_BREACHES, RAW_CATALOG, STAGED_CATALOG
 
 
 def source_violations(

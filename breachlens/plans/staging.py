@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from breachlens.functions.risk import YES_WORDS, is_mega_breach, is_ransomware, is_yes
 from breachlens.functions.text import or_unknown
 from breachlens.operators.merging import latest_per_key
-from breachlens.sources.tables import STAGED_BREACHES, STAGED_CATALOG
+from breachlens.tables import STAGED_BREACHES, STAGED_CATALOG
 
 
 def clean_breaches(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.plans import forecast, linking, organizations, quality, sectors, sizes, trends
+from breachlens.plans import (
+    forecast,
+    industry,
+    linking,
+    organizations,
+    quality,
+    sectors,
+    sizes,
+    trends,
+)
 from breachlens.queries.defaults import AS_OF, STORED_UNTIL
 from breachlens.queries.views import Views
 
@@ -96,6 +105,12 @@ def incident_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return linking.incident_clusters(Views(spark, folder).cleaned_breaches())
 
 
+def incident_industry_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the industry mart's figures with each incident counted once, by its first report."""
+    incidents = linking.first_reports(Views(spark, folder).cleaned_breaches())
+    return industry.industry_time_metrics(incidents)
+
+
 def organization_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Put the spellings and typos of an organization's name under its most used one."""
     data = Views(spark, folder)

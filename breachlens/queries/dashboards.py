@@ -10,6 +10,11 @@ from breachlens.queries.defaults import AS_OF
 from breachlens.queries.views import Views
 
 
+def industry_list(spark: SparkSession, folder: str) -> DataFrame:
+    """List the industries that the trend report can be asked for, in order."""
+    return dashboards.industry_list(Views(spark, folder).staged_breaches())
+
+
 def industry_trends(
     spark: SparkSession, folder: str, industries: Sequence[str] | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlens.jobs import ingest
 from breachlens.plans import enrichment
 from breachlens.sources.dataset import Dataset
-from breachlens.sources.tables import ENRICHED_CVES
+from breachlens.tables import ENRICHED_CVES
 
 
 def enrichment_worklist(
@@ -33,6 +33,11 @@ def enrichment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.outcome_counts(_lookups(Dataset(spark, folder)))
 
 
+def failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """List the catalog ids whose last fetch failed, with its status."""
+    return enrichment.failed_lookups(_lookups(Dataset(spark, folder)))
+
+
 def cvss_rescoring(spark: SparkSession, folder: str) -> DataFrame:
     """List the stored scores that the pending responses raise, lower, supply or remove."""
     data = Dataset(spark, folder)

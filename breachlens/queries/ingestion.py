@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlens.jobs import ingest, marts
 from breachlens.plans import catalog, loads, quality
 from breachlens.sources.dataset import Dataset
-from breachlens.sources.tables import RAW_BREACHES, RAW_CATALOG
+from breachlens.tables import RAW_BREACHES, RAW_CATALOG
 
 
 def parse_breach_loads(spark: SparkSession, folder: str) -> DataFrame:

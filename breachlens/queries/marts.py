@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens import tables
 from breachlens.jobs import marts, refresh
 from breachlens.queries.defaults import AS_OF, REFRESHED_AS_OF
 from breachlens.queries.views import Views
-from breachlens.sources import tables
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.dataset import STORED_TABLES, Dataset
 

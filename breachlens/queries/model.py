@@ -12,7 +12,7 @@ from breachlens.model.linear import LinearModel
 from breachlens.operators import splitting
 from breachlens.queries.defaults import AS_OF
 from breachlens.queries.views import Views
-from breachlens.sources.scratch import scratch_folder
+from breachlens.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,11 @@ def score_breaches(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
     return scored.select("event_id", "split_name", "label", "p_high_impact", "predicted")
 
 
+def recent_events(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """List the 2,000 newest breaches with their features: the candidates of the risk report."""
+    return ranking.recent_events(Views(spark, folder).training_set(as_of))
+
+
 def top_risk_events(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Report the 25 riskiest of the 2,000 newest breaches under the saved model."""
     model, holdout = _trained(spark, folder, as_of)

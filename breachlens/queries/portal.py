@@ -6,9 +6,9 @@ from breachlens.jobs import convert, ingest
 from breachlens.plans import portal
 from breachlens.plans.reconciliation import reconcile
 from breachlens.plans.staging import clean_breaches
+from breachlens.scratch import scratch_folder
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.dataset import Dataset
-from breachlens.sources.scratch import scratch_folder
 
 
 def bind_portal_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,10 @@ from breachlens.operators.joins import broadcast_if_small
 from breachlens.plans.pressure import training_set
 from breachlens.queries.defaults import AS_OF, REFRESHED_AS_OF
 from breachlens.queries.views import Views
+from breachlens.scratch import scratch_folder
 from breachlens.sources.dataset import Dataset
-from breachlens.sources.scratch import scratch_folder
-from breachlens.sources.tables import INDUSTRY_MART, RAW_BREACHES
 from breachlens.streaming import breaches, exports, vulnerabilities
+from breachlens.tables import INDUSTRY_MART, RAW_BREACHES
 
 
 def stream_portal_exports(spark: SparkSession, folder: str) -> DataFrame:

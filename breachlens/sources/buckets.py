@@ -7,7 +7,7 @@ named after the folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlens.sources.filesystem import absolute
-from breachlens.sources.tables import Table, ddl
+from breachlens.tables import Table, ddl
 
 
 def write(rows: DataFrame, path: str, table: Table, bucket_count: int) -> None:

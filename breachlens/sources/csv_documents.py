@@ -1,16 +1,15 @@
 """CSV documents whose headers differ, read from a table of texts or from files."""
 
-import functools
 from abc import ABC, abstractmethod
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.functions.csv_text import csv_cells, csv_records, first_csv_record
 from breachlens.functions.evaluation import computed_once
+from breachlens.operators.joins import broadcast_if_small
+from breachlens.scratch import materialize
 from breachlens.sources.inputs import BREACH_CELLS, REQUIRED_BREACH_CELLS, list_files
-from breachlens.sources.scratch import materialize
 
 # Quotes are escaped by doubling them, and white space belongs to the cell.
 CSV_DIALECT = {
@@ -20,6 +19,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The numbers of cells per record that are tried in turn. The last is the most that Spark reads.
+_WIDTHS = (24, 256, 20_480)
 _FILES_NAMED_IN_ERRORS = 5
 
 
@@ -63,41 +64,30 @@ class CsvTexts(CsvDocuments):
 
 
 class CsvFiles(CsvDocuments):
-    """The CSV files under a path, of any size.
+    """The CSV files under a path, of any size. Files of zero bytes are not seen.
 
-    Spark's reader applies one header to all the files of a scan, so there is one scan for each
-    number of columns, and cells are handed on by position. Without ``multi_line`` no cell may hold
-    a line break, and in return a large file is split between many tasks.
+    Spark's reader would apply one file's header to all. So it reads every record by position, once,
+    into a scratch table, and each file's header is taken from there. Without ``multi_line`` no cell
+    may hold a line break, and in return a large file is split between many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, multi_line: bool = True):
-        self._spark = spark
-        self._multi_line = multi_line
-        listed = list_files(spark, path).join(_headers(spark, path), "file_name", "left")
-        self.files = materialize(listed, "csv-headers")
+        listed = list_files(spark, path)
+        # Read again with room for more cells as long as some header may have been cut off.
+        for width in _WIDTHS:
+            self._records = materialize(_read_cells(spark, path, width, multi_line), "csv-records")
+            self.files = materialize(
+                listed.join(_headers(self._records), "file_name", "left"), "csv-headers"
+            )
+            upper_half = F.array_compact(F.slice("header", width // 2 + 1, width))
+            if self.files.where(F.size(upper_half) > 0).isEmpty():
+                break
 
     def records(self, files: DataFrame) -> DataFrame:
-        # The names make up the same listing that Spark holds to plan any scan of these files.
-        by_width = files.where(F.col("header").isNotNull()).groupBy(F.size("header"))
-        listings = by_width.agg(F.collect_list("file_name")).collect()
-        if not listings:
-            return files.withColumns({"record_no": F.lit(0), "cells": F.col("header")}).limit(0)
-        scans = (self._scan(width, names) for width, names in listings)
-        return functools.reduce(DataFrame.union, scans).join(files, "file_name")
-
-    def _scan(self, width: int, file_names: list[str]) -> DataFrame:
-        cells = [f"cell_{index}" for index in range(width)]
-        reader = self._spark.read.schema(", ".join(f"{cell} string" for cell in cells))
-        rows = reader.options(**CSV_DIALECT, multiLine=self._multi_line).csv(
-            [_as_exact_path(name) for name in file_names]
-        )
-        # A split holds fewer records than bytes, so its offset keeps it behind the one before.
-        index_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-        return rows.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            (F.col("_metadata.file_block_start") + index_in_task + 1).alias("record_no"),
-            F.array(*cells).alias("cells"),
+        counted = self._records.join(files, "file_name").withColumn(
+            "record_no", F.col("record_no") - F.col("header_no")
         )
+        return counted.where(F.col("record_no") > 0)
 
 
 def breach_loads_from(documents: CsvDocuments) -> DataFrame:
@@ -128,19 +118,20 @@ def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     rows.write.partitionBy(*folder_columns).options(**CSV_DIALECT).csv(path)
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of each file's first line that isn't empty. Only first splits are read."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    leading = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    numbered = leading.select(
+def _read_cells(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
+    cells = [f"cell_{index}" for index in range(width)]
+    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells)).options(**CSV_DIALECT)
+    rows = reader.csv(path, header=False, multiLine=multi_line, recursiveFileLookup=True)
+    # A split holds fewer records than bytes, so its offset keeps it behind the one before.
+    index_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return rows.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        "value",
+        (F.col("_metadata.file_block_start") + index_in_task).alias("record_no"),
+        F.array(*cells).alias("cells"),
     )
-    first = numbered.groupBy("file_name").agg(F.min_by("value", "line_no").alias("header"))
-    return first.withColumn("header", csv_cells(F.col("header")))
 
 
-def _as_exact_path(file_uri: str) -> str:
-    """A file's URI as a path in which no character counts as part of a pattern."""
-    return "".join(f"\\{char}" if char in "\\{}[]*?" else char for char in unquote(file_uri))
+def _headers(records: DataFrame) -> DataFrame:
+    firsts = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
+    headers = records.join(broadcast_if_small(firsts), ["file_name", "record_no"])
+    return headers.toDF("file_name", "header_no", "header")

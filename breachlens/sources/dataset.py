@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens.scratch import scratch_folder
 from breachlens.sources import inputs
-from breachlens.sources.scratch import scratch_folder
-from breachlens.sources.tables import ENRICHED_CVES, RAW_BREACHES, RAW_CATALOG
 from breachlens.sources.warehouse import Warehouse
+from breachlens.tables import ENRICHED_CVES, RAW_BREACHES, RAW_CATALOG
 
 STORED_TABLES = {
     "breach_events": RAW_BREACHES,

@@ -1,11 +1,12 @@
 """Listings and small files on any file system that Spark can reach: HDFS, object stores, local."""
 
 import json
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from breachlens.scratch import fresh_name
+
 _VERSIONS = "_versions"
 
 
@@ -36,11 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def fresh_name(label: str) -> str:
-    """A file or folder name that no other run uses."""
-    return f"{label}-{uuid.uuid4().hex}"
-
-
 def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
     """The number and content of the newest record published in a folder, or 0 and ``None``."""
     stems = (name.removesuffix(".json") for name in list_names(spark, f"{folder}/{_VERSIONS}"))

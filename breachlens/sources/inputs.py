@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachlens.sources.filesystem import is_file, require_input
-from breachlens.sources.tables import Columns, ddl
+from breachlens.tables import Columns, ddl
 
 # One whole CSV export of the disclosure portal per row.
 PORTAL_FILES = {

@@ -7,6 +7,7 @@ table. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import dataclasses
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.constraints import enforce_constraints
 from breachlens.operators.merging import latest_per_key
+from breachlens.scratch import fresh_name
 from breachlens.sources import buckets, filesystem
-from breachlens.sources.tables import Columns, Table, ddl
+from breachlens.tables import Columns, Table, ddl
+
+log = logging.getLogger(__name__)
 
 # An upserted row in which this column is true removes its key from the table.
 REMOVED = "_removed"
@@ -91,6 +95,7 @@ class Warehouse:
         version = self._version(table)
         name, count = self._write_checked(table, table.conform(rows), "base")
         self._publish(table, _Version(version.number, last_batch=version.last_batch), base=[name])
+        log.info("Replaced %s with %d rows", table.name, count)
         return count
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
@@ -127,7 +132,7 @@ class Warehouse:
         rows = self.read(table, with_positions=True)
         if bucket_count is None:
             return self.replace(table, rows)
-        version, name = self._version(table), filesystem.fresh_name("base")
+        version, name = self._version(table), fresh_name("base")
         buckets.write(rows, *self._paths(table, [name]), table, bucket_count)
         emptied = _Version(version.number, last_batch=version.last_batch)
         self._publish(table, emptied, bucketed=name, buckets=bucket_count)
@@ -171,7 +176,7 @@ class Warehouse:
         return rows if len(names) == 1 else latest_per_key(rows, table.key, [_PATCH_NUMBER])
 
     def _write_checked(self, table: Table, rows: DataFrame, label: str) -> tuple[str, int]:
-        name = filesystem.fresh_name(label)
+        name = fresh_name(label)
         (path,) = self._paths(table, [name])
         rows.write.parquet(path)
         written = self.spark.read.schema(rows.schema).parquet(path)

@@ -13,11 +13,13 @@ from breachlens.plans.industry import restatements
 from breachlens.plans.loads import LOAD_ORDER, accepted_rows
 from breachlens.plans.pressure import with_pressure
 from breachlens.plans.staging import clean_breaches
-from breachlens.sources.scratch import cached
-from breachlens.sources.tables import INDUSTRY_MART, RAW_BREACHES
+from breachlens.scratch import cached, materialize
+from breachlens.session import concurrently
 from breachlens.sources.warehouse import Warehouse
+from breachlens.streaming.repeats import first_deliveries
 from breachlens.streaming.runner import start_stream
 from breachlens.streaming.tables import BREACH_SCORES, MEGA_BREACH_ALERTS
+from breachlens.tables import INDUSTRY_MART, RAW_BREACHES
 
 
 def upsert_breaches(
@@ -43,10 +45,15 @@ def maintain_industry_mart(
     build_industry_mart(warehouse)
 
     def write_batch(batch: DataFrame, _token: str) -> None:
-        with cached(_changed_breaches(warehouse, batch)) as changed:
-            mart, raw = warehouse.read(INDUSTRY_MART), warehouse.read(RAW_BREACHES)
-            apply_restatements(warehouse, restatements(mart, raw, changed))
-            store_breaches(warehouse, batch, changed)
+        changed = materialize(_changed_breaches(warehouse, batch), "changed-breaches")
+        mart, raw = warehouse.read(INDUSTRY_MART), warehouse.read(RAW_BREACHES)
+        concurrently(
+            warehouse.spark,
+            [
+                lambda: apply_restatements(warehouse, restatements(mart, raw, changed)),
+                lambda: store_breaches(warehouse, batch, changed),
+            ],
+        )
 
     return start_stream(warehouse, "industry_metrics", breach_loads, write_batch, interval)
 
@@ -101,7 +108,7 @@ def score_reports(
     model = LinearModel.load(warehouse.spark, model_path)
     warehouse.create(BREACH_SCORES)
     reports = with_pressure(clean_breaches(accepted_rows(breach_loads)), pressure)
-    scores = model.score(reports).select(*BREACH_SCORES.columns).dropDuplicates(list(LOAD_ORDER))
+    scores = first_deliveries(model.score(reports).select(*BREACH_SCORES.columns), *LOAD_ORDER)
 
     def write_batch(batch: DataFrame, token: str) -> None:
         if not warehouse.append(BREACH_SCORES, batch, token):

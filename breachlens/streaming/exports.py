@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from breachlens.jobs.ingest import set_aside_exports
 from breachlens.plans import portal
+from breachlens.scratch import cached
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvTexts
-from breachlens.sources.scratch import cached
 from breachlens.sources.warehouse import Warehouse
 from breachlens.streaming.runner import start_stream
 from breachlens.streaming.tables import CONVERTED_DISCLOSURES, EXPORT_LEDGER

@@ -3,7 +3,7 @@
 from breachlens.plans import portal
 from breachlens.plans.loads import LOAD_ORDER
 from breachlens.plans.pressure import MART_WINDOWS
-from breachlens.sources.tables import ENRICHED_CVES, RAW_BREACHES, Table
+from breachlens.tables import ENRICHED_CVES, RAW_BREACHES, Table
 
 CONVERTED_DISCLOSURES = Table(
     "live.converted_disclosures",

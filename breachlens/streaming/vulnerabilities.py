@@ -13,9 +13,9 @@ from breachlens.operators.merging import matching, upsert_rows_in_source_order
 from breachlens.plans.catalog import ENTRY_ORDER, accepted_entries, flatten_feeds
 from breachlens.plans.enrichment import fetch_state, is_ok, read_responses
 from breachlens.plans.pressure import adjusted_window_counts, window_counts
-from breachlens.sources.scratch import cached
-from breachlens.sources.tables import RAW_CATALOG, Table
+from breachlens.scratch import cached, materialize
 from breachlens.sources.warehouse import Warehouse
+from breachlens.streaming.repeats import first_deliveries
 from breachlens.streaming.runner import start_stream
 from breachlens.streaming.tables import (
     ENRICHMENT_DELAYS,
@@ -24,6 +24,7 @@ from breachlens.streaming.tables import (
     GOOD_ANSWERS,
     LIVE_PRESSURE,
 )
+from breachlens.tables import RAW_CATALOG, Table
 
 RATE_LIMITED_STATUS = 429
 # A newly listed vulnerability should be enriched within a week.
@@ -111,9 +112,8 @@ def measure_enrichment_delay(
                 .where(F.isnotnull("first_seen_at"))
                 .join(matching(listed, events, ["cve_id"]), "cve_id", "left_anti")
             )
-            with cached(first_seen):
-                delays = _delays(first_seen, warehouse.read(GOOD_ANSWERS))
-                warehouse.upsert(ENRICHMENT_DELAYS, delays)
+            delays = _delays(materialize(first_seen, "first-seen"), warehouse.read(GOOD_ANSWERS))
+        warehouse.upsert(ENRICHMENT_DELAYS, delays)
 
     both = sightings.unionByName(answers, allowMissingColumns=True)
     return start_stream(warehouse, "enrichment_delay", both, write_batch, interval)
@@ -135,7 +135,7 @@ def _each_once(responses: DataFrame, *columns: str) -> DataFrame:
     """The read responses without repeats, cut to some columns if these are given."""
     read = read_responses(responses)
     narrow = read.select("response_id", *columns) if columns else read
-    return narrow.dropDuplicates(["response_id"])
+    return first_deliveries(narrow, "response_id")
 
 
 def _upsert_updates(

@@ -56,7 +56,7 @@ WRITTEN_TIMES = [
 HEADERS = [
     ["Name of Covered Entity", "State", "Affected", "Breach Submission Date", "Type of Breach"],
     ["COVERED ENTITY", "Location", "No. Affected, est.", "DATE", "BREACH TYPE"],
-    ["Covered Entity", "Remarks", " Affected ", 'The "Date"', "Breach Type\n(main)"],
+    ["Covered Entity, full", "Other\nRemarks", " Affected ", 'The "Date"', "Breach Type"],
     ["Covered Entity", "Statement By", "Affected", "Last Updated", "Breach Type", "Location"],
     ["Covered Entity", "State", "Headcount", "Day", "Breach Type"],
 ]

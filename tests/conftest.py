@@ -1,6 +1,7 @@
 """The Spark session and the datasets that all tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from breachlens.operators import joins, skew
 from breachlens.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import write_dataset
+from tests.support import plan_of, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -62,7 +63,7 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark, monkeypatch, scalable_plans_only):
     """Send small data the way of large data: frequent keys are salted and nothing is broadcast."""
     monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
@@ -77,6 +78,20 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def scalable_plans_only(spark, monkeypatch):
+    """Fail on any written or fetched result whose plan pairs all rows or calls Python per row."""
+    frame_type = type(spark.range(0))
+    write, to_arrow = frame_type.write.fget, frame_type.toArrow
+
+    def checked(rows):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(checked(rows))))
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: to_arrow(checked(rows)))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlens.sources import filesystem
 from breachlens.sources.dataset import DATASET_COLUMNS
-from breachlens.sources.tables import Table
+from breachlens.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -83,6 +83,11 @@ def assert_rows(
     assert len(found) == len(wanted)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

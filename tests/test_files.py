@@ -13,6 +13,7 @@ from breachlens.plans import catalog, enrichment, loads, portal
 from breachlens.sources import inputs
 from breachlens.sources.csv_documents import CSV_DIALECT, CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.dataset import Dataset
+from tests.awkward_data import HEADERS
 from tests.support import assert_rows, read_rows, tuples
 
 

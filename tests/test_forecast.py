@@ -10,7 +10,7 @@ from breachlens.operators.series import months_before
 from breachlens.plans.forecast import forecast, nowcast
 from breachlens.plans.staging import clean_breaches
 from breachlens.queries import breaches
-from breachlens.sources.tables import RAW_BREACHES
+from breachlens.tables import RAW_BREACHES
 from tests.support import at, frame, read_rows
 
 

@@ -5,13 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from breachlens import tables
 from breachlens.jobs import ingest, marts, rejects
 from breachlens.jobs.refresh import LandedInput, full_refresh
 from breachlens.plans import dashboards, enrichment
 from breachlens.queries.defaults import REFRESHED_AS_OF
 from breachlens.queries.sql import statement
 from breachlens.queries.views import Views
-from breachlens.sources import tables
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.dataset import STORED_TABLES
 from tests.support import Stopped, assert_rows, run_sql, stop_at_publishing, tuples

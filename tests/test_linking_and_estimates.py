@@ -4,14 +4,16 @@ import bisect
 import itertools
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
 from breachlens.operators.series import months_before
 from breachlens.queries import breaches, vulnerabilities
 from breachlens.queries.defaults import AS_OF
+from breachlens.queries.sql import statement
 from tests import brute_force
-from tests.support import assert_rows, read_rows, tuples
+from tests.support import assert_rows, read_rows, run_sql, tuples, write_dataset
 
 
 @pytest.fixture(params=["small", "awkward", "empty"])
@@ -61,6 +63,16 @@ def test_incident_clusters(spark, few_rows):
     assert_rows(breaches.incident_clusters(spark, few_rows), expected)
 
 
+def test_incident_metrics_are_the_mart_of_each_incidents_first_report(spark, few_rows, tmp_path):
+    incident_of = {row[0]: row[1] for row in tuples(breaches.incident_clusters(spark, few_rows))}
+    firsts = {}
+    for row in sorted(dated_breaches(few_rows), key=itemgetter("event_date", "event_id")):
+        firsts.setdefault(incident_of[row["event_id"]], row)
+    folder = write_dataset(tmp_path, breach_events=firsts.values())
+    expected = run_sql(folder, statement("industry_time_metrics"))
+    assert_rows(breaches.incident_industry_metrics(spark, few_rows), expected)
+
+
 def test_organization_aliases(spark, few_rows):
     names = [row["organization"] for row in read_rows(few_rows, "breach_events")]
     names += [row["name_of_covered_entity"] for row in read_rows(few_rows, "portal_archive")]

@@ -15,7 +15,7 @@ from breachlens.model.examples import Holdout
 from breachlens.model.features import Encoding, Features, fill_values
 from breachlens.model.linear import LinearModel, fit
 from breachlens.queries.views import Views
-from breachlens.sources.tables import TRAINING_MART
+from breachlens.tables import TRAINING_MART
 from tests.exact_model import ExactModel
 from tests.support import assert_rows, frame, tuples
 

@@ -23,7 +23,7 @@ from breachlens.operators.series import fill_months
 from breachlens.operators.skew import Salting
 from breachlens.operators.splitting import holdout_quotas, stratified_folds, stratified_split
 from breachlens.operators.typos import link_typos
-from breachlens.sources.tables import Table
+from breachlens.tables import Table
 from tests import brute_force
 from tests.support import assert_rows, frame, tuples
 

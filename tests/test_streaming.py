@@ -14,8 +14,8 @@ from breachlens.queries.sql import statement
 from breachlens.queries.views import Views
 from breachlens.sources.dataset import DATASET_COLUMNS, STORED_TABLES
 from breachlens.sources.inputs import stream_table
-from breachlens.sources.tables import INDUSTRY_MART, RAW_BREACHES, RAW_CATALOG
 from breachlens.streaming import breaches, exports, tables, vulnerabilities
+from breachlens.tables import INDUSTRY_MART, RAW_BREACHES, RAW_CATALOG
 from tests.support import assert_rows, run_sql, stop_at_publishing
 
 FILES = 4

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from breachlens.operators.constraints import ConstraintError
 from breachlens.operators.merging import matching
+from breachlens.scratch import scratch_folder
 from breachlens.sources import filesystem
 from breachlens.sources import warehouse as warehouse_module
-from breachlens.sources.scratch import scratch_folder
-from breachlens.sources.tables import CORE_TABLES, STAGED_BREACHES, Table
 from breachlens.sources.warehouse import REMOVED, Warehouse
-from tests.support import assert_rows, frame
+from breachlens.tables import CORE_TABLES, STAGED_BREACHES, Table
+from tests.support import assert_rows, frame, plan_of
 
 PAIRS = Table("test.pairs", {"k": "string", "v": "int"}, key=("k",), required=("v",))
 
@@ -85,7 +85,7 @@ def test_upserts_and_removals_survive_folding_and_compaction(warehouse, pairs, m
 
 
 def test_a_bucketed_table_is_patched_and_searched_without_being_shuffled(
-    spark, warehouse, pairs, as_if_large, capsys
+    spark, warehouse, pairs, as_if_large
 ):
     warehouse.replace(PAIRS, pairs(*((f"k{n}", 0) for n in range(50))))
     assert warehouse.compact(PAIRS, bucket_count=4) == 50
@@ -93,8 +93,7 @@ def test_a_bucketed_table_is_patched_and_searched_without_being_shuffled(
         spark.sql(f"DROP TABLE {entry.name}")
     warehouse.upsert(PAIRS, pairs(("k1", 1), ("new", 1)))
     found = matching(warehouse.read(PAIRS), pairs(("k1", 9), ("k2", 9), ("new", 9)), ["k"])
-    found.explain()
-    plan = capsys.readouterr().out.splitlines()
+    plan = plan_of(found).splitlines()
     assert_rows(found, [("k1", 1), ("k2", 0), ("new", 1)])
     above_scan = itertools.takewhile(lambda line: "Bucketed: true" not in line, plan)
     assert not any("Exchange" in line for line in above_scan)
