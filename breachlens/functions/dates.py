@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from breachlens.functions.text import empty_to_null
-
 # The date formats that sources use, in the order in which they are tried.
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 
@@ -23,11 +21,11 @@ _FORMAT_FIELDS = {
     "d": r"(?<day>\d{1,2})",
 }
 
-# ISO 8601 with four groups: day, hour and minute, seconds, zone.
-_ISO_TIME = (
-    r"^((?!0000)\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
-)
+# The parts of an ISO 8601 time.
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_MINUTE = rf"{_DAY}[T ]\d\d:\d\d"
+_SECOND = rf"{_MINUTE}:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def lenient_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -47,12 +45,14 @@ def lenient_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
 def lenient_timestamp(text: Column) -> Column:
     """The instant written in ISO 8601, in UTC unless it names an offset; otherwise null."""
-
-    def part(group: int, default: str | None) -> Column:
-        return F.coalesce(empty_to_null(F.regexp_extract(text, _ISO_TIME, group)), F.lit(default))
-
-    in_full = F.concat(part(1, None), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return in_full.try_cast("timestamp")
+    with_seconds_and_zone = (
+        F.when(text.rlike(rf"^{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"^{_SECOND}{_ZONE}\z"), text)
+        .when(text.rlike(rf"^{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"^{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
+        .when(text.rlike(rf"^{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return with_seconds_and_zone.try_cast("timestamp")
 
 
 def utc_day(instant: Column) -> Column:

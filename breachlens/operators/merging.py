@@ -19,15 +19,19 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, for a semi or anti join."""
+    # Grouped as one struct, the keys bring no partitioning to which a bucketed table must yield.
+    return rows.select(F.struct(*key).alias("key")).distinct().select("key.*")
+
+
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch.
 
     Unlike an outer join from the batch, this lets Spark broadcast a small batch, so that the
     large table is scanned but not shuffled.
     """
-    # Grouped as one struct, the keys bring no partitioning to which a bucketed table must yield.
-    keys = batch.select(F.struct(*key).alias("key")).distinct().select("key.*")
-    return stored.join(keys, list(key), "left_semi")
+    return stored.join(distinct_keys(batch, key), list(key), "left_semi")
 
 
 def upsert_rows(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from breachlens.functions.dates import lenient_date
 from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import empty_to_null
-from breachlens.operators.merging import upsert_rows
+from breachlens.operators.merging import distinct_keys, upsert_rows
 from breachlens.operators.ordering import sequence_within, with_previous_state
 from breachlens.scratch import materialize
 from breachlens.sources.inputs import BREACH_CELLS
@@ -106,8 +106,8 @@ def revision_history(stored: DataFrame, loads: DataFrame) -> DataFrame:
     revised = sequence_within(
         materialize(starts.drop("previous"), "versions"), ["event_id"], LOAD_ORDER, ["valid_from"]
     )
-    never_reported_again = originals.join(reports, "event_id", "left_anti")
-    return revised.unionByName(never_reported_again, allowMissingColumns=True).select(
+    untouched = originals.join(distinct_keys(reports, ["event_id"]), "event_id", "left_anti")
+    return revised.unionByName(untouched, allowMissingColumns=True).select(
         "event_id",
         F.coalesce("position", F.lit(1)).cast("int").alias("version_no"),
         *VERSIONED_COLUMNS,

@@ -11,15 +11,18 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# No result depends on these. The last two make planning quicker for jobs of many steps.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(app_name: str = "breachlens") -> SparkSession:
     """The session of the command line. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -19,6 +19,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The task that reads a longer text only cuts it into records, and leaves the rest to all tasks.
+HUGE_TEXT_BYTES = 4 * 2**20
+
 # The numbers of cells per record that are tried in turn. The last is the most that Spark reads.
 _WIDTHS = (24, 256, 20_480)
 _FILES_NAMED_IN_ERRORS = 5
@@ -59,8 +62,12 @@ class CsvTexts(CsvDocuments):
 
     def records(self, files: DataFrame) -> DataFrame:
         numbered = F.posexplode(csv_records(F.col("csv_text"))).alias("record_no", "cells")
-        data = files.select("*", numbered).where(F.col("record_no") > 0).drop("csv_text")
-        return data.withColumn("cells", csv_cells(F.col("cells")))
+        is_huge = F.octet_length("csv_text") > HUGE_TEXT_BYTES
+        ordinary, huge = (
+            files.where(size).select("*", numbered).drop("csv_text") for size in (~is_huge, is_huge)
+        )
+        records = ordinary.union(huge.repartition("file_id", "record_no"))
+        return records.where(F.col("record_no") > 0).withColumn("cells", csv_cells(F.col("cells")))
 
 
 class CsvFiles(CsvDocuments):

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 REMOVED = "_removed"
 # So many patches are folded into one, which keeps reading cheap.
 MAX_PATCHES = 16
+# If they hold more than this share of the table's rows by then, the whole table is compacted.
+MAX_PATCHED_SHARE = 0.25
 
 _PATCH_NUMBER = "_patch_number"
 
@@ -45,6 +47,13 @@ class _Version:
     patches: list[str] = field(default_factory=list)
     last_batch: str | None = None
 
+    @property
+    def is_blank(self) -> bool:
+        return not (self.attached or self.bucketed or self.base or self.patches)
+
+    def blanked(self) -> "_Version":
+        return _Version(self.number, last_batch=self.last_batch)
+
 
 class Warehouse:
     """The tables under one storage folder, each in ``<root>/<layer>/<table>``."""
@@ -78,11 +87,7 @@ class Warehouse:
         version = self._version(table)
         if version.number == 0:
             raise FileNotFoundError(f"Table {table.name} does not exist in {self.root}")
-        rows = self._scan(table.stored_columns, self._paths(table, version.base))
-        if version.attached:
-            rows = rows.unionByName(table.conform(self._scan(table.columns, [version.attached])))
-        if version.bucketed:
-            rows = rows.unionByName(self._scan_buckets(table, version))
+        rows = self._unpatched_rows(table, version)
         if version.patches:
             patched_keys = self._scan(table.columns, self._paths(table, version.patches))
             kept = rows.join(patched_keys, list(table.key), "left_anti")
@@ -94,23 +99,22 @@ class Warehouse:
         """Make the rows the whole table and return their number."""
         version = self._version(table)
         name, count = self._write_checked(table, table.conform(rows), "base")
-        self._publish(table, _Version(version.number, last_batch=version.last_batch), base=[name])
-        log.info("Replaced %s with %d rows", table.name, count)
+        self._publish(table, version.blanked(), base=[name] if count > 0 else [])
+        log.info("%s now holds %d rows", table.name, count)
         return count
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Insert the rows, each in place of a stored row with its key, and return their number."""
-        self.create(table)
         version = self._version(table)
+        if version.is_blank and REMOVED not in rows.columns:
+            return self.replace(table, rows)
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
         patch = table.conform(rows, removed, F.lit(version.number).alias(_PATCH_NUMBER))
         name, count = self._write_checked(table, patch, "patch")
         if count > 0:
-            patches = [*version.patches, name]
-            if len(patches) >= MAX_PATCHES:
-                folded, _ = self._write_checked(table, self._patch_rows(table, patches), "patch")
-                patches = [folded]
-            self._publish(table, version, patches=patches)
+            patched = self._publish(table, version, patches=[*version.patches, name])
+            if len(patched.patches) >= MAX_PATCHES:
+                self._fold_patches(table, patched)
         return count
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> bool:
@@ -134,8 +138,7 @@ class Warehouse:
             return self.replace(table, rows)
         version, name = self._version(table), fresh_name("base")
         buckets.write(rows, *self._paths(table, [name]), table, bucket_count)
-        emptied = _Version(version.number, last_batch=version.last_batch)
-        self._publish(table, emptied, bucketed=name, buckets=bucket_count)
+        self._publish(table, version.blanked(), bucketed=name, buckets=bucket_count)
         return self.read(table).count()
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -155,10 +158,11 @@ class Warehouse:
         _, record = filesystem.latest_version(self.spark, self._folder(table))
         return _Version(**record) if record else _Version()
 
-    def _publish(self, table: Table, previous: _Version, **changes: object) -> None:
+    def _publish(self, table: Table, previous: _Version, **changes: object) -> _Version:
         version = dataclasses.replace(previous, number=previous.number + 1, **changes)
         record = dataclasses.asdict(version)
         filesystem.publish_version(self.spark, self._folder(table), version.number, record)
+        return version
 
     def _scan(self, columns: Columns, paths: list[str]) -> DataFrame:
         if not paths:
@@ -166,9 +170,22 @@ class Warehouse:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def _scan_buckets(self, table: Table, version: _Version) -> DataFrame:
-        (path,) = self._paths(table, [version.bucketed])
-        return buckets.read(self.spark, path, table, version.buckets)
+    def _unpatched_rows(self, table: Table, version: _Version) -> DataFrame:
+        rows = self._scan(table.stored_columns, self._paths(table, version.base))
+        if version.attached:
+            rows = rows.unionByName(table.conform(self._scan(table.columns, [version.attached])))
+        if version.bucketed:
+            (path,) = self._paths(table, [version.bucketed])
+            rows = rows.unionByName(buckets.read(self.spark, path, table, version.buckets))
+        return rows
+
+    def _fold_patches(self, table: Table, version: _Version) -> None:
+        patched_rows = self._scan(table.columns, self._paths(table, version.patches)).count()
+        if patched_rows > self._unpatched_rows(table, version).count() * MAX_PATCHED_SHARE:
+            self.compact(table, version.buckets)
+        else:
+            name, _ = self._write_checked(table, self._patch_rows(table, version.patches), "patch")
+            self._publish(table, version, patches=[name])
 
     def _patch_rows(self, table: Table, names: list[str]) -> DataFrame:
         columns = {**table.stored_columns, REMOVED: "boolean", _PATCH_NUMBER: "int"}

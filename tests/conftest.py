@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from breachlens.operators import joins, skew
+from breachlens.session import SETTINGS
+from breachlens.sources import csv_documents
 from breachlens.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import plan_of, write_dataset
@@ -17,9 +19,9 @@ from tests.support import plan_of, write_dataset
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -66,6 +68,7 @@ def empty(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch, scalable_plans_only):
     """Send small data the way of large data: frequent keys are salted and nothing is broadcast."""
     monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
+    monkeypatch.setattr(csv_documents, "HUGE_TEXT_BYTES", 800)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -68,9 +68,10 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(warehouse, pairs):
     assert_rows(before, [("a", 1)])
 
 
-def test_upserts_and_removals_survive_folding_and_compaction(warehouse, pairs, monkeypatch):
+@pytest.mark.parametrize("untouched", [1, 100])
+def test_upserts_and_removals_survive_folding(warehouse, pairs, monkeypatch, untouched):
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 3)
-    expected = {"a": 0, "b": 0, "c": 0}
+    expected = dict.fromkeys(["a", "b", *map(str, range(untouched))], 0)
     warehouse.replace(PAIRS, pairs(*expected.items()))
     changes = {"a": 1, "d": 1}, {"b": None}, {"a": 2}, {"d": None, "b": 3}, {"e": 4}, {"a": 5}
     for change in changes:
