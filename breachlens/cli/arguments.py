@@ -28,7 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **options[option])
         return subparser
 
-    conversion = ("--portal-url", "--single-line")
+    conversion = ("--portal-url", "--single-line", "--strict")
     split = ("--test-share", "--seed")
     landed = ("--exports", "--loads", "--feeds", "--responses")
     printing = ("--output", "--show")
@@ -83,6 +83,7 @@ def _options() -> dict[str, dict]:
             "action": "store_true",
             "help": "no CSV cell holds a line break, so large files can be read by many tasks",
         },
+        "--strict": {"action": "store_true", "help": "fail if an export lacks a needed column"},
         "--update-mart": {
             "action": "store_true",
             "help": "also restate the rows of the industry mart that the loads change",

@@ -12,7 +12,9 @@ from breachlens.jobs.rejects import REJECT_TABLES
 from breachlens.model.examples import Holdout
 from breachlens.model.linear import LinearModel
 from breachlens.model.ranking import top_risk_events
+from breachlens.operators.constraints import enforce_constraints
 from breachlens.plans import dashboards
+from breachlens.plans.portal import require_usable
 from breachlens.plans.pressure import monthly_pressure
 from breachlens.queries.index import QUERIES
 from breachlens.sources import inputs
@@ -172,8 +174,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def attach(spark: SparkSession, args: Namespace) -> None:
-    """Start a table from existing Parquet data, without copying it."""
-    Warehouse(spark, args.warehouse).attach(TABLES[args.table], args.input)
+    """Check existing Parquet data and start a table from it, without copying it."""
+    table = TABLES[args.table]
+    row_count = enforce_constraints(inputs.read_table(spark, args.input, table.columns), table)
+    Warehouse(spark, args.warehouse).attach(table, args.input)
+    print(f"Attached {row_count} rows.")
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -203,8 +208,12 @@ def _is_table(path: str) -> bool:
 
 def _exports(spark: SparkSession, path: str, args: Namespace) -> CsvDocuments:
     if _is_table(path):
-        return CsvTexts(inputs.read_table(spark, path, inputs.PORTAL_FILES))
-    return CsvFiles(spark, path, multi_line=not args.single_line)
+        documents = CsvTexts(inputs.read_table(spark, path, inputs.PORTAL_FILES))
+    else:
+        documents = CsvFiles(spark, path, multi_line=not args.single_line)
+    if args.strict:
+        require_usable(documents)
+    return documents
 
 
 def _loads(spark: SparkSession, path: str, args: Namespace) -> DataFrame:

@@ -16,6 +16,10 @@ from breachlens.functions.numbers import or_zero
 # A monthly series covers the as-of month and so many months before it.
 HISTORY_MONTHS = 36
 
+# Named spans of days, counted from a month's first: ``range(30)``, ``range(-90, 0)``, or ``None``
+# for the calendar month itself.
+Windows = Mapping[str, range | None]
+
 _SHORTEST_MONTH_DAYS = 28
 
 
@@ -54,14 +58,10 @@ def fill_months(
     )
 
 
-def sum_around_month_starts(
-    daily: DataFrame, day: str, amount: str, windows: Mapping[str, range | None]
-) -> DataFrame:
+def sum_around_month_starts(daily: DataFrame, day: str, amount: str, windows: Windows) -> DataFrame:
     """Sum a daily amount over windows that are anchored at each ``period_start``.
 
-    A window is a range of days counted from the month's first, such as ``range(30)`` or
-    ``range(-90, 0)``, or ``None`` for the calendar month. Each day is handed to the few months
-    whose windows can reach it.
+    Each day is handed to the few months whose windows can reach it.
     """
     spans = [days for days in windows.values() if days is not None]
     back = math.ceil(max([0, *(days.stop for days in spans)]) / _SHORTEST_MONTH_DAYS)

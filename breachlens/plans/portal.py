@@ -61,6 +61,13 @@ def unusable_exports(exports: CsvDocuments) -> DataFrame:
     )
 
 
+def require_usable(exports: CsvDocuments) -> None:
+    """Raise ``ValueError`` if any export lacks a needed column, naming one such export."""
+    if export := unusable_exports(exports).first():
+        found = [header for header in export.found_headers or [] if header]
+        raise ValueError(f"{export.file_name} has no column for {export.missing_roles} in {found}")
+
+
 def read_disclosures(exports: CsvDocuments) -> DataFrame:
     """One typed disclosure per data record of the usable exports, dated or not."""
     records = exports.records(_with_roles(exports.files).where("usable"))
@@ -171,7 +178,7 @@ def _index(role: str) -> Column:
 
 def _with_roles(files: DataFrame) -> DataFrame:
     def leftmost(phrase: str) -> Column:
-        found = F.transform("header", lambda header: F.lower(header).contains(phrase))
+        found = F.transform("lowered", lambda header: header.contains(phrase))
         return F.nullifzero(F.array_position(found, True)).cast("int") - 1
 
     indexes = {
@@ -179,7 +186,8 @@ def _with_roles(files: DataFrame) -> DataFrame:
         for role, phrases in ROLE_PHRASES.items()
     }
     missing = F.concat_ws(",", *(F.when(_index(role).isNull(), role) for role in REQUIRED_ROLES))
-    bound = files.withColumns(indexes).withColumn("missing_roles", missing)
+    lowered = files.withColumn("lowered", computed_once(F.transform("header", F.lower)))
+    bound = lowered.withColumns(indexes).withColumn("missing_roles", missing)
     return bound.withColumn("usable", F.col("missing_roles") == "")
 
 

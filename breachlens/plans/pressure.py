@@ -5,7 +5,6 @@ reduced to totals per day, and every window is computed from those. A ``catalog`
 the staged table unless a function says otherwise.
 """
 
-from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +16,7 @@ from breachlens.functions.risk import mean_score, score_tenths
 from breachlens.operators.joins import broadcast_if_small
 from breachlens.operators.series import (
     HISTORY_MONTHS,
+    Windows,
     fill_months,
     months_before,
     sum_around_month_starts,
@@ -32,6 +32,11 @@ MART_WINDOWS = {
     "kev_added_30d": range(SHORT_WINDOW_DAYS),
     "kev_added_90d": range(LONG_WINDOW_DAYS),
 }
+# The same columns from the days before the month, which no breach of the month can precede.
+TRAILING_MART_WINDOWS = MART_WINDOWS | {
+    "kev_added_30d": range(-SHORT_WINDOW_DAYS, 0),
+    "kev_added_90d": range(-LONG_WINDOW_DAYS, 0),
+}
 FORWARD_AND_TRAILING_WINDOWS = {
     "forward_30d": range(SHORT_WINDOW_DAYS),
     "forward_90d": range(LONG_WINDOW_DAYS),
@@ -52,9 +57,7 @@ def first_listings(raw_catalog: DataFrame) -> DataFrame:
     return raw_catalog.groupBy("cve_id").agg(F.min("date_added").alias("date_added"))
 
 
-def window_counts(
-    catalog: DataFrame, as_of: date, windows: Mapping[str, range | None] = MART_WINDOWS
-) -> DataFrame:
+def window_counts(catalog: DataFrame, as_of: date, windows: Windows = MART_WINDOWS) -> DataFrame:
     """Per month up to the as-of date's, the vulnerabilities last listed in each window."""
     daily = latest_listings(catalog).groupBy("date_added").count()
     return fill_months(sum_around_month_starts(daily, "date_added", "count", windows), as_of)
@@ -77,13 +80,15 @@ def adjusted_window_counts(counts: DataFrame, catalog: DataFrame, arrived: DataF
     )
 
 
-def monthly_pressure(catalog: DataFrame, enriched: DataFrame, as_of: date) -> DataFrame:
+def monthly_pressure(
+    catalog: DataFrame, enriched: DataFrame, as_of: date, windows: Windows = MART_WINDOWS
+) -> DataFrame:
     """``window_counts`` with the mean score of the vulnerabilities published in each month."""
     published = month_start(utc_day(F.col("published_date"))).alias("period_start")
     severity = enriched.groupBy(published).agg(
         mean_score(F.col("cvss_base_score")).alias("avg_cvss_recent")
     )
-    return window_counts(catalog, as_of).join(severity, "period_start", "left")
+    return window_counts(catalog, as_of, windows).join(severity, "period_start", "left")
 
 
 def with_pressure(breaches: DataFrame, pressure: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlens.jobs import training
 from breachlens.model.examples import Holdout
-from breachlens.operators.joins import broadcast_if_small
 from breachlens.plans.pressure import training_set
 from breachlens.queries.defaults import AS_OF, REFRESHED_AS_OF
 from breachlens.queries.views import Views
-from breachlens.scratch import scratch_folder
+from breachlens.scratch import materialize, scratch_folder
 from breachlens.sources.dataset import Dataset
 from breachlens.streaming import breaches, exports, vulnerabilities
 from breachlens.tables import INDUSTRY_MART, RAW_BREACHES
@@ -53,7 +52,7 @@ def stream_score_breaches(spark: SparkSession, folder: str, as_of: date = AS_OF)
     data = Views(spark, folder)
     warehouse = data.working_copy()
     model_path = scratch_folder(spark, "model")
-    pressure = broadcast_if_small(data.pressure(as_of))
+    pressure = materialize(data.pressure(as_of), "pressure")
     training.train(Holdout(training_set(data.staged_breaches(), pressure)), model_path)
     loads = data.stream("breach_loads")
     breaches.score_reports(warehouse, loads, model_path, pressure).awaitTermination()

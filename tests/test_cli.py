@@ -72,5 +72,10 @@ def test_mistakes_end_with_a_message(run, small, tmp_path):
     store = ("--warehouse", tmp_path)
     assert "does not exist" in run("ingest-breaches", *store, tmp_path / "absent.csv", status=1)
     assert "does not exist" in run("report", *store, "industries", status=1)
+    (tmp_path / "odd.csv").write_text("Covered Entity,Day,Affected\n")
+    refusal = run("convert", tmp_path / "odd.csv", tmp_path / "out", "--strict", status=1)
+    assert "date,breach_type" in refusal and "'Day'" in refusal
+    repeated_ids = f"{small}/nvd_responses.parquet"
+    assert "duplicate_key" in run("attach", *store, "staging.cve_enriched", repeated_ids, status=1)
     assert "needs --feeds and --responses" in run("stream", *store, "enrichment-delay", status=1)
     assert "no as-of" in run("query", "sector_ranking", small, "--as-of", "2024-01-01", status=1)
