@@ -1,9 +1,12 @@
 """A random forest that can learn the interactions which the linear model cannot.
 
 Trees split on ordered values. So each feature enters as the log odds that the linear model gives
-it: that puts categories in order of risk, and an unseen one in the middle. The trees regress on the
-0/1 label, so a leaf holds its rate of high impact. Classification trees would not do: MLlib merges
-their leaves wherever the majority class is the same, which for a rare class is nearly everywhere.
+it, which puts categories in order of risk and an unseen one in the middle. Their sum enters too, so
+that the trees can spend their depth on what it misses.
+
+The trees regress on the 0/1 label, so a leaf holds its rate of high impact. Classification trees
+would not do: MLlib merges their leaves wherever the majority class is the same, which for a rare
+class is nearly everywhere.
 """
 
 import dataclasses
@@ -77,5 +80,5 @@ class Challenger:
 
 
 def _with_inputs(rows: DataFrame, baseline: LinearModel) -> DataFrame:
-    inputs = F.array(*map(baseline.contribution, baseline.encoding.features.names))
-    return rows.withColumn("features", array_to_vector(inputs))
+    parts = map(baseline.contribution, baseline.encoding.features.names)
+    return rows.withColumn("features", array_to_vector(F.array(baseline.log_odds(), *parts)))

@@ -1,188 +1,110 @@
-"""Breach counts for the months ahead, allowing for reports that are still to arrive.
-
-Reports reach the store late, so the latest months always look quieter than they were. The
-chain-ladder method learns from older months which share of a month's reports is known at each age.
-Counts are grossed up by that share and freed of the season, and a line that favours recent and
-complete months is fitted per industry. Lag and season are pooled over all industries, since small
-ones have too few breaches to show their own. After one pass over the breaches, every step works on
-a few rows per industry and month.
+"""Breach and ransomware counts for the months ahead.
+
+Monthly counts are first completed for the reports still to arrive, and freed of a season that all
+industries share. A line that favours recent and complete months is then fitted per industry.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.functions.dates import month_number, utc_day
-from breachlens.functions.numbers import or_zero, ratio_or_zero
-from breachlens.operators.series import fill_months, months_before
-from breachlens.plans.industry import with_month
+from breachlens.functions.numbers import ratio_or_zero
+from breachlens.operators.series import months_before
+from breachlens.plans.late_reports import month_age, nowcast
 from breachlens.scratch import materialize
 
 HORIZON_MONTHS = 6
 # The share of outcomes that a range is meant to hold.
 COVERAGE = 0.9
-LEARNING_MONTHS = 60
 # A month counts half as much for the trend as one that is so many months newer.
 HALF_LIFE_MONTHS = 12
 
-_MEASURES = ("breach", "ransomware")
-
-
-def nowcast(cleaned: DataFrame, as_of: date) -> DataFrame:
-    """Per industry and month, the counts reported by the as-of date and those to expect in the end.
-
-    ``known_share`` is the estimated share of the month's reports that have arrived.
-    """
-    return _history(cleaned, as_of).select(
-        "period_start",
-        "industry",
-        "known_share",
-        *(
-            column
-            for name in _MEASURES
-            for column in (
-                F.col(f"{name}_count").alias(f"{name}_reported"),
-                F.try_divide(f"{name}_count", "known_share").alias(f"{name}_expected"),
-            )
-        ),
-    )
-
 
 def forecast(
     cleaned: DataFrame, as_of: date, horizon: int = HORIZON_MONTHS, coverage: float = COVERAGE
 ) -> DataFrame:
     """Expected breach and ransomware counts, with ranges, per industry and coming month.
 
-    Only reports stored by the as-of date are used, so an earlier date gives an honest backtest.
+    Only reports stored by the as-of date are used, so an earlier date gives a true backtest.
     """
     if horizon < 1 or not 0 < coverage < 1:
         raise ValueError("The horizon must be at least 1, and the coverage between 0 and 1")
-    lines = _fit_lines(_history(cleaned, as_of), as_of)
-    ahead = lines.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    period_start = F.add_months(F.lit(months_before(as_of, 0)), "months_ahead")
-    season = F.coalesce(F.try_element_at("seasons", F.month(period_start)), F.lit(1.0))
-    distance = F.col("months_ahead") - F.col("mean_time")
-    # The line's own error adds to that of a single month, and grows with the distance.
-    leverage = (1 + ratio_or_zero(distance**2, "time_variance")) / F.col("effective_months")
-    deviations = NormalDist().inv_cdf((1 + coverage) / 2)
-    columns = []
-    # Ransomware is a part of all breaches, so none of its figures may exceed theirs.
-    ceilings = dict.fromkeys(("forecast", "low", "high"), F.lit(None))
-    for name in _MEASURES:
-        trend = F.col(f"{name}_level") + F.col(f"{name}_slope") * distance
-        expected = F.greatest(trend, F.lit(0.0)) * season
-        # A count varies at least as much as a Poisson count does.
-        variance = F.greatest(F.col(f"{name}_variance") * season**2, expected)
-        margin = F.sqrt(variance * (1 + leverage)) * deviations
-        figures = (expected, F.greatest(expected - margin, F.lit(0.0)), expected + margin)
-        ceilings = {kind: F.least(ceilings[kind], value) for kind, value in zip(ceilings, figures)}
-        columns += [value.alias(f"{name}_{kind}") for kind, value in ceilings.items()]
-    return ahead.select(period_start.alias("period_start"), "industry", "months_ahead", *columns)
-
-
-def _history(cleaned: DataFrame, as_of: date) -> DataFrame:
-    """The gapless monthly counts of each industry, with their ``known_share`` and ``season``."""
-    triangle = materialize(_reporting_triangle(cleaned, as_of), "reporting-triangle")
-    counts = triangle.groupBy("industry", "period_start").agg(
-        *(F.sum(f"{name}_count").alias(f"{name}_count") for name in _MEASURES)
-    )
-    series = fill_months(counts, as_of, LEARNING_MONTHS, ["industry"])
-    return series.join(_with_season(_completeness(triangle, as_of)), "period_start")
-
-
-def _reporting_triangle(cleaned: DataFrame, as_of: date) -> DataFrame:
-    """Counts by industry, month and ``lag``.
-
-    Lags run from one as-of day of the month to the next, so that a month in progress is compared
-    with the same part of earlier months.
-    """
-    stored_on = utc_day(F.col("ingested_at"))
-    is_month_end = (as_of + timedelta(days=1)).day == 1
-    is_past_cut = F.dayofmonth(stored_on) > (31 if is_month_end else as_of.day)
-    lag = month_number(stored_on) - month_number(F.col("event_date")) + is_past_cut.cast("int")
-    known = cleaned.where(
-        F.col("event_date").between(months_before(as_of, LEARNING_MONTHS), as_of)
-        & (stored_on <= as_of)
+    history = materialize(nowcast(cleaned, as_of), "monthly-history")
+    seasons = _seasons(history)
+    future = (
+        _fit_lines(_with_season(history, seasons), as_of)
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("period_start", F.add_months(F.lit(months_before(as_of, 0)), "months_ahead"))
     )
-    return (
-        with_month(known)
-        .groupBy("industry", "period_start", F.greatest(lag, F.lit(0)).alias("lag"))
-        .agg(
-            F.count("*").alias("breach_count"),
-            F.count_if("ransomware_flag").alias("ransomware_count"),
-        )
+    breaches, ransomware = _extended("breach", coverage), _extended("ransomware", coverage)
+    # Ransomware is a part of all breaches, whatever its own line says.
+    ransomware = {name: F.least(figure, breaches[name]) for name, figure in ransomware.items()}
+    return _with_season(future, seasons).select(
+        "period_start",
+        "industry",
+        "months_ahead",
+        *(figure.alias(f"breach_{name}") for name, figure in breaches.items()),
+        *(figure.alias(f"ransomware_{name}") for name, figure in ransomware.items()),
     )
 
 
-def _completeness(triangle: DataFrame, as_of: date) -> DataFrame:
-    """Per month since reports began: the ``reported`` breaches and their ``known_share``."""
-    month_age = _age(as_of)
-    age, count = F.col("age"), F.col("breach_count")
-    # Months older than an age show how much of what they had a month later was known at that age.
-    at_age = F.sum(F.when((month_age > age) & (F.col("lag") <= age), count))
-    month_later = F.sum(F.when((month_age > age) & (F.col("lag") <= age + 1), count))
-    steps = (
-        triangle.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LEARNING_MONTHS))))
-        .groupBy("age")
-        .agg(
-            F.coalesce(or_zero(at_age) / month_later, F.lit(1.0)).alias("step"),
-            or_zero(F.sum(F.when(month_age == age, count))).alias("reported"),
-        )
-    )
-    oldest_first = Window.orderBy(age.desc())
-    months = steps.select(
-        F.add_months(F.lit(months_before(as_of, 0)), -age).alias("period_start"),
-        "reported",
-        F.product("step").over(oldest_first).alias("known_share"),
-        F.sum("reported").over(oldest_first).alias("reported_so_far"),
-    )
-    return months.where(F.col("reported_so_far") > 0)
+def _seasons(history: DataFrame) -> DataFrame:
+    """Per calendar month, the median ratio of its breaches to the mean of the year around it."""
+    totals = history.groupBy("period_start").agg(F.sum("breach_expected").alias("total"))
+    # No twelve months are centred on one, so take the two years that come closest.
+    early, late = (Window.orderBy("period_start").rowsBetween(-back, 11 - back) for back in (6, 5))
+    is_surrounded = (F.count("total").over(early) == 12) & (F.count("total").over(late) == 12)
+    year_mean = (F.avg("total").over(early) + F.avg("total").over(late)) / 2
+    # Adding one to either side keeps a sparse history from giving a season of 0.
+    ratio = F.when(is_surrounded, (F.col("total") + 1) / (year_mean + 1))
+    ratios = totals.select(F.month("period_start").alias("calendar_month"), ratio.alias("ratio"))
+    return ratios.groupBy("calendar_month").agg(F.median("ratio").alias("season"))
 
 
-def _with_season(months: DataFrame) -> DataFrame:
-    """Add ``season``: the calendar month's median ratio to the mean of the year around it."""
-    total = F.try_divide("reported", "known_share")
-    years = [Window.orderBy("period_start").rowsBetween(-back, 11 - back) for back in (5, 6)]
-    is_surrounded = (F.count(total).over(years[0]) == 12) & (F.count(total).over(years[1]) == 12)
-    year_mean = (F.avg(total).over(years[0]) + F.avg(total).over(years[1])) / 2
-    # One made-up breach on either side keeps a sparse history from giving a season of 0.
-    ratios = months.withColumn("ratio", F.when(is_surrounded, (total + 1) / (year_mean + 1)))
-    typical = F.median("ratio").over(Window.partitionBy(F.month("period_start")))
-    season = F.coalesce(typical, F.lit(1.0))
-    return ratios.select("period_start", "known_share", season.alias("season"))
+def _with_season(months: DataFrame, seasons: DataFrame) -> DataFrame:
+    placed = months.withColumn("calendar_month", F.month("period_start"))
+    return placed.join(seasons, "calendar_month", "left").fillna(1.0, ["season"])
 
 
 def _fit_lines(history: DataFrame, as_of: date) -> DataFrame:
     """Per industry, the weighted least-squares line of each measure and its residual variance."""
-    time = -_age(as_of)
+    time = -month_age(as_of)
     weight = F.col("known_share") * F.pow(2.0, time / HALF_LIFE_MONTHS)
 
     def mean(value: Column) -> Column:
-        return ratio_or_zero(F.sum(weight * value), F.sum(weight))
+        return F.sum(weight * value) / F.sum(weight)
 
     def covariance(x: Column, y: Column) -> Column:
         return mean(x * y) - mean(x) * mean(y)
 
-    month_and_season = F.struct(F.month("period_start"), "season")
-    fitted = [
+    def line(measure: str) -> Column:
+        count = F.col(f"{measure}_expected") / F.col("season")
+        slope = ratio_or_zero(covariance(time, count), covariance(time, time))
+        variance = covariance(count, count) - slope * covariance(time, count)
+        parts = mean(count).alias("level"), slope.alias("slope"), variance.alias("variance")
+        return F.struct(*parts).alias(measure)
+
+    return history.groupBy("industry").agg(
         mean(time).alias("mean_time"),
         covariance(time, time).alias("time_variance"),
-        F.try_divide(F.sum(weight) ** 2, F.sum(weight**2)).alias("effective_months"),
-        F.map_from_entries(F.collect_set(month_and_season)).alias("seasons"),
-    ]
-    for name in _MEASURES:
-        adjusted = F.try_divide(f"{name}_count", F.col("known_share") * F.col("season"))
-        slope = ratio_or_zero(covariance(time, adjusted), covariance(time, time))
-        unexplained = covariance(adjusted, adjusted) - slope * covariance(time, adjusted)
-        fitted += [
-            mean(adjusted).alias(f"{name}_level"),
-            slope.alias(f"{name}_slope"),
-            unexplained.alias(f"{name}_variance"),
-        ]
-    return history.groupBy("industry").agg(*fitted)
-
-
-def _age(as_of: date) -> Column:
-    return month_number(F.lit(as_of)) - month_number(F.col("period_start"))
+        (F.sum(weight) ** 2 / F.sum(weight**2)).alias("effective_months"),
+        line("breach"),
+        line("ransomware"),
+    )
+
+
+def _extended(measure: str, coverage: float) -> dict[str, Column]:
+    """A fitted line's value ``months_ahead``, in season, with the ends of its range."""
+    line, season = F.col(measure), F.col("season")
+    distance = F.col("months_ahead") - F.col("mean_time")
+    expected = F.greatest(line["level"] + line["slope"] * distance, F.lit(0.0)) * season
+    # A count varies as a Poisson count does. What it varied beyond that grows with its level.
+    relative_excess = ratio_or_zero(line["variance"] - line["level"], line["level"] ** 2)
+    variance = expected + F.greatest(relative_excess, F.lit(0.0)) * expected**2
+    # The line's own error adds to that of a single month, and grows with the distance.
+    leverage = (1 + ratio_or_zero(distance**2, "time_variance")) / F.col("effective_months")
+    margin = F.sqrt(variance * (1 + leverage)) * NormalDist().inv_cdf((1 + coverage) / 2)
+    low = F.greatest(expected - margin, F.lit(0.0))
+    return {"forecast": expected, "low": low, "high": expected + margin}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlens.plans import (
     forecast,
     industry,
+    late_reports,
     linking,
     organizations,
     quality,
@@ -65,7 +66,7 @@ def nowcast_breach_counts(
     spark: SparkSession, folder: str, as_of: date = STORED_UNTIL
 ) -> DataFrame:
     """Estimate what each industry's monthly counts will be once the late reports are in."""
-    return forecast.nowcast(Views(spark, folder).cleaned_breaches(), as_of)
+    return late_reports.nowcast(Views(spark, folder).cleaned_breaches(), as_of)
 
 
 def breach_size_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlens.operators.series import months_before
-from breachlens.plans.forecast import forecast, nowcast
+from breachlens.plans.forecast import forecast
+from breachlens.plans.late_reports import nowcast
 from breachlens.plans.staging import clean_breaches
 from breachlens.queries import breaches
 from breachlens.tables import RAW_BREACHES
