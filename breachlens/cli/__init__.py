@@ -5,16 +5,17 @@ import sys
 from collections.abc import Sequence
 
 from breachlens.cli.arguments import build_parser
+from breachlens.cli.invocation import Invocation
 from breachlens.session import start_session
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A missing input or refused write ends it with a message and status 1."""
-    arguments = build_parser().parse_args(argv)
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("breachlens").setLevel(logging.INFO)
     try:
-        arguments.run(start_session(f"breachlens {arguments.command}"), arguments)
+        options.run(Invocation(start_session(f"breachlens {options.command}"), options))
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"breachlens: {error}", file=sys.stderr)
         return 1

@@ -8,6 +8,7 @@ from breachlens.cli import commands
 from breachlens.operators.splitting import SEED, TEST_SHARE
 from breachlens.plans.portal import PORTAL_URL
 from breachlens.queries.index import QUERIES
+from breachlens.sources.inputs import FILES_PER_BATCH
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -31,6 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
     conversion = ("--portal-url", "--single-line", "--strict")
     split = ("--test-share", "--seed")
     landed = ("--exports", "--loads", "--feeds", "--responses")
+    pacing = ("--every", "--files-per-batch")
     printing = ("--output", "--show")
 
     command(commands.convert, "input", "output", *conversion)
@@ -45,18 +47,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.train, "--warehouse", "--model", *split, "--balanced")
     command(commands.tune, "--warehouse", "--model", *split)
     command(commands.challenge, "--warehouse", "--model", *split, "output")
-    command(commands.report, "--warehouse", "--model", "--industries", *printing).add_argument(
-        "name", choices=commands.REPORTS
-    )
-    command(commands.stream, "--warehouse", "--as-of", "--model", *landed, "--every").add_argument(
-        "name", choices=commands.STREAMS
-    )
+    report = command(commands.report, "--warehouse", "--model", "--industries", *printing)
+    report.add_argument("name", choices=commands.REPORTS)
+    stream = command(commands.stream, "--warehouse", "--as-of", "--model", *landed, *pacing)
+    stream.add_argument("name", choices=commands.STREAMS)
     command(commands.attach, "--warehouse", "table", "input")
     command(commands.show, "--warehouse", "table", *printing)
     command(commands.compact, "--warehouse", "table", "--buckets")
     query = command(commands.query, *printing)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("folder", help="the folder of Parquet tables")
+    query.add_argument("folder", help="a warehouse, or a folder of Parquet tables")
     query.add_argument("--as-of", type=date.fromisoformat, help="for queries that take a date")
     return parser
 
@@ -98,6 +98,11 @@ def _options() -> dict[str, dict]:
         },
         "--buckets": {"type": int, "help": "bucket by key, so that upserts shuffle only changes"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+        "--files-per-batch": {
+            "type": int,
+            "default": FILES_PER_BATCH,
+            "help": "the most files that one batch takes (default: %(default)s)",
+        },
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--show": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     }

@@ -1,249 +1,185 @@
 """What each command does. A function's docstring is its help text."""
 
 import inspect
-from argparse import Namespace
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from breachlens.jobs import ingest, marts, training
-from breachlens.jobs import convert as conversion
+from breachlens.cli.invocation import Invocation
+from breachlens.jobs import conversion, history, ingest, marts, training
 from breachlens.jobs.refresh import LandedInput, full_refresh
 from breachlens.jobs.rejects import REJECT_TABLES
-from breachlens.model.examples import Holdout
-from breachlens.model.linear import LinearModel
 from breachlens.model.ranking import top_risk_events
 from breachlens.operators.constraints import enforce_constraints
 from breachlens.plans import dashboards
-from breachlens.plans.portal import require_usable
-from breachlens.plans.pressure import monthly_pressure
 from breachlens.queries.index import QUERIES
-from breachlens.sources import inputs
-from breachlens.sources.csv_documents import CsvDocuments, CsvFiles, CsvTexts, breach_loads_from
-from breachlens.sources.warehouse import Warehouse
+from breachlens.sources.inputs import PORTAL_ARCHIVE, read_table
 from breachlens.streaming import breaches, exports, vulnerabilities
 from breachlens.streaming.tables import LIVE_TABLES
-from breachlens.tables import (
-    CORE_TABLES,
-    ENRICHED_CVES,
-    INDUSTRY_MART,
-    PRESSURE_MART,
-    RAW_CATALOG,
-    TRAINING_MART,
-)
+from breachlens.tables import CORE_TABLES, INDUSTRY_MART, PRESSURE_MART, TRAINING_MART
 
 TABLES = {
     table.name: table
-    for table in (*CORE_TABLES, marts.BREACH_HISTORY, *REJECT_TABLES, *LIVE_TABLES)
+    for table in (*CORE_TABLES, history.BREACH_HISTORY, *REJECT_TABLES, *LIVE_TABLES)
 }
 
-# Each report, with the mart that answers it.
-REPORTS = {
-    "industries": (dashboards.industry_list, INDUSTRY_MART),
-    "industry-trends": (dashboards.industry_trends, INDUSTRY_MART),
-    "ransomware-leaders": (dashboards.ransomware_leaders, INDUSTRY_MART),
-    "ransomware-trend": (dashboards.ransomware_trend, INDUSTRY_MART),
-    "pressure-trend": (dashboards.pressure_trend, PRESSURE_MART),
-    "top-risks": (top_risk_events, TRAINING_MART),
-    "scores": (LinearModel.score, TRAINING_MART),
+REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
+    "industries": lambda run: dashboards.industry_list(run.read(INDUSTRY_MART)),
+    "industry-trends": lambda run: dashboards.industry_trends(
+        run.read(INDUSTRY_MART), run.options.industries
+    ),
+    "ransomware-leaders": lambda run: dashboards.ransomware_leaders(run.read(INDUSTRY_MART)),
+    "ransomware-trend": lambda run: dashboards.ransomware_trend(run.read(INDUSTRY_MART)),
+    "pressure-trend": lambda run: dashboards.pressure_trend(run.read(PRESSURE_MART)),
+    "top-risks": lambda run: top_risk_events(run.model(), run.read(TRAINING_MART)),
+    "scores": lambda run: run.model().score(run.read(TRAINING_MART)),
 }
 
-# Each stream, with the options that name its input.
-STREAMS = {
-    "portal-exports": (exports.convert_exports, ["exports"]),
-    "breach-upserts": (breaches.upsert_breaches, ["loads"]),
-    "industry-metrics": (breaches.maintain_industry_mart, ["loads"]),
-    "mega-breach-alerts": (breaches.alert_on_mega_breaches, ["loads"]),
-    "score-breaches": (breaches.score_reports, ["loads"]),
-    "kev-pressure": (vulnerabilities.maintain_pressure, ["feeds"]),
-    "cve-enrichment": (vulnerabilities.track_enrichment, ["responses"]),
-    "fetch-health": (vulnerabilities.watch_fetch_health, ["responses"]),
-    "enrichment-delay": (vulnerabilities.measure_enrichment_delay, ["feeds", "responses"]),
-}
-
-_INPUT_COLUMNS = {
-    "exports": inputs.PORTAL_FILES,
-    "loads": inputs.BREACH_LOADS,
-    "feeds": inputs.KEV_FEEDS,
-    "responses": inputs.NVD_RESPONSES,
+# The function that starts each stream, and its arguments after the warehouse.
+STREAMS: dict[str, tuple[Callable, Callable[[Invocation], list]]] = {
+    "portal-exports": (exports.convert_exports, lambda run: [run.stream("exports")]),
+    "breach-upserts": (breaches.upsert_breaches, lambda run: [run.stream("loads")]),
+    "industry-metrics": (breaches.maintain_industry_mart, lambda run: [run.stream("loads")]),
+    "mega-breach-alerts": (breaches.alert_on_mega_breaches, lambda run: [run.stream("loads")]),
+    "score-breaches": (
+        breaches.score_reports,
+        lambda run: [
+            run.stream("loads"),
+            run.model_path(),
+            marts.current_pressure(run.warehouse, run.options.as_of),
+        ],
+    ),
+    "kev-pressure": (
+        vulnerabilities.maintain_pressure,
+        lambda run: [run.stream("feeds"), run.options.as_of],
+    ),
+    "cve-enrichment": (vulnerabilities.track_enrichment, lambda run: [run.stream("responses")]),
+    "fetch-health": (vulnerabilities.watch_fetch_health, lambda run: [run.stream("responses")]),
+    "enrichment-delay": (
+        vulnerabilities.measure_enrichment_delay,
+        lambda run: [run.stream("feeds"), run.stream("responses")],
+    ),
 }
 
 
-def convert(spark: SparkSession, args: Namespace) -> None:
+def convert(run: Invocation) -> None:
     """Convert portal exports to unified breach CSV files."""
-    documents = _exports(spark, args.input, args)
-    done = conversion.convert_exports(documents, args.output, args.portal_url)
+    documents = run.exports(run.options.input)
+    done = conversion.convert_exports(documents, run.options.output, run.options.portal_url)
     print(f"Wrote {done.rows_written} rows; {done.unusable_files} files were unusable.")
 
 
-def convert_archive(spark: SparkSession, args: Namespace) -> None:
+def convert_archive(run: Invocation) -> None:
     """Convert one very large export, held as a Parquet table of cells."""
-    archive = inputs.read_table(spark, args.input, inputs.PORTAL_ARCHIVE)
-    done = conversion.convert_archive(archive, args.output, args.portal_url)
+    archive = read_table(run.spark, run.options.input, PORTAL_ARCHIVE)
+    done = conversion.convert_archive(archive, run.options.output, run.options.portal_url)
     print(f"Wrote {done.rows_written} rows.")
 
 
-def load_exports(spark: SparkSession, args: Namespace) -> None:
+def load_exports(run: Invocation) -> None:
     """Convert portal exports and upsert them into the raw breach table."""
-    documents = _exports(spark, args.input, args)
-    print(ingest.load_exports(Warehouse(spark, args.warehouse), documents, args.portal_url)[0])
+    documents = run.exports(run.options.input)
+    summary, _ = ingest.load_exports(run.warehouse, documents, run.options.portal_url)
+    print(summary)
 
 
-def ingest_breaches(spark: SparkSession, args: Namespace) -> None:
+def ingest_breaches(run: Invocation) -> None:
     """Upsert unified breach loads into the raw breach table."""
-    warehouse, loads = Warehouse(spark, args.warehouse), _loads(spark, args.input, args)
-    if args.update_mart:
-        print(f"Restated {marts.update_industry_mart(warehouse, loads).count()} mart rows.")
+    loads = run.loads(run.options.input)
+    if run.options.update_mart:
+        print(f"Restated {marts.update_industry_mart(run.warehouse, loads).count()} mart rows.")
     else:
-        print(ingest.ingest_breaches(warehouse, loads))
+        print(ingest.ingest_breaches(run.warehouse, loads))
 
 
-def revision_history(spark: SparkSession, args: Namespace) -> None:
+def revision_history(run: Invocation) -> None:
     """Record the versions of each breach, before these loads are ingested and overwrite them."""
-    warehouse, loads = Warehouse(spark, args.warehouse), _loads(spark, args.input, args)
-    print(f"Wrote {marts.build_revision_history(warehouse, loads)} versions.")
+    versions = history.record_revisions(run.warehouse, run.loads(run.options.input))
+    print(f"Wrote {versions} versions.")
 
 
-def ingest_kev(spark: SparkSession, args: Namespace) -> None:
+def ingest_kev(run: Invocation) -> None:
     """Upsert the entries of catalog feeds into the raw catalog."""
-    print(ingest.ingest_catalog(Warehouse(spark, args.warehouse), _feeds(spark, args.input, args)))
+    print(ingest.ingest_catalog(run.warehouse, run.feeds(run.options.input)))
 
 
-def enrich(spark: SparkSession, args: Namespace) -> None:
+def enrich(run: Invocation) -> None:
     """Upsert severity data for the catalog from responses of the scoring service."""
-    responses = _responses(spark, args.input)
-    print(ingest.enrich_cves(Warehouse(spark, args.warehouse), responses, args.limit))
+    print(ingest.enrich_cves(run.warehouse, run.responses(run.options.input), run.options.limit))
 
 
-def build_marts(spark: SparkSession, args: Namespace) -> None:
+def build_marts(run: Invocation) -> None:
     """Rebuild the staged tables and the marts."""
-    marts.build_marts(Warehouse(spark, args.warehouse), args.as_of).show(truncate=False)
+    marts.build_marts(run.warehouse, run.options.as_of).show(truncate=False)
 
 
-def refresh(spark: SparkSession, args: Namespace) -> None:
+def refresh(run: Invocation) -> None:
     """Merge all the given input and rebuild the marts, in one pass."""
+    given = run.options
     landed = LandedInput(
-        exports=_exports(spark, args.exports, args) if args.exports else None,
-        breach_loads=_loads(spark, args.loads, args) if args.loads else None,
-        feeds=_feeds(spark, args.feeds, args) if args.feeds else None,
-        responses=_responses(spark, args.responses) if args.responses else None,
-        portal_url=args.portal_url,
+        exports=run.exports(given.exports) if given.exports else None,
+        breach_loads=run.loads(given.loads) if given.loads else None,
+        feeds=run.feeds(given.feeds) if given.feeds else None,
+        responses=run.responses(given.responses) if given.responses else None,
+        portal_url=given.portal_url,
     )
-    full_refresh(Warehouse(spark, args.warehouse), landed, args.as_of).show(truncate=False)
+    full_refresh(run.warehouse, landed, given.as_of).show(truncate=False)
 
 
-def train(spark: SparkSession, args: Namespace) -> None:
+def train(run: Invocation) -> None:
     """Train and save the high-impact model, and print its holdout AUC and class report."""
-    holdout = _holdout(spark, args)
-    path = _model_path(args, "high_impact_balanced" if args.balanced else "high_impact")
-    for result in training.evaluate(training.train(holdout, path, balanced=args.balanced), holdout):
+    holdout, balanced = run.holdout(), run.options.balanced
+    path = run.model_path("high_impact_balanced") if balanced else run.model_path()
+    for result in training.evaluate(training.train(holdout, path, balanced=balanced), holdout):
         result.show(truncate=False)
 
 
-def tune(spark: SparkSession, args: Namespace) -> None:
+def tune(run: Invocation) -> None:
     """Choose the model's penalty by cross-validation, and save the model refitted with it."""
-    training.tune(_holdout(spark, args), _model_path(args)).orderBy("c_exponent").show()
+    training.tune(run.holdout(), run.model_path()).orderBy("c_exponent").show()
 
 
-def challenge(spark: SparkSession, args: Namespace) -> None:
+def challenge(run: Invocation) -> None:
     """Train and save a random forest, and print its holdout AUC beside the saved model's."""
-    baseline = LinearModel.load(spark, _model_path(args))
-    print(training.train_challenger(_holdout(spark, args), baseline, args.output)[1])
+    _, aucs = training.train_challenger(run.holdout(), run.model(), run.options.output)
+    print(aucs)
 
 
-def report(spark: SparkSession, args: Namespace) -> None:
+def report(run: Invocation) -> None:
     """Answer a dashboard's question from the stored marts."""
-    answer, mart = REPORTS[args.name]
-    model = [LinearModel.load(spark, _model_path(args))] if mart is TRAINING_MART else []
-    selection = [args.industries] if answer is dashboards.industry_trends else []
-    _emit(answer(*model, Warehouse(spark, args.warehouse).read(mart), *selection), args)
+    run.emit(REPORTS[run.options.name](run))
 
 
-def stream(spark: SparkSession, args: Namespace) -> None:
+def stream(run: Invocation) -> None:
     """Keep tables current from the Parquet files that land in a folder."""
-    start, options = STREAMS[args.name]
-    if missing := [f"--{option}" for option in options if not getattr(args, option)]:
-        raise ValueError(f"The stream {args.name} needs {' and '.join(missing)}")
-    warehouse = Warehouse(spark, args.warehouse)
-    arguments = [inputs.stream_table(spark, getattr(args, o), _INPUT_COLUMNS[o]) for o in options]
-    if start is vulnerabilities.maintain_pressure:
-        arguments.append(args.as_of)
-    elif start is breaches.score_reports:
-        catalog, enriched = warehouse.read(RAW_CATALOG), warehouse.read(ENRICHED_CVES)
-        arguments += [_model_path(args), monthly_pressure(catalog, enriched, args.as_of)]
-    start(warehouse, *arguments, interval=args.every).awaitTermination()
-
-
-def attach(spark: SparkSession, args: Namespace) -> None:
+    start, arguments = STREAMS[run.options.name]
+    start(run.warehouse, *arguments(run), interval=run.options.every).awaitTermination()
+
+
+def attach(run: Invocation) -> None:
     """Check existing Parquet data and start a table from it, without copying it."""
-    table = TABLES[args.table]
-    row_count = enforce_constraints(inputs.read_table(spark, args.input, table.columns), table)
-    Warehouse(spark, args.warehouse).attach(table, args.input)
+    table, path = TABLES[run.options.table], run.options.input
+    row_count = enforce_constraints(read_table(run.spark, path, table.columns), table)
+    run.warehouse.attach(table, path)
     print(f"Attached {row_count} rows.")
 
 
-def show(spark: SparkSession, args: Namespace) -> None:
+def show(run: Invocation) -> None:
     """Print or export a stored table."""
-    _emit(Warehouse(spark, args.warehouse).read(TABLES[args.table]), args)
+    run.emit(run.read(TABLES[run.options.table]))
 
 
-def compact(spark: SparkSession, args: Namespace) -> None:
+def compact(run: Invocation) -> None:
     """Rewrite a table as one folder, and print the folders that it no longer uses."""
-    warehouse, table = Warehouse(spark, args.warehouse), TABLES[args.table]
-    warehouse.compact(table, args.buckets)
-    print(*warehouse.unused_folders(table), sep="\n")
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run any job or analysis on a folder of Parquet tables, leaving that folder as it is."""
-    function = QUERIES[args.name]
-    if args.as_of and "as_of" not in inspect.signature(function).parameters:
-        raise ValueError(f"The query {args.name} takes no as-of date")
-    dated = {"as_of": args.as_of} if args.as_of else {}
-    _emit(function(spark, args.folder, **dated), args)
-
-
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _exports(spark: SparkSession, path: str, args: Namespace) -> CsvDocuments:
-    if _is_table(path):
-        documents = CsvTexts(inputs.read_table(spark, path, inputs.PORTAL_FILES))
-    else:
-        documents = CsvFiles(spark, path, multi_line=not args.single_line)
-    if args.strict:
-        require_usable(documents)
-    return documents
-
-
-def _loads(spark: SparkSession, path: str, args: Namespace) -> DataFrame:
-    if _is_table(path):
-        return inputs.read_table(spark, path, inputs.BREACH_LOADS)
-    return breach_loads_from(CsvFiles(spark, path, multi_line=not args.single_line))
-
-
-def _feeds(spark: SparkSession, path: str, args: Namespace) -> DataFrame:
-    if _is_table(path):
-        return inputs.read_table(spark, path, inputs.KEV_FEEDS)
-    return inputs.read_feed_files(spark, path, args.feed_url)
-
-
-def _responses(spark: SparkSession, path: str) -> DataFrame:
-    if _is_table(path):
-        return inputs.read_table(spark, path, inputs.NVD_RESPONSES)
-    return inputs.read_response_files(spark, path)
-
-
-def _holdout(spark: SparkSession, args: Namespace) -> Holdout:
-    return Holdout(Warehouse(spark, args.warehouse).read(TRAINING_MART), args.test_share, args.seed)
-
-
-def _model_path(args: Namespace, name: str = "high_impact") -> str:
-    return args.model or f"{args.warehouse}/models/{name}"
-
-
-def _emit(result: DataFrame, args: Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    table = TABLES[run.options.table]
+    run.warehouse.compact(table, run.options.buckets)
+    print(*run.warehouse.unused_folders(table), sep="\n")
+
+
+def query(run: Invocation) -> None:
+    """Run any job or analysis on a warehouse or a folder of tables, leaving that as it is."""
+    name, as_of = run.options.name, run.options.as_of
+    if as_of and "as_of" not in inspect.signature(QUERIES[name]).parameters:
+        raise ValueError(f"The query {name} takes no as-of date")
+    dated = {"as_of": as_of} if as_of else {}
+    run.emit(QUERIES[name](run.spark, run.options.folder, **dated))

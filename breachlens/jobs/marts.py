@@ -26,20 +26,6 @@ from breachlens.tables import (
 
 REBUILT_TABLES = (STAGED_CATALOG, STAGED_BREACHES, INDUSTRY_MART, PRESSURE_MART, TRAINING_MART)
 
-BREACH_HISTORY = Table(
-    "mart.breach_revision_history",
-    {
-        "event_id": "string",
-        "version_no": "int",
-        **{name: RAW_BREACHES.columns[name] for name in loads.VERSIONED_COLUMNS},
-        "valid_from": "timestamp",
-        "valid_to": "timestamp",
-        "is_current": "boolean",
-    },
-    key=("event_id", "version_no"),
-    required=("valid_from", "is_current"),
-)
-
 # The columns that date a table's rows. No table has more than one of them.
 _DATE_COLUMNS = ("date_added", "event_date", "period_start")
 
@@ -60,14 +46,19 @@ def build_industry_mart(warehouse: Warehouse, staged: DataFrame | None = None) -
     return warehouse.replace(INDUSTRY_MART, industry.industry_time_metrics(staged))
 
 
+def current_pressure(warehouse: Warehouse, as_of: date, catalog: Table = RAW_CATALOG) -> DataFrame:
+    """The monthly pressure of the stored catalog and enrichment table."""
+    return pressure.monthly_pressure(warehouse.read(catalog), warehouse.read(ENRICHED_CVES), as_of)
+
+
 def build_pressure_mart(warehouse: Warehouse, as_of: date) -> int:
     """Replace the pressure mart, straight from the raw catalog."""
-    return warehouse.replace(PRESSURE_MART, _pressure(warehouse, RAW_CATALOG, as_of))
+    return warehouse.replace(PRESSURE_MART, current_pressure(warehouse, as_of))
 
 
 def build_training_mart(warehouse: Warehouse, as_of: date) -> int:
     """Replace the training mart, straight from the raw tables."""
-    staged, monthly = _staged_breaches(warehouse), _pressure(warehouse, RAW_CATALOG, as_of)
+    staged, monthly = _staged_breaches(warehouse), current_pressure(warehouse, as_of)
     return warehouse.replace(TRAINING_MART, pressure.training_set(staged, monthly))
 
 
@@ -89,7 +80,7 @@ def build_marts_from_staged(warehouse: Warehouse, as_of: date) -> None:
     staged = warehouse.read(STAGED_BREACHES)
 
     def build_pressure_and_training_marts() -> None:
-        monthly = materialize(_pressure(warehouse, STAGED_CATALOG, as_of), "pressure")
+        monthly = materialize(current_pressure(warehouse, as_of, STAGED_CATALOG), "pressure")
         warehouse.replace(PRESSURE_MART, monthly)
         warehouse.replace(TRAINING_MART, pressure.training_set(staged, monthly))
 
@@ -124,12 +115,6 @@ def apply_restatements(warehouse: Warehouse, restated: DataFrame) -> int:
     return warehouse.upsert(INDUSTRY_MART, restated.withColumn(REMOVED, is_deleted))
 
 
-def build_revision_history(warehouse: Warehouse, breach_loads: DataFrame) -> int:
-    """Replace the history table by the versions in the raw table and in loads not yet ingested."""
-    history = loads.revision_history(warehouse.read(RAW_BREACHES), breach_loads)
-    return warehouse.replace(BREACH_HISTORY, history)
-
-
 def describe_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """The row count and the first and last date of each table, as it is stored."""
 
@@ -148,7 +133,3 @@ def describe_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
 
 def _staged_breaches(warehouse: Warehouse) -> DataFrame:
     return staging.stage_breaches(warehouse.read(RAW_BREACHES))
-
-
-def _pressure(warehouse: Warehouse, catalog: Table, as_of: date) -> DataFrame:
-    return pressure.monthly_pressure(warehouse.read(catalog), warehouse.read(ENRICHED_CVES), as_of)

@@ -63,41 +63,27 @@ def quality_by_industry(scored: DataFrame) -> DataFrame:
 def class_report(scored: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of each class, their two means, and the accuracy."""
     label, predicted = F.col("label"), F.col("predicted")
-
-    def scores(value: int) -> Column:
-        hits = _rows((label == value) & (predicted == value))
-        claimed, support = _rows(predicted == value), _rows(label == value)
-        return F.struct(
-            ratio_or_zero(hits, claimed).alias("precision_score"),
-            ratio_or_zero(hits, support).alias("recall_score"),
-            ratio_or_zero(hits * 2, claimed + support).alias("f1_score"),
-            support.alias("support"),
-        )
-
-    classes = scored.agg(
-        scores(0).alias("negative"),
-        scores(1).alias("positive"),
-        ratio_or_zero(_rows(label == predicted), F.sum("row_count")).alias("accuracy"),
+    supports = [_rows(label == value) for value in (0, 1)]
+    test_rows = supports[0] + supports[1]
+
+    def class_scores(value: int) -> list[Column]:
+        hits, claimed = _rows((label == value) & (predicted == value)), _rows(predicted == value)
+        divisors = claimed, supports[value], (claimed + supports[value]) / 2
+        return [ratio_or_zero(hits, divisor) for divisor in divisors]
+
+    def mean_scores(weights: Sequence[Column]) -> list[Column]:
+        pairs = zip(class_scores(0), class_scores(1))
+        return [ratio_or_zero(a * weights[0] + b * weights[1], sum(weights)) for a, b in pairs]
+
+    lines = F.array(
+        _report_line("0", class_scores(0), supports[0]),
+        _report_line("1", class_scores(1), supports[1]),
+        _report_line("macro", mean_scores([F.lit(1), F.lit(1)]), test_rows),
+        _report_line("weighted", mean_scores(supports), test_rows),
     )
-    # Every row of the report is a weighted mean of the two classes.
-    weighted = classes.selectExpr(
-        """stack(4,
-            '0', 1L, 0L,
-            '1', 0L, 1L,
-            'macro', 1L, 1L,
-            'weighted', negative.support, positive.support
-        ) AS (report_row, negative_weight, positive_weight)""",
-        "*",
-    )
-    weights = {side: F.col(f"{side}_weight") for side in ("negative", "positive")}
-
-    def mean(name: str) -> Column:
-        total = sum(F.col(side)[name] * weight for side, weight in weights.items())
-        return ratio_or_zero(total, sum(weights.values())).alias(name)
-
-    means = map(mean, ("precision_score", "recall_score", "f1_score"))
-    support = sum(or_zero(F.when(w > 0, F.col(side)["support"])) for side, w in weights.items())
-    return weighted.select("report_row", *means, support.alias("support"), "accuracy")
+    accuracy = ratio_or_zero(_rows(label == predicted), test_rows)
+    report = scored.agg(lines.alias("lines"), accuracy.alias("accuracy"))
+    return report.select(F.inline("lines"), "accuracy")
 
 
 def threshold_curve(scored: DataFrame) -> DataFrame:
@@ -147,6 +133,17 @@ def calibration(scored_examples: DataFrame) -> DataFrame:
     )
 
 
+def _report_line(name: str, scores: Sequence[Column], support: Column) -> Column:
+    precision, recall, f1 = scores
+    return F.struct(
+        F.lit(name).alias("report_row"),
+        precision.alias("precision_score"),
+        recall.alias("recall_score"),
+        f1.alias("f1_score"),
+        support.alias("support"),
+    )
+
+
 def _rows(condition: Column) -> Column:
     """Aggregate: the number of rows in the cells that meet a condition."""
     return or_zero(F.sum(F.when(condition, F.col("row_count"))))

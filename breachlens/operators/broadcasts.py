@@ -1,12 +1,8 @@
-"""Joins that are safe for a side of unknown size and for very frequent keys."""
-
-from collections.abc import Sequence
+"""Broadcasting behind a check of the real size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlens.operators.skew import Salting
-
 # A table is broadcast only within both of these limits.
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -28,13 +24,3 @@ def broadcast_if_small(aggregate: DataFrame) -> DataFrame:
     """
     fetched = fetch_if_small(aggregate)
     return aggregate if fetched is None else F.broadcast(fetched)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
-) -> DataFrame:
-    """An inner join of rows, many of which may share a key, to a table with unique keys."""
-    salting = Salting.measure(rows, key)
-    copies = lookup.withColumn("_salt", salting.every_salt())
-    salted = rows.withColumn("_salt", salting.salt(spread_by))
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")

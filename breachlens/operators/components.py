@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.operators.joins import salted_join
 from breachlens.operators.skew import Salting
 from breachlens.scratch import materialize
 
@@ -56,7 +55,7 @@ def with_component_totals(
     alone = placed.where(F.isnull("component")).withColumns(
         {name: argument for name, (_, argument) in totals.items()}
     )
-    together = salted_join(linked, per_component, ["component"], node)
+    together = Salting.measure(linked, ["component"]).join(linked, per_component, node)
     return together.unionByName(alone).drop("component")
 
 

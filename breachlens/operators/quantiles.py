@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import widened
-from breachlens.operators.joins import fetch_if_small
+from breachlens.operators.broadcasts import fetch_if_small
 
 # Ranges are narrow near zero, where sizes crowd. None spans more distinct values than the last.
 _RANGE_WIDTHS = (2**8, 2**12, 2**16, 2**20)

@@ -49,6 +49,14 @@ class Salting:
         """Repeats a row for each part of its key, as the other side of a join needs."""
         return F.explode(F.sequence(F.lit(0), self._parts() - 1)) if self.crowded else F.lit(0)
 
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join of the measured rows to a table with unique keys."""
+        copies = lookup.withColumn("_salt", self.every_salt())
+        salted = rows.withColumn("_salt", self.salt(spread_by))
+        return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
+
     def _parts(self) -> Column:
         by_bucket = F.from_json(F.lit(json.dumps(self.crowded)), "map<string, int>")
         parts = F.try_element_at(by_bucket.cast("map<bigint, int>"), _bucket(self.key))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.dates import month_start
 from breachlens.functions.numbers import or_zero
-from breachlens.operators.joins import broadcast_if_small
+from breachlens.operators.broadcasts import broadcast_if_small
 from breachlens.operators.merging import matching, overlay
 from breachlens.operators.quantiles import percentile_bounds, rounded
 from breachlens.plans.staging import stage_breaches

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.text import letters_and_digits
 from breachlens.operators.components import connected_components, link_runs, with_component_totals
-from breachlens.operators.joins import salted_join
+from breachlens.operators.skew import Salting
 from breachlens.operators.typos import link_typos
 from breachlens.plans.organizations import named_breaches
 from breachlens.scratch import materialize
@@ -78,7 +78,8 @@ def related_cve_groups(staged_catalog: DataFrame) -> DataFrame:
         staged_catalog.select("cve_id", uses_ransomware, mentions.alias("mentions")), "mentions"
     )
     mentioning = listings.select(F.col("cve_id").alias("a"), F.explode("mentions").alias("b"))
-    links = salted_join(mentioning, listings.select(F.col("cve_id").alias("b")), ["b"], "a")
+    listed = listings.select(F.col("cve_id").alias("b"))
+    links = Salting.measure(mentioning, ["b"]).join(mentioning, listed, spread_by="a")
     totals = {
         "group_id": (F.min, F.col("cve_id")),
         "group_size": (F.sum, F.lit(1)),

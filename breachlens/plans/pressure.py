@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from breachlens.functions.dates import month_start, utc_day
 from breachlens.functions.numbers import or_zero
 from breachlens.functions.risk import mean_score, score_tenths
-from breachlens.operators.joins import broadcast_if_small
+from breachlens.operators.broadcasts import broadcast_if_small
 from breachlens.operators.series import (
     HISTORY_MONTHS,
     Windows,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.jobs import ingest, marts
+from breachlens.jobs import history, ingest
 from breachlens.plans import catalog, loads, quality
 from breachlens.sources.dataset import Dataset
 from breachlens.tables import RAW_BREACHES, RAW_CATALOG
@@ -31,8 +31,8 @@ def breach_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return every version of each breach, including those that upserts overwrite."""
     data = Dataset(spark, folder)
     warehouse = data.working_copy("breach_events")
-    marts.build_revision_history(warehouse, data.read("breach_loads"))
-    return warehouse.read(marts.BREACH_HISTORY)
+    history.record_revisions(warehouse, data.read("breach_loads"))
+    return warehouse.read(history.BREACH_HISTORY)
 
 
 def ingest_kev(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.jobs import convert, ingest
+from breachlens.jobs import conversion, ingest
 from breachlens.plans import portal
 from breachlens.plans.reconciliation import reconcile
 from breachlens.plans.staging import clean_breaches
@@ -18,13 +18,14 @@ def bind_portal_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def convert_disclosures(spark: SparkSession, folder: str) -> DataFrame:
     """Convert each export to unified breach CSV, and return the rows written."""
-    return convert.convert_exports(_exports(spark, folder), scratch_folder(spark, "exports")).rows
+    output = scratch_folder(spark, "exports")
+    return conversion.convert_exports(_exports(spark, folder), output).rows
 
 
 def convert_portal_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the one very large export to unified breach CSV, and return the rows written."""
     archive = Dataset(spark, folder).read("portal_archive")
-    return convert.convert_archive(archive, scratch_folder(spark, "archive")).rows
+    return conversion.convert_archive(archive, scratch_folder(spark, "archive")).rows
 
 
 def load_portal_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.csv_text import csv_cells, csv_records, first_csv_record
 from breachlens.functions.evaluation import computed_once
-from breachlens.operators.joins import broadcast_if_small
+from breachlens.operators.broadcasts import broadcast_if_small
 from breachlens.scratch import materialize
 from breachlens.sources.inputs import BREACH_CELLS, REQUIRED_BREACH_CELLS, list_files
 

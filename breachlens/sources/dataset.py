@@ -1,4 +1,7 @@
-"""A folder that holds the stored tables and the landed input as ``<name>.parquet``."""
+"""A folder that holds the stored tables and the landed input as ``<name>.parquet``.
+
+The folder may also be a warehouse, which then supplies the stored tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,22 +31,31 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
+        self._warehouse = Warehouse(spark, self.folder)
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
+        if self._is_in_warehouse(name):
+            return self._warehouse.read(STORED_TABLES[name])
         return inputs.read_table(self.spark, self._path(name), DATASET_COLUMNS[name])
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its files."""
+        """A table of landed input as a stream of its files."""
         return inputs.stream_table(self.spark, self._path(name), DATASET_COLUMNS[name])
 
     def working_copy(self, *names: str) -> Warehouse:
         """A new warehouse in the scratch folder that starts with the named stored tables."""
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        copy = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         for name in names:
-            warehouse.attach(STORED_TABLES[name], self._path(name))
-        return warehouse
+            if self._is_in_warehouse(name):
+                copy.replace(STORED_TABLES[name], self.read(name))
+            else:
+                copy.attach(STORED_TABLES[name], self._path(name))
+        return copy
+
+    def _is_in_warehouse(self, name: str) -> bool:
+        return name in STORED_TABLES and self._warehouse.exists(STORED_TABLES[name])
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from breachlens.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_hour
 from breachlens.jobs.ingest import store_entries
-from breachlens.operators.joins import salted_join
 from breachlens.operators.merging import matching, upsert_rows_in_source_order
+from breachlens.operators.skew import Salting
 from breachlens.plans.catalog import ENTRY_ORDER, accepted_entries, flatten_feeds
 from breachlens.plans.enrichment import fetch_state, is_ok, read_responses
 from breachlens.plans.pressure import adjusted_window_counts, window_counts
@@ -122,7 +122,8 @@ def measure_enrichment_delay(
 def _delays(first_seen: DataFrame, answers: DataFrame) -> DataFrame:
     waited = F.unix_micros("enriched_at") - F.unix_micros("first_seen_at")
     in_time = (
-        salted_join(answers, first_seen, ["cve_id"], "enriched_at")
+        Salting.measure(answers, ["cve_id"])
+        .join(answers, first_seen, spread_by="enriched_at")
         .where((waited >= 0) & (waited < ENRICHMENT_DEADLINE_HOURS * MICROS_PER_HOUR))
         .groupBy("cve_id")
         .agg(F.min("enriched_at").alias("enriched_at"))

@@ -25,8 +25,8 @@ class Table:
         required: Further columns that are never null.
         defaults: Values of columns that a writer leaves out.
         stamp: The column that says when a row was first stored; by default the time of writing.
-        position: The type of a row's place in its source, if a stream upserts into the table.
-            The places of a key's first and last row are then stored beside it.
+        position: The type of a row's place in its source, if writers need to know how far
+            they have come. The places of a key's first and last row can then be stored beside it.
     """
 
     name: str

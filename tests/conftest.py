@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from breachlens.operators import joins, skew
+from breachlens.operators import broadcasts, skew
 from breachlens.session import SETTINGS
 from breachlens.sources import csv_documents
 from breachlens.sources.warehouse import Warehouse
@@ -69,7 +69,7 @@ def as_if_large(spark, monkeypatch, scalable_plans_only):
     """Send small data the way of large data: frequent keys are salted and nothing is broadcast."""
     monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
     monkeypatch.setattr(csv_documents, "HUGE_TEXT_BYTES", 800)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", 1)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -54,6 +54,8 @@ def test_from_tables_to_a_model(run, spark, small, tmp_path):
     assert "versions" in run("revision-history", *store, loads)
     assert "Restated" in run("ingest-breaches", *store, loads, "--update-mart")
     assert "raw.kev_cves" in run("refresh", *store, *as_of, "--feeds", feeds)
+    assert "healthcare" in run("query", "sector_ranking", store[1])
+    assert "CVE-" in run("query", "stage_kev", store[1])
     assert "No saved model" in run("report", *store, "top-risks", status=1)
     printed = run("train", *store)
     assert "auc" in printed and "weighted" in printed
@@ -77,5 +79,5 @@ def test_mistakes_end_with_a_message(run, small, tmp_path):
     assert "date,breach_type" in refusal and "'Day'" in refusal
     repeated_ids = f"{small}/nvd_responses.parquet"
     assert "duplicate_key" in run("attach", *store, "staging.cve_enriched", repeated_ids, status=1)
-    assert "needs --feeds and --responses" in run("stream", *store, "enrichment-delay", status=1)
+    assert "needs --feeds" in run("stream", *store, "enrichment-delay", status=1)
     assert "no as-of" in run("query", "sector_ranking", small, "--as-of", "2024-01-01", status=1)

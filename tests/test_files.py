@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from breachlens.jobs.convert import convert_archive, convert_exports
+from breachlens.jobs.conversion import convert_archive, convert_exports
 from breachlens.plans import catalog, enrichment, loads, portal
 from breachlens.sources import inputs
 from breachlens.sources.csv_documents import CSV_DIALECT, CsvFiles, CsvTexts, breach_loads_from

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlens import tables
-from breachlens.jobs import ingest, marts, rejects
+from breachlens.jobs import history, ingest, marts, rejects
 from breachlens.jobs.refresh import LandedInput, full_refresh
 from breachlens.plans import dashboards, enrichment
 from breachlens.queries.defaults import REFRESHED_AS_OF
@@ -55,6 +55,13 @@ def test_loads_give_the_same_table_one_after_another(data, stocked):
     assert_rows(stocked.read(tables.RAW_BREACHES), expected(data, "ingest_breaches"))
 
 
+def test_history_grows_load_by_load_and_ignores_what_it_has_seen(data, stocked):
+    for loads in ("load_id < 2", "load_id < 8", "load_id < 8", "load_id >= 8"):
+        history.record_revisions(stocked, data.read("breach_loads").where(loads))
+        ingest.ingest_breaches(stocked, data.read("breach_loads").where(loads))
+    assert_rows(stocked.read(history.BREACH_HISTORY), expected(data, "breach_revision_history"))
+
+
 def test_empty_input_leaves_the_very_same_files(data, stocked):
     before = {table: stocked.read(table).inputFiles() for table in STORED_TABLES.values()}
     ingest.ingest_breaches(stocked, data.read("breach_loads").limit(0))

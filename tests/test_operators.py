@@ -13,9 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from breachlens.operators.broadcasts import MAX_BROADCAST_ROWS, broadcast_if_small
 from breachlens.operators.components import connected_components, link_runs
 from breachlens.operators.constraints import count_violations
-from breachlens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, salted_join
 from breachlens.operators.merging import overlay, upsert_rows
 from breachlens.operators.ordering import sequence_in_blocks, sequence_within
 from breachlens.operators.quantiles import interpolated, percentile_bounds, rounded
@@ -115,10 +115,12 @@ def test_salting_cuts_up_a_frequent_key_and_leaves_the_others_whole(spark):
     assert not Salting.measure(rows, ["id"]).crowded
 
 
-def test_a_salted_join_is_an_inner_join(spark, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_what_a_plain_one_does(spark, as_if_large, how):
     rows = spark.range(3000).selectExpr("id", "nullif(if(id % 3 = 0, 1, id % 40), 7) AS key")
     lookup = spark.range(30).selectExpr("id AS key", "id * id AS square")
-    assert_rows(salted_join(rows, lookup, ["key"], "id"), rows.join(lookup, "key"))
+    joined = Salting.measure(rows, ["key"]).join(rows, lookup, "id", how)
+    assert_rows(joined, rows.join(lookup, "key", how))
 
 
 @settings(database=None)
