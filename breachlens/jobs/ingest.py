@@ -125,18 +125,17 @@ def enrich_cves(
     """
     warehouse.create(ENRICHED_CVES)
     ids = enrichment.catalog_ids(warehouse.read(listed_in), limit)
-    with cached(enrichment.look_up(ids, responses)) as lookups:
-        submitted = lookups.count()
-        upserted = enrichment.upserted_enrichments(warehouse.read(ENRICHED_CVES), lookups)
-        failed = enrichment.failed_lookups(lookups)
-        counts = concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.upsert(ENRICHED_CVES, upserted),
-                lambda: warehouse.replace(rejects.FAILED_LOOKUPS, failed),
-            ],
-        )
-    return _logged(IngestReport(ENRICHED_CVES.name, submitted, *counts))
+    lookups = materialize(enrichment.look_up(ids, responses), "lookups")
+    upserted = enrichment.upserted_enrichments(warehouse.read(ENRICHED_CVES), lookups)
+    counts = concurrently(
+        warehouse.spark,
+        [
+            lookups.count,
+            lambda: warehouse.upsert(ENRICHED_CVES, upserted),
+            lambda: warehouse.replace(rejects.FAILED_LOOKUPS, enrichment.failed_lookups(lookups)),
+        ],
+    )
+    return _logged(IngestReport(ENRICHED_CVES.name, *counts))
 
 
 def set_aside_exports(warehouse: Warehouse, exports: CsvDocuments) -> int:

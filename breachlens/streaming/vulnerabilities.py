@@ -102,17 +102,17 @@ def measure_enrichment_delay(
     )
 
     def write_batch(batch: DataFrame, _token: str) -> None:
-        with cached(batch.distinct()) as events:
-            warehouse.upsert(GOOD_ANSWERS, events.where(F.isnotnull("enriched_at")))
-            earlier = matching(warehouse.read(ENRICHMENT_DELAYS), events, ["cve_id"])
-            first_seen = (
-                events.unionByName(earlier, allowMissingColumns=True)
-                .groupBy("cve_id")
-                .agg(F.min("first_seen_at").alias("first_seen_at"))
-                .where(F.isnotnull("first_seen_at"))
-                .join(matching(listed, events, ["cve_id"]), "cve_id", "left_anti")
-            )
-            delays = _delays(materialize(first_seen, "first-seen"), warehouse.read(GOOD_ANSWERS))
+        events = materialize(batch.distinct(), "sightings-and-answers")
+        warehouse.upsert(GOOD_ANSWERS, events.where(F.isnotnull("enriched_at")))
+        earlier = matching(warehouse.read(ENRICHMENT_DELAYS), events, ["cve_id"])
+        first_seen = (
+            events.unionByName(earlier, allowMissingColumns=True)
+            .where(F.isnotnull("first_seen_at"))
+            .groupBy("cve_id")
+            .agg(F.min("first_seen_at").alias("first_seen_at"))
+            .join(matching(listed, events, ["cve_id"]), "cve_id", "left_anti")
+        )
+        delays = _delays(materialize(first_seen, "first-seen"), warehouse.read(GOOD_ANSWERS))
         warehouse.upsert(ENRICHMENT_DELAYS, delays)
 
     both = sightings.unionByName(answers, allowMissingColumns=True)
