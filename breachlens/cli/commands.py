@@ -151,7 +151,7 @@ def report(run: Invocation) -> None:
 
 
 def stream(run: Invocation) -> None:
-    """Keep tables current from the Parquet files that land in a folder."""
+    """Keep tables current from the files that land in a folder."""
     start, arguments = STREAMS[run.options.name]
     start(run.warehouse, *arguments(run), interval=run.options.every).awaitTermination()
 

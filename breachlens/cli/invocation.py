@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlens.model.examples import Holdout
 from breachlens.model.linear import LinearModel
 from breachlens.plans.portal import require_usable
-from breachlens.sources import inputs
+from breachlens.sources import inputs, landed_files
 from breachlens.sources.csv_documents import CsvDocuments, CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import TRAINING_MART, Table
 
-_STREAMED_COLUMNS = {
-    "exports": inputs.PORTAL_FILES,
-    "loads": inputs.BREACH_LOADS,
-    "feeds": inputs.KEV_FEEDS,
-    "responses": inputs.NVD_RESPONSES,
+# For each kind of streamed input: its columns as a table, and the reader of its own file format.
+_STREAMED_INPUT = {
+    "exports": (inputs.PORTAL_FILES, landed_files.stream_exports),
+    "loads": (inputs.BREACH_LOADS, None),
+    "feeds": (inputs.KEV_FEEDS, landed_files.stream_feeds),
+    "responses": (inputs.NVD_RESPONSES, landed_files.stream_responses),
 }
 
 
@@ -57,20 +58,22 @@ class Invocation:
         """Catalog feeds, from a table or from JSON files."""
         if _is_table(path):
             return inputs.read_table(self.spark, path, inputs.KEV_FEEDS)
-        return inputs.read_feed_files(self.spark, path, self.options.feed_url)
+        return landed_files.read_feeds(self.spark, path, self.options.feed_url)
 
     def responses(self, path: str) -> DataFrame:
         """Responses of the scoring service, from a table or from JSON lines."""
         if _is_table(path):
             return inputs.read_table(self.spark, path, inputs.NVD_RESPONSES)
-        return inputs.read_response_files(self.spark, path)
+        return landed_files.read_responses(self.spark, path)
 
     def stream(self, option: str) -> DataFrame:
-        """The Parquet files that land in the folder which an option names."""
+        """The files that land in the folder which an option names. Loads are always Parquet."""
         path = getattr(self.options, option)
         if not path:
             raise ValueError(f"This stream needs --{option}")
-        columns = _STREAMED_COLUMNS[option]
+        columns, stream_files = _STREAMED_INPUT[option]
+        if stream_files and not _is_table(path):
+            return stream_files(self.spark, path, self.options.files_per_batch)
         return inputs.stream_table(self.spark, path, columns, self.options.files_per_batch)
 
     def holdout(self) -> Holdout:

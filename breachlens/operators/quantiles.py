@@ -76,7 +76,7 @@ def _range_start(value: Column) -> Column:
 def _wanted_ranges(
     ranged: DataFrame, group: Sequence[str], percents: Sequence[int], counts: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per group, with its counts and the ranges that hold a wanted position."""
+    """One row per group, with its counts and the one or two ranges that each percent falls in."""
     ranges = Window.partitionBy(*group).orderBy("_range")
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     holds_position = (_holds(at) for percent in percents for at in _positions(percent))

@@ -46,6 +46,7 @@ def fill_months(
     first = months_before(as_of, history)
     entry = F.struct("period_start", F.struct(*measures))
     in_range = F.when(F.col("period_start").between(first, as_of), entry)
+    # A group has no more entries than the series has months.
     by_month = F.map_from_entries(F.collect_list(in_range))
     packed = monthly.groupBy(*group).agg(by_month.alias("_rows"))
     months = packed.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(history))))

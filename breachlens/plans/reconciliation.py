@@ -36,6 +36,18 @@ def reconcile(archive: DataFrame, cleaned: DataFrame, max_gap: int = MAX_GAP_DAY
     timeline = report_days.unionByName(
         disclosures.withColumn("salt", salting.salt("row_no")), allowMissingColumns=True
     )
+    matched = _with_nearest_report(timeline, max_gap).where(F.isnotnull("row_no"))
+    same_size = F.col("records_affected").eqNullSafe(F.col("nearest.records_affected"))
+    return matched.select(
+        "row_no",
+        "event_date",
+        F.col("nearest.event_id").alias("matched_event_id"),
+        F.datediff("event_date", "nearest.event_date").alias("gap_days"),
+        F.when(F.isnotnull("nearest"), same_size).alias("same_size"),
+    )
+
+
+def _with_nearest_report(timeline: DataFrame, max_gap: int) -> DataFrame:
     organization = Window.partitionBy("organization_key", "salt")
     last_report = F.last("report", ignorenulls=True)
     neighbours = timeline.withColumns(
@@ -46,15 +58,6 @@ def reconcile(archive: DataFrame, cleaned: DataFrame, max_gap: int = MAX_GAP_DAY
     )
     days_back = F.datediff("event_date", "before.event_date")
     days_ahead = F.datediff("after.event_date", "event_date")
-    nearest = F.when(days_back <= F.least(days_ahead, F.lit(max_gap)), F.col("before")).when(
-        days_ahead <= max_gap, F.col("after")
-    )
-    same_size = F.col("records_affected").eqNullSafe(F.col("match.records_affected"))
-    matched = neighbours.where(F.isnotnull("row_no")).withColumn("match", nearest)
-    return matched.select(
-        "row_no",
-        "event_date",
-        F.col("match.event_id").alias("matched_event_id"),
-        F.datediff("event_date", "match.event_date").alias("gap_days"),
-        F.when(F.isnotnull("match"), same_size).alias("same_size"),
-    )
+    takes_before = days_back <= F.least(days_ahead, F.lit(max_gap))
+    nearest = F.when(takes_before, F.col("before")).when(days_ahead <= max_gap, F.col("after"))
+    return neighbours.withColumn("nearest", nearest)

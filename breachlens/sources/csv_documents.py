@@ -9,7 +9,8 @@ from breachlens.functions.csv_text import csv_cells, csv_records, first_csv_reco
 from breachlens.functions.evaluation import computed_once
 from breachlens.operators.broadcasts import broadcast_if_small
 from breachlens.scratch import materialize
-from breachlens.sources.inputs import BREACH_CELLS, REQUIRED_BREACH_CELLS, list_files
+from breachlens.sources.inputs import BREACH_CELLS, REQUIRED_BREACH_CELLS
+from breachlens.sources.landed_files import list_files
 
 # Quotes are escaped by doubling them, and white space belongs to the cell.
 CSV_DIALECT = {

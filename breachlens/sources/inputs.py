@@ -1,9 +1,6 @@
-"""Landed input: its declared columns, and readers for Parquet tables, JSON files and streams."""
+"""Landed input: its declared columns, and reading it as a table or as a stream."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from breachlens.sources.filesystem import is_file, require_input
 from breachlens.tables import Columns, ddl
@@ -70,9 +67,6 @@ NVD_RESPONSES = {
 
 FILES_PER_BATCH = 10_000
 
-_IDS_PER_MILLISECOND = 1_000_000
-_JSON_OPTIONS: Mapping[str, str] = {"recursiveFileLookup": "true", "timeZone": "UTC"}
-
 
 def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """A Parquet file or folder with the declared columns."""
@@ -84,52 +78,23 @@ def stream_table(
     spark: SparkSession, path: str, columns: Columns, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, or a single file, as a stream."""
+    return stream_files(spark, path, "parquet", columns, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    columns: Columns,
+    files_per_batch: int,
+    **options: object,
+) -> DataFrame:
+    """Files of any format as a stream with the declared columns."""
     require_input(spark, path)
     if is_file(spark, path):
         # A file stream takes folders and patterns only, so write the name as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name`` and ``landed_at`` of every file with content under a path.
-
-    Ids follow the order of landing, then of name. They start with the landing time, so files of a
-    later run get greater ids.
-    """
-    require_input(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    among_ties = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
-    return files.select(
-        (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + among_ties).alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-    )
-
-
-def read_feed_files(spark: SparkSession, path: str, source_url: str | None = None) -> DataFrame:
-    """Catalog documents, one per JSON file, as ``KEV_FEEDS``. The URL defaults to the file's."""
-    files = list_files(spark, path)
-    bodies = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.ltrim("value", F.lit("\ufeff")).alias("body"),
-    )
-    return bodies.join(files, "file_name").select(
-        F.col("file_id").alias("feed_id"),
-        F.col("landed_at").alias("fetched_at"),
-        F.coalesce(F.lit(source_url), "file_name").alias("source_url"),
-        "body",
-    )
-
-
-def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """Responses of the scoring service from JSON lines with the fields of ``NVD_RESPONSES``.
-
-    A line that doesn't say which response it is, for what id and from when, is no response. Its
-    id shows up among the failed lookups, like any other without an answer.
-    """
-    require_input(spark, path)
-    lines = spark.read.schema(ddl(NVD_RESPONSES)).options(**_JSON_OPTIONS).json(path)
-    return lines.dropna(subset=["response_id", "cve_id", "fetched_at"])
+    # By default Spark would ignore a late file that is a week older than the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.load(path, file_format, ddl(columns), **options)

@@ -63,9 +63,11 @@ def alert_on_mega_breaches(
 ) -> StreamingQuery:
     """Keep one alert per breach, from the first row in load order that makes it a mega breach.
 
-    Breaches that the raw table holds as mega breaches when the stream starts raise none.
+    Breaches that the raw table holds as mega breaches when the stream starts raise none. A size
+    that ``upsert_breaches`` put there doesn't count, so no alert is lost by running behind it.
     """
-    stored = warehouse.read(RAW_BREACHES).select(
+    raw = warehouse.read(RAW_BREACHES, with_positions=True)
+    stored = raw.where(F.isnull("last_position")).select(
         "event_id", F.col("records_affected").alias("stored_records")
     )
     warehouse.create(MEGA_BREACH_ALERTS)

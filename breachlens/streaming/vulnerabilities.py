@@ -86,11 +86,11 @@ def measure_enrichment_delay(
 ) -> StreamingQuery:
     """Keep, per newly listed vulnerability, the time to its first good answer within a week.
 
-    New means absent from the raw catalog when the stream starts. A late feed can move that week
-    back to any earlier answer, so the times of good answers are kept in a table, and each batch
-    works out again just the ids that it mentions.
+    New means absent from the raw catalog when the stream starts, apart from what streamed feeds
+    added to it. A late feed can move the week back to any earlier answer, so the times of good
+    answers are kept in a table, and each batch works out again just the ids that it mentions.
     """
-    listed = warehouse.read(RAW_CATALOG)
+    listed = warehouse.read(RAW_CATALOG, with_positions=True).where(F.isnull("first_position"))
     warehouse.create(ENRICHMENT_DELAYS, GOOD_ANSWERS)
     sightings = accepted_entries(flatten_feeds(feeds)).select(
         "cve_id", F.col("fetched_at").alias("first_seen_at")

@@ -19,8 +19,8 @@ def run(spark, monkeypatch, capsys):
     return invoke
 
 
-def test_from_files_to_a_report(run, tmp_path):
-    store = ("--warehouse", tmp_path / "warehouse")
+@pytest.fixture
+def files(tmp_path):
     export, feed, answers = (tmp_path / name for name in ("export.csv", "feed.json", "night.jsonl"))
     export.write_text(
         "Name of Covered Entity,State,Individuals Affected,Breach Submission Date,Type of Breach\n"
@@ -33,7 +33,21 @@ def test_from_files_to_a_report(run, tmp_path):
     body = {"vulnerabilities": [{"cve": {"published": "2024-01-02T08:00:00", "metrics": metrics}}]}
     envelope = {"response_id": 1, "cve_id": "CVE-A", "fetched_at": "2024-02-01T00:00:00Z"}
     answers.write_text(json.dumps(envelope | {"status": 200, "body": body}))
+    return export, feed, answers
+
+
+def test_files_are_streamed_as_they_were_downloaded(run, files, tmp_path):
+    store, (export, feed, answers) = ("--warehouse", tmp_path / "warehouse"), files
+    run("stream", *store, "portal-exports", "--exports", export)
+    run("stream", *store, "kev-pressure", "--feeds", feed, "--as-of", "2024-03-15")
+    run("stream", *store, "cve-enrichment", "--responses", answers)
+    assert "|true|3|2|1|2|" in run("show", *store, "live.export_ledger").replace(" ", "")
+    assert "|2024-01-01|1|0|1|" in run("show", *store, "live.kev_pressure").replace(" ", "")
+    assert "|CVE-A|1|ok|" in run("show", *store, "live.cve_enrichment").replace(" ", "")
+
 
+def test_from_files_to_a_report(run, files, tmp_path):
+    store, (export, feed, answers) = ("--warehouse", tmp_path / "warehouse"), files
     assert "Wrote 2 rows" in run("convert", export, tmp_path / "out")
     assert "upserted=2" in run("ingest-breaches", *store, tmp_path / "out" / "breaches")
     assert "upserted=2" in run("load-exports", *store, export)

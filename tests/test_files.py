@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from breachlens.jobs.conversion import convert_archive, convert_exports
 from breachlens.plans import catalog, enrichment, loads, portal
-from breachlens.sources import inputs
+from breachlens.sources import inputs, landed_files
 from breachlens.sources.csv_documents import CSV_DIALECT, CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.dataset import Dataset
 from tests.awkward_data import HEADERS
@@ -117,7 +117,7 @@ def test_a_folder_without_files_is_an_empty_load(spark, tmp_path):
     assert breach_loads_from(CsvFiles(spark, str(tmp_path))).isEmpty()
 
 
-@pytest.mark.parametrize("reader", [CsvFiles, inputs.read_feed_files, inputs.read_response_files])
+@pytest.mark.parametrize("reader", [CsvFiles, landed_files.read_feeds, landed_files.read_responses])
 def test_a_missing_input_is_reported(spark, tmp_path, reader):
     with pytest.raises(FileNotFoundError, match="absent"):
         reader(spark, str(tmp_path / "absent"))
@@ -127,7 +127,7 @@ def test_feeds_flatten_alike_from_files_and_from_the_table(spark, awkward, tmp_p
     feeds = Dataset(spark, awkward).read("kev_feeds").where("body != ''")
     bodies = {f"feed {n}.json": body for n, body in tuples(feeds.select("feed_id", "body"))}
     path = land(tmp_path / "in", bodies)
-    from_files = inputs.read_feed_files(spark, path, "https://feed.example")
+    from_files = landed_files.read_feeds(spark, path, "https://feed.example")
     columns = ["outcome", "entry_no", *catalog.ENTRY_FIELDS.values()]
     assert_rows(from_files.select("source_url").distinct(), [("https://feed.example",)])
     assert_rows(*(catalog.flatten_feeds(source).select(*columns) for source in (from_files, feeds)))
@@ -137,5 +137,6 @@ def test_responses_read_alike_from_json_lines_and_from_the_table(spark, awkward,
     rows = read_rows(awkward, "nvd_responses")
     lines = [json.dumps(row | {"fetched_at": row["fetched_at"].isoformat()}) for row in rows]
     path = land(tmp_path / "in", {"night.jsonl": "\n".join([*lines, '{"response_id": 1, "cve'])})
-    sources = inputs.read_response_files(spark, path), Dataset(spark, awkward).read("nvd_responses")
+    from_table = Dataset(spark, awkward).read("nvd_responses")
+    sources = landed_files.read_responses(spark, path), from_table
     assert_rows(*map(enrichment.read_responses, sources))

@@ -1,5 +1,6 @@
 """Streams end in the batch result, however their input is ordered, cut up and interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -34,7 +35,10 @@ class Landing:
         (self.folder / name).mkdir(exist_ok=True)
         for number in numbers:
             part = table.take(order[number::FILES])
-            pq.write_table(part, self.folder / name / f"{number}.parquet")
+            path = self.folder / name / f"{number}.parquet"
+            pq.write_table(part, path)
+            # Each file is a year older than the one that landed before it.
+            os.utime(path, (0, 1_700_000_000 - number * 365 * 86_400))
 
     def run(self, start, names: list[str], *arguments) -> None:
         streams = [
@@ -120,6 +124,20 @@ def test_enrichment_delay(landing):
     landing.assert_table(delays, "stream_enrichment_delay")
 
 
+def test_what_other_streams_stored_from_the_same_input_still_counts_as_new(landing):
+    for name in ("breach_loads", "kev_feeds", "nvd_responses"):
+        landing.land(name, *range(FILES))
+    landing.run(breaches.upsert_breaches, ["breach_loads"])
+    landing.run(breaches.alert_on_mega_breaches, ["breach_loads"])
+    due = run_sql(landing.data.folder, statement("stream_mega_breach_alerts"))["event_id"]
+    raised = landing.warehouse.read(tables.MEGA_BREACH_ALERTS).toArrow()["event_id"]
+    assert set(due.to_pylist()) <= set(raised.to_pylist())
+
+    landing.run(vulnerabilities.maintain_pressure, ["kev_feeds"], REFRESHED_AS_OF)
+    landing.run(vulnerabilities.measure_enrichment_delay, ["kev_feeds", "nvd_responses"])
+    landing.assert_table(tables.ENRICHMENT_DELAYS, "stream_enrichment_delay")
+
+
 def test_scores_are_appended_once_even_if_a_finished_batch_is_replayed(landing, tmp_path):
     data, model_path = landing.data, str(tmp_path / "model")
     training.train(Holdout(data.training_set(AS_OF)), model_path)
