@@ -2,14 +2,15 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.model import experiments, metrics
 from breachlens.model.challenger import Challenger
 from breachlens.model.examples import Holdout, require_both_classes
+from breachlens.model.features import Encoding
 from breachlens.model.linear import LinearModel, fit
-from breachlens.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +46,15 @@ def evaluate(model: LinearModel, holdout: Holdout) -> tuple[DataFrame, DataFrame
 
 def tune(holdout: Holdout, model_path: str) -> DataFrame:
     """Cross-validate the penalty, save the model refitted with the best, and return the losses."""
-    losses = materialize(experiments.cross_validate(holdout), "cross-validation")
-    chosen = losses.where("chosen").first()
-    log.info("Chose the exponent %d, with log loss %f", chosen.c_exponent, chosen.mean_log_loss)
-    train(holdout, model_path, experiments.penalty_for(chosen.c_exponent))
-    return losses
+    cells = experiments.fold_cells(holdout)
+    validations = experiments.cross_validate(cells)
+    best = min(validations, key=lambda tried: (tried.mean_log_loss, tried.c_exponent))
+    refitted = fit(cells, Encoding.learn(cells), experiments.penalty_for(best.c_exponent))
+    refitted.save(cells.sparkSession, model_path)
+    log.info("Saved the model to %s after choosing %s", model_path, best)
+    rows = [tried._asdict() | {"chosen": tried is best} for tried in validations]
+    losses = cells.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    return losses.withColumn("c_exponent", F.col("c_exponent").cast("int"))
 
 
 def train_challenger(

@@ -4,10 +4,12 @@ Each experiment counts the breaches into cells once. Its fits share these and ru
 """
 
 import functools
+import itertools
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.model.examples import (
@@ -18,7 +20,7 @@ from breachlens.model.examples import (
     take_census,
 )
 from breachlens.model.features import MONTHLY_FEATURES, POINT_IN_TIME_FEATURES, Encoding
-from breachlens.model.linear import LinearModel, fit, logistic
+from breachlens.model.linear import fit, logistic
 from breachlens.model.metrics import log_loss, quality
 from breachlens.operators.splitting import stratified_folds
 from breachlens.session import concurrently
@@ -37,6 +39,14 @@ ABLATIONS = {
 }
 
 
+class Validation(NamedTuple):
+    """How one penalty did in cross-validation."""
+
+    c_exponent: int
+    validated_rows: int
+    mean_log_loss: float
+
+
 def backtest(point_in_time: DataFrame, as_of: date, years: int = BACKTEST_YEARS) -> DataFrame:
     """For each of the last years, fit on all earlier breaches and test on that year's.
 
@@ -68,42 +78,42 @@ def backtest(point_in_time: DataFrame, as_of: date, years: int = BACKTEST_YEARS)
     return functools.reduce(DataFrame.union, concurrently(cells.sparkSession, actions))
 
 
-def cross_validate(
-    holdout: Holdout, c_exponents: Sequence[int] = C_EXPONENTS, folds: int = FOLDS
-) -> DataFrame:
-    """The cross-validated log loss on the training rows for each penalty, and the ``chosen`` one.
+def fold_cells(holdout: Holdout, folds: int = FOLDS) -> DataFrame:
+    """The cells of the training rows, each with its ``fold``.
 
-    Every fold is scored by a model whose categories, fill values and weights come from the others.
+    Raises:
+        ValueError: A class has fewer training rows than there are folds.
     """
-    spark = holdout.examples.sparkSession
     dealt = stratified_folds(holdout.train_examples, "event_id", folds, holdout.seed)
     cells = count_cells(dealt, MONTHLY_FEATURES, "fold")
     require_both_classes(cells, folds, "Cross-validation")
+    return cells
+
+
+def cross_validate(
+    cells: DataFrame, c_exponents: Sequence[int] = C_EXPONENTS, folds: int = FOLDS
+) -> list[Validation]:
+    """The out-of-fold log loss on ``fold_cells`` for each penalty.
+
+    Every fold is scored by a model whose categories, fill values and weights come from the others.
+    """
+    spark, rows = cells.sparkSession, F.col("row_count")
     others = [cells.where(F.col("fold") != fold) for fold in range(folds)]
     encodings = concurrently(spark, (functools.partial(Encoding.learn, part) for part in others))
-    trials = [(exponent, fold) for exponent in c_exponents for fold in range(folds)]
-    fits = (
-        functools.partial(fit, others[fold], encodings[fold], penalty_for(exponent))
-        for exponent, fold in trials
-    )
-    models = dict(zip(trials, concurrently(spark, fits)))
-    out_of_fold = {
-        exponent: F.coalesce(
-            *(F.when(F.col("fold") == k, models[exponent, k].log_odds()) for k in range(folds))
-        )
-        for exponent in c_exponents
-    }
-    rows = F.col("row_count")
-    losses = (
-        _once_per_variant(cells, "c_exponent", out_of_fold)
-        .groupBy("c_exponent")
-        .agg(
-            F.sum(rows).alias("validated_rows"),
-            (F.sum(log_loss(F.col("log_odds")) * rows) / F.sum(rows)).alias("mean_log_loss"),
-        )
-    )
-    best_first = Window.orderBy("mean_log_loss", "c_exponent")
-    return losses.withColumn("chosen", F.row_number().over(best_first) == 1)
+
+    def rows_and_loss(exponent: int, fold: int) -> tuple[int, float]:
+        model = fit(others[fold], encodings[fold], penalty_for(exponent))
+        held_back = cells.where(F.col("fold") == fold)
+        return held_back.agg(F.sum(rows), F.sum(log_loss(model.log_odds()) * rows)).first()
+
+    trials = list(itertools.product(c_exponents, range(folds)))
+    actions = (functools.partial(rows_and_loss, *trial) for trial in trials)
+    outcomes = dict(zip(trials, concurrently(spark, actions)))
+    validations = []
+    for exponent in c_exponents:
+        row_counts, losses = zip(*(outcomes[exponent, fold] for fold in range(folds)))
+        validations.append(Validation(exponent, sum(row_counts), sum(losses) / sum(row_counts)))
+    return validations
 
 
 def penalty_for(c_exponent: int) -> float:
@@ -118,22 +128,18 @@ def ablation(holdout: Holdout, variants: Mapping[str, Sequence[str]] = ABLATIONS
         functools.partial(fit, holdout.train_cells, holdout.encoding.without(*dropped))
         for dropped in variants.values()
     ]
-    fitted: list[LinearModel] = concurrently(holdout.cells.sparkSession, fits)
-    models = dict(zip(variants, fitted))
-    log_odds = {name: model.log_odds() for name, model in models.items()}
-    scored = _once_per_variant(holdout.test_cells, "variant_name", log_odds).withColumn(
-        "p_high_impact", logistic(F.col("log_odds"))
-    )
-    variant = F.col("variant_name")
-    sizes = (F.when(variant == name, len(model.weights)) for name, model in models.items())
-    return quality(scored, ["variant_name"], log_loss=log_loss(F.col("log_odds"))).select(
-        variant, F.coalesce(*sizes).alias("feature_count"), "log_loss", "auc"
+    models = concurrently(holdout.cells.sparkSession, fits)
+    per_variant = (
+        F.struct(
+            F.lit(name).alias("variant_name"),
+            F.lit(model.encoding.size).alias("feature_count"),
+            model.log_odds().alias("log_odds"),
+        )
+        for name, model in zip(variants, models)
     )
-
-
-def _once_per_variant(cells: DataFrame, name: str, log_odds: Mapping[object, Column]) -> DataFrame:
-    variants = (
-        F.struct(F.lit(variant).alias(name), value.alias("log_odds"))
-        for variant, value in log_odds.items()
+    scored = holdout.test_cells.select("label", "row_count", F.inline(F.array(*per_variant)))
+    log_odds, variant = F.col("log_odds"), ["variant_name", "feature_count"]
+    measured = quality(
+        scored.withColumn("p_high_impact", logistic(log_odds)), variant, log_loss=log_loss(log_odds)
     )
-    return cells.select("label", "row_count", F.inline(F.array(*variants)))
+    return measured.select(*variant, "log_loss", "auc")
