@@ -20,7 +20,7 @@ from breachlens.model.examples import (
     take_census,
 )
 from breachlens.model.features import MONTHLY_FEATURES, POINT_IN_TIME_FEATURES, Encoding
-from breachlens.model.linear import fit, logistic
+from breachlens.model.linear import Trainer, fit, logistic
 from breachlens.model.metrics import log_loss, quality
 from breachlens.operators.splitting import stratified_folds
 from breachlens.session import concurrently
@@ -98,11 +98,15 @@ def cross_validate(
     Every fold is scored by a model whose categories, fill values and weights come from the others.
     """
     spark, rows = cells.sparkSession, F.col("row_count")
-    others = [cells.where(F.col("fold") != fold) for fold in range(folds)]
-    encodings = concurrently(spark, (functools.partial(Encoding.learn, part) for part in others))
+
+    def trainer_without(fold: int) -> Trainer:
+        others = cells.where(F.col("fold") != fold)
+        return Trainer(others, Encoding.learn(others))
+
+    trainers = concurrently(spark, (functools.partial(trainer_without, k) for k in range(folds)))
 
     def rows_and_loss(exponent: int, fold: int) -> tuple[int, float]:
-        model = fit(others[fold], encodings[fold], penalty_for(exponent))
+        model = trainers[fold].fit(penalty_for(exponent))
         held_back = cells.where(F.col("fold") == fold)
         return held_back.agg(F.sum(rows), F.sum(log_loss(model.log_odds()) * rows)).first()
 

@@ -92,21 +92,36 @@ def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+class Trainer:
+    """Cells of both classes, encoded once for any number of fits.
+
+    With ``balanced``, both classes carry the same total weight.
+    """
+
+    def __init__(self, cells: DataFrame, encoding: Encoding, balanced: bool = False):
+        census = take_census(cells)
+        rows_sharing_weight = F.lit(census.rows)
+        if balanced:
+            class_size = F.when(F.col("label") == 1, census.positives).otherwise(census.negatives)
+            rows_sharing_weight = 2.0 * class_size
+        weighted = cells.withColumn("weight", F.col("row_count") / rows_sharing_weight)
+        vectors = encoding.assemble(weighted).select("features", "label", "weight")
+        self._vectors = vectors.coalesce(census.solver_tasks)
+        self._encoding = encoding
+        self._rows = census.rows
+
+    def fit(self, penalty: float = 1.0) -> LinearModel:
+        """Minimize the rows' summed log loss plus ``penalty`` times half the squared weights.
+
+        The intercept is not penalized.
+        """
+        solution = solve(self._vectors, self._encoding.size, penalty / self._rows)
+        *weights, intercept = solution.tolist()
+        return LinearModel(self._encoding, weights, intercept, self._rows)
+
+
 def fit(
     cells: DataFrame, encoding: Encoding, penalty: float = 1.0, balanced: bool = False
 ) -> LinearModel:
-    """Minimize the rows' summed log loss plus ``penalty`` times half the sum of squared weights.
-
-    The intercept is not penalized. With ``balanced``, both classes carry the same total weight.
-    The cells must hold both classes.
-    """
-    census = take_census(cells)
-    rows_sharing_weight = F.lit(census.rows)
-    if balanced:
-        class_size = F.when(F.col("label") == 1, census.positives).otherwise(census.negatives)
-        rows_sharing_weight = 2.0 * class_size
-    weighted = cells.withColumn("weight", F.col("row_count") / rows_sharing_weight)
-    vectors = encoding.assemble(weighted).select("features", "label", "weight")
-    solution = solve(vectors.coalesce(census.solver_tasks), encoding.size, penalty / census.rows)
-    *weights, intercept = solution.tolist()
-    return LinearModel(encoding, weights, intercept, census.rows)
+    """A single fit by a ``Trainer``."""
+    return Trainer(cells, encoding, balanced).fit(penalty)

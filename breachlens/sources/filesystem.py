@@ -39,12 +39,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
     """The number and content of the newest record published in a folder, or 0 and ``None``."""
-    stems = (name.removesuffix(".json") for name in list_names(spark, f"{folder}/{_VERSIONS}"))
-    number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-    if number == 0:
+    filesystem, pattern = _locate(spark, f"{folder}/{_VERSIONS}/*.json")
+    by_name = filesystem.globStatus(pattern)
+    if not by_name:
         return 0, None
-    filesystem, location = _locate(spark, _version_path(folder, number))
-    stream = filesystem.open(location)
+    newest = by_name[len(by_name) - 1].getPath()
+    number = int(newest.getName().removesuffix(".json"))
+    stream = filesystem.open(newest)
     try:
         return number, json.loads(stream.readAllBytes())
     finally:

@@ -7,6 +7,7 @@ table. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import dataclasses
+import functools
 import logging
 from dataclasses import dataclass, field
 
@@ -84,30 +85,18 @@ class Warehouse:
 
     def read(self, table: Table, with_positions: bool = False) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
-        version = self._version(table)
-        if version.number == 0:
-            raise FileNotFoundError(f"Table {table.name} does not exist in {self.root}")
-        rows = self._unpatched_rows(table, version)
-        if version.patches:
-            patched_keys = self._scan(table.columns, self._paths(table, version.patches))
-            kept = rows.join(patched_keys, list(table.key), "left_anti")
-            patched = self._patch_rows(table, version.patches).where(~F.col(REMOVED))
-            rows = kept.unionByName(patched.select(*table.stored_columns))
-        return rows.select(*(table.stored_columns if with_positions else table.columns))
+        rows = self._rows(table, self._existing_version(table))
+        return rows if with_positions else rows.select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the whole table and return their number."""
-        version = self._version(table)
-        name, count = self._write_checked(table, table.conform(rows), "base")
-        self._publish(table, version.blanked(), base=[name] if count > 0 else [])
-        log.info("%s now holds %d rows", table.name, count)
-        return count
+        return self._replace(table, self._version(table), rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Insert the rows, each in place of a stored row with its key, and return their number."""
         version = self._version(table)
         if version.is_blank and REMOVED not in rows.columns:
-            return self.replace(table, rows)
+            return self._replace(table, version, rows)
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
         patch = table.conform(rows, removed, F.lit(version.number).alias(_PATCH_NUMBER))
         name, count = self._write_checked(table, patch, "patch")
@@ -133,10 +122,10 @@ class Warehouse:
         With a ``bucket_count`` the rows are bucketed by key. Upserts and reads then shuffle only
         the changed rows, however many there are, and never the table.
         """
-        rows = self.read(table, with_positions=True)
+        version, name = self._existing_version(table), fresh_name("base")
+        rows = self._rows(table, version)
         if bucket_count is None:
-            return self.replace(table, rows)
-        version, name = self._version(table), fresh_name("base")
+            return self._replace(table, version, rows)
         buckets.write(rows, *self._paths(table, [name]), table, bucket_count)
         self._publish(table, version.blanked(), bucketed=name, buckets=bucket_count)
         return self.read(table).count()
@@ -158,6 +147,12 @@ class Warehouse:
         _, record = filesystem.latest_version(self.spark, self._folder(table))
         return _Version(**record) if record else _Version()
 
+    def _existing_version(self, table: Table) -> _Version:
+        version = self._version(table)
+        if version.number == 0:
+            raise FileNotFoundError(f"Table {table.name} does not exist in {self.root}")
+        return version
+
     def _publish(self, table: Table, previous: _Version, **changes: object) -> _Version:
         version = dataclasses.replace(previous, number=previous.number + 1, **changes)
         record = dataclasses.asdict(version)
@@ -165,19 +160,35 @@ class Warehouse:
         return version
 
     def _scan(self, columns: Columns, paths: list[str]) -> DataFrame:
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
+    def _rows(self, table: Table, version: _Version) -> DataFrame:
+        rows = self._unpatched_rows(table, version)
+        if not version.patches:
+            return rows
+        patched_keys = self._scan(table.columns, self._paths(table, version.patches))
+        kept = rows.join(patched_keys, list(table.key), "left_anti")
+        patched = self._patch_rows(table, version.patches).where(~F.col(REMOVED))
+        return kept.unionByName(patched.select(*kept.columns)).select(*table.stored_columns)
+
     def _unpatched_rows(self, table: Table, version: _Version) -> DataFrame:
-        rows = self._scan(table.stored_columns, self._paths(table, version.base))
+        parts = []
         if version.attached:
-            rows = rows.unionByName(table.conform(self._scan(table.columns, [version.attached])))
+            parts.append(table.conform(self._scan(table.columns, [version.attached])))
         if version.bucketed:
             (path,) = self._paths(table, [version.bucketed])
-            rows = rows.unionByName(buckets.read(self.spark, path, table, version.buckets))
-        return rows
+            parts.append(buckets.read(self.spark, path, table, version.buckets))
+        if version.base:
+            parts.append(self._scan(table.stored_columns, self._paths(table, version.base)))
+        if not parts:
+            return table.conform(self.spark.range(0).where(F.lit(False)))
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def _replace(self, table: Table, version: _Version, rows: DataFrame) -> int:
+        name, count = self._write_checked(table, table.conform(rows), "base")
+        self._publish(table, version.blanked(), base=[name] if count > 0 else [])
+        log.info("%s now holds %d rows", table.name, count)
+        return count
 
     def _fold_patches(self, table: Table, version: _Version) -> None:
         patched_rows = self._scan(table.columns, self._paths(table, version.patches)).count()
