@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 MAX_EXPORT_FOLDERS = 10_000
 
 _EXPORT_COLUMNS = ("file_id", *portal.CONVERTED_COLUMNS)
-# An export is written as one file per 2 ** 22 record numbers, so a huge one is shared by tasks.
-_PART_BITS = 22
+# An export is written as one file per 2 ** 18 record numbers, so a huge one is shared by tasks.
+_PART_BITS = 18
 
 
 @dataclass(frozen=True)

@@ -64,8 +64,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
 
     A component is named after an arbitrary member. Each pass lets every task merge the nodes that
     its own links connect. A node seen by several tasks then links their merged nodes, which gives
-    the smaller graph of the next pass. Even a long chain loses a third of its links per pass, so
-    passes grow with the logarithm of its length. Each is written to the scratch folder.
+    the smaller graph of the next pass. Even a long chain loses about a third of its links per
+    pass, so passes grow with the logarithm of its length. Each is written to the scratch folder.
     """
     merges = []
     while True:
@@ -80,7 +80,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
         links = links.distinct().repartitionByRange(-(-remaining // links_per_chunk), "a", "b")
     resolved = merges.pop()
     for earlier in reversed(merges):
-        renamed = earlier.join(resolved.toDF("component", "_merged_into"), "component", "left")
+        later = resolved.toDF("component", "_merged_into")
+        renamed = Salting.measure(earlier, ["component"]).join(earlier, later, "node", "left")
         component = F.coalesce("_merged_into", "component").alias("component")
         resolved = materialize(renamed.select("node", component), "components")
     return resolved

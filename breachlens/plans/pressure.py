@@ -69,7 +69,7 @@ def adjusted_window_counts(counts: DataFrame, catalog: DataFrame, arrived: DataF
     A vulnerability that is listed on a later day than before leaves its former day.
     """
     new = latest_listings(arrived)
-    old = latest_listings(catalog.join(new, "cve_id", "left_semi")).toDF("cve_id", "former")
+    old = latest_listings(catalog).join(new, "cve_id", "left_semi").toDF("cve_id", "former")
     moved = new.join(old, "cve_id", "left").where("former IS NULL OR former < date_added")
     steps = moved.selectExpr("stack(2, date_added, 1, former, -1) AS (day, step)")
     daily = steps.groupBy("day").agg(F.sum("step").alias("step"))

@@ -11,7 +11,7 @@ from breachlens.jobs.ingest import store_entries
 from breachlens.operators.merging import matching, upsert_rows_in_source_order
 from breachlens.operators.skew import Salting
 from breachlens.plans.catalog import ENTRY_ORDER, accepted_entries, flatten_feeds
-from breachlens.plans.enrichment import fetch_state, is_ok, read_responses
+from breachlens.plans.enrichment import catalog_ids, fetch_state, is_ok, read_responses
 from breachlens.plans.pressure import adjusted_window_counts, window_counts
 from breachlens.scratch import cached, materialize
 from breachlens.sources.warehouse import Warehouse
@@ -90,7 +90,8 @@ def measure_enrichment_delay(
     added to it. A late feed can move the week back to any earlier answer, so the times of good
     answers are kept in a table, and each batch works out again just the ids that it mentions.
     """
-    listed = warehouse.read(RAW_CATALOG, with_positions=True).where(F.isnull("first_position"))
+    stored = warehouse.read(RAW_CATALOG, with_positions=True)
+    listed = catalog_ids(stored.where(F.isnull("first_position")))
     warehouse.create(ENRICHMENT_DELAYS, GOOD_ANSWERS)
     sightings = accepted_entries(flatten_feeds(feeds)).select(
         "cve_id", F.col("fetched_at").alias("first_seen_at")
