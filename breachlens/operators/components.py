@@ -1,5 +1,6 @@
 """Connected components of a graph, and sparse links that stand in for all pairs of a group."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -69,15 +70,16 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     """
     merges = []
     while True:
-        merged = materialize(_merge_in_tasks(links, len(merges), links_per_chunk), "components")
+        merged = materialize(merge_in_tasks(links, len(merges), links_per_chunk), "components")
         merges.append(merged.where(F.col("root") == F.col("component")).drop("root"))
         links = merged.where(F.col("root") != F.col("component")).select(
-            F.col("component").alias("a"), F.col("root").alias("b")
+            F.col("root").alias("a"), F.col("component").alias("b")
         )
         remaining = links.count()
         if remaining == 0:
             break
-        links = links.distinct().repartitionByRange(-(-remaining // links_per_chunk), "a", "b")
+        tasks = math.ceil(remaining / links_per_chunk)
+        links = links.distinct().repartitionByRange(tasks, "b", "a")
     resolved = merges.pop()
     for earlier in reversed(merges):
         later = resolved.toDF("component", "_merged_into")
@@ -87,6 +89,21 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     return resolved
 
 
+def merge_in_tasks(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
+    """Each ``node`` with every ``root`` that a chunk gave it, and as ``component`` the first root.
+
+    Nodes rank by a hash that changes from pass to pass, so no order of ids can slow the merging.
+    """
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    node_type = links.schema["a"].dataType.simpleString()
+    # Sorted, so that a task that is run again cuts the same chunks and names the same roots.
+    ranked = links.select("a", "b").sortWithinPartitions("b", "a").withColumns(ranks)
+    roots = ranked.mapInArrow(_chunk_merger(links_per_chunk), f"node {node_type}, root {node_type}")
+    by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
+    distinct_roots = roots.repartition("node").distinct()
+    return distinct_roots.withColumn("component", F.first("root").over(by_rank))
+
+
 def _link_to_run_starts(placed: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
     # Sorting by a hash first is much quicker for keys that begin alike, such as URLs.
     in_order = Window.partitionBy("_hash", *group).orderBy("_at", "a")
@@ -100,21 +117,6 @@ def _link_to_run_starts(placed: DataFrame, group: Sequence[str], reach: int) ->
     )
 
 
-def _merge_in_tasks(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
-    """Each ``node`` with every ``root`` that a chunk gave it, and as ``component`` the first root.
-
-    Nodes rank by a hash that changes from pass to pass, so no order of ids can slow the merging.
-    """
-    node_type = links.schema["a"].dataType.simpleString()
-    ranked = links.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in ("a", "b")))
-    roots = ranked.toDF("a", "b", "a_rank", "b_rank").mapInArrow(
-        _chunk_merger(links_per_chunk), f"node {node_type}, root {node_type}"
-    )
-    by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
-    distinct_roots = roots.repartition("node").distinct()
-    return distinct_roots.withColumn("component", F.first("root").over(by_rank))
-
-
 def _chunk_merger(
     links_per_chunk: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from breachlens.operators.broadcasts import MAX_BROADCAST_ROWS, broadcast_if_small
-from breachlens.operators.components import connected_components, link_runs
+from breachlens.operators.components import connected_components, link_runs, merge_in_tasks
 from breachlens.operators.constraints import count_violations
 from breachlens.operators.merging import overlay, upsert_rows
 from breachlens.operators.ordering import sequence_in_blocks, sequence_within
@@ -183,6 +183,13 @@ def test_components_span_many_small_chunks(spark, as_if_large, shape):
     assert sorted(found.values()) == sorted(map(sorted, expected))
 
 
+def test_a_retried_task_merges_alike_whatever_order_its_links_arrive_in(spark):
+    dice = random.Random(9)
+    links = [(str(dice.randrange(30_000)), str(dice.randrange(30_000))) for _ in range(25_000)]
+    attempts = (frame(spark, LINKS, order).coalesce(1) for order in (links, links[::-1]))
+    assert_rows(*(merge_in_tasks(attempt, seed=0, links_per_chunk=100) for attempt in attempts))
+
+
 def test_runs_connect_what_all_pairs_within_reach_would(spark, as_if_large):
     dice = random.Random(6)
     values = [
