@@ -1,12 +1,11 @@
 """Listings and small files on any file system that Spark can reach: HDFS, object stores, local."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from breachlens.scratch import fresh_name
-
 _VERSIONS = "_versions"
 
 
@@ -37,6 +36,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def fresh_name(label: str) -> str:
+    """A file or folder name that no other run uses."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder in the parent. That folder alone is removed when the JVM ends."""
+    folder = f"{parent.rstrip('/')}/{fresh_name(label)}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
     """The number and content of the newest record published in a folder, or 0 and ``None``."""
     filesystem, pattern = _locate(spark, f"{folder}/{_VERSIONS}/*.json")

@@ -17,11 +17,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens.filesystem import fresh_name
 from breachlens.model.examples import take_census
 from breachlens.model.linear import LinearModel
 from breachlens.model.registry import load_record, save_record
 from breachlens.operators.splitting import SEED
-from breachlens.scratch import fresh_name
 
 TREES = 30
 MAX_DEPTH = 6

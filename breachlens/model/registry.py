@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from breachlens.sources.filesystem import latest_version, publish_version
+from breachlens.filesystem import latest_version, publish_version
 
 
 def save_record(spark: SparkSession, path: str, kind: str, content: dict[str, Any]) -> None:

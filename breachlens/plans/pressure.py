@@ -59,7 +59,11 @@ def first_listings(raw_catalog: DataFrame) -> DataFrame:
 
 def window_counts(catalog: DataFrame, as_of: date, windows: Windows = MART_WINDOWS) -> DataFrame:
     """Per month up to the as-of date's, the vulnerabilities last listed in each window."""
-    daily = latest_listings(catalog).groupBy("date_added").count()
+    # A listing before every window is outside them or not the latest, so it needn't be read.
+    lead_days = min([0, *(days.start for days in windows.values() if days)])
+    earliest = months_before(as_of, HISTORY_MONTHS) + timedelta(days=lead_days)
+    recent = catalog.where(F.col("date_added") >= earliest)
+    daily = latest_listings(recent).groupBy("date_added").count()
     return fill_months(sum_around_month_starts(daily, "date_added", "count", windows), as_of)
 
 

@@ -1,21 +1,19 @@
 """Intermediate results, kept where they outlive a lost executor."""
 
-import functools
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens.filesystem import fresh_name, make_temporary_folder
 
-def fresh_name(label: str) -> str:
-    """A file or folder name that no other run uses."""
-    return f"{label}-{uuid.uuid4().hex}"
+# The folder of this run under each shared folder that it has used.
+_run_folders: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder that ``spark.checkpoint.dir`` names.
+    """A new path in this run's own folder under ``spark.checkpoint.dir``; it ends with the run.
 
     Only a session that runs on one machine may leave the setting unset.
     """
@@ -24,8 +22,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = _own_temporary_folder().name
-    return f"{shared.rstrip('/')}/breachlens-{context.applicationId}/{fresh_name(label)}"
+        shared = f"file:{tempfile.gettempdir()}"
+    if shared not in _run_folders:
+        _run_folders[shared] = make_temporary_folder(spark, shared, "breachlens")
+    return f"{_run_folders[shared]}/{fresh_name(label)}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -46,9 +46,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@functools.cache
-def _own_temporary_folder() -> tempfile.TemporaryDirectory:
-    """A folder that this process makes for itself and removes when it ends."""
-    return tempfile.TemporaryDirectory(prefix="breachlens-", ignore_cleanup_errors=True)

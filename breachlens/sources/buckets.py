@@ -6,7 +6,7 @@ named after the folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.sources.filesystem import absolute
+from breachlens.filesystem import absolute
 from breachlens.tables import Table, ddl
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.sources.filesystem import is_file, require_input
+from breachlens.filesystem import is_file, require_input
 from breachlens.tables import Columns, ddl
 
 # One whole CSV export of the disclosure portal per row.

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from breachlens.filesystem import require_input
 from breachlens.operators.broadcasts import broadcast_if_small
-from breachlens.sources.filesystem import require_input
 from breachlens.sources.inputs import FILES_PER_BATCH, NVD_RESPONSES, stream_files
 from breachlens.tables import ddl
 

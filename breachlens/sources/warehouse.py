@@ -14,10 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens import filesystem
 from breachlens.operators.constraints import enforce_constraints
 from breachlens.operators.merging import latest_per_key
-from breachlens.scratch import fresh_name
-from breachlens.sources import buckets, filesystem
+from breachlens.sources import buckets
 from breachlens.tables import Columns, Table, ddl
 
 log = logging.getLogger(__name__)
@@ -122,7 +122,7 @@ class Warehouse:
         With a ``bucket_count`` the rows are bucketed by key. Upserts and reads then shuffle only
         the changed rows, however many there are, and never the table.
         """
-        version, name = self._existing_version(table), fresh_name("base")
+        version, name = self._existing_version(table), filesystem.fresh_name("base")
         rows = self._rows(table, version)
         if bucket_count is None:
             return self._replace(table, version, rows)
@@ -204,7 +204,7 @@ class Warehouse:
         return rows if len(names) == 1 else latest_per_key(rows, table.key, [_PATCH_NUMBER])
 
     def _write_checked(self, table: Table, rows: DataFrame, label: str) -> tuple[str, int]:
-        name = fresh_name(label)
+        name = filesystem.fresh_name(label)
         (path,) = self._paths(table, [name])
         rows.write.parquet(path)
         written = self.spark.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.sources import filesystem
+from breachlens import filesystem
 from breachlens.sources.dataset import DATASET_COLUMNS
 from breachlens.tables import Table
 

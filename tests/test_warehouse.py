@@ -3,14 +3,15 @@
 import itertools
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from breachlens import filesystem
 from breachlens.operators.constraints import ConstraintError
 from breachlens.operators.merging import matching
 from breachlens.scratch import scratch_folder
-from breachlens.sources import filesystem
 from breachlens.sources import warehouse as warehouse_module
 from breachlens.sources.warehouse import REMOVED, Warehouse
 from breachlens.tables import CORE_TABLES, STAGED_BREACHES, Table
@@ -126,3 +127,11 @@ def test_a_version_is_published_only_once(spark, tmp_path):
 
 def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "x")
