@@ -1 +1 @@
-"""Batch jobs that write files, tables and models. Any of them can be run again after a stop."""
+"""Batch jobs that write files, tables and models. After a stop, a job is simply run again."""

@@ -1,11 +1,12 @@
-"""Portal exports to unified breach CSV files. The output folder must not exist yet."""
+"""Portal exports to unified breach CSV files. Every run needs a new or empty output folder."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens.filesystem import list_names
 from breachlens.plans import portal
 from breachlens.scratch import cached, materialize
 from breachlens.session import concurrently
@@ -57,6 +58,7 @@ def convert_exports(
             return unusable.count()
 
     spark = exports.files.sparkSession
+    _require_unused(spark, output)
     rows, unusable_files = concurrently(spark, [write_breaches, write_unusable])
     if unusable_files:
         log.warning("%d exports lack a needed column; see %s/unusable", unusable_files, output)
@@ -67,11 +69,17 @@ def convert_archive(
     archive: DataFrame, output: str, source_url: str = portal.PORTAL_URL
 ) -> Conversion:
     """Write one very large export, already split into cells, to ``<output>/breaches``."""
+    _require_unused(archive.sparkSession, output)
     rows = materialize(portal.convert_archive(archive, source_url), "converted")
     write_csv(rows.select(*portal.CONVERTED_COLUMNS), f"{output}/breaches")
     return _reported(Conversion(rows, rows.count()), output)
 
 
+def _require_unused(spark: SparkSession, output: str) -> None:
+    if list_names(spark, output):
+        raise FileExistsError(f"The output folder is not empty: {output}")
+
+
 def _by_export(converted: DataFrame) -> DataFrame:
     # Opening many small files takes longer than filling them, so don't let tasks be merged.
     writers = int(converted.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,7 @@ CSV_DIALECT = {
 HUGE_TEXT_BYTES = 4 * 2**20
 
 # The numbers of cells per record that are tried in turn. The last is the most that Spark reads.
-_WIDTHS = (24, 256, 20_480)
+_WIDTHS = (24, 96, 384, 1_536, 20_480)
 _FILES_NAMED_IN_ERRORS = 5
 
 
@@ -87,8 +87,7 @@ class CsvFiles(CsvDocuments):
             self.files = materialize(
                 listed.join(_headers(self._records), "file_name", "left"), "csv-headers"
             )
-            upper_half = F.array_compact(F.slice("header", width // 2 + 1, width))
-            if self.files.where(F.size(upper_half) > 0).isEmpty():
+            if self.files.where(F.size("header") > width // 2).isEmpty():
                 break
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -127,16 +126,29 @@ def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
 
 
 def _read_cells(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
+    """Every record's ``cells`` up to the last one that isn't empty, and its place in its file."""
     cells = [f"cell_{index}" for index in range(width)]
     reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells)).options(**CSV_DIALECT)
-    rows = reader.csv(path, header=False, multiLine=multi_line, recursiveFileLookup=True)
+    if multi_line:
+        # Left to itself, the reader takes a file's first line ending for its only one.
+        reader = reader.options(multiLine=True, lineSep="\n")
     # A split holds fewer records than bytes, so its offset keeps it behind the one before.
     index_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return rows.select(
+    backwards = cells[::-1]
+    is_filled = ", ".join(f"{cell} IS NOT NULL" for cell in backwards)
+    last_from_end = F.expr(f"array_position(array({is_filled}), true)")
+    records = reader.csv(path, header=False, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.col("_metadata.file_block_start") + index_in_task).alias("record_no"),
-        F.array(*cells).alias("cells"),
+        F.expr(f"array({', '.join(cells)})").alias("padded"),
+        F.expr(f"coalesce({', '.join(backwards)})").alias("last"),
+        F.pmod(-last_from_end, width).cast("int").alias("before_last"),
     )
+    # A CRLF ending leaves its CR on the last cell, which is all there is to an empty line.
+    last = F.when(F.col("last").endswith("\r"), F.expr("left(last, length(last) - 1)"))
+    trimmed = F.array_append(F.slice("padded", 1, "before_last"), last.otherwise(F.col("last")))
+    is_empty_line = F.col("last").eqNullSafe("\r") & (F.col("before_last") == 0)
+    return records.where(~is_empty_line).select("file_name", "record_no", trimmed.alias("cells"))
 
 
 def _headers(records: DataFrame) -> DataFrame:

@@ -107,6 +107,21 @@ def test_load_columns_are_bound_by_name_in_each_file(spark, tmp_path):
     assert [row[2:] for row in in_order] == expected
 
 
+@pytest.mark.parametrize("first_ending", ["\n", "\r\n"])
+def test_line_endings_may_change_within_a_wide_file(spark, tmp_path, first_ending):
+    lines = ["event_date,records_affected,event_id" + first_ending, ",,a\r\n\r\n", ",,b\n\n"]
+    lines += [',,"c\r\nd"\r\n', ",,e"]
+    path = land(tmp_path / "in", {"wide.csv": "".join("x," * 40 + line for line in lines)})
+    ids = breach_loads_from(CsvFiles(spark, path)).select("event_id")
+    assert_rows(ids, [("a",), ("b",), ("c\r\nd",), ("e",)])
+
+
+def test_conversion_refuses_a_folder_that_is_in_use(spark, small, tmp_path):
+    (tmp_path / "earlier.csv").write_text("x")
+    with pytest.raises(FileExistsError):
+        convert_archive(Dataset(spark, small).read("portal_archive"), str(tmp_path))
+
+
 def test_a_load_without_a_required_column_is_refused(spark, tmp_path):
     path = land(tmp_path / "in", {"short.csv": "event_id,event_date\na,2024-01-05\n"})
     with pytest.raises(ValueError, match="short.csv lacks records_affected"):
