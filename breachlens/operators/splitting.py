@@ -1,7 +1,7 @@
 """Exact, repeatable splits that keep the class proportions and don't depend on row order.
 
-Each class is ordered by a seeded MD5 digest of the row's id. The digest's leading digits cut that
-order into even blocks, so no class is ever sorted as a whole.
+Each class is ordered by a seeded MD5 digest of the row's id. A digest tells roughly where its row
+stands in that order, so no class is ever sorted as a whole.
 """
 
 import math
@@ -16,7 +16,12 @@ from breachlens.operators.ordering import sequence_in_blocks
 
 TEST_SHARE = 0.25
 SEED = 42
+# The last test row is first looked for within six standard deviations of where it is expected.
+BAND_REACH = 3.0
 
+# Enough for the band to take in every row of any class.
+_WIDENINGS = 12
+_AFTER_ALL_DIGESTS = "g"
 _FOLD_BLOCK_DIGITS = 4
 
 
@@ -30,14 +35,12 @@ def stratified_split(
     """
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    sizes = rows.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    quotas = holdout_quotas(dict(enumerate(sizes)), test_share)
+    counts = (F.count_if(F.col("label") == label) for label in (0, 1))
+    sizes = dict(enumerate(rows.agg(*counts).first()))
     place = _place(id_column, seed)
-    # About as many blocks as rows per block, so that both stay small.
-    digits = max(1, round(math.log(sum(sizes) + 1, 16) / 2))
     places = rows.select("label", computed_once(place).alias("place"))
-    last_places = _nth_places(places, quotas, digits)
-    is_test = place <= _by_label(last_places, "string")
+    last_places = _last_test_places(places, sizes, holdout_quotas(sizes, test_share))
+    is_test = place <= _by_label(last_places)
     return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
 
@@ -68,25 +71,42 @@ def _place(id_column: str, seed: int) -> Column:
     return F.concat(F.md5(F.concat(F.lit(f"{seed}:"), id_column)), id_column)
 
 
-def _nth_places(places: DataFrame, quotas: Mapping[int, int], digits: int) -> dict[int, str]:
-    """The place of the last test row of each class that has one."""
-    blocked = places.withColumn("block", F.substring("place", 1, digits))
-    rows_before = F.sum("count").over(Window.partitionBy("label").orderBy("block")) - F.col("count")
-    # One row per class at most.
-    last_blocks = (
-        blocked.groupBy("label", "block")
-        .count()
-        .withColumn("wanted", _by_label(quotas, "bigint") - rows_before)
-        .where(F.col("wanted").between(1, F.col("count")))
-    )
-    found = (
-        blocked.join(F.broadcast(last_blocks), ["label", "block"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("place")))
-        .where(F.col("rank") == F.col("wanted"))
-    )
-    return dict(found.select("label", "place").collect())
-
-
-def _by_label(values: Mapping[int, object], data_type: str) -> Column:
-    negative, positive = (F.lit(values.get(label)).cast(data_type) for label in (0, 1))
+def _last_test_places(
+    places: DataFrame, sizes: Mapping[int, int], quotas: Mapping[int, int]
+) -> dict[int, str]:
+    """The place of the last test row of each class that has one.
+
+    Digests are spread evenly, so among n rows that place is known to within about the root of n.
+    Only the rows in this band are sorted, and those before it are counted. Should the place lie
+    outside after all, the band is widened.
+    """
+    wanted = {label: quota for label, quota in quotas.items() if quota > 0}
+    place = F.col("place")
+    rows_so_far = F.sum("count").over(Window.partitionBy("label").orderBy("place"))
+    for reach in (BAND_REACH * 8**widening for widening in range(_WIDENINGS)):
+        start, end = (_band_edge(sizes, wanted, side * reach) for side in (-1, 1))
+        last_rows = (
+            places.where(place < end)
+            .groupBy("label", F.when(place >= start, place).alias("place"))
+            .count()
+            .withColumn("surplus", rows_so_far - _by_label(wanted))
+            .where(place.isNotNull() & F.col("surplus").between(0, F.col("count") - 1))
+        )
+        found = dict(last_rows.select("label", "place").collect())
+        if len(found) == len(wanted):
+            return found
+    raise ValueError("Rows without an id cannot be split")
+
+
+def _band_edge(sizes: Mapping[int, int], quotas: Mapping[int, int], reach: float) -> Column:
+    """The digest that is expected ``reach`` times the root of the class size past the quota."""
+    edges = {}
+    for label, quota in quotas.items():
+        share = max(0.0, quota / sizes[label] + reach / math.sqrt(sizes[label]))
+        edges[label] = f"{int(share * 16**12):012x}" if share < 1 else _AFTER_ALL_DIGESTS
+    return _by_label(edges)
+
+
+def _by_label(values: Mapping[int, object]) -> Column:
+    negative, positive = (F.lit(values.get(label)) for label in (0, 1))
     return F.when(F.col("label") == 0, negative).when(F.col("label") == 1, positive)

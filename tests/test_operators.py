@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from breachlens.operators import splitting
 from breachlens.operators.broadcasts import MAX_BROADCAST_ROWS, broadcast_if_small
 from breachlens.operators.components import connected_components, link_runs, merge_in_tasks
 from breachlens.operators.constraints import count_violations
@@ -138,8 +139,12 @@ def test_a_tied_place_goes_to_the_lower_label():
     assert holdout_quotas({0: 12, 1: 4}, 0.25) == {0: 3, 1: 1}
 
 
+@pytest.mark.parametrize("reach", [splitting.BAND_REACH, 0.001])
 @pytest.mark.parametrize(("size", "share", "seed"), [(1, 0.25, 42), (5, 0.9, 1), (900, 0.1, 7)])
-def test_split_and_folds_follow_the_seeded_digest(spark, as_if_large, size, share, seed):
+def test_split_and_folds_follow_the_seeded_digest(
+    spark, as_if_large, monkeypatch, reach, size, share, seed
+):
+    monkeypatch.setattr(splitting, "BAND_REACH", reach)
     values = [(f"é{number}", int(number % 7 == 3)) for number in range(size)]
     quotas = holdout_quotas(Counter(label for _, label in values), share)
     seen, expected = Counter(), []
