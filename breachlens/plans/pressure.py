@@ -97,7 +97,9 @@ def monthly_pressure(
 
 def with_pressure(breaches: DataFrame, pressure: DataFrame) -> DataFrame:
     """Add the ``monthly_pressure`` of each breach's month; counts of 0 outside its months."""
-    joined = with_month(breaches).join(broadcast_if_small(pressure), "period_start", "left")
+    # Knowing that months are unique, Spark skips the join wherever no pressure column is used.
+    months = broadcast_if_small(pressure).dropDuplicates(["period_start"])
+    joined = with_month(breaches).join(months, "period_start", "left")
     return joined.fillna(0, list(MART_WINDOWS))
 
 

@@ -36,8 +36,9 @@ def maintain_pressure(
 ) -> StreamingQuery:
     """Keep the raw catalog current, and move the monthly counts by what each batch lists.
 
-    The counts are rebuilt at the start. So they agree with the catalog after any stop, and a batch
-    that is delivered again moves them only if the catalog doesn't hold it yet.
+    The counts are rebuilt at the start, for the months up to the as-of date. So they agree with the
+    catalog after any stop, and a batch that is delivered again moves them only if the catalog
+    doesn't hold it yet.
     """
     warehouse.create(RAW_CATALOG)
     warehouse.replace(LIVE_PRESSURE, window_counts(warehouse.read(RAW_CATALOG), as_of))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from breachlens.queries.defaults import AS_OF
 from breachlens.queries.index import QUERIES
+from breachlens.queries.views import Views
 from tests.support import plan_of
 
 
@@ -38,6 +40,16 @@ def test_breaches_are_not_shuffled(plan, name):
     assert "Exchange" not in plan(name).replace("BroadcastExchange", "")
 
 
+def test_pressure_is_broadcast_and_joined_only_where_it_is_used(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        training_set = Views(spark, small).training_set(AS_OF)
+        assert "BroadcastHashJoin" in plan_of(training_set)
+        assert "Join" not in plan_of(training_set.select("event_id", "target_high_impact"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_report_without_medians_spares_their_pass(plan):
     assert "FileScan" not in plan("ransomware_trend")
 
