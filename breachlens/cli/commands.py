@@ -173,7 +173,8 @@ def compact(run: Invocation) -> None:
     """Rewrite a table as one folder, and print the folders that it no longer uses."""
     table = TABLES[run.options.table]
     run.warehouse.compact(table, run.options.buckets)
-    print(*run.warehouse.unused_folders(table), sep="\n")
+    for folder in run.warehouse.unused_folders(table):
+        print(folder)
 
 
 def query(run: Invocation) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from breachlens.functions.csv_text import csv_cells, csv_records, first_csv_record
 from breachlens.functions.evaluation import computed_once
 from breachlens.operators.broadcasts import broadcast_if_small
+from breachlens.operators.skew import Salting
 from breachlens.scratch import materialize
 from breachlens.sources.inputs import BREACH_CELLS, REQUIRED_BREACH_CELLS
 from breachlens.sources.landed_files import list_files
@@ -91,9 +92,9 @@ class CsvFiles(CsvDocuments):
                 break
 
     def records(self, files: DataFrame) -> DataFrame:
-        counted = self._records.join(files, "file_name").withColumn(
-            "record_no", F.col("record_no") - F.col("header_no")
-        )
+        salting = Salting.measure(self._records, ["file_name"])
+        joined = salting.join(self._records, files, spread_by="record_no")
+        counted = joined.withColumn("record_no", F.col("record_no") - F.col("header_no"))
         return counted.where(F.col("record_no") > 0)
 
 

@@ -80,6 +80,14 @@ def test_from_tables_to_a_model(run, spark, small, tmp_path):
     assert "only showing" in run("show", *store, "live.breach_scores", "--show", 1)
 
 
+def test_a_refresh_copes_with_landing_folders_that_are_empty(run, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sources = [f"--{kind}={landing}" for kind in ("exports", "loads", "feeds", "responses")]
+    printed = run("refresh", "--warehouse", tmp_path / "warehouse", *sources)
+    assert "|raw.breach_events|0|" in printed.replace(" ", "")
+
+
 def test_any_query_runs_on_a_folder(run, small):
     assert "2020-06-01" in run("query", "kev_window_counts", small, "--as-of", "2023-06-30")
 

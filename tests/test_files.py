@@ -46,7 +46,7 @@ def test_exports_convert_alike_from_files_and_from_the_table(spark, request, dat
     )
 
 
-def test_a_file_that_is_split_between_tasks_keeps_its_record_order(spark, tmp_path):
+def test_a_file_that_is_split_between_tasks_keeps_its_record_order(spark, as_if_large, tmp_path):
     records = "".join(f"Alder,1/5/2024,Theft,{number}\n" for number in range(1, 3001))
     header = "Covered Entity,Date,Breach Type,Affected\n"
     path = land(tmp_path / "in", {"big.csv": header + records})
