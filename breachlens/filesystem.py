@@ -50,6 +50,34 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free, or raise ``FileExistsError``."""
+    filesystem, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise FileExistsError(f"Another writer made {new_path} first")
+
+
 def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
     """The number and content of the newest record published in a folder, or 0 and ``None``."""
     filesystem, pattern = _locate(spark, f"{folder}/{_VERSIONS}/*.json")
@@ -58,28 +86,14 @@ def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any
         return 0, None
     newest = by_name[len(by_name) - 1].getPath()
     number = int(newest.getName().removesuffix(".json"))
-    stream = filesystem.open(newest)
-    try:
-        return number, json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return number, json.loads(read_bytes(spark, newest.toString()))
 
 
 def publish_version(spark: SparkSession, folder: str, number: int, record: dict[str, Any]) -> None:
     """Make a record appear whole or not at all, by writing it aside and renaming it."""
-    filesystem, target = _locate(spark, _version_path(folder, number))
-    _, draft = _locate(spark, f"{folder}/{_VERSIONS}/{fresh_name('draft')}")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(json.dumps(record, indent=1).encode())
-    finally:
-        stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(f"Another writer published version {number} of {folder} first")
-
-
-def _version_path(folder: str, number: int) -> str:
-    return f"{folder}/{_VERSIONS}/{number:08d}.json"
+    draft = f"{folder}/{_VERSIONS}/{fresh_name('draft')}"
+    write_bytes(spark, draft, json.dumps(record, indent=1).encode())
+    rename(spark, draft, f"{folder}/{_VERSIONS}/{number:08d}.json")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -1,6 +1,5 @@
 """Intermediate results, kept where they outlive a lost executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,16 +12,8 @@ _run_folders: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in this run's own folder under ``spark.checkpoint.dir``; it ends with the run.
-
-    Only a session that runs on one machine may leave the setting unset.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
+    """A new path in this run's own folder under ``spark.checkpoint.dir``; it ends with the run."""
+    shared = _shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = make_temporary_folder(spark, shared, "breachlens")
     return f"{_run_folders[shared]}/{fresh_name(label)}"
@@ -46,3 +37,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder or, if none is set, the SQL warehouse, provided executors share it."""
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
