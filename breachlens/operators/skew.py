@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are counted in so many hash buckets, which bounds both the shuffle and the result.
-BUCKETS = 16_384
-# All crowded buckets together are cut into about so many parts at most.
-MAX_PARTS = 2_048
+from breachlens.operators import broadcasts
+
+# Keys are counted in hash buckets, which bounds the shuffle. An ordinary bucket is far from crowded.
+MIN_BUCKETS = 16_384
+BUCKETS_PER_TASK = 16
 # Fewer rows than this overload no task.
 MIN_PART_ROWS = 5_000
 
@@ -22,24 +23,28 @@ class Salting:
 
     Attributes:
         key: The key columns.
+        buckets: The number of hash buckets.
         crowded: The number of parts for each hash bucket that needs more than one.
     """
 
     key: Sequence[str]
+    buckets: int
     crowded: dict[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> "Salting":
-        """Count the rows now. A bucket is crowded if it holds over half of a task's fair share."""
-        counts = rows.groupBy(_bucket(key).alias("bucket")).count().toArrow().to_pydict()
+        """Count the rows now. A part is at most half of a task's fair share, on any cluster."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        part_rows = max(MIN_PART_ROWS, sum(counts["count"]) / min(2 * tasks, MAX_PARTS))
-        sizes = zip(counts["bucket"], counts["count"])
-        return cls(key, {bucket: math.ceil(n / part_rows) for bucket, n in sizes if n > part_rows})
+        buckets = max(MIN_BUCKETS, BUCKETS_PER_TASK * tasks)
+        counts = rows.select(_bucket(key, buckets).alias("bucket")).rollup("bucket").count()
+        sizes = dict(counts.where(F.col("count") > MIN_PART_ROWS).collect())
+        part_rows = max(MIN_PART_ROWS, sizes.pop(None, 0) / (2 * tasks))
+        parts = {bucket: math.ceil(n / part_rows) for bucket, n in sizes.items() if n > part_rows}
+        return cls(key, buckets, parts)
 
     def is_crowded(self) -> Column:
         """Whether a row's key is cut into parts."""
-        return _bucket(self.key).isin(list(self.crowded))
+        return _bucket(self.key, self.buckets).isin(list(self.crowded))
 
     def salt(self, spread_by: str) -> Column:
         """A row's part, from a column that varies within a key. It is the same on a retry."""
@@ -52,16 +57,41 @@ class Salting:
     def join(
         self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"
     ) -> DataFrame:
-        """An inner or left join of the measured rows to a table with unique keys."""
-        copies = lookup.withColumn("_salt", self.every_salt())
-        salted = rows.withColumn("_salt", self.salt(spread_by))
-        return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
+        """An inner, left, semi or anti join of the measured rows to a table with unique keys."""
+        if not self.crowded:
+            return rows.join(lookup, list(self.key), how)
+        salt = unused_name(rows, "_salt")
+        copies = lookup.withColumn(salt, self.every_salt())
+        salted = rows.withColumn(salt, self.salt(spread_by))
+        return salted.join(copies, [*self.key, salt], how).drop(salt)
 
     def _parts(self) -> Column:
         by_bucket = F.from_json(F.lit(json.dumps(self.crowded)), "map<string, int>")
-        parts = F.try_element_at(by_bucket.cast("map<bigint, int>"), _bucket(self.key))
+        bucket = _bucket(self.key, self.buckets)
+        parts = F.try_element_at(by_bucket.cast("map<bigint, int>"), bucket)
         return F.when(self.is_crowded(), parts).otherwise(1)
 
 
-def _bucket(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS))
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a written table that has unique keys and a few columns of fixed width.
+
+    The table is counted. A short one is broadcast, so that the rows aren't shuffled; with a long
+    one, the rows' frequent keys are salted.
+    """
+    if table.count() <= broadcasts.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return Salting.measure(rows, [key]).join(rows, table, spread_by, how)
+
+
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a helper column that clashes with none of the rows' own."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
