@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens.operators.skew import look_up, unused_name
+from breachlens.scratch import materialize
+
 DOCUMENT_KEY_TYPE = "struct<id_hash: bigint, text_hash: bigint>"
 
 
@@ -27,3 +30,19 @@ def document_key() -> Column:
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, which is never null."""
     return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+
+
+def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose key is not in the list's column ``document``."""
+    return _filter_by_key(documents, listed, "anti")
+
+
+def among(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose key is in the list's column ``document``."""
+    return _filter_by_key(documents, listed, "semi")
+
+
+def _filter_by_key(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    key = unused_name(documents, "document")
+    keys = materialize(listed.select(F.col("document").alias(key)).distinct(), "document-keys")
+    return look_up(documents.withColumn(key, document_key()), keys, key, key, how).drop(key)
