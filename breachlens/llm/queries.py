@@ -3,12 +3,18 @@
 import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.llm import packing, token_files, warc
+from breachlens.llm import near_duplicates, packing, token_files, warc
 from breachlens.llm.corpus import read_table
+from breachlens.llm.decontamination import contamination
+from breachlens.llm.pii import find_personal_data
+from breachlens.llm.pii_labelers import BASE_KINDS
 from breachlens.llm.token_counts import count_tokens
+from breachlens.llm.toxicity import toxicity, train_toxicity_model
+from breachlens.llm.toxicity_model import ToxicityModel
+from breachlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from breachlens.llm.vocabulary import Vocabulary, load_vocabulary
 from breachlens.scratch import scratch_folder
 
@@ -17,6 +23,13 @@ CONTEXT_TOKENS = 2048
 # The ids that end a document in token files and in packed sequences.
 STREAM_END_ID = 2
 SEQUENCE_END_ID = 1
+TOXIC_FROM = 0.7
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,6 +55,57 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer: str | None = None)
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was kept from the model."""
+    score = toxicity(spark, toxicity_model(spark, sf_dir))
+    scored = read_table(spark, sf_dir, "documents").select(
+        "doc_id", _held_out().alias("held_out"), score.alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model of the folder's labels, a third of which are held out for testing it."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    return train_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it holds half of a benchmark item or more, and of which."""
+    documents = read_table(spark, sf_dir, "documents")
+    return contamination(documents, read_table(spark, sf_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base kinds."""
+    found = find_personal_data(read_table(spark, sf_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.is_base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.classify(read_table(spark, sf_dir, "documents")).drop("document")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by a rule, or else by its likeness to the ruled ones."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES).drop("url")
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as training sequences whose lengths are powers of two."""
     return sequence_plan(read_table(spark, sf_dir, "documents"), tokenizer)
@@ -56,5 +120,10 @@ def sequence_plan(documents: DataFrame, tokenizer: str | None = None) -> DataFra
     return plan.select(*plan.drop("bucket").columns, offset, "bucket")
 
 
+def _held_out() -> Column:
+    """Whether a document is in the test third. One without an id isn't, and has no label anyway."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _vocabulary(path: str | None) -> Vocabulary:
     return load_vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
