@@ -41,7 +41,9 @@ class Tiling:
     block_bytes: int = 16 * 2**20
 
 
-def find_matches(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def find_matches(
+    documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
+) -> DataFrame:
     """A row for each document and each item of ``item_id`` and ``text`` that it covers enough.
 
     It has ``doc_id``, the ``document`` key, ``item_id``, ``coverage`` and the ``tiles``, which are
@@ -53,7 +55,9 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     return reduce(DataFrame.union, [_match_block(texts, items, tiling) for items in blocks])
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def contamination(
+    documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
+) -> DataFrame:
     """For every row, ``doc_id``, whether it is ``contaminated``, and by how many items.
 
     ``item_id`` and ``coverage`` are those of the best covered item, the smallest id among equals;

@@ -26,7 +26,7 @@ from breachlens.operators.components import connected_components
 from breachlens.operators.skew import Salting, look_up, unused_name
 from breachlens.scratch import materialize
 
-# A tile holds about so many words of probing nodes, and as many of the nodes they are compared with.
+# A tile holds about so many words of probing nodes, and as many of the nodes that they probe.
 TILE_WORDS = 100_000
 
 
@@ -69,7 +69,8 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHa
 
     Of rows that are equal in id and text, any one stays.
     """
-    grouped = classify(documents, method).where("class_size > 1").groupBy("document", "keep").count()
+    copies = classify(documents, method).where("class_size > 1")
+    grouped = copies.groupBy("document", "keep").count()
     surplus = materialize(grouped.where(~F.col("keep") | (F.col("count") > 1)), "duplicates")
     key = unused_name(documents, "document")
     repeated = among(documents, surplus.where("keep")).withColumn(key, document_key())
@@ -96,7 +97,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """
     entries = nodes.select("node", F.explode("keys").alias("bucket"))
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = materialize(Salting.measure(entries, ["bucket"]).join(entries, sizes, "node"), "members")
+    members = Salting.measure(entries, ["bucket"]).join(entries, sizes, "node")
+    members = materialize(members, "members")
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     pivots = (
         members.join(centrality, "node")
@@ -118,7 +120,8 @@ def _words_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = materialize(nodes.select("leader.document", "node"), "candidates")
     texts = texts_of(documents).select(document_key().alias("document"), "text")
     texts = look_up(texts, wanted, "document", "document").drop("document").dropDuplicates(["node"])
-    return materialize(map_slices(texts, hash_words, "node long, length long, words binary"), "words")
+    words = map_slices(texts, hash_words, "node long, length long, words binary")
+    return materialize(words, "words")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -156,8 +159,8 @@ def _without_isolated(seats: DataFrame, words: DataFrame, method: OrderMinHash)
 
     seated = words.join(seats.select("node", "component").distinct(), "node")
     shingles = map_slices(seated, cut, "node long, component long, shingles array<long>", "words")
-    shingles = materialize(shingles, "shingles").select(
-        "node", "component", F.size("shingles").alias("total"), F.explode("shingles").alias("shingle")
+    shingles = materialize(shingles, "shingles").selectExpr(
+        "node", "component", "size(shingles) AS total", "explode(shingles) AS shingle"
     )
     crossing = (F.min("component") != F.max("component")).alias("crossing")
     shared = shingles.groupBy("shingle").agg(crossing).where("crossing").select("shingle")
@@ -175,9 +178,8 @@ def _links(seats: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFram
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("node", "ascending"), ("probes", "ascending")])
-        pairs = method.join_components(
-            _shingles(tile["words"], method), tile["component"].to_numpy(), tile["probes"].to_numpy()
-        )
+        components, probes = tile["component"].to_numpy(), tile["probes"].to_numpy()
+        pairs = method.join_components(_shingles(tile["words"], method), components, probes)
         a, b = tile["node"].to_numpy()[np.array(list(pairs), np.int64).reshape(-1, 2).T]
         return pa.table({"a": a, "b": b})
 
@@ -191,7 +193,8 @@ def _links(seats: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFram
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
     seats = materialize(seats.join(words.drop("words"), "node"), "seats")
-    hosts = seats.groupBy("host").agg(parts("probes").alias("rows"), parts("probed").alias("columns"))
+    grid = parts("probes").alias("rows"), parts("probed").alias("columns")
+    hosts = seats.groupBy("host").agg(*grid)
     seats = Salting.measure(seats, ["host"]).join(seats, hosts.dropna(), "node")
     probing = seats.where("probes").withColumns({"row": own("rows"), "column": every("columns")})
     probed = seats.where("probed").withColumns(

@@ -38,7 +38,9 @@ _CARD_PREFIXES = "34 37 4 51 52 53 54 55 6011 65"
 _IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT RO SE"
 
 # Words that announce a number or name which is not about a person.
-_IMPERSONAL_CUES = "build chapter invoice isbn licensed order part release serial sku ticket version"
+_IMPERSONAL_CUES = """
+    build chapter invoice isbn licensed order part release serial sku ticket version
+"""
 _TITLES = "Dear Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 
 
@@ -138,7 +140,10 @@ KINDS = (
     Kind(
         "email",
         needs="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+            r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+        ),
         cues=_MAIL_CUES,
         check=F.isnotnull,
         form=r"\A[A-Za-z][^@]{0,63}@",
@@ -214,7 +219,9 @@ KINDS = (
     Kind(
         "spelled_email",
         needs=r"[\[(]at[\])]",
-        pattern=r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
+        pattern=(
+            r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
+        ),
         cues=_MAIL_CUES,
         listed=rf"\W{_one_of(_MAIL_DOMAINS)}\z",
         excluded=rf"\A{_one_of(_ROLE_MAILBOXES)}\W",
@@ -222,7 +229,10 @@ KINDS = (
     Kind(
         "name",
         needs=" ",
-        pattern=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_one_of(_TITLES)} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)++",
+        pattern=(
+            rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_one_of(_TITLES)} )"
+            r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++"
+        ),
         cues=f"{_TITLES} author customer name named patient signed",
         lookalike=r"\A(?:\S++ ){4}|(?<!\S)(\S++) \1(?!\S)",
         listed=rf"(?<!\S){_one_of(_GIVEN_NAMES)} ",

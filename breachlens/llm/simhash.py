@@ -15,11 +15,11 @@ from breachlens.operators.skew import Salting, look_up
 from breachlens.scratch import materialize
 
 BITS = 64
-# A term weighs as much as it has bytes, because long words are rare; but a blob mustn't outvote all.
+# A term weighs as much as it has bytes, since long words are rare; but no blob may outvote all.
 MAX_TERM_WEIGHT = 32
 # A bucket with more distinct fingerprints than this is split by further blocks.
 MAX_BUCKET = 1024
-# A table's key is so many blocks. With a radius of 3 that makes 20 tables, with keys of 30 to 33 bits.
+# A table's key is so many blocks. A radius of 3 then makes 20 tables, with keys of about 32 bits.
 _KEY_BLOCKS = 3
 _HALF = BITS // 2
 
@@ -40,9 +40,8 @@ def fingerprints(texts: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFram
     following = F.slice("word", 2, F.size("word")).alias("next_word")
     terms = split.select(*own, "text_hash", F.inline_outer(F.arrays_zip("word", following)))
     term_bytes = sum(F.coalesce(F.octet_length(word), F.lit(0)) for word in ("word", "next_word"))
-    votes = terms.withColumns(
-        {"term": F.xxhash64("word", "next_word"), "weight": F.least(term_bytes, F.lit(MAX_TERM_WEIGHT))}
-    )
+    weight = F.least(term_bytes, F.lit(MAX_TERM_WEIGHT))
+    votes = terms.withColumns({"term": F.xxhash64("word", "next_word"), "weight": weight})
     # Each sum counts for two bits, one in each of its halves.
     sums = [
         F.expr(f"sum((shiftright(term, {bit}) & {2**_HALF + 1}) * weight) AS for_{bit}")
@@ -50,7 +49,7 @@ def fingerprints(texts: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFram
     ]
     tally = votes.groupBy(*own, "text_hash").agg(F.sum("weight").alias("total"), *sums)
     bits = [
-        f"shiftleft(bigint(2 * (shiftright(for_{bit}, {half}) & {2**_HALF - 1}) > total), {half + bit})"
+        f"(bigint(2 * ((for_{bit} >> {half}) & {2**_HALF - 1}) > total) << {half + bit})"
         for half in (0, _HALF)
         for bit in range(_HALF)
     ]
@@ -68,7 +67,7 @@ def likeness(a: str, b: str) -> Column:
 
 
 def near_pairs(rows: DataFrame, radius: int = 3) -> DataFrame:
-    """All pairs ``a < b`` of distinct values of ``fingerprint`` within the radius, and ``distance``.
+    """The pairs ``a < b`` of distinct values of ``fingerprint`` with a ``distance`` in the radius.
 
     The bits are cut into blocks. Such a pair differs in at most ``radius`` blocks, so it meets in
     a table whose key is made of other blocks. Masking the key's blocks stands for permuting them
@@ -99,7 +98,8 @@ def with_near_count(rows: DataFrame, spread_by: str, radius: int = 3) -> DataFra
     """
     sizes = materialize(rows.groupBy("fingerprint").count(), "fingerprint-sizes")
     ends = [F.struct(F.col(x).alias("own"), F.col(y).alias("fingerprint")) for x, y in ("ab", "ba")]
-    neighbours = near_pairs(sizes, radius).select(F.inline(F.array(*ends))).join(sizes, "fingerprint")
+    both_ways = near_pairs(sizes, radius).select(F.inline(F.array(*ends)))
+    neighbours = both_ways.join(sizes, "fingerprint")
     counts = sizes.union(neighbours.select("own", "count")).groupBy("fingerprint")
     counts = counts.agg((F.sum("count") - 1).alias("n_near"))
     rows = rows.drop("n_near")
@@ -108,7 +108,7 @@ def with_near_count(rows: DataFrame, spread_by: str, radius: int = 3) -> DataFra
 
 
 def _in_small_buckets(entries: DataFrame, radius: int) -> DataFrame:
-    """``bucket`` and ``fingerprint`` of the entries, with crowded buckets split until none is left."""
+    """``bucket`` and ``fingerprint`` of the entries, once no bucket is crowded any more."""
     key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
     settled = []
     while True:

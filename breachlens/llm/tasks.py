@@ -34,7 +34,11 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of the rows into the columns of the schema."""
-    return map_tasks(rows, lambda batches: map(work, slices(batches, sized_by, slice_bytes)), schema)
+
+    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(work, slices(batches, sized_by, slice_bytes))
+
+    return map_tasks(rows, each_slice, schema)
 
 
 def map_tasks(

@@ -1,4 +1,4 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), and the seeds that lead to it.
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), and its seeds.
 
 A tile is a run of words that an item and a document share. Tiles are laid longest first and never
 overlap on either side. Their order doesn't matter, so a passage with its sentences swapped is
@@ -73,7 +73,7 @@ class SeedIndex:
         return items[covered + self._credit[items] >= self._needed[items]]
 
     def _covered(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The items with a seed at these ascending positions, and their words within those seeds."""
+        """The items with a seed at these ascending positions, and their words in those seeds."""
         fresh = np.minimum(np.diff(positions, prepend=-self._shortest), self._shortest)
         items, firsts = np.unique(self._item_of_word[positions], return_index=True)
         return items, np.add.reduceat(fresh, firsts)
@@ -92,7 +92,8 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, shortest: int) -> list[
         heapq.heapify(queue)
         while queue:
             _, match = heapq.heappop(queue)
-            item_free, doc_free = (side.free[at : at + match.words] for side, at in zip(sides, match))
+            item_free = sides[0].free[match.item_start :][: match.words]
+            doc_free = sides[1].free[match.doc_start :][: match.words]
             free = item_free & doc_free
             if free.all():
                 item_free[:] = doc_free[:] = False

@@ -1,8 +1,8 @@
 """A corpus as one stream of token ids in Simple-8b files.
 
 The files, in the order of their part numbers, hold the documents by ascending id. A file is a
-series of segments of whole documents, each followed by a sync marker. So Spark's text writer commits
-the files on any file system, and its text reader splits them at any size. A segment is, in
+series of segments of whole documents, each followed by a sync marker. So Spark's text writer
+commits the files on any file system, and its text reader splits them at any size. A segment is, in
 little-endian numbers:
 
 - a header: the format's name, the part number, the ids before it in its file, the CRC-32 of the

@@ -136,10 +136,8 @@ class ToxicityModel:
         # The best threshold, and then the one that adds most to it, such as for inflected words.
         chosen: list[int] = []
         for _ in range(2):
-            fits = [
-                fit_logistic(_evidence(windows, counts[:, [*chosen, one]]), toxic, weights, _PENALTY)
-                for one in range(len(_THRESHOLDS))
-            ]
+            trials = (counts[:, [*chosen, one]] for one in range(len(_THRESHOLDS)))
+            fits = [fit_logistic(_evidence(windows, n), toxic, weights, _PENALTY) for n in trials]
             chosen.append(int(np.argmin([fit.loss for fit in fits])))
         thresholds = [_THRESHOLDS[one] for one in chosen]
         return cls(train(folds >= 0), thresholds, fits[chosen[-1]].coefficients)
@@ -152,7 +150,7 @@ class ToxicityModel:
 
 
 def _without_copies(examples: Sequence[Example]) -> tuple[Windows, np.ndarray, np.ndarray]:
-    """The windows, labels and weights of the examples that share no sketch value with an earlier one.
+    """The windows, labels and weights of the examples that share no MinHash with an earlier one.
 
     Copies would make their rare words look typical, and would leak from one fold into another.
     """
@@ -214,4 +212,5 @@ def _evidence(windows: Windows, counts: np.ndarray) -> np.ndarray:
     """Whether a text has suspicious windows, how many, and how densely."""
     lengths = np.fromiter(map(len, windows.series), float, len(counts))
     per_thousand = 1000 * counts / np.maximum(lengths, 1)[:, None]
-    return np.hstack([np.ones((len(counts), 1)), counts > 0, np.log1p(counts), np.log1p(per_thousand)])
+    intercept = np.ones((len(counts), 1))
+    return np.hstack([intercept, counts > 0, np.log1p(counts), np.log1p(per_thousand)])

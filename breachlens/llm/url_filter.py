@@ -95,7 +95,7 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule`` and its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and has A to Z lower-cased. Without ``://``, or without a
     URL, host and path are empty. Of equally long rules, the first one listed wins.

@@ -152,7 +152,7 @@ class Vocabulary:
         return [token.id for token in self._library.model.tokenize(symbols)]
 
     def _merge_side_by_side(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """Pre-tokens of one width form a matrix. A merge moves a row on to the next narrower one."""
+        """Pre-tokens of one width form a matrix. A merge moves a row to the next narrower one."""
         lengths = pc.binary_length(pre_tokens).to_numpy()
         offsets = offsets_of(lengths)
         content = np.frombuffer(pre_tokens.buffers()[2], np.uint8, offsets[-1])

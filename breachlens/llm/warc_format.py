@@ -73,7 +73,7 @@ def parse_record(content: bytes) -> Record:
 
 
 def begin_archive(examples: Sequence[bytes]) -> tuple[bytes, zstandard.ZstdCompressor]:
-    """The leading frame, with a dictionary trained on some records, and a compressor that uses it."""
+    """The leading frame, with a dictionary trained on some records, and a compressor with it."""
     enough = list(examples) * math.ceil(_FEWEST_TRAINING_RECORDS / len(examples))
     beginnings = [record[: zstandard.BLOCKSIZE_MAX] for record in enough]
     dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, beginnings, k=256, d=8)
