@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import or_zero
 
-# A model has one weight per category. Beyond this, a column is free text and not a category.
-MAX_CATEGORIES = 100_000
-
 
 @dataclass(frozen=True)
 class Features:
@@ -67,9 +64,6 @@ class Encoding:
     def learn(cls, cells: DataFrame, features: Features = MONTHLY_FEATURES) -> "Encoding":
         """Learn the encoding from training cells."""
         learned = {row.feature: row for row in _profile(cells, features).collect()}
-        for name in features.categorical:
-            if learned[name].value_count > MAX_CATEGORIES:
-                raise ValueError(f"The feature {name} has more than {MAX_CATEGORIES} values")
         return cls(
             {name: dict(sorted(learned[name].categories)) for name in features.categorical},
             {name: learned[name].fill_text for name in features.categorical},
@@ -113,6 +107,13 @@ class Encoding:
         slots = {value: slot for slot, (name, value) in enumerate(self.terms) if name == feature}
         return self.translated(feature, slots).cast("int")
 
+    def sparse_terms(self) -> list[tuple[Column, Column]]:
+        """The slot and value of each feature. An unseen category has the value 0."""
+        slots = map(self.slot, self.categories)
+        indicators = [(or_zero(slot), slot.isNotNull().cast("double")) for slot in slots]
+        numbers = enumerate(self.fill_number, start=self.size - len(self.fill_number))
+        return indicators + [(F.lit(slot), self.filled(name)) for slot, name in numbers]
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the sparse MLlib vector ``features``."""
         indexes = [f"_{name}_index" for name in self.categories]
@@ -165,19 +166,14 @@ def _profile(cells: DataFrame, features: Features) -> DataFrame:
     text, number, rows = F.col("text"), F.col("number"), F.col("rows")
     feature = Window.partitionBy("feature")
     numbered = F.sum(F.when(number.isNotNull(), rows))
-    placed = values.withColumns(
-        {
-            "past_middle": numbered.over(feature.orderBy(number)) * 2 - numbered.over(feature),
-            "value_count": F.count(text).over(feature),
-        }
-    )
+    past_middle = numbered.over(feature.orderBy(number)) * 2 - numbered.over(feature)
+    placed = values.withColumn("past_middle", past_middle)
     lower_middle = F.min(F.when(F.col("past_middle") >= 0, number))
     upper_middle = F.min(F.when(F.col("past_middle") > 0, number))
     is_numeric = F.col("feature").isin(list(features.numeric))
-    is_category = text.isNotNull() & (F.col("value_count") <= MAX_CATEGORIES)
-    return placed.groupBy("feature", "value_count").agg(
+    return placed.groupBy("feature").agg(
         F.min_by(text, F.when(text.isNotNull(), F.struct(-rows, text))).alias("fill_text"),
         F.when(is_numeric, or_zero((lower_middle + upper_middle) / 2)).alias("fill_number"),
         F.sum(F.when(text.isNull() & number.isNull(), rows)).alias("null_rows"),
-        F.collect_list(F.when(is_category, F.struct(text, rows))).alias("categories"),
+        F.collect_list(F.when(text.isNotNull(), F.struct(text, rows))).alias("categories"),
     )

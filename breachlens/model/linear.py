@@ -1,9 +1,10 @@
-"""The logistic regression: fitting it with MLlib, and scoring with it in plain expressions."""
+"""The logistic regression: fitting it on counted cells, and scoring in plain expressions."""
 
 import dataclasses
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from breachlens.model.examples import take_census
 from breachlens.model.features import Encoding
 from breachlens.model.registry import load_record, save_record
 from breachlens.model.solver import solve
+from breachlens.scratch import materialize
 
 # A probability of at least this predicts a high-impact breach.
 THRESHOLD = 0.5
@@ -100,13 +102,20 @@ class Trainer:
 
     def __init__(self, cells: DataFrame, encoding: Encoding, balanced: bool = False):
         census = take_census(cells)
-        rows_sharing_weight = F.lit(census.rows)
+        weight, odds = F.col("row_count").cast("double"), census.positives / census.negatives
         if balanced:
             class_size = F.when(F.col("label") == 1, census.positives).otherwise(census.negatives)
-            rows_sharing_weight = 2.0 * class_size
-        weighted = cells.withColumn("weight", F.col("row_count") / rows_sharing_weight)
-        vectors = encoding.assemble(weighted).select("features", "label", "weight")
-        self._vectors = vectors.coalesce(census.solver_tasks)
+            weight, odds = weight * (census.rows / 2) / class_size, 1.0
+        terms = [*encoding.sparse_terms(), (F.lit(encoding.size), F.lit(1.0))]
+        design = cells.select(
+            "label",
+            weight.alias("weight"),
+            *(slot.alias(f"slot_{n}") for n, (slot, _) in enumerate(terms)),
+            *(value.alias(f"value_{n}") for n, (_, value) in enumerate(terms)),
+        )
+        self._design = materialize(design.coalesce(census.solver_tasks), "design")
+        self._terms = len(terms)
+        self._start = np.append(np.zeros(encoding.size), np.log(odds))
         self._encoding = encoding
         self._rows = census.rows
 
@@ -115,8 +124,7 @@ class Trainer:
 
         The intercept is not penalized.
         """
-        solution = solve(self._vectors, self._encoding.size, penalty / self._rows)
-        *weights, intercept = solution.tolist()
+        *weights, intercept = solve(self._design, self._terms, self._start, penalty).tolist()
         return LinearModel(self._encoding, weights, intercept, self._rows)
 
 

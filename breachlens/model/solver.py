@@ -1,80 +1,116 @@
-"""Ridge-penalized logistic regression, by the MLlib estimator that suits the problem.
+"""Ridge-penalized logistic regression by Newton's method, on sums that Spark takes over the cells.
 
-Both minimize the weighted sum of log losses plus ``penalty`` times half the sum of squared weights,
-with a free intercept. Input has the columns ``features``, ``label`` and ``weight``, and its weights
-add up to 1.
+The objective is the weighted sum of log losses plus ``penalty`` times half the sum of squared
+weights, with a free intercept. Among trillions of rows, a rare category changes that sum by less
+than its rounding error, and only the penalty decides how overlapping indicators share their effect.
+MLlib's solvers resolve neither. So the gradient is summed in decimals, without rounding error, and
+the fit ends on the gradient instead of the loss. The method is the same at every size.
 """
 
-import logging
+import json
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+MAX_STEPS = 200
+# The fit ends with a step that is this small, in standard errors. The next would be its square.
+_LAST_STEP = 1e-3
+_LOSS_ROUNDING = 1e-12
+_NO_SLOT = -1
 
-MAX_ITERATIONS = 500
-# Newton's method sums a square matrix of this size in every task. It settles within a dozen steps
-# or not at all.
-MAX_NEWTON_FEATURES = 500
-MAX_NEWTON_STEPS = 40
 
-# A fainter penalty than this is lost in rounding, and overlapping indicators are then undetermined.
-_MIN_PENALTY = 1e-11
-_PRIOR_VALUE = 1e-3
+class _Sums(NamedTuple):
+    """The objective at some weights, its gradient, and the entries of its sparse Hessian."""
 
+    loss: float
+    gradient: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    curvatures: np.ndarray
 
-def solve(vectors: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The best weights of vectors with ``size`` slots, followed by the intercept.
 
-    Newton's method needs a tenth of the passes of L-BFGS, and still finds how overlapping
-    indicators share their effect when only a faint penalty decides that. L-BFGS takes over for very
-    long vectors, and should Newton's method not settle.
-    """
-    if size <= MAX_NEWTON_FEATURES:
-        solution = _newton(vectors, size, max(penalty, _MIN_PENALTY))
-        if solution is not None:
-            return solution
-        log.warning("Newton's method did not settle; fitting with L-BFGS")
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-12,
-    )
-    fitted = regression.fit(vectors)
-    return np.append(fitted.coefficients.toArray(), fitted.intercept)
+def solve(design: DataFrame, terms: int, start: np.ndarray, penalty: float) -> np.ndarray:
+    """The best weights, the last of which is the intercept.
 
+    Args:
+        design: ``label``, ``weight``, and for each term ``slot_<n>`` and ``value_<n>``.
+        terms: The number of terms of a cell, the intercept's included.
+        start: The weights to begin with.
+        penalty: Above 0.
 
-def _newton(vectors: DataFrame, size: int, penalty: float) -> np.ndarray | None:
-    """Iteratively reweighted least squares, with the penalty expressed as data.
-
-    This estimator's own penalty drifts with the fit. Instead each slot gets one extra row with a
-    tiny value there, no intercept and the label 1/2. Its log loss is that slot's ridge term (data
-    augmentation; Sullivan and Greenland 2013, "Bayesian regression in SAS software").
+    Raises:
+        ValueError: The gradient doesn't vanish.
     """
-    with_intercept = VectorAssembler(inputCols=["features", "one"], outputCol="terms")
-    observed = with_intercept.transform(vectors.withColumn("one", F.lit(1.0)))
-    slots = F.sequence(F.lit(0), F.lit(size))
-    own_slot = F.transform(slots, lambda slot: (slot == F.col("id")).cast("int") * _PRIOR_VALUE)
-    prior = vectors.sparkSession.range(0, size, numPartitions=1).select(
-        array_to_vector(own_slot), F.lit(0.5), F.lit(4 * penalty / _PRIOR_VALUE**2)
+    weights, sums = start, _sums(design, terms, start, penalty)
+    step = _newton_step(sums)
+    for _ in range(MAX_STEPS):
+        if abs(step @ sums.gradient) < _LAST_STEP**2:
+            return weights - _newton_step(sums)
+        tried = _sums(design, terms, weights - step, penalty)
+        if tried.loss <= sums.loss * (1 + _LOSS_ROUNDING) + _LAST_STEP:
+            weights, sums, step = weights - step, tried, _newton_step(tried)
+        else:
+            step = step / 2
+    raise ValueError(f"The fit did not converge within {MAX_STEPS} steps")
+
+
+def _sums(design: DataFrame, terms: int, weights: np.ndarray, penalty: float) -> _Sums:
+    """One pass over the cells. The result has a row per pair of slots that occur together."""
+    log_odds = " + ".join(f"weights[slot_{n}] * value_{n}" for n in range(terms))
+    amounts = [(_NO_SLOT, _NO_SLOT, "loss")]
+    amounts += [(f"slot_{n}", _NO_SLOT, f"slope * value_{n}") for n in range(terms)]
+    amounts += [
+        (f"slot_{m}", f"slot_{n}", f"curvature * value_{m} * value_{n}")
+        for m, n in combinations_with_replacement(range(terms), 2)
+    ]
+    stacked = ", ".join(str(part) for amount in amounts for part in amount)
+    is_gradient = (F.col("i") != _NO_SLOT) & (F.col("j") == _NO_SLOT)
+    exact = F.sum(F.when(is_gradient, F.col("amount").cast("decimal(38, 12)"))).cast("double")
+    as_array = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
+    table = (
+        design.withColumn("weights", as_array)
+        .selectExpr("*", f"{log_odds} AS z")
+        .selectExpr(
+            "*",
+            "weight * (greatest(z, 0) - label * z + log1p(exp(-abs(z)))) AS loss",
+            "weight * (1 - 2 * label) / (1 + exp((2 * label - 1) * z)) AS slope",
+            "weight / (2 + exp(z) + exp(-z)) AS curvature",
+        )
+        .selectExpr(f"stack({len(amounts)}, {stacked}) AS (i, j, amount)")
+        .groupBy("i", "j")
+        .agg(F.coalesce(exact, F.sum("amount")))
+        .toArrow()
+        .sort_by([("i", "ascending"), ("j", "ascending")])
     )
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        featuresCol="terms",
-        weightCol="weight",
-        fitIntercept=False,
-        # As good as none; at exactly 0 MLlib warns in every step that a penalty is missing.
-        regParam=1e-300,
-        maxIter=MAX_NEWTON_STEPS,
-        tol=1e-3,
+    i, j, totals = (column.to_numpy() for column in table.columns)
+    slots, ridge = np.arange(len(weights)), np.append(np.full(len(weights) - 1, penalty), 0.0)
+    paired = j != _NO_SLOT
+    single, mixed = ~paired & (i != _NO_SLOT), paired & (i != j)
+    return _Sums(
+        totals[i == _NO_SLOT].sum() + ridge @ weights**2 / 2,
+        np.bincount(i[single], totals[single], len(weights)) + ridge * weights,
+        np.concatenate([i[paired], j[mixed], slots]),
+        np.concatenate([j[paired], i[mixed], slots]),
+        np.concatenate([totals[paired], totals[mixed], ridge]),
     )
-    fitted = regression.fit(observed.select("terms", "label", "weight").union(prior))
-    is_settled = fitted.summary.numIterations < MAX_NEWTON_STEPS
-    return fitted.coefficients.toArray() if is_settled else None
+
+
+def _newton_step(sums: _Sums) -> np.ndarray:
+    """Divide the gradient by the Hessian, by conjugate gradients, which need no dense matrix."""
+    size, on_diagonal = len(sums.gradient), sums.rows == sums.columns
+    diagonal = np.bincount(sums.rows[on_diagonal], sums.curvatures[on_diagonal], size)
+    step, residual = np.zeros(size), sums.gradient
+    direction = residual / diagonal
+    first_error = error = residual @ direction
+    for _ in range(20 * size + 100):
+        bent = np.bincount(sums.rows, sums.curvatures * direction[sums.columns], size)
+        if error <= 1e-20 * first_error or direction @ bent <= 0:
+            break
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        earlier, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / earlier * direction
+    return step

@@ -83,15 +83,35 @@ def test_weights_stay_exact_for_a_trillion_rows(spark):
     assert [*model.weights, model.intercept] == pytest.approx(exact.weights, abs=1e-3)
 
 
-@pytest.mark.parametrize("limit", ["MAX_NEWTON_FEATURES", "MAX_NEWTON_STEPS"])
-def test_both_solvers_find_the_same_weights(cells, monkeypatch, limit):
-    encoding = Encoding.learn(cells, FEATURES)
-    by_newton = fit(cells, encoding, penalty=0.1, balanced=True)
-    monkeypatch.setattr(solver, limit, 1)
-    by_lbfgs = fit(cells, encoding, penalty=0.1, balanced=True)
-    assert by_lbfgs != by_newton
-    assert by_lbfgs.weights == pytest.approx(by_newton.weights, abs=1e-4)
-    assert by_lbfgs.intercept == pytest.approx(by_newton.intercept, abs=1e-4)
+@pytest.mark.parametrize(("industries", "penalty"), [(5, 1.0), (5, 0.01), (600, 1.0)])
+def test_a_rare_category_among_trillions_of_rows_gets_its_exact_weight(spark, industries, penalty):
+    dice, per_cell = np.random.default_rng(3), 3 * 10**12 // (4 * industries)
+    effects, kinds = dice.normal(-2, 0.5, industries), np.array([-0.5, 0.5])
+    rows = [("rare", "t0", False, 0, 1, 22), ("rare", "t0", False, 0, 0, 18)]
+    for i, t, x in itertools.product(range(industries), range(2), (0, 10**9)):
+        positives = round(per_cell / (1 + np.exp(-effects[i] - kinds[t] - x / 10**10)))
+        sizes = enumerate((per_cell - positives, positives))
+        rows += [(f"i{i}", f"t{t}", t > 0, x, label, size) for label, size in sizes]
+    columns = {"i": "string", "t": "string", "f": "boolean", "x": "int"}
+    cells = frame(spark, columns | {"label": "int", "row_count": "bigint"}, rows)
+    model = fit(cells, Encoding.learn(cells, Features(("i", "t", "f"), ("x",))), penalty)
+    # The large cells fix all differences. The penalty draws the rare effect to the mean of all.
+    grid = np.linspace(-4, 2, 600_001)
+    chances, pull = 1 / (1 + np.exp(-grid - kinds[0])), penalty * industries / (industries + 1)
+    exact = chances[np.abs(40 * chances - 22 + pull * (grid - effects.mean())).argmin()]
+    assert model.score(cells).first().p_high_impact == pytest.approx(exact, abs=1e-5)
+    assert sum(model.weights[: industries + 1]) == pytest.approx(0, abs=1e-3)
+
+
+def test_a_fit_that_has_not_converged_is_refused(cells, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_STEPS", 1)
+    with pytest.raises(ValueError, match="did not converge"):
+        fit(cells, Encoding.learn(cells, FEATURES))
+
+
+def test_a_feature_may_have_any_number_of_categories(spark):
+    cells = spark.range(100_001).selectExpr("string(id) AS kind", "1 AS row_count")
+    assert Encoding.learn(cells, Features(("kind",), ())).size == 100_001
 
 
 def test_the_newest_saved_model_is_loaded_unchanged(spark, cells, tmp_path):
