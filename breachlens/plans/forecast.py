@@ -1,7 +1,9 @@
 """Breach and ransomware counts for the months ahead.
 
 Monthly counts are first completed for the reports still to arrive, and freed of a season that all
-industries share. A line that favours recent and complete months is then fitted per industry.
+industries share. A line that favours recent and complete months is then fitted per industry. The
+whole history is used. Years in which next to nothing was reported, such as those between a stray
+date and the start of reporting, weigh next to nothing.
 """
 
 from datetime import date
@@ -31,7 +33,7 @@ def forecast(
     """
     if horizon < 1 or not 0 < coverage < 1:
         raise ValueError("The horizon must be at least 1, and the coverage between 0 and 1")
-    history = materialize(nowcast(cleaned, as_of), "monthly-history")
+    history = materialize(_with_activity(nowcast(cleaned, as_of)), "monthly-history")
     seasons = _seasons(history)
     future = (
         _fit_lines(_with_season(history, seasons), as_of)
@@ -50,8 +52,18 @@ def forecast(
     )
 
 
+def _with_activity(history: DataFrame) -> DataFrame:
+    """Add ``activity``: the share of the last twelve months in which anything was reported."""
+    months = history.groupBy("period_start").agg(F.sign(F.sum("breach_reported")).alias("any"))
+    activity = F.avg("any").over(Window.orderBy("period_start").rowsBetween(-11, 0))
+    return history.join(months.select("period_start", activity.alias("activity")), "period_start")
+
+
 def _seasons(history: DataFrame) -> DataFrame:
-    """Per calendar month, the median ratio of its breaches to the mean of the year around it."""
+    """Per calendar month, the median ratio of its breaches to the mean of the year around it.
+
+    A year counts as often as it has breaches.
+    """
     totals = history.groupBy("period_start").agg(F.sum("breach_expected").alias("total"))
     # No twelve months are centred on one, so take the two years that come closest.
     early, late = (Window.orderBy("period_start").rowsBetween(-back, 11 - back) for back in (6, 5))
@@ -59,8 +71,13 @@ def _seasons(history: DataFrame) -> DataFrame:
     year_mean = (F.avg("total").over(early) + F.avg("total").over(late)) / 2
     # Adding one to either side keeps a sparse history from giving a season of 0.
     ratio = F.when(is_surrounded, (F.col("total") + 1) / (year_mean + 1))
-    ratios = totals.select(F.month("period_start").alias("calendar_month"), ratio.alias("ratio"))
-    return ratios.groupBy("calendar_month").agg(F.median("ratio").alias("season"))
+    ratios = totals.select(
+        F.month("period_start").alias("calendar_month"),
+        ratio.alias("ratio"),
+        F.ceil(12 * year_mean).alias("breaches"),
+    )
+    season = F.percentile("ratio", 0.5, F.col("breaches"))
+    return ratios.groupBy("calendar_month").agg(season.alias("season"))
 
 
 def _with_season(months: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def _with_season(months: DataFrame, seasons: DataFrame) -> DataFrame:
 def _fit_lines(history: DataFrame, as_of: date) -> DataFrame:
     """Per industry, the weighted least-squares line of each measure and its residual variance."""
     time = -month_age(as_of)
-    weight = F.col("known_share") * F.pow(2.0, time / HALF_LIFE_MONTHS)
+    weight = F.col("activity") * F.col("known_share") * F.pow(2.0, time / HALF_LIFE_MONTHS)
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)

@@ -17,7 +17,9 @@ from breachlens.operators.series import fill_months, months_before
 from breachlens.plans.industry import monthly_counts
 from breachlens.scratch import materialize
 
-LEARNING_MONTHS = 60
+# A step counts in full if the months behind it hold this share of all breaches, and with the square
+# of their share below it. So stray dates in the distant past, which all look late, bend nothing.
+CREDIBLE_SHARE = 0.2
 
 
 def month_age(as_of: date) -> Column:
@@ -28,16 +30,17 @@ def month_age(as_of: date) -> Column:
 def nowcast(cleaned: DataFrame, as_of: date) -> DataFrame:
     """Per industry and month, the counts reported by the as-of date and those to expect in the end.
 
-    The series is gapless over the last five years, or since reports began. ``known_share`` is the
-    estimated share of a month's reports that have arrived; where it is 0, nothing is expected yet.
+    The series is gapless from the earliest breach on. ``known_share`` is the estimated share of a
+    month's reports that have arrived; where it is 0, nothing is expected yet.
     """
     triangle = materialize(_reporting_triangle(cleaned, as_of), "reporting-triangle")
     reported = triangle.groupBy("industry", "period_start").agg(
         F.sum("breach_count").alias("breach_reported"),
         F.sum("ransomware_count").alias("ransomware_reported"),
     )
-    series = fill_months(reported, as_of, LEARNING_MONTHS, ["industry"])
-    return series.join(_known_shares(triangle, as_of), "period_start").select(
+    oldest, total = triangle.agg(or_zero(F.max(month_age(as_of))), F.sum("breach_count")).first()
+    series = fill_months(reported, as_of, oldest, ["industry"])
+    return series.join(_known_shares(triangle, as_of, total or 1), "period_start").select(
         "period_start",
         "industry",
         "known_share",
@@ -58,21 +61,22 @@ def _reporting_triangle(cleaned: DataFrame, as_of: date) -> DataFrame:
     is_month_end = (as_of + timedelta(days=1)).day == 1
     is_past_cut = F.dayofmonth(stored_on) > (31 if is_month_end else as_of.day)
     lag = month_number(stored_on) - month_number(F.col("event_date")) + is_past_cut.cast("int")
-    is_recent = F.col("event_date").between(months_before(as_of, LEARNING_MONTHS), as_of)
-    known = cleaned.where(is_recent & (stored_on <= as_of))
+    known = cleaned.where((F.col("event_date") <= as_of) & (stored_on <= as_of))
     return monthly_counts(known.withColumn("lag", F.greatest(lag, F.lit(0))), "industry", "lag")
 
 
-def _known_shares(triangle: DataFrame, as_of: date) -> DataFrame:
+def _known_shares(triangle: DataFrame, as_of: date, total: int) -> DataFrame:
     age, count = F.col("age"), F.col("breach_count")
     # Months older than an age show how much of what they had a month later was known at that age.
     is_older = month_age(as_of) > age
     at_age = F.sum(F.when(is_older & (F.col("lag") <= age), count))
     month_later = F.sum(F.when(is_older & (F.col("lag") <= age + 1), count))
+    credibility = F.least(F.sum(F.when(is_older, count)) / (CREDIBLE_SHARE * total), F.lit(1)) ** 2
+    still_to_come = credibility * (1 - or_zero(at_age) / month_later)
     steps = (
         triangle.withColumn("age", F.explode(F.sequence(F.lit(0), month_age(as_of))))
         .groupBy("age")
-        .agg(F.coalesce(or_zero(at_age) / month_later, F.lit(1.0)).alias("step"))
+        .agg((1 - or_zero(still_to_come)).alias("step"))
     )
     return steps.select(
         F.add_months(F.lit(months_before(as_of, 0)), -age).alias("period_start"),

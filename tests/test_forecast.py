@@ -49,6 +49,16 @@ def test_months_before_the_first_report_are_not_taken_for_growth(spark):
         assert row.breach_forecast == pytest.approx(32)
 
 
+def test_stray_dates_are_counted_but_bend_nothing(spark):
+    stray = {"event_date": date(1970, 1, 1), "industry": "retail", "ingested_at": at("2022-05-05")}
+    strays = clean_breaches(frame(spark, RAW_BREACHES.columns, [stray] * 10))
+    rows, as_of = steady_breaches(spark).union(strays), date(2024, 3, 31)
+    stored = rows.where(F.col("ingested_at") < at("2024-04-01")).count()
+    assert nowcast(rows, as_of).agg(F.sum("breach_reported")).first()[0] == stored
+    for row in forecast(rows, as_of).collect():
+        assert row.breach_forecast == pytest.approx(32, rel=0.01)
+
+
 def test_held_back_months_are_forecast_better_than_by_last_years_mean(spark, large):
     as_of = date(2023, 3, 31)
     rows = [row for row in read_rows(large, "breach_events") if row["event_date"]]
