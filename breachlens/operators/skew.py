@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from breachlens.operators import broadcasts
 
-# Keys are counted in hash buckets, which bounds the shuffle. An ordinary bucket is far from crowded.
+# Keys are counted in hash buckets, which bounds the shuffle. An ordinary bucket is never crowded.
 MIN_BUCKETS = 16_384
 BUCKETS_PER_TASK = 16
 # Fewer rows than this overload no task.

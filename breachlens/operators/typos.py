@@ -1,6 +1,10 @@
 """Links between texts that differ by one inserted, deleted or replaced character."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -8,28 +12,54 @@ def link_typos(texts: DataFrame, text: str) -> DataFrame:
     """Links ``(a, b)`` with the same components as all pairs of distinct texts one edit apart.
 
     Two texts are one replacement apart if leaving out the same position makes them equal, and one
-    deletion apart if leaving out some position of one gives the other. So every text is written
-    once whole and once without each position, and equal variants meet. Most variants meet nothing,
-    and are sorted out as fixed-size hashes; the rest are then compared as text. A variant is shared
-    by at most one text per position and character, however many texts there are.
+    deletion apart if leaving out some position of one gives the other. So every text stands for
+    its variants, and equal variants meet. They meet as hashes, which prefix sums give in constant
+    time each, so the work is linear in a text's length. The few that meet are compared as text.
     """
-    identified = texts.select(F.col(text).alias("a"), _fingerprint(text).alias("text_id"))
-    # Position 0 leaves the text whole.
-    gaps = identified.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("a"))))
-    hashed = gaps.select("text_id", "gap", F.xxhash64(_variant()).alias("hash"))
-    is_shared = F.count("*").over(Window.partitionBy("hash")) > 1
-    candidates = hashed.withColumn("is_shared", is_shared).where("is_shared")
-    variants = candidates.join(identified, "text_id").withColumn("variant", _variant())
-    whole_text = F.min(F.when(F.col("gap") == 0, F.col("a"))).over(Window.partitionBy("variant"))
-    first_alike = F.min("a").over(Window.partitionBy("variant", "gap"))
-    links = variants.select("a", F.coalesce(whole_text, first_alike).alias("b"))
-    return links.where(F.col("a") != F.col("b"))
-
-
-def _fingerprint(text: str) -> Column:
-    """Leads back from a candidate to its text. A collision only adds a candidate."""
-    return F.xxhash64(text)
-
-
-def _variant() -> Column:
-    return F.expr("concat(left(a, gap - 1), substring(a, gap + 1))")
+    identified = texts.select(F.col(text).alias("a"), F.xxhash64(text).alias("text_id"))
+    schema = "text_id long, hash long, gap long, place long"
+    hashed = identified.mapInArrow(_variant_hasher(), schema)
+    peers = Window.partitionBy("hash", "place")
+    can_link = (F.col("place") > 0) | (F.min("gap").over(peers) == 0)
+    meets = can_link & (F.count("*").over(peers) > 1)
+    candidates = hashed.withColumn("meets", meets).where("meets")
+    variant = F.expr("concat(left(a, gap - 1), substring(a, gap + 1))")
+    equals = Window.partitionBy("variant", "place").orderBy("gap", "a")
+    links = (
+        candidates.join(identified, "text_id")
+        .withColumn("variant", variant)
+        .withColumns({"b": F.first("a").over(equals), "first_gap": F.first("gap").over(equals)})
+    )
+    return links.where("a != b AND first_gap = place").select("a", "b")
+
+
+def _variant_hasher() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task's function. It is sent whole, so executors don't need this package.
+
+    A variant lacks the position ``gap``; 0 leaves the text whole. For replacements it meets others
+    at that ``place``. For deletions it meets whole texts at place 0, once per run of one character.
+    """
+    base = 0x9E3779B97F4A7C15
+
+    def hash_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, ids = batch["a"].to_pylist(), batch["text_id"].to_numpy()
+            lengths = np.array([len(text) for text in texts], np.int64)
+            ends, owner = np.cumsum(lengths), np.repeat(np.arange(len(texts)), lengths)
+            starts = ends - lengths
+            characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4") + np.uint64(1)
+            gaps = np.arange(len(characters)) - starts[owner] + 1
+            powers = np.full(lengths.max(initial=0) + 1, base, np.uint64).cumprod()
+            sums = np.insert(np.cumsum(characters * powers[gaps]), 0, 0)
+            before, after = sums[:-1] - sums[starts][owner], sums[ends][owner] - sums[1:]
+            without = (before + after * np.uint64(pow(base, -1, 2**64))).view(np.int64)
+            whole = (sums[ends] - sums[starts]).view(np.int64)
+            new_run = (gaps == 1) | (characters != np.roll(characters, 1))
+            for columns in (
+                (ids, whole, 0 * ids, 0 * ids),
+                (ids[owner], without, gaps, gaps),
+                (ids[owner[new_run]], without[new_run], gaps[new_run], 0 * gaps[new_run]),
+            ):
+                yield pa.record_batch(list(columns), ["text_id", "hash", "gap", "place"])
+
+    return hash_variants

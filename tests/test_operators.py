@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from datetime import date
 from fractions import Fraction
 from hashlib import md5
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from breachlens.operators import splitting
+from breachlens.operators import skew, splitting
 from breachlens.operators.broadcasts import MAX_BROADCAST_ROWS, broadcast_if_small
 from breachlens.operators.components import connected_components, link_runs, merge_in_tasks
 from breachlens.operators.constraints import count_violations
@@ -209,6 +210,21 @@ def test_runs_connect_what_all_pairs_within_reach_would(spark, as_if_large):
     assert set(brute_force.components(nodes, links)) == set(brute_force.components(nodes, near))
 
 
+def test_names_of_a_million_characters_are_linked_to_their_twins(spark):
+    run, mixed = "a" * 1_000_000, "".join(random.Random(7).choices("abc", k=1_000_000))
+    words = [run, run[1:], mixed, f"{mixed[:500_000]}x{mixed[500_001:]}"]
+    links = tuples(link_typos(frame(spark, {"word": "string"}, zip(words)), "word"))
+    assert sorted(sorted(map(words.index, link)) for link in links) == [[0, 1], [2, 3]]
+
+
+def test_parts_stay_within_a_tasks_share_on_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
+    rows = spark.range(2_000_000).selectExpr("id", "if(id < 500, -1, id) AS key")
+    with mock.patch.object(type(spark.conf), "get", return_value="20000"):
+        salting = Salting.measure(rows, ["key"])
+    assert list(salting.crowded.values()) in ([10], [11])
+
+
 def test_typo_links_connect_what_all_pairs_one_edit_apart_would(spark, as_if_large):
     dice = random.Random(7)
     long = "".join(dice.choices("abcdefgh", k=3000))
