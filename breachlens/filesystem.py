@@ -71,29 +71,49 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is still free, or raise ``FileExistsError``."""
+    """Give a file or folder a name that is still free, or raise ``FileExistsError``."""
     filesystem, location = _locate(spark, path)
     _, target = _locate(spark, new_path)
     if filesystem.exists(target) or not filesystem.rename(location, target):
         raise FileExistsError(f"Another writer made {new_path} first")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made under a ``fresh_name``."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
 def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
-    """The number and content of the newest record published in a folder, or 0 and ``None``."""
-    filesystem, pattern = _locate(spark, f"{folder}/{_VERSIONS}/*.json")
-    by_name = filesystem.globStatus(pattern)
-    if not by_name:
-        return 0, None
-    newest = by_name[len(by_name) - 1].getPath()
-    number = int(newest.getName().removesuffix(".json"))
-    return number, json.loads(read_bytes(spark, newest.toString()))
+    """The number and content of the newest record published in a folder, or 0 and ``None``.
+
+    Numbers have no gaps, so the newest is found in a few probes, without listing them all.
+    """
+    number, stride = 0, 1
+    while stride:
+        filesystem, location = _locate(spark, _version_path(folder, number + stride))
+        if filesystem.exists(location):
+            number, stride = number + stride, number + stride
+        else:
+            stride //= 2
+    return number, json.loads(read_bytes(spark, _version_path(folder, number))) if number else None
 
 
 def publish_version(spark: SparkSession, folder: str, number: int, record: dict[str, Any]) -> None:
     """Make a record appear whole or not at all, by writing it aside and renaming it."""
     draft = f"{folder}/{_VERSIONS}/{fresh_name('draft')}"
     write_bytes(spark, draft, json.dumps(record, indent=1).encode())
-    rename(spark, draft, f"{folder}/{_VERSIONS}/{number:08d}.json")
+    rename(spark, draft, _version_path(folder, number))
+
+
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/{_VERSIONS}/{number:08d}.json"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -24,8 +24,8 @@ def is_mega_breach(records: Column, threshold: int = MEGA_BREACH_RECORDS) -> Col
 
 
 def is_yes(answer: Column, words: Sequence[str] = YES_WORDS) -> Column:
-    """Whether the lower-cased, untrimmed answer is one of the words; false for null."""
-    return F.coalesce(F.lower(answer).isin(*words), F.lit(False))
+    """Whether the untrimmed answer is one of the words, in any case; false for null."""
+    return F.coalesce(F.lower(answer).isin([word.lower() for word in words]), F.lit(False))
 
 
 def score_tenths(score: Column) -> Column:

@@ -1,22 +1,21 @@
 """Portal exports to unified breach CSV files. Every run needs a new or empty output folder."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.filesystem import list_names
+from breachlens.functions.dates import DATE_FORMATS
 from breachlens.plans import portal
-from breachlens.scratch import cached, materialize
+from breachlens.scratch import materialize
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvDocuments, write_csv
 
 log = logging.getLogger(__name__)
 
-# A folder for each of many more exports than this would swamp a file system with tiny files.
-MAX_EXPORT_FOLDERS = 10_000
-
 _EXPORT_COLUMNS = ("file_id", *portal.CONVERTED_COLUMNS)
 # An export is written as one file per 2 ** 18 record numbers, so a huge one is shared by tasks.
 _PART_BITS = 18
@@ -35,30 +34,26 @@ def convert_exports(
     exports: CsvDocuments,
     output: str,
     source_url: str = portal.PORTAL_URL,
-    max_folders: int = MAX_EXPORT_FOLDERS,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Conversion:
-    """Write each usable export to ``<output>/breaches/file_id=<id>``.
+    """Write each usable export's seven columns to ``<output>/breaches/file_id=<id>``.
 
-    More than ``max_folders`` exports share large files instead, with ``file_id`` as a further
-    column. Unusable exports are listed in ``<output>/unusable`` as JSON, with their missing roles
-    and the headers they have.
+    Unusable exports are listed in ``<output>/unusable`` as JSON, with their missing roles and the
+    headers they have.
     """
+    spark = exports.files.sparkSession
+    _require_unused(spark, output)
+    disclosures, unusable = portal.parse_exports(exports, date_formats)
 
     def write_breaches() -> DataFrame:
-        converted = portal.convert_exports(exports, source_url)
-        if exports.count() > max_folders:
-            write_csv(converted.select(*_EXPORT_COLUMNS), f"{output}/breaches")
-        else:
-            write_csv(_by_export(converted), f"{output}/breaches", "file_id")
+        converted = materialize(portal.convert_disclosures(disclosures, source_url), "converted")
+        write_csv(_by_export(converted), f"{output}/breaches", "file_id")
         return converted.select(*_EXPORT_COLUMNS)
 
     def write_unusable() -> int:
-        with cached(portal.unusable_exports(exports)) as unusable:
-            unusable.write.json(f"{output}/unusable")
-            return unusable.count()
+        unusable.write.json(f"{output}/unusable")
+        return unusable.count()
 
-    spark = exports.files.sparkSession
-    _require_unused(spark, output)
     rows, unusable_files = concurrently(spark, [write_breaches, write_unusable])
     if unusable_files:
         log.warning("%d exports lack a needed column; see %s/unusable", unusable_files, output)
@@ -66,11 +61,14 @@ def convert_exports(
 
 
 def convert_archive(
-    archive: DataFrame, output: str, source_url: str = portal.PORTAL_URL
+    archive: DataFrame,
+    output: str,
+    source_url: str = portal.PORTAL_URL,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Conversion:
     """Write one very large export, already split into cells, to ``<output>/breaches``."""
     _require_unused(archive.sparkSession, output)
-    rows = materialize(portal.convert_archive(archive, source_url), "converted")
+    rows = materialize(portal.convert_archive(archive, source_url, date_formats), "converted")
     write_csv(rows.select(*portal.CONVERTED_COLUMNS), f"{output}/breaches")
     return _reported(Conversion(rows, rows.count()), output)
 

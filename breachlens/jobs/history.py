@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from breachlens.operators.merging import distinct_keys
 from breachlens.plans.loads import LOAD_ORDER, accepted_rows
 from breachlens.plans.revisions import VERSIONED_COLUMNS, first_versions, revise
+from breachlens.scratch import materialize
 from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import RAW_BREACHES, Table
 
+_VERSIONED = {name: RAW_BREACHES.columns[name] for name in VERSIONED_COLUMNS}
+
 BREACH_HISTORY = Table(
     "mart.breach_revision_history",
     {
         "event_id": "string",
         "version_no": "int",
-        **{name: RAW_BREACHES.columns[name] for name in VERSIONED_COLUMNS},
+        **_VERSIONED,
         "valid_from": "timestamp",
         "valid_to": "timestamp",
         "is_current": "boolean",
@@ -24,22 +27,36 @@ BREACH_HISTORY = Table(
     position=RAW_BREACHES.position,
 )
 
+# Every load row that the history has seen. One that changed nothing may do so after a late load.
+APPLIED_REPORTS = Table(
+    "staging.applied_breach_reports",
+    {
+        **dict.fromkeys(LOAD_ORDER, "bigint"),
+        "event_id": "string",
+        **_VERSIONED,
+        "ingested_at": "timestamp",
+    },
+    key=(*LOAD_ORDER, "event_id"),
+)
+
 
 def record_revisions(warehouse: Warehouse, breach_loads: DataFrame) -> int:
     """Extend the history by loads that are about to be ingested; return the versions written.
 
-    A stored breach that the history doesn't know yet enters it first. Load rows up to the last one
-    that started a version are passed over, so running the job again changes nothing.
+    A stored breach that the history doesn't know yet enters it first. Each id in the loads has its
+    versions worked out again from all its reports, so loads may come late, twice and in any order.
+    More reports never make fewer versions, so none is left over.
     """
     warehouse.create(RAW_BREACHES, BREACH_HISTORY)
-    history = warehouse.read(BREACH_HISTORY, with_positions=True)
-    current = history.where("is_current")
-    if recorded := current.agg(F.max("first_position")).first()[0]:
-        last_place = F.struct(*(F.lit(recorded[name]).alias(name) for name in LOAD_ORDER))
-        breach_loads = breach_loads.where(F.struct(*LOAD_ORDER) > last_place)
-    newcomers = first_versions(warehouse.read(RAW_BREACHES)).join(current, "event_id", "left_anti")
-    revised = revise(current.unionByName(newcomers, allowMissingColumns=True), breach_loads)
-    loaded_ids = distinct_keys(accepted_rows(breach_loads), ["event_id"])
+    accepted = accepted_rows(breach_loads, warehouse.settings.date_formats)
+    arrived = materialize(accepted.select(*APPLIED_REPORTS.columns).distinct(), "reports")
+    warehouse.upsert(APPLIED_REPORTS, arrived)
+    loaded_ids = distinct_keys(arrived, ["event_id"])
+
+    firsts = warehouse.read(BREACH_HISTORY, with_positions=True).where("version_no = 1")
+    newcomers = first_versions(warehouse.read(RAW_BREACHES)).join(firsts, "event_id", "left_anti")
+    stored = firsts.where(F.isnull("first_position")).select(*newcomers.columns).union(newcomers)
+    revised = revise(stored, warehouse.read(APPLIED_REPORTS, keys=loaded_ids))
     unrevised = newcomers.join(loaded_ids, "event_id", "left_anti")
     versions = revised.unionByName(unrevised, allowMissingColumns=True)
     return warehouse.upsert(BREACH_HISTORY, versions)

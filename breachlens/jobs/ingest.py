@@ -5,6 +5,7 @@ job again on the same input gives the same table.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,9 @@ from breachlens.tables import ENRICHED_CVES, RAW_BREACHES, RAW_CATALOG, Table
 
 log = logging.getLogger(__name__)
 
+# A warehouse's ``upsert`` in a batch job, or its ``append`` in a stream.
+Writer = Callable[[Table, DataFrame], int]
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -49,15 +53,18 @@ def load_exports(
     Also returns the upserted rows, each with the last ``file_id`` that held it and ``was_stored``.
     """
     warehouse.create(RAW_BREACHES)
+    parsed = portal.parse_exports(exports, warehouse.settings.date_formats)
 
     def upsert_converted() -> tuple[int, int, DataFrame]:
-        converted = portal.convert_exports(exports, source_url)
+        converted = portal.convert_disclosures(parsed.disclosures, source_url)
+        converted = materialize(converted, "converted")
         rows = portal.upserted_disclosures(warehouse.read(RAW_BREACHES), converted)
         rows = materialize(rows, "loaded-exports")
         return converted.count(), warehouse.upsert(RAW_BREACHES, rows), rows
 
+    set_aside = partial(warehouse.upsert, rejects.UNUSABLE_EXPORTS, parsed.unusable)
     (submitted, upserted, rows), unusable = concurrently(
-        warehouse.spark, [upsert_converted, lambda: set_aside_exports(warehouse, exports)]
+        warehouse.spark, [upsert_converted, set_aside]
     )
     return _logged(IngestReport(RAW_BREACHES.name, submitted, upserted, 0, unusable)), rows
 
@@ -65,20 +72,19 @@ def load_exports(
 def ingest_breaches(warehouse: Warehouse, breach_loads: DataFrame) -> IngestReport:
     """Upsert unified breach loads into the raw breach table; rows without an id are set aside."""
     warehouse.create(RAW_BREACHES)
-    upserted = loads.upserted_breaches(warehouse.read(RAW_BREACHES), breach_loads)
-    return store_breaches(warehouse, breach_loads, upserted)
+    stored = warehouse.read(RAW_BREACHES)
+    upserted = loads.upserted_breaches(stored, breach_loads, warehouse.settings.date_formats)
+    return store_breaches(warehouse.upsert, breach_loads, upserted)
 
 
-def store_breaches(
-    warehouse: Warehouse, breach_loads: DataFrame, upserted: DataFrame
-) -> IngestReport:
+def store_breaches(write: Writer, breach_loads: DataFrame, upserted: DataFrame) -> IngestReport:
     """Write the rows that loads change in the raw breach table, and set their rejects aside."""
     counts = concurrently(
-        warehouse.spark,
+        breach_loads.sparkSession,
         [
             breach_loads.count,
-            lambda: warehouse.upsert(RAW_BREACHES, upserted),
-            lambda: warehouse.upsert(rejects.REJECTED_LOAD_ROWS, loads.rejected_rows(breach_loads)),
+            lambda: write(RAW_BREACHES, upserted),
+            lambda: write(rejects.REJECTED_LOAD_ROWS, loads.rejected_rows(breach_loads)),
         ],
     )
     return _logged(IngestReport(RAW_BREACHES.name, *counts))
@@ -90,14 +96,14 @@ def ingest_catalog(warehouse: Warehouse, feeds: DataFrame) -> IngestReport:
     Entries without an id or a date of listing, and unreadable feeds, are set aside.
     """
     warehouse.create(RAW_CATALOG)
-    with cached(catalog.flatten_feeds(feeds)) as flattened:
+    with cached(catalog.flatten_feeds(feeds, warehouse.settings.date_formats)) as flattened:
         stored, entries = warehouse.read(RAW_CATALOG), catalog.accepted_entries(flattened)
         upserted = upsert_rows(stored, entries, RAW_CATALOG, catalog.ENTRY_ORDER)
-        return store_entries(warehouse, feeds, flattened, upserted)
+        return store_entries(warehouse.upsert, feeds, flattened, upserted)
 
 
 def store_entries(
-    warehouse: Warehouse, feeds: DataFrame, flattened: DataFrame, upserted: DataFrame
+    write: Writer, feeds: DataFrame, flattened: DataFrame, upserted: DataFrame
 ) -> IngestReport:
     """Write the rows that feeds change in the raw catalog, and set their rejects aside."""
     # Counting first fills the cache of the flattened feeds, which all three writes then read.
@@ -108,7 +114,7 @@ def store_entries(
         rejects.UNREADABLE_FEEDS: catalog.unreadable_feeds(flattened, feeds),
     }
     counts = concurrently(
-        warehouse.spark, (partial(warehouse.upsert, table, rows) for table, rows in writes.items())
+        feeds.sparkSession, (partial(write, table, rows) for table, rows in writes.items())
     )
     return _logged(IngestReport(RAW_CATALOG.name, submitted, *counts))
 
@@ -125,6 +131,8 @@ def enrich_cves(
     """
     warehouse.create(ENRICHED_CVES)
     ids = enrichment.catalog_ids(warehouse.read(listed_in), limit)
+    if limit is not None:
+        responses = responses.join(ids, "cve_id", "left_semi")
     lookups = materialize(enrichment.look_up(ids, responses), "lookups")
     upserted = enrichment.upserted_enrichments(warehouse.read(ENRICHED_CVES), lookups)
     counts = concurrently(
@@ -138,11 +146,6 @@ def enrich_cves(
     return _logged(IngestReport(ENRICHED_CVES.name, *counts))
 
 
-def set_aside_exports(warehouse: Warehouse, exports: CsvDocuments) -> int:
-    """Record the exports that lack a needed column, and return their number."""
-    return warehouse.upsert(rejects.UNUSABLE_EXPORTS, portal.unusable_exports(exports))
-
-
 def _logged(report: IngestReport) -> IngestReport:
     log.info("%s", report)
     return report

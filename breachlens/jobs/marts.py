@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.jobs.ingest import store_breaches
+from breachlens.operators.merging import overlay
 from breachlens.plans import industry, loads, pressure, staging
 from breachlens.scratch import materialize
 from breachlens.session import concurrently
-from breachlens.sources.warehouse import REMOVED, Warehouse
+from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import (
     ENRICHED_CVES,
     INDUSTRY_MART,
     PRESSURE_MART,
     RAW_BREACHES,
     RAW_CATALOG,
+    SIZE_COUNTS,
     STAGED_BREACHES,
     STAGED_CATALOG,
     TRAINING_MART,
@@ -32,7 +34,8 @@ _DATE_COLUMNS = ("date_added", "event_date", "period_start")
 
 def stage_catalog(warehouse: Warehouse) -> int:
     """Replace the staged catalog, and return its number of rows."""
-    return warehouse.replace(STAGED_CATALOG, staging.stage_catalog(warehouse.read(RAW_CATALOG)))
+    staged = staging.stage_catalog(warehouse.read(RAW_CATALOG), warehouse.settings.ransomware_words)
+    return warehouse.replace(STAGED_CATALOG, staged)
 
 
 def stage_breaches(warehouse: Warehouse) -> int:
@@ -48,7 +51,14 @@ def build_industry_mart(warehouse: Warehouse, staged: DataFrame | None = None) -
 
 def current_pressure(warehouse: Warehouse, as_of: date, catalog: Table = RAW_CATALOG) -> DataFrame:
     """The monthly pressure of the stored catalog and enrichment table."""
-    return pressure.monthly_pressure(warehouse.read(catalog), warehouse.read(ENRICHED_CVES), as_of)
+    listings, enriched = warehouse.read(catalog), warehouse.read(ENRICHED_CVES)
+    windows = pressure.WINDOWS_BY_DIRECTION[warehouse.settings.window_direction]
+    return pressure.monthly_pressure(listings, enriched, as_of, windows)
+
+
+def current_training_set(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The rows of the training mart, straight from the raw tables."""
+    return pressure.training_set(_staged_breaches(warehouse), current_pressure(warehouse, as_of))
 
 
 def build_pressure_mart(warehouse: Warehouse, as_of: date) -> int:
@@ -58,8 +68,7 @@ def build_pressure_mart(warehouse: Warehouse, as_of: date) -> int:
 
 def build_training_mart(warehouse: Warehouse, as_of: date) -> int:
     """Replace the training mart, straight from the raw tables."""
-    staged, monthly = _staged_breaches(warehouse), current_pressure(warehouse, as_of)
-    return warehouse.replace(TRAINING_MART, pressure.training_set(staged, monthly))
+    return warehouse.replace(TRAINING_MART, current_training_set(warehouse, as_of))
 
 
 def build_marts(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -97,22 +106,46 @@ def update_industry_mart(warehouse: Warehouse, breach_loads: DataFrame) -> DataF
     table follows, a second run still finds the groups that the breaches are leaving.
     """
     warehouse.create(RAW_BREACHES)
-    raw = warehouse.read(RAW_BREACHES)
-    preparations = [lambda: materialize(loads.upserted_breaches(raw, breach_loads), "upserted")]
+    former = warehouse.read(RAW_BREACHES, keys=breach_loads.select("event_id"))
+    former = materialize(former, "known-breaches")
+    upserted = loads.upserted_breaches(former, breach_loads, warehouse.settings.date_formats)
+    preparations = [lambda: materialize(upserted, "upserted"), lambda: count_sizes(warehouse)]
     if not warehouse.exists(INDUSTRY_MART):
         preparations.append(lambda: build_industry_mart(warehouse))
     upserted, *_ = concurrently(warehouse.spark, preparations)
-    mart = warehouse.read(INDUSTRY_MART)
-    restated = materialize(industry.restatements(mart, raw, upserted), "restated")
-    apply_restatements(warehouse, restated)
-    store_breaches(warehouse, breach_loads, upserted)
+    restated, moved = restate_industry_mart(warehouse, former, upserted)
+    store_breaches(warehouse.upsert, breach_loads, upserted)
+    counts = overlay(warehouse.read(SIZE_COUNTS), moved, SIZE_COUNTS.key).where("breach_count > 0")
+    warehouse.replace(SIZE_COUNTS, counts, basis=warehouse.state(RAW_BREACHES))
     return restated
 
 
-def apply_restatements(warehouse: Warehouse, restated: DataFrame) -> int:
-    """Insert, update and delete rows of the stored industry mart. No other row is rewritten."""
-    is_deleted = F.col("change_kind") == "deleted"
-    return warehouse.upsert(INDUSTRY_MART, restated.withColumn(REMOVED, is_deleted))
+def count_sizes(warehouse: Warehouse) -> None:
+    """Count the raw breaches by size, unless the stored counts are those of the table as it is."""
+    state = warehouse.state(RAW_BREACHES)
+    if warehouse.basis(SIZE_COUNTS) != state:
+        warehouse.replace(SIZE_COUNTS, industry.size_counts(warehouse.read(RAW_BREACHES)), state)
+
+
+def restate_industry_mart(
+    warehouse: Warehouse, former: DataFrame, changed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Bring the mart up to date with raw rows that take the place of some former ones.
+
+    Each row moves a count by one, and the medians come from the counts, so no other breach is read.
+    Returns the restatements, and the moved size counts for the caller to store.
+    """
+    moves = materialize(industry.size_counts(changed, former), "moves")
+    touched = moves.select(*INDUSTRY_MART.key)
+    counts = warehouse.read(SIZE_COUNTS, keys=touched)
+    moved = materialize(industry.moved_counts(counts, moves), "moved-counts")
+    old = warehouse.read(INDUSTRY_MART, keys=touched)
+    restated = industry.restatements(old, overlay(counts, moved, SIZE_COUNTS.key))
+    restated = materialize(restated, "restated")
+    if not restated.isEmpty():
+        mart = industry.restated_mart(warehouse.read(INDUSTRY_MART), restated)
+        warehouse.replace(INDUSTRY_MART, mart.hint("rebalance"))
+    return restated, moved
 
 
 def describe_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from breachlens.jobs import ingest, marts
 from breachlens.plans.portal import PORTAL_URL
 from breachlens.session import concurrently
-from breachlens.sources.csv_documents import CsvDocuments
+from breachlens.sources.csv_documents import CsvDocuments, CsvTexts
+from breachlens.sources.dataset import Dataset
 from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import CORE_TABLES, STAGED_CATALOG
 
@@ -23,6 +24,12 @@ class LandedInput:
     responses: DataFrame | None = None
     portal_url: str = PORTAL_URL
 
+    @classmethod
+    def of(cls, data: Dataset) -> "LandedInput":
+        """All the input tables of a dataset."""
+        others = map(data.read, ("breach_loads", "kev_feeds", "nvd_responses"))
+        return cls(CsvTexts(data.read("portal_files")), *others)
+
 
 def full_refresh(warehouse: Warehouse, landed: LandedInput, as_of: date) -> DataFrame:
     """Merge the input, rebuild the staged tables and the marts, and describe all eight tables.

@@ -15,6 +15,12 @@ UNUSABLE_EXPORTS = Table(
     key=("file_id",),
 )
 
+UNUSABLE_LOADS = Table(
+    "rejects.breach_files",
+    {"file_name": "string", "missing_columns": "array<string>", "is_empty": "boolean"},
+    key=("file_name",),
+)
+
 REJECTED_LOAD_ROWS = Table("rejects.breach_rows", BREACH_LOADS, key=("load_id", "line_no"))
 
 REJECTED_ENTRIES = Table(
@@ -36,6 +42,7 @@ FAILED_LOOKUPS = Table(
 
 REJECT_TABLES = (
     UNUSABLE_EXPORTS,
+    UNUSABLE_LOADS,
     REJECTED_LOAD_ROWS,
     REJECTED_ENTRIES,
     UNREADABLE_FEEDS,

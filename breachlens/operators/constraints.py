@@ -37,16 +37,9 @@ def count_violations(
     return rules.withColumn("passed", F.col("violations") == 0)
 
 
-def enforce_constraints(rows: DataFrame, table: Table, key_only: Column | None = None) -> int:
-    """Return the number of rows, or raise ``ConstraintError`` if they don't fit the table.
-
-    Rows that meet ``key_only``, such as deletions, need no other column.
-    """
-    needs_values = F.lit(True) if key_only is None else ~key_only
-    gaps = {
-        name: F.isnull(name) if name in table.key else F.isnull(name) & needs_values
-        for name in table.never_null
-    }
+def enforce_constraints(rows: DataFrame, table: Table) -> int:
+    """Return the number of rows, or raise ``ConstraintError`` if they don't fit the table."""
+    gaps = {name: F.isnull(name) for name in table.never_null}
     counts = _audit(rows, table.key, gaps).first().asDict()
     row_count = counts.pop("row_count")
     if violations := {rule: count for rule, count in counts.items() if count > 0}:

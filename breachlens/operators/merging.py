@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.tables import Table
@@ -72,6 +72,7 @@ def upsert_rows_in_source_order(
         table.stamp,
         "first_position",
         "last_position",
+        *(before_streaming(name).alias(f"original_{name}") for name in table.remembered),
     )
     arrived = _first_and_last(batch, table, order)
     joined = arrived.alias("new").join(known.alias("old"), list(table.key), "left")
@@ -91,10 +92,16 @@ def upsert_rows_in_source_order(
             F.when(condition, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
             for name, condition in takes_new.items()
         ),
+        *(f"original_{name}" for name in table.remembered),
     )
     return merged.select("*", "_values.*").drop("_values")
 
 
+def before_streaming(name: str) -> Column:
+    """A remembered column as it was stored by other means than a stream; null if it never was."""
+    return F.when(F.isnull("last_position"), F.col(name)).otherwise(F.col(f"original_{name}"))
+
+
 def overlay(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows, with the changed rows in place of those that share their key."""
     kept = stored.join(changed, list(key), "left_anti")

@@ -20,16 +20,22 @@ _RANGE_WIDTHS = (2**8, 2**12, 2**16, 2**20)
 
 
 def percentile_bounds(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int], **counts: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    repeats: str | None = None,
+    **counts: Column,
 ) -> DataFrame:
     """Per group: ``value_count`` and, for each percent, a struct ``p<percent>`` of its bounds.
 
     The struct holds the neighbours ``low`` and ``high`` of the position ``percent / 100 * (n - 1)``
     among the ascending non-null values, and the ``weight`` of the higher. It is null if there are
     no values. Each keyword adds a counting aggregate of the group, at no further pass. Group
-    columns must not be null.
+    columns must not be null. ``repeats`` names a column that says for how many rows each stands.
     """
-    ranged = rows.withColumn("_range", _range_start(F.col(value)))
+    times = F.col(repeats) if repeats else F.lit(1)
+    ranged = rows.withColumns({"_range": _range_start(F.col(value)), "_times": times})
     groups = _wanted_ranges(ranged, group, percents, counts)
     fetched = fetch_if_small(groups)
     groups = groups if fetched is None else fetched
@@ -38,7 +44,7 @@ def percentile_bounds(
     placed = (
         ranged.join(wanted if fetched is None else F.broadcast(wanted), [*group, "_range"])
         .groupBy(*group, "_range", value, "value_count", "_before")
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum("_times").alias("_rows"))
         .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_range) - F.col("_rows"))
     )
 
@@ -81,9 +87,10 @@ def _wanted_ranges(
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     holds_position = (_holds(at) for percent in percents for at in _positions(percent))
     is_wanted = functools.reduce(operator.or_, holds_position)
+    valued = F.sum(F.when(F.isnotnull("_range"), F.col("_times")).otherwise(0))
     return (
         ranged.groupBy(*group, "_range")
-        .agg(F.count("_range").alias("_rows"), *(c.alias(name) for name, c in counts.items()))
+        .agg(valued.alias("_rows"), *(c.alias(name) for name, c in counts.items()))
         .withColumn("value_count", F.sum("_rows").over(all_ranges))
         .withColumn("_before", F.sum("_rows").over(ranges) - F.col("_rows"))
         .groupBy(*group, "value_count")

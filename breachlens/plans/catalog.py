@@ -1,9 +1,11 @@
 """Feeds of the exploited-vulnerability catalog: their entries, and what these add or change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlens.functions.dates import lenient_date
+from breachlens.functions.dates import DATE_FORMATS, lenient_date
 from breachlens.functions.text import empty_to_null
 from breachlens.operators.ordering import with_previous_state
 from breachlens.scratch import materialize
@@ -31,7 +33,7 @@ _ENTRY_TYPE = ", ".join(f"{name}: string" for name in ENTRY_FIELDS)
 _FEED_FIELDS = f"vulnerabilities: array<struct<{_ENTRY_TYPE}>>"
 
 
-def flatten_feeds(feeds: DataFrame) -> DataFrame:
+def flatten_feeds(feeds: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One typed row per entry, and one with a null ``entry_no`` for each feed that has none.
 
     ``outcome`` says whether the feed was ``unreadable``, ``empty`` or ``loaded``.
@@ -55,8 +57,8 @@ def flatten_feeds(feeds: DataFrame) -> DataFrame:
     return named.drop("entries", "entry").withColumns(
         {
             "cve_id": empty_to_null(F.col("cve_id")),
-            "date_added": lenient_date(F.col("date_added")),
-            "due_date": lenient_date(F.col("due_date")),
+            "date_added": lenient_date(F.col("date_added"), date_formats),
+            "due_date": lenient_date(F.col("due_date"), date_formats),
             "written_date_added": F.col("date_added"),
             "ingested_at": F.col("fetched_at"),
         }

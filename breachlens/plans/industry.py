@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.dates import month_start
 from breachlens.functions.numbers import or_zero
-from breachlens.operators.broadcasts import broadcast_if_small
-from breachlens.operators.merging import matching, overlay
+from breachlens.functions.risk import is_mega_breach
+from breachlens.operators.merging import matching
 from breachlens.operators.quantiles import percentile_bounds, rounded
-from breachlens.plans.staging import stage_breaches
-from breachlens.scratch import materialize
-from breachlens.tables import INDUSTRY_MART
+from breachlens.plans.staging import clean_breaches
+from breachlens.tables import INDUSTRY_MART, RAW_BREACHES, SIZE_COUNTS
 
 _GROUP = list(INDUSTRY_MART.key)
-_MEASURED_COLUMNS = ("event_date", "industry", "records_affected", "ransomware_flag", "mega_breach")
 
 
 def with_month(breaches: DataFrame) -> DataFrame:
@@ -36,33 +34,49 @@ def monthly_counts(staged: DataFrame, *by: str) -> DataFrame:
     return with_month(staged).groupBy("period_start", *by).agg(*counts)
 
 
+def with_ransomware_share(counts: DataFrame) -> DataFrame:
+    """Add ``ransomware_share`` to counts of breaches."""
+    return counts.withColumn("ransomware_share", F.col("ransomware_count") / F.col("breach_count"))
+
+
 def industry_time_metrics(staged: DataFrame) -> DataFrame:
     """Breach count, ransomware share, exact median size and mega rate per month and industry."""
-    groups = percentile_bounds(
-        with_month(staged), _GROUP, "records_affected", [50], **breach_counts()
-    )
-    return groups.select(
-        *_GROUP,
-        "breach_count",
-        "ransomware_count",
-        (F.col("ransomware_count") / F.col("breach_count")).alias("ransomware_share"),
-        rounded(F.col("p50")).alias("median_records"),
-        (F.col("mega_count") / F.col("breach_count")).alias("mega_breach_rate"),
+    months = with_month(staged)
+    groups = percentile_bounds(months, _GROUP, "records_affected", [50], **breach_counts())
+    return _mart_rows(groups)
+
+
+def size_counts(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """The ``SIZE_COUNTS`` of some raw breaches, less those of some others."""
+    steps = added.select(*RAW_BREACHES.columns, F.lit(1).alias("step"))
+    if removed is not None:
+        steps = steps.union(removed.select(*RAW_BREACHES.columns, F.lit(-1)))
+    size = {"has_size": F.isnotnull("records_affected"), "size": or_zero("records_affected")}
+    return (
+        with_month(clean_breaches(steps))
+        .withColumns(size)
+        .groupBy(*SIZE_COUNTS.key)
+        .agg(
+            F.sum("step").alias("breach_count"),
+            F.sum(F.col("step") * F.col("ransomware_flag").cast("int")).alias("ransomware_count"),
+        )
+        .where("breach_count != 0 OR ransomware_count != 0")
     )
 
 
-def restatements(mart: DataFrame, raw: DataFrame, upserted: DataFrame) -> DataFrame:
-    """The mart rows that are inserted, updated or deleted when rows are upserted into ``raw``.
+def moved_counts(counts: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows of ``SIZE_COUNTS`` that the moves change, as they are afterwards, be that 0."""
+    both = matching(counts, moves, SIZE_COUNTS.key).unionByName(moves)
+    return both.groupBy(*SIZE_COUNTS.key).agg(*(F.sum(n).alias(n) for n in SIZE_COUNTS.values))
+
 
-    Only the groups that an upserted breach leaves or enters are computed again. A median cannot be
-    adjusted from the changed rows alone, so these groups are read in full.
-    """
-    moved = upserted.select(*raw.columns).unionByName(matching(raw, upserted, ["event_id"]))
-    touched = broadcast_if_small(with_month(stage_breaches(moved)).select(*_GROUP).distinct())
-    current = with_month(stage_breaches(overlay(raw, upserted, ["event_id"])))
-    old = mart.join(touched, _GROUP, "left_semi")
-    members = current.join(touched, _GROUP, "left_semi").select(*_MEASURED_COLUMNS)
-    new = industry_time_metrics(materialize(members, "touched-groups"))
+def restatements(old: DataFrame, counts: DataFrame) -> DataFrame:
+    """What is inserted, updated and deleted, given some groups' mart rows and new size counts."""
+    is_mega = is_mega_breach(F.col("size")).cast("int")
+    sizes = counts.where("breach_count > 0").withColumn("size", F.expr("if(has_size, size, NULL)"))
+    totals = {name: F.sum(name) for name in SIZE_COUNTS.values}
+    totals["mega_count"] = F.sum(F.col("breach_count") * is_mega)
+    new = _mart_rows(percentile_bounds(sizes, _GROUP, "size", [50], "breach_count", **totals))
     measures = F.struct(*INDUSTRY_MART.values)
     both = old.select(*_GROUP, measures.alias("old")).join(
         new.select(*_GROUP, measures.alias("new")), _GROUP, "full"
@@ -76,3 +90,20 @@ def restatements(mart: DataFrame, raw: DataFrame, upserted: DataFrame) -> DataFr
         or_zero("old.breach_count").alias("old_breach_count"),
         "new.*",
     )
+
+
+def restated_mart(mart: DataFrame, restated: DataFrame) -> DataFrame:
+    """The mart with the ``restatements`` applied, and all other rows as they were."""
+    remaining = restated.where(F.col("change_kind") != "deleted").select(*mart.columns)
+    return mart.join(restated, _GROUP, "left_anti").unionByName(remaining)
+
+
+def _mart_rows(groups: DataFrame) -> DataFrame:
+    return with_ransomware_share(groups).select(
+        *_GROUP,
+        "breach_count",
+        "ransomware_count",
+        "ransomware_share",
+        rounded(F.col("p50")).alias("median_records"),
+        (F.col("mega_count") / F.col("breach_count")).alias("mega_breach_rate"),
+    )

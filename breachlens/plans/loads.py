@@ -1,9 +1,11 @@
 """Unified breach loads: typing their cells, and what they do to the raw breach table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlens.functions.dates import lenient_date
+from breachlens.functions.dates import DATE_FORMATS, lenient_date
 from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import empty_to_null
 from breachlens.operators.merging import upsert_rows
@@ -15,7 +17,7 @@ from breachlens.tables import RAW_BREACHES
 LOAD_ORDER = ("load_id", "line_no")
 
 
-def type_cells(loads: DataFrame) -> DataFrame:
+def type_cells(loads: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Type every row of the loads, and flag what was lost. No cell can make this fail.
 
     Empty cells and unreadable dates become null; missing and unreadable counts become 0.
@@ -23,7 +25,7 @@ def type_cells(loads: DataFrame) -> DataFrame:
     cells = loads.withColumns({name: empty_to_null(F.col(name)) for name in BREACH_CELLS})
     read = cells.withColumns(
         {
-            "_date": lenient_date(F.col("event_date")),
+            "_date": lenient_date(F.col("event_date"), date_formats),
             "_count": lenient_count(F.col("records_affected")),
         }
     )
@@ -38,14 +40,14 @@ def type_cells(loads: DataFrame) -> DataFrame:
     ).drop("_date", "_count")
 
 
-def parse_loads(loads: DataFrame) -> DataFrame:
+def parse_loads(loads: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """``type_cells`` with each line once, however often it was delivered."""
-    return type_cells(loads.drop("loaded_at").distinct())
+    return type_cells(loads.drop("loaded_at").distinct(), date_formats)
 
 
-def accepted_rows(loads: DataFrame) -> DataFrame:
+def accepted_rows(loads: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The typed rows that have an id, with the columns of the raw table and their load order."""
-    typed = type_cells(loads).where(~F.col("rejected"))
+    typed = type_cells(loads, date_formats).where(~F.col("rejected"))
     return typed.select(*LOAD_ORDER, *BREACH_CELLS, F.col("loaded_at").alias("ingested_at"))
 
 
@@ -54,9 +56,11 @@ def rejected_rows(loads: DataFrame) -> DataFrame:
     return loads.where(empty_to_null(F.col("event_id")).isNull()).distinct()
 
 
-def upserted_breaches(stored: DataFrame, loads: DataFrame) -> DataFrame:
+def upserted_breaches(
+    stored: DataFrame, loads: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """The row that each id in the loads has once they are all applied."""
-    return upsert_rows(stored, accepted_rows(loads), RAW_BREACHES, LOAD_ORDER)
+    return upsert_rows(stored, accepted_rows(loads, date_formats), RAW_BREACHES, LOAD_ORDER)
 
 
 def load_summary(stored: DataFrame, loads: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ phrases, and an id is made of the organization's name and the date.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlens.functions.dates import lenient_date
+from breachlens.functions.dates import DATE_FORMATS, lenient_date
 from breachlens.functions.evaluation import computed_once
 from breachlens.functions.numbers import lenient_count, or_zero
 from breachlens.functions.text import UNKNOWN, empty_to_null, slug
 from breachlens.operators.merging import matching, upsert_rows
 from breachlens.operators.ordering import sequence_within
-from breachlens.scratch import cached, materialize
+from breachlens.scratch import materialize
 from breachlens.sources.csv_documents import CsvDocuments
 from breachlens.tables import RAW_BREACHES
 
@@ -68,9 +69,19 @@ def require_usable(exports: CsvDocuments) -> None:
         raise ValueError(f"{export.file_name} has no column for {export.missing_roles} in {found}")
 
 
-def read_disclosures(exports: CsvDocuments) -> DataFrame:
-    """One typed disclosure per data record of the usable exports, dated or not."""
-    records = exports.records(_with_roles(exports.files).where("usable"))
+class ParsedExports(NamedTuple):
+    """A typed disclosure per data record of the usable exports, and the ``unusable_exports``."""
+
+    disclosures: DataFrame
+    unusable: DataFrame
+
+
+def parse_exports(
+    exports: CsvDocuments, date_formats: Sequence[str] = DATE_FORMATS
+) -> ParsedExports:
+    """Bind the headers and type the records now, in one pass over the exports."""
+    report = F.struct("file_name", "missing_roles", F.col("header").alias("found_headers"))
+    bound = _with_roles(exports.files).withColumn("unusable", F.when(~F.col("usable"), report))
     cell = {role: F.get("cells", _index(role)) for role in ROLE_PHRASES}
     # The column is chosen per file: an empty state doesn't fall back on the location.
     place = (
@@ -78,33 +89,36 @@ def read_disclosures(exports: CsvDocuments) -> DataFrame:
         .when(_index("location").isNotNull(), cell["location"])
         .otherwise(UNKNOWN)
     )
-    typed = _typed(cell["name"], cell["date"], cell["breach_type"], cell["affected"], place)
-    return records.select("file_id", "landed_at", "record_no", *typed)
+    day = lenient_date(cell["date"], date_formats)
+    typed = _typed(cell["name"], day, cell["breach_type"], cell["affected"], place)
+    records = exports.records(bound, F.col("usable"))
+    rows = records.select("file_id", "landed_at", "record_no", *typed, "unusable")
+    rows = materialize(rows, "disclosures")
+    return ParsedExports(
+        rows.where(F.isnotnull("record_no")).drop("unusable"),
+        rows.where(F.isnull("record_no")).select("file_id", "unusable.*"),
+    )
 
 
 def convert_disclosures(disclosures: DataFrame, source_url: str = PORTAL_URL) -> DataFrame:
-    """The dated rows of ``read_disclosures`` as breaches, with ids that are unique per export."""
+    """The dated disclosures of ``parse_exports`` as breaches, with ids unique per export."""
     converted = _as_breaches(disclosures, ["file_id"], "record_no", source_url)
     return converted.select("file_id", "landed_at", "record_no", *CONVERTED_COLUMNS)
 
 
-def convert_exports(exports: CsvDocuments, source_url: str = PORTAL_URL) -> DataFrame:
-    """Read and convert the exports now, parsing each once, for a result that is cheap to reuse."""
-    with cached(read_disclosures(exports)) as disclosures:
-        return materialize(convert_disclosures(disclosures, source_url), "converted")
-
-
-def convert_archive(archive: DataFrame, source_url: str = PORTAL_URL) -> DataFrame:
+def convert_archive(
+    archive: DataFrame, source_url: str = PORTAL_URL, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """The dated rows of one very large export as breaches, with ids unique across all of it."""
     typed = _typed(
         F.col("name_of_covered_entity"),
-        F.col("breach_submission_date"),
+        lenient_date(F.col("breach_submission_date"), date_formats),
         F.col("type_of_breach"),
         F.col("individuals_affected"),
         F.col("state_code"),
     )
-    converted = _as_breaches(archive.select("row_no", *typed), [], "row_no", source_url)
-    return converted.select("row_no", *CONVERTED_COLUMNS)
+    disclosures = materialize(archive.select("row_no", *typed), "disclosures")
+    return _as_breaches(disclosures, [], "row_no", source_url).select("row_no", *CONVERTED_COLUMNS)
 
 
 def upserted_disclosures(stored: DataFrame, converted: DataFrame) -> DataFrame:
@@ -196,7 +210,7 @@ def _typed(
 ) -> list[Column]:
     name_part = F.coalesce(slug(empty_to_null(name)), F.lit(NAMELESS))
     return [
-        computed_once(lenient_date(day)).alias("event_date"),
+        computed_once(day).alias("event_date"),
         name_part.alias("name_part"),
         empty_to_null(kind).alias("breach_type"),
         or_zero(lenient_count(affected)).alias("records_affected"),

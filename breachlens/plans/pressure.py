@@ -37,6 +37,7 @@ TRAILING_MART_WINDOWS = MART_WINDOWS | {
     "kev_added_30d": range(-SHORT_WINDOW_DAYS, 0),
     "kev_added_90d": range(-LONG_WINDOW_DAYS, 0),
 }
+WINDOWS_BY_DIRECTION = {"forward": MART_WINDOWS, "trailing": TRAILING_MART_WINDOWS}
 FORWARD_AND_TRAILING_WINDOWS = {
     "forward_30d": range(SHORT_WINDOW_DAYS),
     "forward_90d": range(LONG_WINDOW_DAYS),
@@ -67,7 +68,9 @@ def window_counts(catalog: DataFrame, as_of: date, windows: Windows = MART_WINDO
     return fill_months(sum_around_month_starts(daily, "date_added", "count", windows), as_of)
 
 
-def adjusted_window_counts(counts: DataFrame, catalog: DataFrame, arrived: DataFrame) -> DataFrame:
+def adjusted_window_counts(
+    counts: DataFrame, catalog: DataFrame, arrived: DataFrame, windows: Windows = MART_WINDOWS
+) -> DataFrame:
     """The ``window_counts`` of a catalog, moved to where they stand once new listings are added.
 
     A vulnerability that is listed on a later day than before leaves its former day.
@@ -77,10 +80,10 @@ def adjusted_window_counts(counts: DataFrame, catalog: DataFrame, arrived: DataF
     moved = new.join(old, "cve_id", "left").where("former IS NULL OR former < date_added")
     steps = moved.selectExpr("stack(2, date_added, 1, former, -1) AS (day, step)")
     daily = steps.groupBy("day").agg(F.sum("step").alias("step"))
-    changes = sum_around_month_starts(daily, "day", "step", MART_WINDOWS)
+    changes = sum_around_month_starts(daily, "day", "step", windows)
     return counts.join(changes, "period_start", "left").select(
         "period_start",
-        *((counts[name] + or_zero(changes[name])).alias(name) for name in MART_WINDOWS),
+        *((counts[name] + or_zero(changes[name])).alias(name) for name in windows),
     )
 
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlens.functions.numbers import or_zero
 from breachlens.operators.ordering import sequence_within, with_previous_state
-from breachlens.operators.skew import Salting
-from breachlens.plans.loads import LOAD_ORDER, accepted_rows
+from breachlens.plans.loads import LOAD_ORDER
 from breachlens.scratch import materialize
 
 # A change in one of these columns starts a new version.
@@ -24,31 +22,26 @@ def first_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def revise(current: DataFrame, loads: DataFrame) -> DataFrame:
-    """For each id in the loads, its current version, if it has one, and all that follow it.
+def revise(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """All versions of each reported id: its stored first one, if any, and those of its reports.
 
-    A row that differs from the one before starts a version, even if it returns to older values.
-    ``first_position`` is that row's place in the loads.
+    The reports are distinct typed load rows. One that differs from the row before starts a version,
+    even if it returns to older values. ``first_position`` is that report's place in the loads.
     """
-    reports = accepted_rows(loads).select(
+    changes = reports.select(
         "event_id",
         *VERSIONED_COLUMNS,
         F.col("ingested_at").alias("valid_from"),
         F.struct(*LOAD_ORDER).alias("first_position"),
         *LOAD_ORDER,
     )
-    known = current.select(*reports.drop(*LOAD_ORDER).columns, "version_no")
-    timeline = with_previous_state(
-        reports.distinct(), known, ["event_id"], LOAD_ORDER, VERSIONED_COLUMNS
-    )
+    known = stored.select("event_id", *VERSIONED_COLUMNS, "valid_from")
+    timeline = with_previous_state(changes, known, ["event_id"], LOAD_ORDER, VERSIONED_COLUMNS)
     is_start = ~F.col("previous").eqNullSafe(F.struct(*VERSIONED_COLUMNS))
     starts = materialize(timeline.where(is_start).drop("previous"), "versions")
-    continued = starts.where("version_no > 1").selectExpr("event_id", "version_no - 1 AS earlier")
-    numbered = sequence_within(starts, ["event_id"], LOAD_ORDER, ["valid_from"])
-    salting = Salting.measure(starts, ["event_id"])
-    return salting.join(numbered, continued, "position", "left").select(
+    return sequence_within(starts, ["event_id"], LOAD_ORDER, ["valid_from"]).select(
         "event_id",
-        (or_zero("earlier") + F.col("position")).cast("int").alias("version_no"),
+        F.col("position").cast("int").alias("version_no"),
         *VERSIONED_COLUMNS,
         "valid_from",
         F.col("next.valid_from").alias("valid_to"),

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlens.jobs import history, ingest
 from breachlens.plans import catalog, loads, quality
+from breachlens.settings import Settings
 from breachlens.sources.dataset import Dataset
 from breachlens.tables import RAW_BREACHES, RAW_CATALOG
 
 
-def parse_breach_loads(spark: SparkSession, folder: str) -> DataFrame:
+def parse_breach_loads(
+    spark: SparkSession, folder: str, settings: Settings = Settings()
+) -> DataFrame:
     """Type every line of the loads, and flag the dates and counts that could not be read."""
-    return loads.parse_loads(Dataset(spark, folder).read("breach_loads"))
+    return loads.parse_loads(Dataset(spark, folder).read("breach_loads"), settings.date_formats)
 
 
-def ingest_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_breaches(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Upsert the loads, and return the whole raw breach table."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     warehouse = data.working_copy("breach_events")
     ingest.ingest_breaches(warehouse, data.read("breach_loads"))
     return warehouse.read(RAW_BREACHES)
@@ -35,9 +38,9 @@ def breach_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(history.BREACH_HISTORY)
 
 
-def ingest_kev(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_kev(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Upsert the entries of the feeds, and return the whole raw catalog."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     warehouse = data.working_copy("kev_entries")
     ingest.ingest_catalog(warehouse, data.read("kev_feeds"))
     return warehouse.read(RAW_CATALOG)

@@ -6,7 +6,7 @@ from breachlens.jobs import conversion, ingest
 from breachlens.plans import portal
 from breachlens.plans.reconciliation import reconcile
 from breachlens.plans.staging import clean_breaches
-from breachlens.scratch import scratch_folder
+from breachlens.scratch import materialize, scratch_folder
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.dataset import Dataset
 
@@ -37,7 +37,8 @@ def load_portal_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def portal_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find disclosures that loading would store twice: with a duplicate suffix and without."""
-    converted = portal.convert_exports(_exports(spark, folder))
+    disclosures, _ = portal.parse_exports(_exports(spark, folder))
+    converted = materialize(portal.convert_disclosures(disclosures), "converted")
     return portal.id_conflicts(converted, Dataset(spark, folder).read("breach_events"))
 
 

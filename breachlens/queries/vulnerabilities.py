@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlens.plans import linking, pressure, vulnerabilities
 from breachlens.queries.defaults import AS_OF
 from breachlens.queries.views import Views
+from breachlens.settings import Settings
 
 
 def kev_window_counts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -31,9 +32,9 @@ def time_to_exploitation(spark: SparkSession, folder: str) -> DataFrame:
     return vulnerabilities.time_to_exploitation(data.read("kev_entries"), data.read("cve_enriched"))
 
 
-def vendor_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_exposure(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Summarize each vendor's exploited vulnerabilities."""
-    data = Views(spark, folder)
+    data = Views(spark, folder, settings)
     return vulnerabilities.vendor_exposure(data.staged_catalog(), data.read("cve_enriched"))
 
 
@@ -43,6 +44,8 @@ def weakness_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return vulnerabilities.weakness_ranking(data.staged_catalog(), data.read("cve_enriched"))
 
 
-def related_cve_groups(spark: SparkSession, folder: str) -> DataFrame:
+def related_cve_groups(
+    spark: SparkSession, folder: str, settings: Settings = Settings()
+) -> DataFrame:
     """Group the vulnerabilities whose notes mention each other."""
-    return linking.related_cve_groups(Views(spark, folder).staged_catalog())
+    return linking.related_cve_groups(Views(spark, folder, settings).staged_catalog())

@@ -2,23 +2,39 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.filesystem import fresh_name, make_temporary_folder
+from breachlens.filesystem import fresh_name, make_temporary_folder, remove_own_folder
 
 # The folder of this run under each shared folder that it has used.
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in this run's own folder under ``spark.checkpoint.dir``; it ends with the run."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{fresh_name(label)}"
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = make_temporary_folder(spark, shared, "breachlens")
     return f"{_run_folders[shared]}/{fresh_name(label)}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release a block's scratch tables when it ends. No DataFrame that reads one may leave it."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        remove_own_folder(spark, folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now and return them as a written table, without their lineage.
 

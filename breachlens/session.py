@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,5 +33,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     its end before the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -11,11 +11,9 @@ from breachlens.tables import Table, ddl
 
 
 def write(rows: DataFrame, path: str, table: Table, bucket_count: int) -> None:
-    """Write a new folder with one sorted file per bucket."""
-    writer = rows.repartition(bucket_count, *table.key).write.format("parquet")
-    writer.bucketBy(bucket_count, *table.key).sortBy(*table.key).saveAsTable(
-        _catalog_name(path), path=absolute(rows.sparkSession, path)
-    )
+    """Write a new folder. Each task writes a sorted file for every bucket that it has rows of."""
+    writer = rows.write.format("parquet").bucketBy(bucket_count, *table.key).sortBy(*table.key)
+    writer.saveAsTable(_catalog_name(path), path=absolute(rows.sparkSession, path))
 
 
 def read(spark: SparkSession, path: str, table: Table, bucket_count: int) -> DataFrame:

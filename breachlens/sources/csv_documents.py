@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.functions.csv_text import csv_cells, csv_records, first_csv_record
@@ -11,7 +11,7 @@ from breachlens.operators.broadcasts import broadcast_if_small
 from breachlens.operators.skew import Salting
 from breachlens.scratch import materialize
 from breachlens.sources.inputs import BREACH_CELLS, REQUIRED_BREACH_CELLS
-from breachlens.sources.landed_files import list_files
+from breachlens.sources.landed_files import list_files, stream_load_files
 
 # Quotes are escaped by doubling them, and white space belongs to the cell.
 CSV_DIALECT = {
@@ -21,11 +21,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The task that reads a longer text only cuts it into records, and leaves the rest to all tasks.
-HUGE_TEXT_BYTES = 4 * 2**20
-
-# The numbers of cells per record that are tried in turn. The last is the most that Spark reads.
-_WIDTHS = (24, 96, 384, 1_536, 20_480)
+# The task that reads a text only cuts it into records, and hands them on in blocks of 2 ** 12.
+_BLOCK_BITS = 12
+# Spark's reader sets memory aside for so many cells in each file, and fails on a longer record.
+_MOST_CELLS = 2**20
 _FILES_NAMED_IN_ERRORS = 5
 
 
@@ -39,81 +38,75 @@ class CsvDocuments(ABC):
 
     files: DataFrame
 
-    def count(self) -> int:
-        """The number of documents."""
-        return self.files.count()
-
     @abstractmethod
-    def records(self, files: DataFrame) -> DataFrame:
+    def records(self, files: DataFrame, wanted: Column) -> DataFrame:
         """Expand rows of ``self.files``, with any columns added to them, to one per data record.
 
-        The new columns are ``cells`` and ``record_no``, which rises within a document.
+        The new columns are ``cells`` and ``record_no``, which rises within a document. A document
+        that isn't wanted stays one row, in which both are null.
         """
 
 
 class CsvTexts(CsvDocuments):
-    """Documents that a table or stream batch holds whole in its ``csv_text`` column."""
+    """Documents that a table or stream holds whole in its ``csv_text`` column."""
 
     def __init__(self, texts: DataFrame):
-        self._texts = texts
         first = texts.withColumn("header", computed_once(first_csv_record(F.col("csv_text"))))
         self.files = first.withColumn("header", computed_once(csv_cells(F.col("header"))))
 
-    def count(self) -> int:
-        return self._texts.count()
-
-    def records(self, files: DataFrame) -> DataFrame:
-        numbered = F.posexplode(csv_records(F.col("csv_text"))).alias("record_no", "cells")
-        is_huge = F.octet_length("csv_text") > HUGE_TEXT_BYTES
-        ordinary, huge = (
-            files.where(size).select("*", numbered).drop("csv_text") for size in (~is_huge, is_huge)
+    def records(self, files: DataFrame, wanted: Column) -> DataFrame:
+        numbered = F.posexplode_outer(F.when(wanted, csv_records(F.col("csv_text"))))
+        return (
+            files.select("*", numbered.alias("record_no", "cells"))
+            .drop("csv_text")
+            .where(~F.col("record_no").eqNullSafe(0))
+            .repartition("file_id", F.shiftright("record_no", _BLOCK_BITS))
+            .withColumn("cells", csv_cells(F.col("cells")))
         )
-        records = ordinary.union(huge.repartition("file_id", "record_no"))
-        return records.where(F.col("record_no") > 0).withColumn("cells", csv_cells(F.col("cells")))
 
 
 class CsvFiles(CsvDocuments):
-    """The CSV files under a path, of any size. Files of zero bytes are not seen.
+    """The CSV files under a path, of any size.
 
-    Spark's reader would apply one file's header to all. So it reads every record by position, once,
-    into a scratch table, and each file's header is taken from there. Without ``multi_line`` no cell
-    may hold a line break, and in return a large file is split between many tasks.
+    Spark's reader would apply one file's header to all. So it only finds the records, once, and
+    they are cut into cells as those of a table are. Without ``multi_line`` no cell may hold a line
+    break, and in return a large file is split between many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, multi_line: bool = True):
         listed = list_files(spark, path)
-        # Read again with room for more cells as long as some header may have been cut off.
-        for width in _WIDTHS:
-            self._records = materialize(_read_cells(spark, path, width, multi_line), "csv-records")
-            self.files = materialize(
-                listed.join(_headers(self._records), "file_name", "left"), "csv-headers"
-            )
-            if self.files.where(F.size("header") > width // 2).isEmpty():
-                break
-
-    def records(self, files: DataFrame) -> DataFrame:
+        self._records = materialize(_read_records(spark, path, multi_line), "csv-records")
+        headers = listed.join(_headers(self._records), "file_name", "left")
+        self.files = materialize(headers, "csv-headers")
+
+    def records(self, files: DataFrame, wanted: Column) -> DataFrame:
         salting = Salting.measure(self._records, ["file_name"])
-        joined = salting.join(self._records, files, spread_by="record_no")
+        joined = salting.join(self._records, files.where(wanted), spread_by="record_no")
         counted = joined.withColumn("record_no", F.col("record_no") - F.col("header_no"))
-        return counted.where(F.col("record_no") > 0)
+        return counted.where("record_no > 0").unionByName(files.where(~wanted), True)
 
 
 def breach_loads_from(documents: CsvDocuments) -> DataFrame:
-    """Unified breach CSV documents as ``BREACH_LOADS``, with columns bound by name in each.
-
-    Absent optional columns are null and further columns are ignored.
+    """The ``usable_loads`` of documents that must all be usable or empty.
 
     Raises:
         ValueError: A document's header lacks a required column.
     """
-    files = documents.files
-    missing = F.array_except(F.lit(list(REQUIRED_BREACH_CELLS)), "header")
-    lacking = files.where(F.size(missing) > 0).select("file_name", missing)
+    lacking = unusable_loads(documents.files).where(~F.col("is_empty")).drop("is_empty")
     if examples := lacking.take(_FILES_NAMED_IN_ERRORS):
         details = "; ".join(f"{name} lacks {', '.join(columns)}" for name, columns in examples)
         raise ValueError(f"Required breach columns are missing: {details}")
+    return usable_loads(documents)
+
+
+def usable_loads(documents: CsvDocuments) -> DataFrame:
+    """The unified breach CSV documents that have the required columns, as ``BREACH_LOADS``.
+
+    Columns are bound by name in each. Absent optional columns are null, further ones are ignored.
+    """
     indexes = {name: (F.array_position("header", name) - 1).cast("int") for name in BREACH_CELLS}
-    return documents.records(files.withColumns(indexes)).select(
+    records = documents.records(documents.files.withColumns(indexes), F.size(_missing_cells()) == 0)
+    return records.where(F.isnotnull("record_no")).select(
         F.col("file_id").alias("load_id"),
         F.col("record_no").cast("bigint").alias("line_no"),
         F.col("landed_at").alias("loaded_at"),
@@ -121,35 +114,47 @@ def breach_loads_from(documents: CsvDocuments) -> DataFrame:
     )
 
 
+def stream_loads(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The ``usable_loads`` among the CSV files that land in a folder, as a stream."""
+    return usable_loads(CsvTexts(stream_load_files(spark, path, files_per_batch)))
+
+
+def unusable_loads(files: DataFrame) -> DataFrame:
+    """``file_name``, ``missing_columns`` and ``is_empty`` of the files that are no usable loads."""
+    missing, is_empty = _missing_cells(), F.isnull("header").alias("is_empty")
+    return files.where(F.size(missing) > 0).select(
+        "file_name", missing.alias("missing_columns"), is_empty
+    )
+
+
 def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     """Write CSV files with a header to a new folder, one subfolder per value of the columns."""
     rows.write.partitionBy(*folder_columns).options(**CSV_DIALECT).csv(path)
 
 
-def _read_cells(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
-    """Every record's ``cells`` up to the last one that isn't empty, and its place in its file."""
-    cells = [f"cell_{index}" for index in range(width)]
-    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells)).options(**CSV_DIALECT)
+def _missing_cells() -> Column:
+    return F.array_except(F.lit(list(REQUIRED_BREACH_CELLS)), F.coalesce("header", F.array()))
+
+
+def _read_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Every record's ``cells``, and its place in its file."""
+    # Left to itself, a reader takes a bare CR or a file's first line ending for the ending.
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     if multi_line:
-        # Left to itself, the reader takes a file's first line ending for its only one.
-        reader = reader.options(multiLine=True, lineSep="\n")
+        # Told to expect one cell, the reader hands over every longer record just as it is written.
+        reader = reader.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="value")
+        lines = reader.csv(path, "cell string, value string", header=False, maxColumns=_MOST_CELLS)
+        text = F.coalesce("value", F.concat("cell", F.lit("\n")))
+    else:
+        lines, text = reader.text(path), F.concat("value", F.lit("\n"))
     # A split holds fewer records than bytes, so its offset keeps it behind the one before.
     index_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    backwards = cells[::-1]
-    is_filled = ", ".join(f"{cell} IS NOT NULL" for cell in backwards)
-    last_from_end = F.expr(f"array_position(array({is_filled}), true)")
-    records = reader.csv(path, header=False, recursiveFileLookup=True).select(
+    records = lines.select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.col("_metadata.file_block_start") + index_in_task).alias("record_no"),
-        F.expr(f"array({', '.join(cells)})").alias("padded"),
-        F.expr(f"coalesce({', '.join(backwards)})").alias("last"),
-        F.pmod(-last_from_end, width).cast("int").alias("before_last"),
+        first_csv_record(text).alias("cells"),
     )
-    # A CRLF ending leaves its CR on the last cell, which is all there is to an empty line.
-    last = F.when(F.col("last").endswith("\r"), F.expr("left(last, length(last) - 1)"))
-    trimmed = F.array_append(F.slice("padded", 1, "before_last"), last.otherwise(F.col("last")))
-    is_empty_line = F.col("last").eqNullSafe("\r") & (F.col("before_last") == 0)
-    return records.where(~is_empty_line).select("file_name", "record_no", trimmed.alias("cells"))
+    return records.where(F.isnotnull("cells")).withColumn("cells", csv_cells(F.col("cells")))
 
 
 def _headers(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ The folder may also be a warehouse, which then supplies the stored tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlens.scratch import scratch_folder
+from breachlens.settings import Settings
 from breachlens.sources import inputs
 from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import ENRICHED_CVES, RAW_BREACHES, RAW_CATALOG
@@ -29,15 +30,16 @@ DATASET_COLUMNS = {
 class Dataset:
     """Read-only access to the tables of ``DATASET_COLUMNS`` in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()):
         self.spark = spark
         self.folder = str(folder)
-        self._warehouse = Warehouse(spark, self.folder)
+        self.settings = settings
+        self.warehouse = Warehouse(spark, self.folder, settings)
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
         if self._is_in_warehouse(name):
-            return self._warehouse.read(STORED_TABLES[name])
+            return self.warehouse.read(STORED_TABLES[name])
         return inputs.read_table(self.spark, self._path(name), DATASET_COLUMNS[name])
 
     def stream(self, name: str) -> DataFrame:
@@ -45,17 +47,17 @@ class Dataset:
         return inputs.stream_table(self.spark, self._path(name), DATASET_COLUMNS[name])
 
     def working_copy(self, *names: str) -> Warehouse:
-        """A new warehouse in the scratch folder that starts with the named stored tables."""
-        copy = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        """A new warehouse in the scratch folder that shares the named stored tables' files."""
+        copy = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), self.settings)
         for name in names:
             if self._is_in_warehouse(name):
-                copy.replace(STORED_TABLES[name], self.read(name))
+                copy.share(STORED_TABLES[name], self.warehouse)
             else:
                 copy.attach(STORED_TABLES[name], self._path(name))
         return copy
 
     def _is_in_warehouse(self, name: str) -> bool:
-        return name in STORED_TABLES and self._warehouse.exists(STORED_TABLES[name])
+        return name in STORED_TABLES and self.warehouse.exists(STORED_TABLES[name])
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

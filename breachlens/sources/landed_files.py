@@ -1,10 +1,15 @@
 """Files as they were downloaded, read into the columns that ``inputs`` declares."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.filesystem import require_input
+from breachlens.filesystem import modified_millis, require_input
 from breachlens.operators.broadcasts import broadcast_if_small
+from breachlens.operators.ordering import sequence_within
+from breachlens.scratch import materialize
 from breachlens.sources.inputs import FILES_PER_BATCH, NVD_RESPONSES, stream_files
 from breachlens.tables import ddl
 
@@ -14,26 +19,37 @@ _JSON_LINES = {"timeZone": "UTC", "recursiveFileLookup": True}
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name`` and ``landed_at`` of every file with content under a path.
+    """``file_id``, ``file_name`` and ``landed_at`` of every file under a path, empty ones too.
 
     Ids follow the order of landing, then of name. They start with the landing time, so files of a
-    later run get greater ids.
+    later run get greater ids. Any number of files may have landed at the same instant.
     """
-    require_input(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    among_ties = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
-    return files.select(
-        (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + among_ties).alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-    )
+    files = _files_with_content(spark, path).union(list_empty_files(spark, path))
+    files = materialize(files, "landed-files")
+    first_id = F.unix_millis("landed_at") * _IDS_PER_MILLISECOND
+    instants = files.groupBy(F.unix_millis("landed_at")).count()
+    for millis, count in instants.where(F.col("count") > _IDS_PER_MILLISECOND).collect():
+        first_id += F.when(F.unix_millis("landed_at") > millis, count).otherwise(0)
+    numbered = sequence_within(files, ["landed_at"], ["file_name"])
+    return numbered.select((first_id + F.col("position")).alias("file_id"), *files.columns)
+
+
+def list_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``landed_at`` of the files of zero bytes, which Spark lists but skips."""
+    read = _files_with_content(spark, path)
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(read.inputFiles(), "string")}))
+    skipped = listed.join(read, _plain_name(listed) == _plain_name(read), "left_anti").toArrow()
+    millis = [modified_millis(spark, unquote(name)) for name in skipped["file_name"].to_pylist()]
+    landed_at = pa.array(millis, pa.timestamp("ms", "UTC"))
+    return spark.createDataFrame(skipped.append_column("landed_at", landed_at))
 
 
 def read_feeds(spark: SparkSession, path: str, source_url: str | None = None) -> DataFrame:
     """Catalog documents, one per JSON file, as ``KEV_FEEDS``. The URL defaults to the file's."""
     ids = broadcast_if_small(list_files(spark, path).drop("landed_at"))
-    texts = _texts(spark.read.text(path, **_WHOLE_FILES)).join(ids, "file_name")
-    return _as_feeds(texts, source_url)
+    texts = _texts(spark.read.text(path, **_WHOLE_FILES))
+    texts = texts.unionByName(list_empty_files(spark, path), allowMissingColumns=True)
+    return _as_feeds(texts.join(ids, "file_name"), source_url)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +70,29 @@ def stream_exports(
     return texts.select("file_id", "file_name", "landed_at", F.col("text").alias("csv_text"))
 
 
+def stream_load_files(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Unified breach CSV files of up to 2 GB each, with the columns of ``stream_exports``.
+
+    A path may state ``load_id=<number>`` and ``loaded_at=<microseconds since 1970>``, so that a
+    file which comes late or twice keeps its place. Otherwise both follow from its time of landing.
+    """
+
+    def stated(name: str) -> Column:
+        number = F.regexp_extract("file_name", rf".*(?<![a-z]){name}=(-?\d+)", 1)
+        return number.try_cast("bigint")
+
+    among_ties = F.pmod("file_id", F.lit(_IDS_PER_MILLISECOND))
+    by_landing = F.unix_millis("landed_at") * _IDS_PER_MILLISECOND + among_ties
+    return stream_exports(spark, path, files_per_batch).withColumns(
+        {
+            "file_id": F.coalesce(stated("load_id"), by_landing),
+            "landed_at": F.coalesce(F.timestamp_micros(stated("loaded_at")), "landed_at"),
+        }
+    )
+
+
 def stream_feeds(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -69,6 +108,17 @@ def stream_responses(
     return _identified(lines)
 
 
+def _files_with_content(spark: SparkSession, path: str) -> DataFrame:
+    require_input(spark, path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("_metadata.file_path", "modificationTime").toDF("file_name", "landed_at")
+
+
+def _plain_name(files: DataFrame) -> Column:
+    """Spark writes a name without a host now with three slashes, now with one."""
+    return F.regexp_replace(files.file_name, r"^(\w+):///", "$1:/")
+
+
 def _stream_texts(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """A stream cannot number its files, so here the id is a hash of the name."""
     files = stream_files(spark, path, "text", {"value": "string"}, files_per_batch, **_WHOLE_FILES)

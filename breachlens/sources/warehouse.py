@@ -1,13 +1,12 @@
 """Stored tables as plain Parquet folders that a stopped job can never leave half written.
 
-Every write goes to a new folder, is checked there against the table's key and required columns,
-and only then is named in a small version record. Readers follow the newest record. An upsert
-stores just the changed rows as a patch, so its write grows with the change and not with the
-table. Nothing is overwritten or deleted. A table has one writer at a time.
+A batch job writes a table aside, checks it, and then publishes a small pointer to the new folder.
+Reading such a table is a plain scan. A stream can't rewrite a large table in every batch, so it
+appends its changed rows beside it; the next batch write of the table takes them in. Nothing is
+overwritten or deleted. A table has one writer at a time.
 """
 
 import dataclasses
-import functools
 import logging
 from dataclasses import dataclass, field
 
@@ -16,197 +15,203 @@ from pyspark.sql import functions as F
 
 from breachlens import filesystem
 from breachlens.operators.constraints import enforce_constraints
-from breachlens.operators.merging import latest_per_key
+from breachlens.operators.merging import latest_per_key, matching, overlay
+from breachlens.scratch import materialize
+from breachlens.settings import Settings
 from breachlens.sources import buckets
-from breachlens.tables import Columns, Table, ddl
+from breachlens.tables import Table, ddl
 
 log = logging.getLogger(__name__)
 
-# An upserted row in which this column is true removes its key from the table.
-REMOVED = "_removed"
-# So many patches are folded into one, which keeps reading cheap.
-MAX_PATCHES = 16
-# If they hold more than this share of the table's rows by then, the whole table is compacted.
-MAX_PATCHED_SHARE = 0.25
-
-_PATCH_NUMBER = "_patch_number"
+_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
-class _Version:
-    """The folders that make up a table, and the last stream batch that was appended to it.
-
-    Rows come from an ``attached`` path, a ``bucketed`` folder and plain ``base`` folders. The
-    ``patches`` override them by key.
+class _Pointer:
+    """Where a table's rows are.
+
+    Attributes:
+        number: Rises with each publication.
+        folder: A name in the table's own folder, or the full path of shared files. None if empty.
+        buckets: The number of buckets, if the folder is bucketed by the table's key.
+        shared_changes: In a copy, the folders that streams had appended to the original.
+        basis: The ``state`` of the table that this one was derived from, if the writer gave it.
     """
 
     number: int = 0
-    attached: str | None = None
-    bucketed: str | None = None
+    folder: str | None = None
     buckets: int | None = None
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    last_batch: str | None = None
-
-    @property
-    def is_blank(self) -> bool:
-        return not (self.attached or self.bucketed or self.base or self.patches)
-
-    def blanked(self) -> "_Version":
-        return _Version(self.number, last_batch=self.last_batch)
+    shared_changes: list[str] = field(default_factory=list)
+    basis: str | None = None
 
 
 class Warehouse:
     """The tables under one storage folder, each in ``<root>/<layer>/<table>``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.settings = settings
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever created or written."""
-        return self._version(table).number > 0
+        return self._pointer(table).number > 0
 
     def create(self, *tables: Table) -> None:
         """Create, empty, those of the tables that are missing."""
         for table in tables:
             if not self.exists(table):
-                self._publish(table, _Version())
+                self._publish(table, _Pointer(1))
 
     def attach(self, table: Table, path: str) -> None:
-        """Start a table as a copy of Parquet data that already meets its constraints.
+        """Start a table from Parquet data that meets its constraints. The files never change."""
+        filesystem.require_input(self.spark, path)
+        self._start(table, _Pointer(1, filesystem.absolute(self.spark, path)))
+
+    def share(self, table: Table, original: "Warehouse") -> None:
+        """Start a table as it is in another warehouse, without copying any rows."""
+        pointer = original._existing_pointer(table)
+        folder = pointer.folder and original._path(table, pointer.folder)
+        self._start(table, _Pointer(1, folder, pointer.buckets, original._changes(table, pointer)))
 
-        The files are shared instead of rewritten. Later writes never touch them.
+    def read(
+        self, table: Table, with_positions: bool = False, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as it is now. Later writes don't change the returned rows.
+
+        With ``keys``, which has some of the key's columns, only the rows that match are given.
         """
-        filesystem.require_input(self.spark, path)
-        if self.exists(table):
-            raise FileExistsError(f"Table {table.name} already exists in {self.root}")
-        self._publish(table, _Version(), attached=filesystem.absolute(self.spark, path))
+        pointer = self._existing_pointer(table)
 
-    def read(self, table: Table, with_positions: bool = False) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned rows."""
-        rows = self._rows(table, self._existing_version(table))
-        return rows if with_positions else rows.select(*table.columns)
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else matching(rows, keys, keys.columns)
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
+        rows = wanted(self._published_rows(table, pointer))
+        if folders := self._changes(table, pointer):
+            schema = ddl({**table.stored_columns, _BATCH: "int"})
+            changes = wanted(self.spark.read.schema(schema).parquet(*folders))
+            rows = overlay(rows, latest_per_key(changes, table.key, [_BATCH]), table.key)
+        return rows.select(*(table.stored_columns if with_positions else table.columns))
+
+    def replace(self, table: Table, rows: DataFrame, basis: str | None = None) -> int:
         """Make the rows the whole table and return their number."""
-        return self._replace(table, self._version(table), rows)
+        name = filesystem.fresh_name("rows")
+        count = self._write_checked(table, table.conform(rows), self._path(table, name))
+        self._publish(table, _Pointer(self._pointer(table).number + 1, name, basis=basis))
+        log.info("%s now holds %d rows", table.name, count)
+        return count
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Insert the rows, each in place of a stored row with its key, and return their number."""
-        version = self._version(table)
-        if version.is_blank and REMOVED not in rows.columns:
-            return self._replace(table, version, rows)
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
-        patch = table.conform(rows, removed, F.lit(version.number).alias(_PATCH_NUMBER))
-        name, count = self._write_checked(table, patch, "patch")
-        if count > 0:
-            patched = self._publish(table, version, patches=[*version.patches, name])
-            if len(patched.patches) >= MAX_PATCHES:
-                self._fold_patches(table, patched)
+        """Rewrite the table with the rows in place of those with their key; return their number.
+
+        Only the new rows are checked. A bucketed table is merged without being shuffled.
+        """
+        pointer = self._pointer(table)
+        has_changes = bool(self._changes(table, pointer))
+        if not (pointer.folder or has_changes):
+            return self.replace(table, rows)
+        rows = materialize(table.conform(rows), "upserted")
+        if count := enforce_constraints(rows, table):
+            changed = rows.repartition(pointer.buckets, *table.key) if pointer.buckets else rows
+            merged = overlay(self.read(table, with_positions=True), changed, table.key)
+            self._rewrite(table, merged, pointer.buckets, is_in_buckets=not has_changes)
         return count
 
-    def append(self, table: Table, rows: DataFrame, batch: str) -> bool:
-        """Add the rows of a stream batch, whose keys must be new; false if it was added before."""
-        version = self._version(table)
-        if version.last_batch == batch:
-            return False
-        name, count = self._write_checked(table, table.conform(rows), "base")
-        base = [*version.base, name] if count > 0 else version.base
-        self._publish(table, version, base=base, last_batch=batch)
-        return True
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add a stream batch's rows, which stand for any with their key; return their number.
+
+        The table isn't rewritten, and appending a batch again does no harm.
+        """
+        self.create(table)
+        pointer = self._pointer(table)
+        batch = len(self._changes(table, pointer))
+        folder = self._path(table, f"changes-{pointer.number}")
+        draft = f"{folder}/{filesystem.fresh_name('draft')}"
+        count = self._write_checked(table, table.conform(rows, F.lit(batch).alias(_BATCH)), draft)
+        if count:
+            filesystem.rename(self.spark, draft, f"{folder}/batch-{batch:08d}")
+        else:
+            filesystem.remove_own_folder(self.spark, draft)
+        return count
 
     def compact(self, table: Table, bucket_count: int | None = None) -> int:
-        """Rewrite the table as one folder that any Parquet reader can use; return its rows.
+        """Rewrite the table as one folder, with what streams have appended; return its rows.
 
-        With a ``bucket_count`` the rows are bucketed by key. Upserts and reads then shuffle only
-        the changed rows, however many there are, and never the table.
+        With a ``bucket_count`` the table is bucketed by key, and upserts keep it so.
         """
-        version, name = self._existing_version(table), filesystem.fresh_name("base")
-        rows = self._rows(table, version)
-        if bucket_count is None:
-            return self._replace(table, version, rows)
-        buckets.write(rows, *self._paths(table, [name]), table, bucket_count)
-        self._publish(table, version.blanked(), bucketed=name, buckets=bucket_count)
+        bucket_count = bucket_count or self._pointer(table).buckets
+        self._rewrite(table, self.read(table, with_positions=True), bucket_count)
         return self.read(table).count()
 
+    def state(self, table: Table) -> str:
+        """A name for the table's present content, which every write changes."""
+        pointer = self._existing_pointer(table)
+        return f"{pointer.folder}+{len(self._changes(table, pointer))}"
+
+    def basis(self, table: Table) -> str | None:
+        """What ``replace`` was told that the table is derived from, unless it changed since."""
+        pointer = self._pointer(table)
+        return None if self._changes(table, pointer) else pointer.basis
+
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of older versions and of failed writes, which can go once no job is running."""
-        version = self._version(table)
+        pointer = self._pointer(table)
         names = set(filesystem.list_names(self.spark, self._folder(table)))
-        unused = sorted(names - {version.bucketed, *version.base, *version.patches})
-        return self._paths(table, [name for name in unused if name.startswith(("base-", "patch-"))])
+        own = {name for name in names if name.startswith(("rows-", "changes-"))}
+        unused = sorted(own - {pointer.folder, f"changes-{pointer.number}"})
+        return [self._path(table, name) for name in unused]
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name.replace('.', '/')}"
 
-    def _paths(self, table: Table, names: list[str]) -> list[str]:
-        return [f"{self._folder(table)}/{name}" for name in names]
+    def _path(self, table: Table, name: str) -> str:
+        path = name if "/" in name else f"{self._folder(table)}/{name}"
+        return filesystem.absolute(self.spark, path)
 
-    def _version(self, table: Table) -> _Version:
+    def _pointer(self, table: Table) -> _Pointer:
         _, record = filesystem.latest_version(self.spark, self._folder(table))
-        return _Version(**record) if record else _Version()
+        return _Pointer(**record or {})
 
-    def _existing_version(self, table: Table) -> _Version:
-        version = self._version(table)
-        if version.number == 0:
+    def _existing_pointer(self, table: Table) -> _Pointer:
+        pointer = self._pointer(table)
+        if pointer.number == 0:
             raise FileNotFoundError(f"Table {table.name} does not exist in {self.root}")
-        return version
-
-    def _publish(self, table: Table, previous: _Version, **changes: object) -> _Version:
-        version = dataclasses.replace(previous, number=previous.number + 1, **changes)
-        record = dataclasses.asdict(version)
-        filesystem.publish_version(self.spark, self._folder(table), version.number, record)
-        return version
-
-    def _scan(self, columns: Columns, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
-
-    def _rows(self, table: Table, version: _Version) -> DataFrame:
-        rows = self._unpatched_rows(table, version)
-        if not version.patches:
-            return rows
-        patched_keys = self._scan(table.columns, self._paths(table, version.patches))
-        kept = rows.join(patched_keys, list(table.key), "left_anti")
-        patched = self._patch_rows(table, version.patches).where(~F.col(REMOVED))
-        return kept.unionByName(patched.select(*kept.columns)).select(*table.stored_columns)
-
-    def _unpatched_rows(self, table: Table, version: _Version) -> DataFrame:
-        parts = []
-        if version.attached:
-            parts.append(table.conform(self._scan(table.columns, [version.attached])))
-        if version.bucketed:
-            (path,) = self._paths(table, [version.bucketed])
-            parts.append(buckets.read(self.spark, path, table, version.buckets))
-        if version.base:
-            parts.append(self._scan(table.stored_columns, self._paths(table, version.base)))
-        if not parts:
-            return table.conform(self.spark.range(0).where(F.lit(False)))
-        return functools.reduce(DataFrame.unionByName, parts)
+        return pointer
 
-    def _replace(self, table: Table, version: _Version, rows: DataFrame) -> int:
-        name, count = self._write_checked(table, table.conform(rows), "base")
-        self._publish(table, version.blanked(), base=[name] if count > 0 else [])
-        log.info("%s now holds %d rows", table.name, count)
-        return count
+    def _start(self, table: Table, pointer: _Pointer) -> None:
+        if self.exists(table):
+            raise FileExistsError(f"Table {table.name} already exists in {self.root}")
+        self._publish(table, pointer)
 
-    def _fold_patches(self, table: Table, version: _Version) -> None:
-        patched_rows = self._scan(table.columns, self._paths(table, version.patches)).count()
-        if patched_rows > self._unpatched_rows(table, version).count() * MAX_PATCHED_SHARE:
-            self.compact(table, version.buckets)
-        else:
-            name, _ = self._write_checked(table, self._patch_rows(table, version.patches), "patch")
-            self._publish(table, version, patches=[name])
+    def _publish(self, table: Table, pointer: _Pointer) -> None:
+        record = dataclasses.asdict(pointer)
+        filesystem.publish_version(self.spark, self._folder(table), pointer.number, record)
 
-    def _patch_rows(self, table: Table, names: list[str]) -> DataFrame:
-        columns = {**table.stored_columns, REMOVED: "boolean", _PATCH_NUMBER: "int"}
-        rows = self._scan(columns, self._paths(table, names))
-        return rows if len(names) == 1 else latest_per_key(rows, table.key, [_PATCH_NUMBER])
+    def _published_rows(self, table: Table, pointer: _Pointer) -> DataFrame:
+        if not pointer.folder:
+            return table.conform(self.spark.range(0).where(F.lit(False)))
+        path = self._path(table, pointer.folder)
+        if pointer.buckets:
+            return buckets.read(self.spark, path, table, pointer.buckets)
+        return self.spark.read.schema(ddl(table.stored_columns)).parquet(path)
+
+    def _changes(self, table: Table, pointer: _Pointer) -> list[str]:
+        folder = self._path(table, f"changes-{pointer.number}")
+        names = filesystem.list_names(self.spark, folder)
+        return pointer.shared_changes + [f"{folder}/{n}" for n in names if n.startswith("batch-")]
 
-    def _write_checked(self, table: Table, rows: DataFrame, label: str) -> tuple[str, int]:
-        name = filesystem.fresh_name(label)
-        (path,) = self._paths(table, [name])
+    def _write_checked(self, table: Table, rows: DataFrame, path: str) -> int:
         rows.write.parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        key_only = F.col(REMOVED) if REMOVED in rows.columns else None
-        return name, enforce_constraints(written, table, key_only)
+        return enforce_constraints(self.spark.read.schema(rows.schema).parquet(path), table)
+
+    def _rewrite(
+        self, table: Table, rows: DataFrame, bucket_count: int | None, is_in_buckets: bool = False
+    ) -> None:
+        """Publish rows that are known to meet the constraints."""
+        name = filesystem.fresh_name("rows")
+        if bucket_count:
+            rows = rows if is_in_buckets else rows.repartition(bucket_count, *table.key)
+            buckets.write(rows, self._path(table, name), table, bucket_count)
+        else:
+            rows.write.parquet(self._path(table, name))
+        self._publish(table, _Pointer(self._pointer(table).number + 1, name, bucket_count))

@@ -1,15 +1,16 @@
 """Breach loads as a stream: the raw table, the industry mart, alerts and scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breachlens.functions.risk import is_mega_breach
 from breachlens.jobs.ingest import store_breaches
-from breachlens.jobs.marts import apply_restatements, build_industry_mart
+from breachlens.jobs.marts import build_industry_mart, count_sizes, restate_industry_mart
 from breachlens.model.linear import LinearModel
-from breachlens.operators.merging import matching, upsert_rows_in_source_order
-from breachlens.plans.industry import restatements
+from breachlens.operators.merging import before_streaming, matching, upsert_rows_in_source_order
 from breachlens.plans.loads import LOAD_ORDER, accepted_rows
 from breachlens.plans.pressure import with_pressure
 from breachlens.plans.staging import clean_breaches
@@ -19,7 +20,7 @@ from breachlens.sources.warehouse import Warehouse
 from breachlens.streaming.repeats import first_deliveries
 from breachlens.streaming.runner import start_stream
 from breachlens.streaming.tables import BREACH_SCORES, MEGA_BREACH_ALERTS
-from breachlens.tables import INDUSTRY_MART, RAW_BREACHES
+from breachlens.tables import RAW_BREACHES, SIZE_COUNTS
 
 
 def upsert_breaches(
@@ -28,8 +29,9 @@ def upsert_breaches(
     """Keep the raw breach table current. A row never overwrites one from later in the loads."""
     warehouse.create(RAW_BREACHES)
 
-    def write_batch(batch: DataFrame, _token: str) -> None:
-        store_breaches(warehouse, batch, _changed_breaches(warehouse, batch))
+    def write_batch(batch: DataFrame) -> None:
+        _, changed = former_and_changed(warehouse, batch)
+        store_breaches(warehouse.append, batch, changed)
 
     return start_stream(warehouse, "breach_upserts", breach_loads, write_batch, interval)
 
@@ -39,21 +41,22 @@ def maintain_industry_mart(
 ) -> StreamingQuery:
     """Do as ``upsert_breaches`` does, and restate the mart rows that each batch touches.
 
-    The mart is rebuilt at the start, so that it agrees with the raw table whatever came before.
+    The mart and the size counts are rebuilt at the start, so that they agree with the raw table
+    whatever came before.
     """
     warehouse.create(RAW_BREACHES)
-    build_industry_mart(warehouse)
-
-    def write_batch(batch: DataFrame, _token: str) -> None:
-        changed = materialize(_changed_breaches(warehouse, batch), "changed-breaches")
-        mart, raw = warehouse.read(INDUSTRY_MART), warehouse.read(RAW_BREACHES)
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: apply_restatements(warehouse, restatements(mart, raw, changed)),
-                lambda: store_breaches(warehouse, batch, changed),
-            ],
-        )
+    rebuilds = (partial(build, warehouse) for build in (build_industry_mart, count_sizes))
+    concurrently(warehouse.spark, rebuilds)
+
+    def write_batch(batch: DataFrame) -> None:
+        former, changed = former_and_changed(warehouse, batch)
+
+        def restate() -> None:
+            _, moved = restate_industry_mart(warehouse, former, changed)
+            warehouse.append(SIZE_COUNTS, moved)
+
+        store = partial(store_breaches, warehouse.append, batch, changed)
+        concurrently(warehouse.spark, [restate, store])
 
     return start_stream(warehouse, "industry_metrics", breach_loads, write_batch, interval)
 
@@ -63,13 +66,11 @@ def alert_on_mega_breaches(
 ) -> StreamingQuery:
     """Keep one alert per breach, from the first row in load order that makes it a mega breach.
 
-    Breaches that the raw table holds as mega breaches when the stream starts raise none. A size
-    that ``upsert_breaches`` put there doesn't count, so no alert is lost by running behind it.
+    Breaches that the raw table held as mega breaches before any stream changed it raise none. So
+    the alerts are the same whether ``upsert_breaches`` runs before, beside or after this stream.
     """
     raw = warehouse.read(RAW_BREACHES, with_positions=True)
-    stored = raw.where(F.isnull("last_position")).select(
-        "event_id", F.col("records_affected").alias("stored_records")
-    )
+    stored = raw.select("event_id", before_streaming("records_affected").alias("stored_records"))
     warehouse.create(MEGA_BREACH_ALERTS)
     report = F.struct(
         *LOAD_ORDER,
@@ -79,18 +80,18 @@ def alert_on_mega_breaches(
         "records_affected",
     )
     first_reports = (
-        accepted_rows(breach_loads)
+        accepted_rows(breach_loads, warehouse.settings.date_formats)
         .where(is_mega_breach(F.col("records_affected")))
         .groupBy("event_id")
         .agg(F.min(report).alias("first"))
         .select("event_id", "first.*")
     )
 
-    def write_batch(batch: DataFrame, _token: str) -> None:
+    def write_batch(batch: DataFrame) -> None:
         with cached(batch) as reports:
             alerts = reports.join(matching(stored, reports, ["event_id"]), "event_id", "left")
             is_news = ~is_mega_breach(F.col("stored_records"))
-            warehouse.upsert(MEGA_BREACH_ALERTS, alerts.where(is_news))
+            warehouse.append(MEGA_BREACH_ALERTS, alerts.where(is_news))
 
     return start_stream(warehouse, "mega_breach_alerts", first_reports, write_batch, interval)
 
@@ -109,17 +110,18 @@ def score_reports(
     """
     model = LinearModel.load(warehouse.spark, model_path)
     warehouse.create(BREACH_SCORES)
-    reports = with_pressure(clean_breaches(accepted_rows(breach_loads)), pressure)
+    accepted = accepted_rows(breach_loads, warehouse.settings.date_formats)
+    reports = with_pressure(clean_breaches(accepted), pressure)
     scores = first_deliveries(model.score(reports).select(*BREACH_SCORES.columns), *LOAD_ORDER)
-
-    def write_batch(batch: DataFrame, token: str) -> None:
-        if not warehouse.append(BREACH_SCORES, batch, token):
-            # Spark remembers a batch's lines as seen only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
+    write_batch = partial(warehouse.append, BREACH_SCORES)
     return start_stream(warehouse, "breach_scores", scores, write_batch, interval)
 
 
-def _changed_breaches(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    stored = warehouse.read(RAW_BREACHES, with_positions=True)
-    return upsert_rows_in_source_order(stored, accepted_rows(batch), RAW_BREACHES, LOAD_ORDER)
+def former_and_changed(warehouse: Warehouse, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows that a batch of load rows changes, before and after, from one table scan."""
+    known = warehouse.read(RAW_BREACHES, with_positions=True, keys=batch.select("event_id"))
+    known = materialize(known, "known-breaches")
+    accepted = accepted_rows(batch, warehouse.settings.date_formats)
+    changed = upsert_rows_in_source_order(known, accepted, RAW_BREACHES, LOAD_ORDER)
+    changed = materialize(changed, "changed-breaches")
+    return matching(known, changed, ["event_id"]), changed

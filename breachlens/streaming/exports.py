@@ -1,11 +1,12 @@
 """Portal exports, converted as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from breachlens.jobs.ingest import set_aside_exports
+from breachlens.jobs.rejects import UNUSABLE_EXPORTS
 from breachlens.plans import portal
-from breachlens.scratch import cached
 from breachlens.session import concurrently
 from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.warehouse import Warehouse
@@ -19,18 +20,15 @@ def convert_exports(
     """Append each export's converted rows and its line in the ledger, exactly once."""
     warehouse.create(CONVERTED_DISCLOSURES, EXPORT_LEDGER)
 
-    def write_batch(batch: DataFrame, token: str) -> None:
+    def write_batch(batch: DataFrame) -> None:
         exports = CsvTexts(batch)
-        with cached(portal.read_disclosures(exports)) as disclosures:
-            converted = portal.convert_disclosures(disclosures)
-            ledger = portal.export_ledger(exports, disclosures)
-            concurrently(
-                warehouse.spark,
-                [
-                    lambda: warehouse.append(CONVERTED_DISCLOSURES, converted, token),
-                    lambda: warehouse.append(EXPORT_LEDGER, ledger, token),
-                    lambda: set_aside_exports(warehouse, exports),
-                ],
-            )
+        disclosures, unusable = portal.parse_exports(exports, warehouse.settings.date_formats)
+        writes = {
+            CONVERTED_DISCLOSURES: portal.convert_disclosures(disclosures),
+            EXPORT_LEDGER: portal.export_ledger(exports, disclosures),
+            UNUSABLE_EXPORTS: unusable,
+        }
+        appends = (partial(warehouse.append, table, rows) for table, rows in writes.items())
+        concurrently(warehouse.spark, appends)
 
     return start_stream(warehouse, "portal_exports", portal_files, write_batch, interval)

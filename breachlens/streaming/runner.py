@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from breachlens.scratch import scratch_scope
 from breachlens.sources.warehouse import Warehouse
 
 # Without a limit on lateness there is one small entry of state per key for good. RocksDB holds
@@ -22,19 +23,19 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, str], object],
+    write_batch: Callable[[DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to ``write_batch``, with a token that names it.
+    """Hand each batch of new or updated rows to ``write_batch``, and release its scratch tables.
 
-    After a stop, Spark delivers the unfinished batch again under the same token, so ``write_batch``
-    must do no harm when repeated. With an ``interval`` such as ``"5 minutes"`` the stream keeps
-    running; without one it ends once it has caught up with what has landed.
+    After a stop, Spark delivers the unfinished batch again, so ``write_batch`` must do no harm when
+    repeated. With an ``interval`` such as ``"5 minutes"`` the stream keeps running; without one it
+    ends once it has caught up with what has landed.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(batch, f"{query_id}/{batch_id}")
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write_batch(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)

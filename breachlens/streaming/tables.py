@@ -28,6 +28,20 @@ EXPORT_LEDGER = Table(
     key=("file_id",),
 )
 
+LOAD_LEDGER = Table(
+    "live.load_ledger",
+    {
+        "load_id": "bigint",
+        "record_count": "bigint",
+        "rejected_count": "bigint",
+        "bad_date_count": "bigint",
+        "bad_size_count": "bigint",
+        "current_count": "bigint",
+        "current_new_count": "bigint",
+    },
+    key=("load_id",),
+)
+
 MEGA_BREACH_ALERTS = Table(
     "live.mega_breach_alerts",
     {
@@ -111,6 +125,7 @@ GOOD_ANSWERS = Table(
 LIVE_TABLES = (
     CONVERTED_DISCLOSURES,
     EXPORT_LEDGER,
+    LOAD_LEDGER,
     MEGA_BREACH_ALERTS,
     BREACH_SCORES,
     LIVE_PRESSURE,

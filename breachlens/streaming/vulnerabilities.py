@@ -1,6 +1,7 @@
 """Catalog feeds and scoring responses as streams: pressure, enrichment and service health."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from breachlens.operators.merging import matching, upsert_rows_in_source_order
 from breachlens.operators.skew import Salting
 from breachlens.plans.catalog import ENTRY_ORDER, accepted_entries, flatten_feeds
 from breachlens.plans.enrichment import catalog_ids, fetch_state, is_ok, read_responses
-from breachlens.plans.pressure import adjusted_window_counts, window_counts
+from breachlens.plans.pressure import WINDOWS_BY_DIRECTION, adjusted_window_counts, window_counts
 from breachlens.scratch import cached, materialize
 from breachlens.sources.warehouse import Warehouse
 from breachlens.streaming.repeats import first_deliveries
@@ -41,15 +42,17 @@ def maintain_pressure(
     doesn't hold it yet.
     """
     warehouse.create(RAW_CATALOG)
-    warehouse.replace(LIVE_PRESSURE, window_counts(warehouse.read(RAW_CATALOG), as_of))
+    windows = WINDOWS_BY_DIRECTION[warehouse.settings.window_direction]
+    warehouse.replace(LIVE_PRESSURE, window_counts(warehouse.read(RAW_CATALOG), as_of, windows))
 
-    def write_batch(batch: DataFrame, _token: str) -> None:
-        stored = warehouse.read(RAW_CATALOG, with_positions=True)
-        with cached(flatten_feeds(batch)) as flattened:
+    def write_batch(batch: DataFrame) -> None:
+        with cached(flatten_feeds(batch, warehouse.settings.date_formats)) as flattened:
             entries = accepted_entries(flattened)
-            changed = upsert_rows_in_source_order(stored, entries, RAW_CATALOG, ENTRY_ORDER)
-            store_entries(warehouse, batch, flattened, changed)
-            counts = adjusted_window_counts(warehouse.read(LIVE_PRESSURE), stored, entries)
+            known = warehouse.read(RAW_CATALOG, with_positions=True, keys=entries.select("cve_id"))
+            known = materialize(known, "known-listings")
+            changed = upsert_rows_in_source_order(known, entries, RAW_CATALOG, ENTRY_ORDER)
+            store_entries(warehouse.append, batch, flattened, changed)
+            counts = adjusted_window_counts(warehouse.read(LIVE_PRESSURE), known, entries, windows)
             warehouse.replace(LIVE_PRESSURE, counts)
 
     return start_stream(warehouse, "kev_pressure", feeds, write_batch, interval)
@@ -94,7 +97,7 @@ def measure_enrichment_delay(
     stored = warehouse.read(RAW_CATALOG, with_positions=True)
     listed = catalog_ids(stored.where(F.isnull("first_position")))
     warehouse.create(ENRICHMENT_DELAYS, GOOD_ANSWERS)
-    sightings = accepted_entries(flatten_feeds(feeds)).select(
+    sightings = accepted_entries(flatten_feeds(feeds, warehouse.settings.date_formats)).select(
         "cve_id", F.col("fetched_at").alias("first_seen_at")
     )
     answers = (
@@ -103,10 +106,10 @@ def measure_enrichment_delay(
         .select("cve_id", F.col("fetched_at").alias("enriched_at"))
     )
 
-    def write_batch(batch: DataFrame, _token: str) -> None:
+    def write_batch(batch: DataFrame) -> None:
         events = materialize(batch.distinct(), "sightings-and-answers")
-        warehouse.upsert(GOOD_ANSWERS, events.where(F.isnotnull("enriched_at")))
-        earlier = matching(warehouse.read(ENRICHMENT_DELAYS), events, ["cve_id"])
+        warehouse.append(GOOD_ANSWERS, events.where(F.isnotnull("enriched_at")))
+        earlier = warehouse.read(ENRICHMENT_DELAYS, keys=events.select("cve_id"))
         first_seen = (
             events.unionByName(earlier, allowMissingColumns=True)
             .where(F.isnotnull("first_seen_at"))
@@ -114,8 +117,10 @@ def measure_enrichment_delay(
             .agg(F.min("first_seen_at").alias("first_seen_at"))
             .join(matching(listed, events, ["cve_id"]), "cve_id", "left_anti")
         )
-        delays = _delays(materialize(first_seen, "first-seen"), warehouse.read(GOOD_ANSWERS))
-        warehouse.upsert(ENRICHMENT_DELAYS, delays)
+        first_seen = materialize(first_seen, "first-seen")
+        own_answers = warehouse.read(GOOD_ANSWERS, keys=first_seen.select("cve_id"))
+        delays = _delays(first_seen, materialize(own_answers, "answers"))
+        warehouse.append(ENRICHMENT_DELAYS, delays)
 
     both = sightings.unionByName(answers, allowMissingColumns=True)
     return start_stream(warehouse, "enrichment_delay", both, write_batch, interval)
@@ -147,6 +152,4 @@ def _upsert_updates(
     """Store the groups that each batch changes. Their state is Spark's, so the table isn't read."""
     warehouse.create(table)
     updates = aggregate.select(*table.columns)
-    return start_stream(
-        warehouse, name, updates, lambda batch, _token: warehouse.upsert(table, batch), interval
-    )
+    return start_stream(warehouse, name, updates, partial(warehouse.append, table), interval)

@@ -27,6 +27,7 @@ class Table:
         stamp: The column that says when a row was first stored; by default the time of writing.
         position: The type of a row's place in its source, if writers need to know how far
             they have come. The places of a key's first and last row can then be stored beside it.
+        remembered: Columns whose values from before any stream changed them are stored as well.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamp: str | None = None
     position: str | None = None
+    remembered: tuple[str, ...] = ()
 
     @property
     def values(self) -> list[str]:
@@ -49,10 +51,10 @@ class Table:
 
     @property
     def stored_columns(self) -> Columns:
-        """The columns together with the source positions, where these are kept."""
-        if self.position is None:
-            return self.columns
-        return {**self.columns, "first_position": self.position, "last_position": self.position}
+        """The columns together with the source positions and ``original_`` values that are kept."""
+        positions = ("first_position", "last_position") if self.position else ()
+        originals = {f"original_{name}": self.columns[name] for name in self.remembered}
+        return {**self.columns, **dict.fromkeys(positions, self.position), **originals}
 
     def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Give rows the declared columns and types. Absent columns get their default or null."""
@@ -84,6 +86,7 @@ RAW_BREACHES = Table(
     key=("event_id",),
     stamp="ingested_at",
     position="struct<load_id: bigint, line_no: bigint>",
+    remembered=("records_affected",),
 )
 
 RAW_CATALOG = Table(
@@ -176,6 +179,20 @@ INDUSTRY_MART = Table(
     required=("breach_count", "ransomware_count", "ransomware_share", "mega_breach_rate"),
 )
 
+# The breaches of each month and industry by size, from which the mart's rows can be restated.
+SIZE_COUNTS = Table(
+    "staging.breach_size_counts",
+    {
+        "period_start": "date",
+        "industry": "string",
+        "has_size": "boolean",
+        "size": "bigint",
+        "breach_count": "bigint",
+        "ransomware_count": "bigint",
+    },
+    key=("period_start", "industry", "has_size", "size"),
+)
+
 PRESSURE_MART = Table(
     "mart.kev_pressure",
     {

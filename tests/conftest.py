@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from breachlens.operators import broadcasts, skew
 from breachlens.session import SETTINGS
-from breachlens.sources import csv_documents
 from breachlens.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import plan_of, write_dataset
@@ -36,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,7 +69,6 @@ def empty(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch, scalable_plans_only):
     """Send small data the way of large data: frequent keys are salted and nothing is broadcast."""
     monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
-    monkeypatch.setattr(csv_documents, "HUGE_TEXT_BYTES", 800)
     monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", 1)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

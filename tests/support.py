@@ -93,19 +93,19 @@ class Stopped(Exception):
 
 
 def stop_at_publishing(table: Table, in_stream_only: bool = False, just_after: bool = False):
-    """A context in which a job dies as it is about to publish a version of the table."""
-    publish = filesystem.publish_version
+    """A context in which a job dies as it is about to make new rows of the table visible."""
+    rename = filesystem.rename
 
-    def publish_or_stop(spark: SparkSession, folder: str, *version: object) -> None:
+    def rename_or_stop(spark: SparkSession, path: str, new_path: str) -> None:
         is_in_stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") is not None
-        is_table = folder.endswith(table.name.replace(".", "/"))
+        is_table = f"/{table.name.replace('.', '/')}/" in new_path
         stops = is_table and (is_in_stream or not in_stream_only)
         if just_after or not stops:
-            publish(spark, folder, *version)
+            rename(spark, path, new_path)
         if stops:
             raise Stopped(table.name)
 
-    return mock.patch.object(filesystem, "publish_version", publish_or_stop)
+    return mock.patch.object(filesystem, "rename", rename_or_stop)
 
 
 def _same(left: object, right: object, tolerance: float) -> bool:

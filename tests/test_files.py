@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from breachlens.jobs.conversion import convert_archive, convert_exports
 from breachlens.plans import catalog, enrichment, loads, portal
 from breachlens.sources import inputs, landed_files
-from breachlens.sources.csv_documents import CSV_DIALECT, CsvFiles, CsvTexts, breach_loads_from
+from breachlens.sources.csv_documents import CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.dataset import Dataset
 from tests.awkward_data import HEADERS
-from tests.support import assert_rows, read_rows, tuples
+from tests.support import assert_rows, frame, read_rows, tuples
 
 
 def land(folder: Path, texts: dict[str, str]) -> str:
@@ -27,7 +27,7 @@ def land(folder: Path, texts: dict[str, str]) -> str:
 
 
 def converted_by_name(documents, name):
-    converted = portal.convert_disclosures(portal.read_disclosures(documents))
+    converted = portal.convert_disclosures(portal.parse_exports(documents).disclosures)
     names = documents.files.select("file_id", name.alias("name"))
     return converted.join(names, "file_id").select("name", *portal.CONVERTED_COLUMNS)
 
@@ -52,7 +52,7 @@ def test_a_file_that_is_split_between_tasks_keeps_its_record_order(spark, as_if_
     path = land(tmp_path / "in", {"big.csv": header + records})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        disclosures = portal.read_disclosures(CsvFiles(spark, path, multi_line=False))
+        disclosures, _ = portal.parse_exports(CsvFiles(spark, path, multi_line=False))
         converted = portal.convert_disclosures(disclosures).select("event_id", "records_affected")
         assert_rows(converted, [(f"alder-20240105-dup{n}", n) for n in range(1, 3001)])
     finally:
@@ -79,12 +79,40 @@ def test_written_exports_read_back_to_the_same_values(spark, awkward, tmp_path):
     assert ("date,affected", HEADERS[-1]) in reasons
 
 
-def test_very_many_exports_share_files(spark, awkward, tmp_path):
-    exports = CsvTexts(Dataset(spark, awkward).read("portal_files"))
-    rows = convert_exports(exports, str(tmp_path), max_folders=3).rows
-    assert not list(tmp_path.glob("breaches/file_id=*"))
-    reader = spark.read.schema(rows.schema).options(**CSV_DIALECT, multiLine=True)
-    assert_rows(reader.csv(str(tmp_path / "breaches")), rows)
+def test_a_column_after_many_blank_headers_and_a_quoted_cr_are_kept(spark, tmp_path):
+    gap = "," * 30_000
+    header = f"Covered Entity,Date,Affected{gap}State,Breach Type\r\n"
+    text = f'{header}Alder,1/5/2024,7{gap}CA,"Theft\r"\n'
+    from_file = CsvFiles(spark, land(tmp_path / "in", {"wide.csv": text}))
+    from_table = CsvTexts(frame(spark, inputs.PORTAL_FILES, [{"file_id": 1, "csv_text": text}]))
+    for exports in (from_file, from_table):
+        disclosures, _ = portal.parse_exports(exports)
+        assert_rows(disclosures.select("location", "breach_type"), [("CA", "Theft\r")])
+
+
+def test_long_records_with_line_breaks_are_read_whole(spark, tmp_path):
+    cells = {str(n): f'{n} é "a",\r\n' * (20_000 * n) for n in range(1, 8)}
+    records = ('{},,,"{}"\n\n'.format(n, cell.replace('"', '""')) for n, cell in cells.items())
+    text = "event_id,event_date,records_affected,description\n" + "".join(records) + "alone\r\n"
+    rows = breach_loads_from(CsvFiles(spark, land(tmp_path / "in", {"long.csv": text})))
+    assert dict(rows.select("event_id", "description").collect()) == cells | {"alone": None}
+
+
+def test_empty_files_are_reported(spark, tmp_path):
+    path = land(tmp_path / "in", {"no bytes %é.csv": "", "blank.csv": "\n"})
+    assert convert_exports(CsvFiles(spark, path), str(tmp_path / "out")).unusable_files == 2
+    outcomes = catalog.flatten_feeds(landed_files.read_feeds(spark, path)).select("outcome")
+    assert_rows(outcomes, [("unreadable",)] * 2)
+
+
+def test_any_number_of_files_may_land_at_one_instant(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(landed_files, "_IDS_PER_MILLISECOND", 10)
+    names = [*(f"b{n:02}" for n in range(25)), "a"]
+    path = land(tmp_path / "in", dict.fromkeys(names, "x"))
+    for name in names:
+        os.utime(f"{path}/{name}", ns=(0, 10**18 + 10**6 * (name == "a")))
+    listed = dict(tuples(landed_files.list_files(spark, path).drop("landed_at")))
+    assert [name.rpartition("/")[2] for name in listed.values()] == names
 
 
 def test_the_written_archive_is_a_load_with_the_same_values(spark, awkward, tmp_path):

@@ -12,7 +12,6 @@ from breachlens.plans import dashboards, enrichment
 from breachlens.queries.defaults import REFRESHED_AS_OF
 from breachlens.queries.sql import statement
 from breachlens.queries.views import Views
-from breachlens.sources.csv_documents import CsvTexts
 from breachlens.sources.dataset import STORED_TABLES
 from tests.support import Stopped, assert_rows, run_sql, stop_at_publishing, tuples
 
@@ -36,8 +35,7 @@ def count(data, name, condition="true") -> int:
 
 
 def landed(data) -> LandedInput:
-    others = map(data.read, ("breach_loads", "kev_feeds", "nvd_responses"))
-    return LandedInput(CsvTexts(data.read("portal_files")), *others)
+    return LandedInput.of(data)
 
 
 def test_breach_ingest_reports_and_sets_rejects_aside(data, stocked):
@@ -62,6 +60,13 @@ def test_history_grows_load_by_load_and_ignores_what_it_has_seen(data, stocked):
     assert_rows(stocked.read(history.BREACH_HISTORY), expected(data, "breach_revision_history"))
 
 
+def test_history_keeps_loads_that_come_late(data, stocked):
+    for loads in ("pmod(load_id, 3) = 2", "pmod(line_no, 2) = 0", "pmod(load_id, 3) < 2"):
+        history.record_revisions(stocked, data.read("breach_loads").where(loads))
+        ingest.ingest_breaches(stocked, data.read("breach_loads").where(loads))
+    assert_rows(stocked.read(history.BREACH_HISTORY), expected(data, "breach_revision_history"))
+
+
 def test_empty_input_leaves_the_very_same_files(data, stocked):
     before = {table: stocked.read(table).inputFiles() for table in STORED_TABLES.values()}
     ingest.ingest_breaches(stocked, data.read("breach_loads").limit(0))
@@ -127,6 +132,13 @@ def test_a_stopped_mart_update_is_completed_by_the_next(data, stocked, stopped_a
     assert_rows(stocked.read(tables.RAW_BREACHES), expected(data, "ingest_breaches"))
 
 
+def test_a_second_mart_update_starts_from_the_stored_counts(data, stocked):
+    marts.update_industry_mart(stocked, data.read("breach_loads").where("load_id < 4"))
+    assert stocked.basis(tables.SIZE_COUNTS) == stocked.state(tables.RAW_BREACHES)
+    marts.update_industry_mart(stocked, data.read("breach_loads").where("load_id >= 4"))
+    assert_rows(stocked.read(tables.INDUSTRY_MART), expected(data, "stream_industry_metrics"))
+
+
 def test_a_refresh_that_stops_at_every_table_in_turn_still_ends_right(data, stocked):
     stocked.create(*tables.CORE_TABLES)
     for table in tables.CORE_TABLES:

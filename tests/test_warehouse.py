@@ -1,6 +1,6 @@
 """Stored tables: types and defaults, upserts, and what a refused or stopped write leaves."""
 
-import itertools
+import re
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from breachlens import filesystem
 from breachlens.operators.constraints import ConstraintError
-from breachlens.operators.merging import matching
 from breachlens.scratch import scratch_folder
-from breachlens.sources import warehouse as warehouse_module
-from breachlens.sources.warehouse import REMOVED, Warehouse
+from breachlens.sources import buckets
+from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import CORE_TABLES, STAGED_BREACHES, Table
 from tests.support import assert_rows, frame, plan_of
 
@@ -44,7 +43,7 @@ def test_written_rows_get_types_defaults_and_a_stamp(spark, warehouse):
     assert_rows(stored, [("7", date(2024, 1, 5), None, None, None, None, False, False, None, True)])
 
 
-@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.upsert])
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.upsert, Warehouse.append])
 def test_a_violation_refuses_the_whole_write(warehouse, pairs, write):
     warehouse.replace(PAIRS, pairs(("a", 1)))
     with pytest.raises(ConstraintError) as refusal:
@@ -69,42 +68,51 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(warehouse, pairs):
     assert_rows(before, [("a", 1)])
 
 
-@pytest.mark.parametrize("untouched", [1, 100])
-def test_upserts_and_removals_survive_folding(warehouse, pairs, monkeypatch, untouched):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 3)
-    expected = dict.fromkeys(["a", "b", *map(str, range(untouched))], 0)
-    warehouse.replace(PAIRS, pairs(*expected.items()))
-    changes = {"a": 1, "d": 1}, {"b": None}, {"a": 2}, {"d": None, "b": 3}, {"e": 4}, {"a": 5}
-    for change in changes:
-        warehouse.upsert(PAIRS, pairs(*change.items()).withColumn(REMOVED, F.isnull("v")))
-        expected = {k: v for k, v in (expected | change).items() if v is not None}
-        assert_rows(warehouse.read(PAIRS), expected.items())
-    assert warehouse.compact(PAIRS) == len(expected)
-    assert_rows(warehouse.read(PAIRS), expected.items())
+def test_a_table_is_a_plain_scan_after_an_upsert(warehouse, pairs, as_if_large):
+    warehouse.replace(PAIRS, pairs(("a", 0), ("b", 0), ("c", 0)))
+    warehouse.append(PAIRS, pairs(("a", 1), ("b", 1), ("d", 1)))
+    assert warehouse.upsert(PAIRS, pairs(("a", 2), ("e", 2))) == 2
+    assert_rows(warehouse.read(PAIRS), zip("abcde", (2, 1, 0, 1, 2)))
+    assert not re.search("Join|Exchange|Union", plan_of(warehouse.read(PAIRS)))
     in_use = {Path(file).parent.name for file in warehouse.read(PAIRS).inputFiles()}
     unused = {Path(folder).name for folder in warehouse.unused_folders(PAIRS)}
-    assert len(in_use) == 1 and unused and not in_use & unused
+    assert len(in_use) == 1 and len(unused) == 2 and not in_use & unused
 
 
-def test_a_bucketed_table_is_patched_and_searched_without_being_shuffled(
-    spark, warehouse, pairs, as_if_large
-):
+def test_a_bucketed_table_is_merged_without_being_shuffled(spark, warehouse, pairs, as_if_large):
     warehouse.replace(PAIRS, pairs(*((f"k{n}", 0) for n in range(50))))
     assert warehouse.compact(PAIRS, bucket_count=4) == 50
     for entry in spark.catalog.listTables():
         spark.sql(f"DROP TABLE {entry.name}")
-    warehouse.upsert(PAIRS, pairs(("k1", 1), ("new", 1)))
-    found = matching(warehouse.read(PAIRS), pairs(("k1", 9), ("k2", 9), ("new", 9)), ["k"])
-    plan = plan_of(found).splitlines()
+    with mock.patch.object(buckets, "write", wraps=buckets.write) as write:
+        warehouse.upsert(PAIRS, pairs(("k1", 1), ("new", 1)))
+    found = warehouse.read(PAIRS, keys=pairs(("k1", 9), ("k2", 9), ("new", 9)).select("k"))
+    for rows in (write.call_args.args[0], found):
+        assert "Exchange" not in re.search("(?s)Join.*?Bucketed: true", plan_of(rows))[0]
     assert_rows(found, [("k1", 1), ("k2", 0), ("new", 1)])
-    above_scan = itertools.takewhile(lambda line: "Bucketed: true" not in line, plan)
-    assert not any("Exchange" in line for line in above_scan)
 
 
-def test_a_replayed_batch_is_appended_once(warehouse, pairs):
-    for token, key in (("first", "a"), ("first", "a"), ("second", "b")):
-        warehouse.append(PAIRS, pairs((key, 1)), token)
-    assert_rows(warehouse.read(PAIRS), [("a", 1), ("b", 1)])
+def test_appended_batches_rewrite_nothing_and_may_be_replayed(warehouse, pairs):
+    warehouse.replace(PAIRS, pairs(("a", 0), ("c", 0)))
+    published = set(warehouse.read(PAIRS).inputFiles())
+    for batch in ([("a", 1)], [("a", 1)], [], [("a", 2), ("b", 2)]):
+        assert warehouse.append(PAIRS, pairs(*batch)) == len(batch)
+    assert published < set(warehouse.read(PAIRS).inputFiles())
+    assert_rows(warehouse.read(PAIRS), [("a", 2), ("b", 2), ("c", 0)])
+    assert warehouse.compact(PAIRS) == 3
+    assert_rows(warehouse.read(PAIRS), [("a", 2), ("b", 2), ("c", 0)])
+
+
+def test_a_copy_shares_the_files_and_then_goes_its_own_way(spark, warehouse, pairs, tmp_path):
+    warehouse.replace(PAIRS, pairs(("a", 0), ("b", 0)))
+    warehouse.append(PAIRS, pairs(("a", 1)))
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    copy.share(PAIRS, warehouse)
+    assert not list((tmp_path / "copy").rglob("*.parquet"))
+    warehouse.append(PAIRS, pairs(("b", 5)))
+    copy.append(PAIRS, pairs(("a", 2)))
+    assert_rows(copy.read(PAIRS), [("a", 2), ("b", 0)])
+    assert_rows(warehouse.read(PAIRS), [("a", 1), ("b", 5)])
 
 
 def test_attached_files_are_never_changed(spark, warehouse, pairs, tmp_path):
@@ -131,7 +139,8 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.conf = {"spark.sql.warehouse.dir": "file:/on/one/machine"}
+    session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session, "x")
