@@ -15,9 +15,9 @@ from breachlens.queries.sql import statement
 from breachlens.queries.views import Views
 from breachlens.sources.dataset import DATASET_COLUMNS, STORED_TABLES
 from breachlens.sources.inputs import stream_table
-from breachlens.streaming import breaches, exports, tables, vulnerabilities
+from breachlens.streaming import breaches, csv_loads, exports, tables, vulnerabilities
 from breachlens.tables import INDUSTRY_MART, RAW_BREACHES, RAW_CATALOG
-from tests.support import assert_rows, run_sql, stop_at_publishing
+from tests.support import assert_rows, frame, run_sql, stop_at_publishing
 
 FILES = 4
 
@@ -124,15 +124,68 @@ def test_enrichment_delay(landing):
     landing.assert_table(delays, "stream_enrichment_delay")
 
 
-def test_what_other_streams_stored_from_the_same_input_still_counts_as_new(landing):
-    for name in ("breach_loads", "kev_feeds", "nvd_responses"):
-        landing.land(name, *range(FILES))
-    landing.run(breaches.upsert_breaches, ["breach_loads"])
+def test_alerts_are_the_same_with_upserts_before_between_and_after(landing):
+    for numbers in ((0, 1), (2,)):
+        landing.land("breach_loads", *numbers)
+        landing.run(breaches.upsert_breaches, ["breach_loads"])
+        landing.run(breaches.alert_on_mega_breaches, ["breach_loads"])
+        landing.warehouse.compact(RAW_BREACHES)
+    landing.land("breach_loads", 3)
     landing.run(breaches.alert_on_mega_breaches, ["breach_loads"])
-    due = run_sql(landing.data.folder, statement("stream_mega_breach_alerts"))["event_id"]
-    raised = landing.warehouse.read(tables.MEGA_BREACH_ALERTS).toArrow()["event_id"]
-    assert set(due.to_pylist()) <= set(raised.to_pylist())
+    landing.run(breaches.upsert_breaches, ["breach_loads"])
+    landing.assert_table(tables.MEGA_BREACH_ALERTS, "stream_mega_breach_alerts")
+
+
+def test_twenty_batches_leave_no_scratch_and_copy_no_other_breach(spark, landing, monkeypatch):
+    monkeypatch.setitem(globals(), "FILES", 20)
+    root = Path(landing.warehouse.root)
+    before = set(root.parent.iterdir())
+    landing.land("breach_loads", *range(FILES))
+    landing.run(breaches.maintain_industry_mart, ["breach_loads"])
+    assert set(root.parent.iterdir()) == before
+    written = spark.read.parquet(*map(str, (root / "raw").rglob("*.parquet")))
+    assert written.join(landing.data.read("breach_loads"), "event_id", "left_anti").isEmpty()
+    landing.assert_table(INDUSTRY_MART, "stream_industry_metrics")
 
+
+@pytest.mark.parametrize("stopped_at", [RAW_BREACHES, tables.LOAD_LEDGER])
+def test_csv_loads_are_merged_and_accounted_for(spark, warehouse, tmp_path, stopped_at):
+    def land(texts: dict[str, str]) -> None:
+        for name, text in texts.items():
+            (folder / name).write_bytes(text.encode())
+
+    def run() -> None:
+        csv_loads.load_csv_files(warehouse, str(folder), 3).awaitTermination()
+
+    # The files are made up for the test.
+    folder, header = tmp_path / "landing", "event_id,event_date,records_affected,description\n"
+    with pytest.raises(FileNotFoundError):
+        run()
+    folder.mkdir()
+    warehouse.replace(RAW_BREACHES, frame(spark, {"event_id": "string"}, [("old",), ("kept",)]))
+    second = header + 'old,1/5/2024,5\na,soon,"1,200"\n,,\nb,,7,"x, ""y""\r\nz\r"\n'
+    land({"load_id=2.csv": second})
+    run()
+    late = "x," * 30 + "records_affected,event_id,event_date\n" + "," * 30 + "1,b,\n"
+    land({"load_id=1.csv": late, "load_id=3.csv": header + "a,,9\n", "again load_id=2.csv": second})
+    land({"empty.csv": "", "short.csv": "event_id\nq\n"})
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        with stop_at_publishing(stopped_at, in_stream_only=True):
+            run()
+    run()
+    ledger = [(1, 1, 0, 0, 0, 0, 0), (2, 4, 1, 1, 1, 2, 1), (3, 1, 0, 0, 0, 1, 1)]
+    assert_rows(warehouse.read(tables.LOAD_LEDGER), ledger)
+    raw = warehouse.read(RAW_BREACHES).select("event_id", "records_affected", "description")
+    quoted = ("b", 7, 'x, "y"\r\nz\r')
+    assert_rows(raw, [("old", 5, None), ("kept", None, None), ("a", 9, None), quoted])
+    unusable = warehouse.read(rejects.UNUSABLE_LOADS)
+    assert_rows(unusable.selectExpr("size(missing_columns)", "is_empty"), [(3, True), (2, False)])
+    assert warehouse.read(rejects.REJECTED_LOAD_ROWS).count() == 1
+
+
+def test_what_the_catalog_stream_stored_from_the_same_feeds_still_counts_as_new(landing):
+    for name in ("kev_feeds", "nvd_responses"):
+        landing.land(name, *range(FILES))
     landing.run(vulnerabilities.maintain_pressure, ["kev_feeds"], REFRESHED_AS_OF)
     landing.run(vulnerabilities.measure_enrichment_delay, ["kev_feeds", "nvd_responses"])
     landing.assert_table(tables.ENRICHMENT_DELAYS, "stream_enrichment_delay")
