@@ -8,6 +8,7 @@ from breachlens.cli import commands
 from breachlens.operators.splitting import SEED, TEST_SHARE
 from breachlens.plans.portal import PORTAL_URL
 from breachlens.queries.index import QUERIES
+from breachlens.settings import WINDOW_DIRECTIONS, Settings
 from breachlens.sources.inputs import FILES_PER_BATCH
 
 
@@ -30,31 +31,38 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     conversion = ("--portal-url", "--single-line", "--strict")
+    settings = ("--ransomware-words", "--date-formats", "--window-direction")
+    loading = ("--warehouse", "input", "--date-formats")
     split = ("--test-share", "--seed")
     landed = ("--exports", "--loads", "--feeds", "--responses")
+    refreshing = ("--warehouse", "--as-of", *landed, *conversion, "--feed-url", *settings)
     pacing = ("--every", "--files-per-batch")
     printing = ("--output", "--show")
+    scoring = ("--warehouse", "--as-of", "--model")
 
-    command(commands.convert, "input", "output", *conversion)
-    command(commands.convert_archive, "input", "output", "--portal-url")
-    command(commands.load_exports, "--warehouse", "input", *conversion)
-    command(commands.ingest_breaches, "--warehouse", "input", "--single-line", "--update-mart")
-    command(commands.revision_history, "--warehouse", "input", "--single-line")
-    command(commands.ingest_kev, "--warehouse", "input", "--feed-url")
+    command(commands.convert, "input", "output", *conversion, "--date-formats")
+    command(commands.convert_archive, "input", "output", "--portal-url", "--date-formats")
+    command(commands.load_exports, *loading, *conversion)
+    command(commands.ingest_breaches, *loading, "--single-line", "--update-mart")
+    command(commands.revision_history, *loading, "--single-line")
+    command(commands.ingest_kev, *loading, "--feed-url")
     command(commands.enrich, "--warehouse", "input", "--limit")
-    command(commands.build_marts, "--warehouse", "--as-of")
-    command(commands.refresh, "--warehouse", "--as-of", *landed, *conversion, "--feed-url")
+    command(commands.build_marts, "--warehouse", "--as-of", *settings)
+    command(commands.refresh, *refreshing)
+    command(commands.preview, *refreshing, "output", "--show")
     command(commands.train, "--warehouse", "--model", *split, "--balanced")
     command(commands.tune, "--warehouse", "--model", *split)
     command(commands.challenge, "--warehouse", "--model", *split, "output")
-    report = command(commands.report, "--warehouse", "--model", "--industries", *printing)
+    command(commands.retrain, *refreshing, "--model")
+    command(commands.monitor, *scoring, "input", "--single-line", *settings, *printing)
+    report = command(commands.report, *scoring, "--industries", *printing)
     report.add_argument("name", choices=commands.REPORTS)
-    stream = command(commands.stream, "--warehouse", "--as-of", "--model", *landed, *pacing)
+    stream = command(commands.stream, *scoring, *landed, *pacing, *settings)
     stream.add_argument("name", choices=commands.STREAMS)
     command(commands.attach, "--warehouse", "table", "input")
     command(commands.show, "--warehouse", "table", *printing)
     command(commands.compact, "--warehouse", "table", "--buckets")
-    query = command(commands.query, *printing)
+    query = command(commands.query, *printing, "--model", *settings)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("folder", help="a warehouse, or a folder of Parquet tables")
     query.add_argument("--as-of", type=date.fromisoformat, help="for queries that take a date")
@@ -73,6 +81,18 @@ def _options() -> dict[str, dict]:
             "help": "the day whose month ends the pressure series (default: today in UTC)",
         },
         "--model": {"help": "the model's folder (default: under models/ in the warehouse)"},
+        "--ransomware-words": {
+            "nargs": "+",
+            "help": f"answers that mean yes (default: {' '.join(Settings.ransomware_words)})",
+        },
+        "--date-formats": {
+            "nargs": "+",
+            "help": f"formats of dates in the input (default: {' '.join(Settings.date_formats)})",
+        },
+        "--window-direction": {
+            "choices": WINDOW_DIRECTIONS,
+            "help": "which way a month's 30- and 90-day counts look (default: forward)",
+        },
         "--exports": {"help": "portal exports"},
         "--loads": {"help": "unified breach loads"},
         "--feeds": {"help": "catalog feeds"},

@@ -6,39 +6,44 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from breachlens.cli.invocation import Invocation
-from breachlens.jobs import conversion, history, ingest, marts, training
-from breachlens.jobs.refresh import LandedInput, full_refresh
+from breachlens.jobs import conversion, history, ingest, marts, promotion, training
+from breachlens.jobs.preview import preview_settings
+from breachlens.jobs.refresh import full_refresh
 from breachlens.jobs.rejects import REJECT_TABLES
-from breachlens.model.ranking import top_risk_events
+from breachlens.jobs.reports import Reports
+from breachlens.model.monitoring import weekly_quality
 from breachlens.operators.constraints import enforce_constraints
-from breachlens.plans import dashboards
+from breachlens.plans.loads import accepted_rows
 from breachlens.queries.index import QUERIES
+from breachlens.settings import Settings
 from breachlens.sources.inputs import PORTAL_ARCHIVE, read_table
-from breachlens.streaming import breaches, exports, vulnerabilities
+from breachlens.sources.warehouse import Warehouse
+from breachlens.streaming import breaches, csv_loads, exports, vulnerabilities
 from breachlens.streaming.tables import LIVE_TABLES
-from breachlens.tables import CORE_TABLES, INDUSTRY_MART, PRESSURE_MART, TRAINING_MART
-
-TABLES = {
-    table.name: table
-    for table in (*CORE_TABLES, history.BREACH_HISTORY, *REJECT_TABLES, *LIVE_TABLES)
-}
-
-REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
-    "industries": lambda run: dashboards.industry_list(run.read(INDUSTRY_MART)),
-    "industry-trends": lambda run: dashboards.industry_trends(
-        run.read(INDUSTRY_MART), run.options.industries
-    ),
-    "ransomware-leaders": lambda run: dashboards.ransomware_leaders(run.read(INDUSTRY_MART)),
-    "ransomware-trend": lambda run: dashboards.ransomware_trend(run.read(INDUSTRY_MART)),
-    "pressure-trend": lambda run: dashboards.pressure_trend(run.read(PRESSURE_MART)),
-    "top-risks": lambda run: top_risk_events(run.model(), run.read(TRAINING_MART)),
-    "scores": lambda run: run.model().score(run.read(TRAINING_MART)),
+from breachlens.tables import CORE_TABLES, RAW_BREACHES
+
+_JOB_TABLES = (history.BREACH_HISTORY, promotion.MODEL_COMPARISON, *REJECT_TABLES)
+TABLES = {table.name: table for table in (*CORE_TABLES, *_JOB_TABLES, *LIVE_TABLES)}
+
+REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "industries": Reports.industries,
+    "industry-trends": Reports.industry_trends,
+    "ransomware-leaders": Reports.ransomware_leaders,
+    "ransomware-trend": Reports.ransomware_trend,
+    "pressure-trend": Reports.pressure_trend,
+    "top-risks": Reports.top_risks,
+    "scores": Reports.scores,
+    "briefing": Reports.briefing,
 }
 
 # The function that starts each stream, and its arguments after the warehouse.
 STREAMS: dict[str, tuple[Callable, Callable[[Invocation], list]]] = {
     "portal-exports": (exports.convert_exports, lambda run: [run.stream("exports")]),
     "breach-upserts": (breaches.upsert_breaches, lambda run: [run.stream("loads")]),
+    "csv-loads": (
+        csv_loads.load_csv_files,
+        lambda run: [run.landing("loads"), run.options.files_per_batch],
+    ),
     "industry-metrics": (breaches.maintain_industry_mart, lambda run: [run.stream("loads")]),
     "mega-breach-alerts": (breaches.alert_on_mega_breaches, lambda run: [run.stream("loads")]),
     "score-breaches": (
@@ -64,15 +69,17 @@ STREAMS: dict[str, tuple[Callable, Callable[[Invocation], list]]] = {
 
 def convert(run: Invocation) -> None:
     """Convert portal exports to unified breach CSV files."""
-    documents = run.exports(run.options.input)
-    done = conversion.convert_exports(documents, run.options.output, run.options.portal_url)
+    given, formats = run.options, run.settings.date_formats
+    documents = run.exports(given.input)
+    done = conversion.convert_exports(documents, given.output, given.portal_url, formats)
     print(f"Wrote {done.rows_written} rows; {done.unusable_files} files were unusable.")
 
 
 def convert_archive(run: Invocation) -> None:
     """Convert one very large export, held as a Parquet table of cells."""
     archive = read_table(run.spark, run.options.input, PORTAL_ARCHIVE)
-    done = conversion.convert_archive(archive, run.options.output, run.options.portal_url)
+    formats = run.settings.date_formats
+    done = conversion.convert_archive(archive, run.options.output, run.options.portal_url, formats)
     print(f"Wrote {done.rows_written} rows.")
 
 
@@ -115,15 +122,28 @@ def build_marts(run: Invocation) -> None:
 
 def refresh(run: Invocation) -> None:
     """Merge all the given input and rebuild the marts, in one pass."""
-    given = run.options
-    landed = LandedInput(
-        exports=run.exports(given.exports) if given.exports else None,
-        breach_loads=run.loads(given.loads) if given.loads else None,
-        feeds=run.feeds(given.feeds) if given.feeds else None,
-        responses=run.responses(given.responses) if given.responses else None,
-        portal_url=given.portal_url,
-    )
-    full_refresh(run.warehouse, landed, given.as_of).show(truncate=False)
+    full_refresh(run.warehouse, run.landed(), run.options.as_of).show(truncate=False)
+
+
+def preview(run: Invocation) -> None:
+    """Refresh a copy under the given settings, and print how it differs from the default ones."""
+    in_use, given = Warehouse(run.spark, run.options.warehouse), run.options
+    differences = preview_settings(in_use, run.landed(), run.settings, given.as_of, given.output)
+    differences.show(given.show, truncate=False)
+
+
+def retrain(run: Invocation) -> None:
+    """Refresh and retrain, and put the new model in service if it beats the saved one."""
+    arguments = run.landed(), run.model_path(), run.options.as_of
+    promotion.retrain_and_promote(run.warehouse, *arguments).show()
+
+
+def monitor(run: Invocation) -> None:
+    """Show week by week how the saved model does on loads that are not ingested yet."""
+    reports = accepted_rows(run.loads(run.options.input), run.settings.date_formats)
+    pressure = marts.current_pressure(run.warehouse, run.options.as_of)
+    weeks = weekly_quality(run.model(), reports, run.read(RAW_BREACHES), pressure)
+    run.emit(weeks.orderBy("week_start"))
 
 
 def train(run: Invocation) -> None:
@@ -147,7 +167,9 @@ def challenge(run: Invocation) -> None:
 
 def report(run: Invocation) -> None:
     """Answer a dashboard's question from the stored marts."""
-    run.emit(REPORTS[run.options.name](run))
+    reports = Reports(run.warehouse, run.model_path(), run.options.as_of)
+    selection = [run.options.industries] if run.options.name == "industry-trends" else []
+    run.emit(REPORTS[run.options.name](reports, *selection))
 
 
 def stream(run: Invocation) -> None:
@@ -179,8 +201,9 @@ def compact(run: Invocation) -> None:
 
 def query(run: Invocation) -> None:
     """Run any job or analysis on a warehouse or a folder of tables, leaving that as it is."""
-    name, as_of = run.options.name, run.options.as_of
-    if as_of and "as_of" not in inspect.signature(QUERIES[name]).parameters:
-        raise ValueError(f"The query {name} takes no as-of date")
-    dated = {"as_of": as_of} if as_of else {}
-    run.emit(QUERIES[name](run.spark, run.options.folder, **dated))
+    name, settings = run.options.name, None if run.settings == Settings() else run.settings
+    offered = {"as_of": run.options.as_of, "model_path": run.options.model, "settings": settings}
+    given = {parameter: value for parameter, value in offered.items() if value}
+    if unknown := given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise ValueError(f"The query {name} takes no {min(unknown).replace('_', '-')} option")
+    run.emit(QUERIES[name](run.spark, run.options.folder, **given))

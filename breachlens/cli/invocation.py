@@ -1,14 +1,17 @@
 """One run of a command: its session, its options, and the inputs and outputs that these name."""
 
 from argparse import Namespace
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens.jobs.refresh import LandedInput
 from breachlens.model.examples import Holdout
 from breachlens.model.linear import LinearModel
+from breachlens.model.registry import default_model_path
 from breachlens.plans.portal import require_usable
-from breachlens.sources import inputs, landed_files
+from breachlens.settings import Settings
+from breachlens.sources import csv_documents, inputs, landed_files
 from breachlens.sources.csv_documents import CsvDocuments, CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.warehouse import Warehouse
 from breachlens.tables import TRAINING_MART, Table
@@ -16,7 +19,7 @@ from breachlens.tables import TRAINING_MART, Table
 # For each kind of streamed input: its columns as a table, and the reader of its own file format.
 _STREAMED_INPUT = {
     "exports": (inputs.PORTAL_FILES, landed_files.stream_exports),
-    "loads": (inputs.BREACH_LOADS, None),
+    "loads": (inputs.BREACH_LOADS, csv_documents.stream_loads),
     "feeds": (inputs.KEV_FEEDS, landed_files.stream_feeds),
     "responses": (inputs.NVD_RESPONSES, landed_files.stream_responses),
 }
@@ -29,10 +32,16 @@ class Invocation:
     spark: SparkSession
     options: Namespace
 
+    @property
+    def settings(self) -> Settings:
+        """The default settings, changed as the options say."""
+        given = {field.name: getattr(self.options, field.name, None) for field in fields(Settings)}
+        return Settings(**{name: value for name, value in given.items() if value})
+
     @property
     def warehouse(self) -> Warehouse:
         """The stored tables."""
-        return Warehouse(self.spark, self.options.warehouse)
+        return Warehouse(self.spark, self.options.warehouse, self.settings)
 
     def read(self, table: Table) -> DataFrame:
         """A stored table."""
@@ -66,13 +75,27 @@ class Invocation:
             return inputs.read_table(self.spark, path, inputs.NVD_RESPONSES)
         return landed_files.read_responses(self.spark, path)
 
-    def stream(self, option: str) -> DataFrame:
-        """The files that land in the folder which an option names. Loads are always Parquet."""
-        path = getattr(self.options, option)
-        if not path:
+    def landed(self) -> LandedInput:
+        """All the input that the options name."""
+        given = self.options
+        return LandedInput(
+            exports=self.exports(given.exports) if given.exports else None,
+            breach_loads=self.loads(given.loads) if given.loads else None,
+            feeds=self.feeds(given.feeds) if given.feeds else None,
+            responses=self.responses(given.responses) if given.responses else None,
+            portal_url=given.portal_url,
+        )
+
+    def landing(self, option: str) -> str:
+        """The folder that an option names for a stream."""
+        if not (path := getattr(self.options, option)):
             raise ValueError(f"This stream needs --{option}")
-        columns, stream_files = _STREAMED_INPUT[option]
-        if stream_files and not _is_table(path):
+        return path
+
+    def stream(self, option: str) -> DataFrame:
+        """The files that land in the folder which an option names."""
+        path, (columns, stream_files) = self.landing(option), _STREAMED_INPUT[option]
+        if not _is_table(path):
             return stream_files(self.spark, path, self.options.files_per_batch)
         return inputs.stream_table(self.spark, path, columns, self.options.files_per_batch)
 
@@ -82,7 +105,7 @@ class Invocation:
 
     def model_path(self, default_name: str = "high_impact") -> str:
         """The model's folder."""
-        return self.options.model or f"{self.options.warehouse}/models/{default_name}"
+        return self.options.model or default_model_path(self.options.warehouse, default_name)
 
     def model(self) -> LinearModel:
         """The saved model."""

@@ -26,3 +26,13 @@ def load_record(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
     if record["kind"] != kind:
         raise ValueError(f"The model at {path} is a {record['kind']}, not a {kind}.")
     return record["content"]
+
+
+def default_model_path(warehouse_root: str, name: str = "high_impact") -> str:
+    """Where a warehouse's model is kept unless another folder is named."""
+    return f"{warehouse_root}/models/{name}"
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved in the folder."""
+    return latest_version(spark, path)[0] > 0

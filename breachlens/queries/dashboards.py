@@ -1,18 +1,24 @@
-"""The queries behind the trend, ransomware and pressure dashboards."""
+"""The queries behind the trend, ransomware and pressure dashboards, and the briefing."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens.jobs import marts, training
+from breachlens.jobs.reports import Reports
+from breachlens.model.examples import Holdout
+from breachlens.model.registry import default_model_path
 from breachlens.plans import dashboards
 from breachlens.queries.defaults import AS_OF
 from breachlens.queries.views import Views
+from breachlens.sources.dataset import STORED_TABLES
+from breachlens.tables import INDUSTRY_MART, PRESSURE_MART, TRAINING_MART
 
 
 def industry_list(spark: SparkSession, folder: str) -> DataFrame:
     """List the industries that the trend report can be asked for, in order."""
-    return dashboards.industry_list(Views(spark, folder).staged_breaches())
+    return dashboards.industry_list(Views(spark, folder).industry_counts())
 
 
 def industry_trends(
@@ -24,14 +30,32 @@ def industry_trends(
 
 def ransomware_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Report the ten industries with the highest ransomware share in the latest month."""
-    return dashboards.ransomware_leaders(Views(spark, folder).industry_mart())
+    return dashboards.ransomware_leaders(Views(spark, folder).industry_counts())
 
 
 def ransomware_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Report every industry's monthly ransomware share."""
-    return dashboards.ransomware_trend(Views(spark, folder).industry_mart())
+    return dashboards.ransomware_trend(Views(spark, folder).industry_counts())
 
 
-def kev_pressure_trend(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def kev_pressure_trend(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Report monthly catalog additions and mean severity."""
-    return dashboards.pressure_trend(Views(spark, folder).pressure(as_of))
+    return dashboards.pressure_trend(Views(spark, folder).pressure_mart(as_of))
+
+
+def executive_briefing(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, model_path: str | None = None
+) -> DataFrame:
+    """Set each industry's last twelve months against the twelve before, and against the model.
+
+    A warehouse's marts and model are used as they are. For a folder without marts they are made.
+    """
+    data = Views(spark, folder)
+    warehouse = data.warehouse
+    if not any(map(data.holds, (INDUSTRY_MART, PRESSURE_MART, TRAINING_MART))):
+        warehouse = data.working_copy(*STORED_TABLES)
+        marts.build_marts(warehouse, as_of)
+        if not model_path:
+            holdout = Holdout(warehouse.read(TRAINING_MART))
+            training.train(holdout, default_model_path(warehouse.root))
+    return Reports(warehouse, model_path or default_model_path(warehouse.root), as_of).briefing()

@@ -1,10 +1,17 @@
-"""The as-of dates that queries use unless told otherwise, so that their results are repeatable."""
+"""The dates and settings that queries use unless told otherwise, so that results are repeatable."""
 
 from datetime import date
 
+from breachlens.functions.dates import DATE_FORMATS
+from breachlens.functions.risk import YES_WORDS
+from breachlens.settings import Settings
+
 # The reporting date of the stored tables.
 AS_OF = date(2024, 3, 15)
 # The last day on which reports reached the stored tables.
 STORED_UNTIL = date(2024, 3, 31)
 # The reporting date once the landed input is merged.
 REFRESHED_AS_OF = date(2024, 6, 15)
+
+# The change to preview: the catalog's usual answer, dotted dates, and windows that look back.
+PROPOSED_SETTINGS = Settings((*YES_WORDS, "known"), (*DATE_FORMATS, "dd.MM.yyyy"), "trailing")

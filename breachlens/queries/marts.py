@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlens import tables
 from breachlens.jobs import marts, refresh
-from breachlens.queries.defaults import AS_OF, REFRESHED_AS_OF
+from breachlens.jobs.preview import preview_settings
+from breachlens.queries.defaults import AS_OF, PROPOSED_SETTINGS, REFRESHED_AS_OF
 from breachlens.queries.views import Views
-from breachlens.sources.csv_documents import CsvTexts
+from breachlens.scratch import scratch_folder
+from breachlens.settings import Settings
 from breachlens.sources.dataset import STORED_TABLES, Dataset
 
 
-def stage_kev(spark: SparkSession, folder: str) -> DataFrame:
+def stage_kev(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Store and return the latest listing of each vulnerability."""
-    warehouse = Dataset(spark, folder).working_copy("kev_entries")
+    warehouse = Dataset(spark, folder, settings).working_copy("kev_entries")
     marts.stage_catalog(warehouse)
     return warehouse.read(tables.STAGED_CATALOG).drop("updated_at")
 
@@ -39,16 +41,20 @@ def incremental_industry_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return marts.update_industry_mart(data.working_copy("breach_events"), data.read("breach_loads"))
 
 
-def kev_pressure(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def kev_pressure(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
     """Store and return new listings and mean severity for 37 consecutive months."""
-    warehouse = Dataset(spark, folder).working_copy("kev_entries", "cve_enriched")
+    warehouse = Dataset(spark, folder, settings).working_copy("kev_entries", "cve_enriched")
     marts.build_pressure_mart(warehouse, as_of)
     return warehouse.read(tables.PRESSURE_MART)
 
 
-def model_training_set(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def model_training_set(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
     """Store and return each breach with its month's pressure and the high-impact label."""
-    warehouse = Dataset(spark, folder).working_copy(*STORED_TABLES)
+    warehouse = Dataset(spark, folder, settings).working_copy(*STORED_TABLES)
     marts.build_training_mart(warehouse, as_of)
     return warehouse.read(tables.TRAINING_MART)
 
@@ -58,20 +64,30 @@ def point_in_time_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return Views(spark, folder).point_in_time_training_set()
 
 
-def build_marts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def build_marts(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
     """Rebuild both staged tables and the three marts, and describe what was stored."""
-    return marts.build_marts(Dataset(spark, folder).working_copy(*STORED_TABLES), as_of)
+    return marts.build_marts(Dataset(spark, folder, settings).working_copy(*STORED_TABLES), as_of)
 
 
-def full_refresh(spark: SparkSession, folder: str, as_of: date = REFRESHED_AS_OF) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, folder: str, as_of: date = REFRESHED_AS_OF, settings: Settings = Settings()
+) -> DataFrame:
     """Take all landed input through to the marts, and return the training mart."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     warehouse = data.working_copy(*STORED_TABLES)
-    landed = refresh.LandedInput(
-        exports=CsvTexts(data.read("portal_files")),
-        breach_loads=data.read("breach_loads"),
-        feeds=data.read("kev_feeds"),
-        responses=data.read("nvd_responses"),
-    )
-    refresh.full_refresh(warehouse, landed, as_of)
+    refresh.full_refresh(warehouse, refresh.LandedInput.of(data), as_of)
     return warehouse.read(tables.TRAINING_MART)
+
+
+def preview_settings_change(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = REFRESHED_AS_OF,
+    settings: Settings = PROPOSED_SETTINGS,
+) -> DataFrame:
+    """Show, column by column, what a refresh would store differently under other settings."""
+    data = Dataset(spark, folder)
+    in_use, landed = data.working_copy(*STORED_TABLES), refresh.LandedInput.of(data)
+    return preview_settings(in_use, landed, settings, as_of, scratch_folder(spark, "proposed"))

@@ -5,14 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.jobs import training
+from breachlens.jobs import promotion, training
+from breachlens.jobs.refresh import LandedInput
 from breachlens.model import experiments, features, metrics, ranking
 from breachlens.model.examples import Holdout, labelled
 from breachlens.model.linear import LinearModel
+from breachlens.model.monitoring import weekly_quality
+from breachlens.model.registry import default_model_path
 from breachlens.operators import splitting
-from breachlens.queries.defaults import AS_OF
+from breachlens.plans.loads import accepted_rows
+from breachlens.queries.defaults import AS_OF, REFRESHED_AS_OF
 from breachlens.queries.views import Views
 from breachlens.scratch import scratch_folder
+from breachlens.sources.dataset import STORED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +59,13 @@ def model_coefficients(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
     return model.coefficients(spark)
 
 
-def score_breaches(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Score every breach with the saved model."""
-    model, holdout = _trained(spark, folder, as_of)
-    scored = model.score(holdout.examples)
+def score_breaches(
+    spark: SparkSession, folder: str, as_of: date | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Score every breach with the saved model. One is trained only if none is named or stored."""
+    data = Views(spark, folder)
+    model = LinearModel.load(spark, data.model_path(model_path, as_of))
+    scored = model.score(Holdout(data.training_set(as_of)).examples)
     return scored.select("event_id", "split_name", "label", "p_high_impact", "predicted")
 
 
@@ -66,10 +74,34 @@ def recent_events(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
     return ranking.recent_events(Views(spark, folder).training_set(as_of))
 
 
-def top_risk_events(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def top_risk_events(
+    spark: SparkSession, folder: str, as_of: date | None = None, model_path: str | None = None
+) -> DataFrame:
     """Report the 25 riskiest of the 2,000 newest breaches under the saved model."""
-    model, holdout = _trained(spark, folder, as_of)
-    return ranking.top_risk_events(model, holdout.examples)
+    data = Views(spark, folder)
+    model = LinearModel.load(spark, data.model_path(model_path, as_of))
+    return ranking.top_risk_events(model, data.training_set(as_of))
+
+
+def monitor_saved_model(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, model_path: str | None = None
+) -> DataFrame:
+    """Show week by week how the saved model does on the breaches that the loads bring."""
+    data = Views(spark, folder)
+    model = LinearModel.load(spark, data.model_path(model_path, as_of))
+    reports = accepted_rows(data.read("breach_loads"))
+    return weekly_quality(model, reports, data.read("breach_events"), data.pressure(as_of))
+
+
+def retrain_and_promote(
+    spark: SparkSession, folder: str, as_of: date = REFRESHED_AS_OF, model_path: str | None = None
+) -> DataFrame:
+    """Refresh and retrain on copies of the tables and the model; say which model would serve."""
+    data = Views(spark, folder)
+    warehouse = data.working_copy(*STORED_TABLES)
+    copy = default_model_path(warehouse.root)
+    LinearModel.load(spark, data.model_path(model_path, None)).save(spark, copy)
+    return promotion.retrain_and_promote(warehouse, LandedInput.of(data), copy, as_of)
 
 
 def holdout_class_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

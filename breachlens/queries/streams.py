@@ -4,12 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.jobs import training
-from breachlens.model.examples import Holdout
-from breachlens.plans.pressure import training_set
 from breachlens.queries.defaults import AS_OF, REFRESHED_AS_OF
 from breachlens.queries.views import Views
-from breachlens.scratch import materialize, scratch_folder
+from breachlens.scratch import materialize
 from breachlens.sources.dataset import Dataset
 from breachlens.streaming import breaches, exports, vulnerabilities
 from breachlens.tables import INDUSTRY_MART, RAW_BREACHES
@@ -47,13 +44,13 @@ def stream_mega_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(breaches.MEGA_BREACH_ALERTS)
 
 
-def stream_score_breaches(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Train the model on the stored tables, then score each arriving report with it."""
+def stream_score_breaches(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, model_path: str | None = None
+) -> DataFrame:
+    """Score each arriving report with the saved model, or with one trained on the stored tables."""
     data = Views(spark, folder)
-    warehouse = data.working_copy()
-    model_path = scratch_folder(spark, "model")
+    warehouse, model_path = data.working_copy(), data.model_path(model_path, as_of)
     pressure = materialize(data.pressure(as_of), "pressure")
-    training.train(Holdout(training_set(data.staged_breaches(), pressure)), model_path)
     loads = data.stream("breach_loads")
     breaches.score_reports(warehouse, loads, model_path, pressure).awaitTermination()
     return warehouse.read(breaches.BREACH_SCORES)

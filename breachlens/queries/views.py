@@ -1,11 +1,22 @@
-"""Staged tables and marts computed from a dataset on the fly, for queries that only read them."""
+"""Staged tables and marts for queries that only read them.
+
+A mart is read as it is stored if the folder is a warehouse that holds it, and is otherwise computed
+from the raw tables on the fly.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from breachlens.jobs import training
+from breachlens.model.examples import Holdout
+from breachlens.model.registry import default_model_path, has_model
 from breachlens.plans import industry, pressure, staging
+from breachlens.queries.defaults import AS_OF
+from breachlens.scratch import scratch_folder
 from breachlens.sources.dataset import Dataset
+from breachlens.tables import INDUSTRY_MART, PRESSURE_MART, TRAINING_MART, Table
 
 
 class Views(Dataset):
@@ -21,19 +32,53 @@ class Views(Dataset):
 
     def staged_catalog(self) -> DataFrame:
         """The rows of the staged catalog."""
-        return staging.stage_catalog(self.read("kev_entries"))
+        return staging.stage_catalog(self.read("kev_entries"), self.settings.ransomware_words)
 
     def industry_mart(self) -> DataFrame:
         """The rows of the industry mart."""
+        if self.holds(INDUSTRY_MART):
+            return self.warehouse.read(INDUSTRY_MART)
         return industry.industry_time_metrics(self.staged_breaches())
 
+    def industry_counts(self) -> DataFrame:
+        """The industry mart's counts and ransomware share, without the passes for its medians."""
+        if self.holds(INDUSTRY_MART):
+            return self.warehouse.read(INDUSTRY_MART)
+        counts = industry.monthly_counts(self.staged_breaches(), "industry")
+        return industry.with_ransomware_share(counts)
+
     def pressure(self, as_of: date) -> DataFrame:
-        """The rows of the pressure mart, with the 90-day count as well."""
-        return pressure.monthly_pressure(self.read("kev_entries"), self.read("cve_enriched"), as_of)
+        """The monthly pressure of the raw tables, with the 90-day count that the mart lacks."""
+        catalog, enriched = self.read("kev_entries"), self.read("cve_enriched")
+        windows = pressure.WINDOWS_BY_DIRECTION[self.settings.window_direction]
+        return pressure.monthly_pressure(catalog, enriched, as_of, windows)
+
+    def pressure_mart(self, as_of: date | None) -> DataFrame:
+        """The rows of the pressure mart; without a date, the stored ones or the default date's."""
+        if self.holds(PRESSURE_MART, as_of):
+            return self.warehouse.read(PRESSURE_MART)
+        return self.pressure(as_of or AS_OF)
+
+    def training_set(self, as_of: date | None) -> DataFrame:
+        """The rows of the training mart; without a date, the stored ones or the default date's."""
+        if self.holds(TRAINING_MART, as_of):
+            return self.warehouse.read(TRAINING_MART)
+        return pressure.training_set(self.staged_breaches(), self.pressure(as_of or AS_OF))
+
+    def holds(self, mart: Table, as_of: date | None = None) -> bool:
+        """Whether the mart is stored and, if a date is given, the marts end in its month."""
+        if not self.warehouse.exists(mart) or as_of is None:
+            return self.warehouse.exists(mart)
+        (last_month,) = self.warehouse.read(PRESSURE_MART).agg(F.max("period_start")).first()
+        return last_month == as_of.replace(day=1)
 
-    def training_set(self, as_of: date) -> DataFrame:
-        """The rows of the training mart."""
-        return pressure.training_set(self.staged_breaches(), self.pressure(as_of))
+    def model_path(self, named: str | None, as_of: date | None) -> str:
+        """The named model's folder, or the warehouse's own; failing both, a newly trained one's."""
+        if named or has_model(self.spark, default_model_path(self.folder)):
+            return named or default_model_path(self.folder)
+        path = scratch_folder(self.spark, "model")
+        training.train(Holdout(self.training_set(as_of)), path)
+        return path
 
     def point_in_time_training_set(self) -> DataFrame:
         """The training set whose features don't look ahead."""

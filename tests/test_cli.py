@@ -41,6 +41,11 @@ def test_files_are_streamed_as_they_were_downloaded(run, files, tmp_path):
     run("stream", *store, "portal-exports", "--exports", export)
     run("stream", *store, "kev-pressure", "--feeds", feed, "--as-of", "2024-03-15")
     run("stream", *store, "cve-enrichment", "--responses", answers)
+    load = "event_id,records_affected,event_date\nbig,2000000,05.01.2024\n"
+    (tmp_path / "load.csv").write_text(load)
+    dotted = ("--loads", tmp_path / "load.csv", "--date-formats", "dd.MM.yyyy")
+    run("stream", *store, "mega-breach-alerts", *dotted)
+    assert "|2024-01-05|" in run("show", *store, "live.mega_breach_alerts")
     assert "|true|3|2|1|2|" in run("show", *store, "live.export_ledger").replace(" ", "")
     assert "|2024-01-01|1|0|1|" in run("show", *store, "live.kev_pressure").replace(" ", "")
     assert "|CVE-A|1|ok|" in run("show", *store, "live.cve_enrichment").replace(" ", "")
@@ -58,7 +63,7 @@ def test_from_files_to_a_report(run, files, tmp_path):
     assert "|1|healthcare|2|1|0.5|" in run("report", *store, "ransomware-leaders").replace(" ", "")
     assert "|2024-01-01|1|9.8|" in run("report", *store, "pressure-trend").replace(" ", "")
     assert "healthcare" not in run("report", *store, "industry-trends", "--industries", "retail")
-    assert "patch-" in run("compact", *store, "raw.breach_events")
+    assert "rows-" in run("compact", *store, "raw.breach_events")
 
 
 def test_from_tables_to_a_model(run, spark, small, tmp_path):
@@ -76,6 +81,8 @@ def test_from_tables_to_a_model(run, spark, small, tmp_path):
     assert "p_challenger" in run("challenge", *store, tmp_path / "forest")
     run("report", *store, "top-risks", "--output", tmp_path / "risks")
     assert spark.read.parquet(str(tmp_path / "risks")).count() == 25
+    assert "expected_mega_count" in run("report", *store, *as_of, "briefing")
+    assert "brier_score" in run("monitor", *store, *as_of, loads)
     run("stream", *store, *as_of, "score-breaches", "--loads", loads)
     assert "only showing" in run("show", *store, "live.breach_scores", "--show", 1)
 
@@ -88,6 +95,13 @@ def test_a_refresh_copes_with_landing_folders_that_are_empty(run, tmp_path):
     assert "|raw.breach_events|0|" in printed.replace(" ", "")
 
 
+def test_settings_are_previewed_before_they_are_adopted(run, files, tmp_path):
+    given = ("--warehouse", tmp_path / "warehouse", "--feeds", files[1], "--as-of", "2024-03-15")
+    printed = run("preview", tmp_path / "aside", *given, "--window-direction", "trailing")
+    assert "|mart.kev_pressure|kev_added_30d|0|0|2|0.0|2.0|" in printed.replace(" ", "")
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_any_query_runs_on_a_folder(run, small):
     assert "2020-06-01" in run("query", "kev_window_counts", small, "--as-of", "2023-06-30")
 

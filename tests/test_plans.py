@@ -51,7 +51,7 @@ def test_pressure_is_broadcast_and_joined_only_where_it_is_used(spark, small):
 
 
 def test_a_report_without_medians_spares_their_pass(plan):
-    assert "FileScan" not in plan("ransomware_trend")
+    assert re.findall("FileScan|Window|Join", plan("ransomware_trend")) == ["FileScan"]
 
 
 def test_generated_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, small, capsys):
