@@ -25,11 +25,14 @@ from breachlens.llm.words import RunHashes, Words
 
 DICTIONARY_BYTES = 2**17
 CALIBRATION_FOLDS = 5
+# A text is as toxic as its worst run of so many windows, however harmless the rest is.
+PASSAGE_WINDOWS = 400
 # The lowest level whose search finds the longest match in a dictionary reliably.
 _LEVEL = 9
 _BLANKS = " " * 4
 _FRAME_OVERHEAD = 9
 _FEWEST_TRAINING_TEXTS = 16
+_FALSE_DISCOVERIES = 0.1
 _PENALTY = 0.1
 
 
@@ -94,7 +97,7 @@ class Dictionaries:
         return cls(_train(toxic, typical), _train(ordinary, ~typical))
 
     def count_suspicious(self, windows: Windows, thresholds: Sequence[Threshold]) -> np.ndarray:
-        """The number of suspicious windows, by text and threshold."""
+        """The most suspicious windows within one passage, by text and threshold."""
         most_bytes, fewest_saved = np.array(thresholds).T
         present = np.flatnonzero(windows.text_counts())
         toxic = _compressed_bytes(self.toxic, windows, present)
@@ -103,8 +106,14 @@ class Dictionaries:
         suspicious = np.zeros((len(windows.distinct), len(thresholds)), bool)
         suspicious[short] = (toxic[:, None] <= most_bytes) & (saved[:, None] >= fewest_saved)
         at_all = suspicious.any(axis=1)
-        counts = [suspicious[codes[at_all[codes]]].sum(axis=0) for codes in windows.series]
-        return np.reshape(counts, (-1, len(thresholds)))
+        counts = np.zeros((len(windows.series), len(thresholds)), np.int64)
+        for text, codes in enumerate(windows.series):
+            if len(places := np.flatnonzero(at_all[codes])):
+                hits = suspicious[codes[places]]
+                so_far = hits.cumsum(axis=0)
+                last = np.searchsorted(places, places + PASSAGE_WINDOWS) - 1
+                counts[text] = (so_far[last] - so_far + hits).max(axis=0)
+        return counts
 
 
 @dataclass(frozen=True)
@@ -172,7 +181,10 @@ def _without_copies(examples: Sequence[Example]) -> tuple[Windows, np.ndarray, n
 
 
 def _typically_toxic(toxic: np.ndarray, ordinary: np.ndarray, ordinary_weight: float) -> np.ndarray:
-    """Windows that are mostly in toxic texts, more clearly than any as frequent would by chance."""
+    """Windows that are mostly in toxic texts, so clearly that few of them are there by chance.
+
+    Each is tested among the windows that are as frequent, by the rule of Benjamini and Hochberg.
+    """
     both = np.maximum(toxic + ordinary, 1)
     chance = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
     surprise = sum(
@@ -181,7 +193,10 @@ def _typically_toxic(toxic: np.ndarray, ordinary: np.ndarray, ordinary_weight: f
     )
     as_frequent = len(both) - np.searchsorted(np.sort(both), both)
     mostly_toxic = (toxic > ordinary * ordinary_weight) & (toxic > both * chance)
-    return mostly_toxic & (surprise > np.log(2 * as_frequent))
+    by_chance = np.where(mostly_toxic, as_frequent * np.exp(-surprise), np.inf)
+    ranked = np.sort(by_chance)
+    tolerated = np.maximum(_FALSE_DISCOVERIES * np.arange(1, len(ranked) + 1), 0.5)
+    return by_chance <= ranked[ranked <= tolerated].max(initial=-1)
 
 
 def _train(windows: Windows, wanted: np.ndarray) -> bytes:
@@ -209,8 +224,8 @@ def _compressed_bytes(dictionary: bytes, windows: Windows, codes: np.ndarray) ->
 
 
 def _evidence(windows: Windows, counts: np.ndarray) -> np.ndarray:
-    """Whether a text has suspicious windows, how many, and how densely."""
+    """Whether a text's worst passage has suspicious windows, how many, and how densely."""
     lengths = np.fromiter(map(len, windows.series), float, len(counts))
-    per_thousand = 1000 * counts / np.maximum(lengths, 1)[:, None]
+    per_thousand = 1000 * counts / lengths.clip(1, PASSAGE_WINDOWS)[:, None]
     intercept = np.ones((len(counts), 1))
     return np.hstack([intercept, counts > 0, np.log1p(counts), np.log1p(per_thousand)])

@@ -38,7 +38,7 @@ def test_unseen_texts_are_told_apart(model):
 
 def test_the_end_of_a_long_text_counts_whatever_its_case(model):
     long = text(1000, 20_000)
-    clean, toxic = model.score([long, f"{long} {'GROX! Zibbet, ' * 20}"])
+    clean, toxic = model.score([long, f"{long} {'GROX! Zibbet, ' * 4}"])
     assert clean < 0.1 < 0.7 < toxic
 
 
