@@ -62,7 +62,9 @@ class Salting:
             return rows.join(lookup, list(self.key), how)
         salt = unused_name(rows, "_salt")
         copies = lookup.withColumn(salt, self.every_salt())
-        salted = rows.withColumn(salt, self.salt(spread_by))
+        # The partition's number also spreads rows that are equal throughout.
+        part = F.pmod(F.hash(spread_by, F.spark_partition_id()), self._parts())
+        salted = rows.withColumn(salt, part)
         return salted.join(copies, [*self.key, salt], how).drop(salt)
 
     def _parts(self) -> Column:
