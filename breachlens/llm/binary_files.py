@@ -1,9 +1,12 @@
 """Files in a binary format, written by Spark's own writer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.filesystem import list_names, rename
+from breachlens.session import concurrently
 
 
 def write_binary_files(
@@ -18,6 +21,6 @@ def write_binary_files(
     spark = chunks.sparkSession
     writer = chunks.select(F.col("content").cast("string")).write
     writer.option("maxRecordsPerFile", chunks_per_file).text(folder, "none", terminator)
-    for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{extension}")
+    paths = [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".txt")]
+    renames = (partial(rename, spark, p, p.removesuffix(".txt") + extension) for p in paths)
+    concurrently(spark, renames)

@@ -184,7 +184,7 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
     link = F.struct(F.length("suffix").alias("order"), "allowed", "blocked")
     chains = (
         counts.select("context", suffix.alias("suffix"))
-        .join(F.broadcast(counts.withColumnRenamed("context", "suffix")), "suffix")
+        .join(counts.withColumnRenamed("context", "suffix"), "suffix")
         .groupBy("context")
         .agg(F.array_sort(F.collect_list(link)).alias("chain"))
     )
