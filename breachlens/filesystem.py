@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -78,10 +80,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(f"Another writer made {new_path} first")
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run made under a ``fresh_name``."""
-    filesystem, location = _locate(spark, folder)
-    filesystem.delete(location, True)
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new path in the parent. Whatever the block leaves at that path is removed when it ends."""
+    folder = f"{parent}/{fresh_name(label)}"
+    try:
+        yield folder
+    finally:
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:

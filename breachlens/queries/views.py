@@ -67,8 +67,10 @@ class Views(Dataset):
 
     def holds(self, mart: Table, as_of: date | None = None) -> bool:
         """Whether the mart is stored and, if a date is given, the marts end in its month."""
-        if not self.warehouse.exists(mart) or as_of is None:
+        if as_of is None:
             return self.warehouse.exists(mart)
+        if not (self.holds(mart) and self.holds(PRESSURE_MART)):
+            return False
         (last_month,) = self.warehouse.read(PRESSURE_MART).agg(F.max("period_start")).first()
         return last_month == as_of.replace(day=1)
 

@@ -6,7 +6,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlens.filesystem import fresh_name, make_temporary_folder, remove_own_folder
+from breachlens.filesystem import fresh_name, make_temporary_folder, passing_folder
 
 # The folder of this run under each shared folder that it has used.
 _run_folders: dict[str, str] = {}
@@ -15,24 +15,18 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in this run's own folder under ``spark.checkpoint.dir``; it ends with the run."""
-    if scope := _scope_folder.get():
-        return f"{scope}/{fresh_name(label)}"
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = make_temporary_folder(spark, shared, "breachlens")
-    return f"{_run_folders[shared]}/{fresh_name(label)}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{fresh_name(label)}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release a block's scratch tables when it ends. No DataFrame that reads one may leave it."""
-    folder = scratch_folder(spark, "scope")
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        remove_own_folder(spark, folder)
+    with passing_folder(spark, _run_folder(spark), "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -55,6 +49,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = make_temporary_folder(spark, shared, "breachlens")
+    return _run_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder or, if none is set, the SQL warehouse, provided executors share it."""
     context = spark.sparkContext

@@ -126,12 +126,10 @@ class Warehouse:
         pointer = self._pointer(table)
         batch = len(self._changes(table, pointer))
         folder = self._path(table, f"changes-{pointer.number}")
-        draft = f"{folder}/{filesystem.fresh_name('draft')}"
-        count = self._write_checked(table, table.conform(rows, F.lit(batch).alias(_BATCH)), draft)
-        if count:
-            filesystem.rename(self.spark, draft, f"{folder}/batch-{batch:08d}")
-        else:
-            filesystem.remove_own_folder(self.spark, draft)
+        with filesystem.passing_folder(self.spark, folder, "draft") as draft:
+            numbered = table.conform(rows, F.lit(batch).alias(_BATCH))
+            if count := self._write_checked(table, numbered, draft):
+                filesystem.rename(self.spark, draft, f"{folder}/batch-{batch:08d}")
         return count
 
     def compact(self, table: Table, bucket_count: int | None = None) -> int:
