@@ -6,6 +6,7 @@ Parquet tables. Nothing else in the library depends on this subpackage.
 Unless an operator says otherwise, it treats odd input like this:
 
 - A null text is an empty text, and every text is processed whole, however long it is.
+- Bytes that aren't UTF-8 are read as replacement characters.
 - A row with a null or repeated id is a document like any other, and keeps that id.
 - An empty table gives an empty result.
 - Columns that an operator doesn't name never reach it. Filters pass them on unchanged.

@@ -15,8 +15,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def whole_text(column: str = "text") -> Column:
-    """The column's text, empty if it is null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The column's text, empty if it is null, with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def document_key() -> Column:

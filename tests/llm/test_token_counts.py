@@ -54,6 +54,12 @@ def test_every_row_is_counted_without_a_shuffle(spark, vocabulary, rows):
     assert "Exchange" not in plan_of(counts)
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, vocabulary):
+    # The text is damaged on purpose.
+    damaged = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert count_tokens(damaged, vocabulary).first().n_tokens == len(library_ids("a\ufffdb"))
+
+
 def test_the_query_flags_documents_beyond_the_context(spark, small):
     rows = read_rows(small, "documents")
     lengths = {row["doc_id"]: len(library_ids(row["text"])) for row in rows}
