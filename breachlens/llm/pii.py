@@ -137,16 +137,17 @@ def redacted(text: Column, spans: Column) -> Column:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each labeler's accuracy, by expectation-maximisation over counted rows of votes 1, 0 and -1.
 
-    A lone vote says nothing about its labeler, so only rows with several votes count. No labeler
-    is taken to be worse than chance, or infallible.
+    A lone vote says nothing about its labeler, so it counts at the prior rate. A few disputes thus
+    don't discredit a labeler that mostly votes alone. None is worse than chance, or infallible.
     """
     several = np.count_nonzero(votes, axis=1) > 1
+    assumed = PRIOR_VOTES + counts[~several] @ (votes[~several] != 0)
     votes, counts = votes[several], counts[several]
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(_EM_STEPS):
         personal = sigmoid(votes @ _log_odds(reliabilities))
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        estimate = (right + PRIOR_RELIABILITY * PRIOR_VOTES) / (counts @ (votes != 0) + PRIOR_VOTES)
+        estimate = (right + PRIOR_RELIABILITY * assumed) / (counts @ (votes != 0) + assumed)
         earlier, reliabilities = reliabilities, estimate.clip(*_RELIABILITY_RANGE)
         if np.allclose(earlier, reliabilities, rtol=0, atol=1e-9):
             break

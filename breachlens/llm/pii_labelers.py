@@ -18,7 +18,7 @@ from breachlens.llm.expressions import let, running
 CONTEXT_CHARS = 40
 
 # Gazetteers: common given names, words of institutions and titles, kinds of streets, mail domains,
-# mailboxes of a role, first digits of payment cards, and countries with account numbers.
+# mailboxes of a role, first digits of payment cards, countries with IBANs, and starts of API keys.
 _GIVEN_NAMES = """
     Ahmed Alice Ana Andrea Anna Anne Antonio Barbara Carlos Carmen Charles Claire Daniel David Elena
     Elizabeth Emily Emma Fatima Francisco George Hans Isabel Jacques James Jane Javier Jean Jennifer
@@ -36,6 +36,7 @@ _MAIL_DOMAINS = "com de edu es fr gov info io net org uk"
 _ROLE_MAILBOXES = "abuse admin contact help info noreply office sales support webmaster"
 _CARD_PREFIXES = "34 37 4 51 52 53 54 55 6011 65"
 _IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT RO SE"
+_KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk_live_ xoxb-"
 
 # Words that announce a number or name which is not about a person.
 _IMPERSONAL_CUES = """
@@ -123,7 +124,7 @@ class Kind:
 
 def _announced_by(cues: str) -> str:
     filler = _one_of("address am at el is le me no number on was")
-    return rf"(?iU)\b{_one_of(cues)}(?:[ .:#]+{filler}){{0,2}}[ .:#=]*\z"
+    return rf"""(?iu)(?<!\p{{L}}){_one_of(cues)}(?:[ .:#]+{filler}){{0,2}}[ .:#="']*\z"""
 
 
 _SHARED_LABELERS = [
@@ -216,6 +217,14 @@ KINDS = (
         cues="address adresse deliver dirección lives living resides",
         listed=rf" {_one_of(_STREET_KINDS)}\b",
     ),
+    Kind(
+        "credential",
+        needs="[0-9]",
+        pattern=r"(?<![\w-])[\w-]{20,}+",
+        cues="apikey bearer key passwd password secret token",
+        lookalike=r"\A(?:\D++|[\d_-]++)\z",
+        listed=rf"\A{_one_of(_KEY_PREFIXES)}",
+    ),
     Kind(
         "spelled_email",
         needs=r"[\[(]at[\])]",

@@ -1,4 +1,4 @@
-"""Personal data, against plain regular expressions. Every name, number and address is made up."""
+"""Personal data, against plain regular expressions. All names, numbers and keys are made up."""
 
 import hashlib
 import random
@@ -42,6 +42,8 @@ ADDED = {
     "Try jo [at] example [dot] org instead.": [("spelled_email", "jo [at] example [dot] org")],
     "Dear Tavik Zorbal, we met Maria Quill.": [("name", "Tavik Zorbal"), ("name", "Maria Quill")],
     "It was signed Peter Quill.": [("name", "Peter Quill")],
+    "Set api_key='made1up2for3this4test5' first.": [("credential", "made1up2for3this4test5")],
+    "In 2020 the key was counterrevolutionaries.": [],
     "Ring +1 (415) 555-0134 instead.": [],
     "See order 415-555-0134 and part X078-05-1120Y.": [],
     "It was released on 2020-01-05 under the General Public License.": [],
@@ -92,6 +94,12 @@ def test_reliabilities_are_recovered_without_labels():
     assert estimate_reliabilities(votes, counts) == pytest.approx(truth, abs=0.015)
 
 
+def test_only_a_labeler_that_is_mostly_outvoted_loses_its_say():
+    votes = np.array([[1, 0, 0], [1, -1, -1]])
+    assert estimate_reliabilities(votes, np.array([10**9, 10**6]))[0] > 0.9
+    assert estimate_reliabilities(votes, np.array([10**6, 10**9]))[0] == 0.5
+
+
 def test_redaction_changes_only_the_spans(spark, built_ins_only):
     changed = {
         "\ufeff😀 jo@example.org\ufeff, 10.0.0.1": "\ufeff😀 [EMAIL]\ufeff, [IP]",
@@ -109,11 +117,15 @@ def test_empty_tables(spark):
 
 
 def test_the_query_counts_and_digests_the_base_spans(spark, medium):
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     expected = []
     for row in read_rows(medium, "documents"):
         spans = base_spans(row["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE)
-        digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((row["doc_id"], *counts, digest, listed))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        tokens = re.finditer(r'(?<=token = ")\w+', row["text"], re.IGNORECASE)
+        spans = sorted([*spans, *(("credential", *t.span()) for t in tokens)], key=lambda s: s[1])
+        expected.append((row["doc_id"], *counts, digest, listed(spans)))
     assert sorted(queries.personal_data(spark, medium).collect()) == sorted(expected)
