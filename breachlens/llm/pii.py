@@ -137,11 +137,13 @@ def redacted(text: Column, spans: Column) -> Column:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each labeler's accuracy, by expectation-maximisation over counted rows of votes 1, 0 and -1.
 
-    A lone vote says nothing about its labeler, so it counts at the prior rate. A few disputes thus
-    don't discredit a labeler that mostly votes alone. None is worse than chance, or infallible.
+    Only rows with several votes say anything about a labeler. The more of its votes are lone ones,
+    the more the prior weighs, so that a few disputes don't discredit it. No labeler is taken to be
+    worse than chance, or infallible.
     """
     several = np.count_nonzero(votes, axis=1) > 1
-    assumed = PRIOR_VOTES + counts[~several] @ (votes[~several] != 0)
+    lone, cast = counts[~several] @ (votes[~several] != 0), counts @ (votes != 0)
+    assumed = PRIOR_VOTES + lone * (lone / np.maximum(cast, 1))
     votes, counts = votes[several], counts[several]
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(_EM_STEPS):

@@ -43,6 +43,7 @@ ADDED = {
     "Dear Tavik Zorbal, we met Maria Quill.": [("name", "Tavik Zorbal"), ("name", "Maria Quill")],
     "It was signed Peter Quill.": [("name", "Peter Quill")],
     "Set api_key='made1up2for3this4test5' first.": [("credential", "made1up2for3this4test5")],
+    "The secret is xoxb-made-up-for-test-1.": [("credential", "xoxb-made-up-for-test-1")],
     "In 2020 the key was counterrevolutionaries.": [],
     "Ring +1 (415) 555-0134 instead.": [],
     "See order 415-555-0134 and part X078-05-1120Y.": [],
