@@ -13,7 +13,7 @@ windows to a probability, are calibrated on documents that the dictionaries have
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import compress, product
 from typing import NamedTuple
 
 import numpy as np
@@ -200,6 +200,10 @@ def _typically_toxic(toxic: np.ndarray, ordinary: np.ndarray, ordinary_weight: f
 
 
 def _train(windows: Windows, wanted: np.ndarray) -> bytes:
+    """Train a dictionary on the wanted windows of the texts, and trim it to whole windows.
+
+    The trainer cuts its segments anywhere, and the stump of a word may be another, harmless word.
+    """
     texts = [
         b"".join([windows.distinct[code] for code in codes[wanted[codes]].tolist()])
         for codes in windows.series
@@ -209,17 +213,19 @@ def _train(windows: Windows, wanted: np.ndarray) -> bytes:
     trained = zstandard.train_dictionary(
         DICTIONARY_BYTES, texts, k=1024, d=8, split_point=1.0, accel=2
     )
-    return trained.as_bytes()
+    blanks, whole = _BLANKS.encode(), set(compress(windows.distinct, wanted))
+    found = dict.fromkeys(blanks + word + blanks for word in trained.as_bytes().split())
+    return b"".join(window for window in found if window in whole) or 2 * blanks
 
 
 def _compressed_bytes(dictionary: bytes, windows: Windows, codes: np.ndarray) -> np.ndarray:
-    compress = zstandard.ZstdCompressor(
+    compressor = zstandard.ZstdCompressor(
         _LEVEL,
         zstandard.ZstdCompressionDict(dictionary),
         write_content_size=False,
         write_dict_id=False,
-    ).compress
-    frames = (compress(windows.distinct[code]) for code in codes.tolist())
+    )
+    frames = (compressor.compress(windows.distinct[code]) for code in codes.tolist())
     return np.fromiter(map(len, frames), np.int64, len(codes)) - _FRAME_OVERHEAD
 
 

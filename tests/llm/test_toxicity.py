@@ -42,6 +42,10 @@ def test_the_end_of_a_long_text_counts_whatever_its_case(model):
     assert clean < 0.1 < 0.7 < toxic
 
 
+def test_the_toxic_dictionary_holds_no_stumps_of_words(model):
+    assert sorted(model.dictionaries.toxic.decode().split()) == sorted(INSULTS)
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words():
     copied = f"{text(2000, 60)} lighthouse grox"
     examples = [Example(own, bool(toxic), 1.0) for _, own, toxic in labelled(400)]
