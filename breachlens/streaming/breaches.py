@@ -69,9 +69,9 @@ def alert_on_mega_breaches(
     Breaches that the raw table held as mega breaches before any stream changed it raise none. So
     the alerts are the same whether ``upsert_breaches`` runs before, beside or after this stream.
     """
+    warehouse.create(RAW_BREACHES, MEGA_BREACH_ALERTS)
     raw = warehouse.read(RAW_BREACHES, with_positions=True)
     stored = raw.select("event_id", before_streaming("records_affected").alias("stored_records"))
-    warehouse.create(MEGA_BREACH_ALERTS)
     report = F.struct(
         *LOAD_ORDER,
         F.col("ingested_at").alias("loaded_at"),
