@@ -5,16 +5,16 @@ out as if all of them had been aligned:
 
 1. Equal texts become one node.
 2. Each bucket's members are aligned with its most central member. That settles most buckets.
-3. In the buckets that still hold several components, a node is set aside if too few of its
-   shingles occur in any other component. Texts that merely share a passage end here.
-4. The nodes that are left are compared with all the members of their buckets.
+3. The members of buckets that still hold several components meet again, by their rarest shingles:
+   similar texts must share one of those. Texts that merely share a passage never meet.
 
-Nodes are compared in tiles of bounded size, so a large group is spread over many tasks.
+In both meetings nodes are seated at hosts, where some probe the others. A host's seats are cut into
+tiles of bounded size, so a large group is spread over many tasks.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.llm.arrays import as_binary, as_lists
@@ -22,7 +22,7 @@ from breachlens.llm.corpus import DOCUMENT_KEY_TYPE, among, document_key, texts_
 from breachlens.llm.order_minhash import OrderMinHash
 from breachlens.llm.tasks import Columns, map_slices
 from breachlens.llm.words import Words
-from breachlens.operators.components import connected_components
+from breachlens.operators.components import LINKS_PER_CHUNK, connected_components
 from breachlens.operators.skew import Salting, look_up, unused_name
 from breachlens.scratch import materialize
 
@@ -44,14 +44,16 @@ def classify(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> Dat
         F.min(rank).alias("leader"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    members = _bucket_members(nodes)
+    entries = nodes.select("node", F.explode("keys").alias("bucket"))
+    by_bucket = Salting.measure(entries, ["bucket"])
+    members = _bucket_members(entries, by_bucket)
     words = _words_of(documents, nodes.join(members.select("node").distinct(), "node"))
     links = _links(_stars(members), words, method)
-    components = connected_components(links)
-    rest = _without_isolated(_unsettled(members, components), words, method)
+    components = _components(links)
+    rest = _by_rare_shingles(_unsettled(members, components, by_bucket), words, method)
     further_links = _links(rest, words, method)
     if not further_links.isEmpty():
-        components = connected_components(links.union(further_links))
+        components = _components(links.union(further_links))
 
     placed = look_up(rows.drop("keys"), _classes(nodes, components), "digest", "document", "left")
     leader = F.coalesce("leader", rank)
@@ -89,23 +91,18 @@ def _sketches(documents: DataFrame, method: OrderMinHash) -> DataFrame:
     return map_slices(texts_of(documents).withColumns(identity), sketch, schema)
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's ``pivot``, for the buckets with several nodes.
+def _bucket_members(entries: DataFrame, by_bucket: Salting) -> DataFrame:
+    """``bucket``, ``node``, its ``centrality`` and the ``pivot``, for buckets of several nodes.
 
     The pivot is the member whose buckets are largest, which in a family of edited copies is the
     one closest to the original. So a family's buckets mostly agree on it.
     """
-    entries = nodes.select("node", F.explode("keys").alias("bucket"))
-    sizes = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = Salting.measure(entries, ["bucket"]).join(entries, sizes, "node")
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+    members = by_bucket.join(entries, sizes, "node").select("bucket", "node", centrality)
     members = materialize(members, "members")
-    centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
-    pivots = (
-        members.join(centrality, "node")
-        .groupBy("bucket")
-        .agg(F.max_by("node", F.struct("centrality", "node")).alias("pivot"))
-    )
-    with_pivots = Salting.measure(members, ["bucket"]).join(members.drop("count"), pivots, "node")
+    pivot = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
+    with_pivots = by_bucket.join(members, members.groupBy("bucket").agg(pivot), "node")
     return materialize(with_pivots, "members")
 
 
@@ -131,43 +128,47 @@ def _stars(members: DataFrame) -> DataFrame:
     return seats.withColumns({"component": F.col("node"), "probes": is_pivot, "probed": ~is_pivot})
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Seats for the buckets whose members, the pivot aside, lie in several components.
+def _unsettled(members: DataFrame, components: DataFrame, by_bucket: Salting) -> DataFrame:
+    """The nodes that share a bucket with another component, its pivot aside."""
+    placed = members.where("node != pivot").join(components, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
+    nodes = by_bucket.join(placed, mixed, "node", "semi")
+    return nodes.select("node", "component", "centrality").distinct()
 
-    The pivot's component hosts them, and those from outside it probe all the others.
-    """
-    is_pivot, component = F.col("node") == F.col("pivot"), F.coalesce("component", "node")
-    placed = members.join(components, "node", "left").withColumn("component", component)
-    compared = F.when(~is_pivot, F.col("component"))
-    buckets = placed.groupBy("bucket").agg(
-        F.max(F.when(is_pivot, F.col("component"))).alias("host"),
-        (F.min(compared) != F.max(compared)).alias("mixed"),
-    )
-    seats = Salting.measure(members, ["bucket"]).join(placed, buckets.where("mixed"), "node")
-    seats = seats.where(~is_pivot).select("host", "node", "component").distinct()
-    roles = {"probes": F.col("component") != F.col("host"), "probed": F.lit(True)}
-    return materialize(seats.withColumns(roles), "unsettled")
 
+def _by_rare_shingles(nodes: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Seats at which any two similar nodes of different components meet.
 
-def _without_isolated(seats: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The seats of the nodes that share enough shingles with other components to join one."""
+    Such nodes have so many shingles in common that the rarest of these lies, for both, beyond that
+    many of their most frequent shared ones (prefix filtering; Chaudhuri et al., 2006). A shingle's
+    host is the component of its most central node, whose own members needn't probe.
+    """
 
-    def cut(nodes: pa.RecordBatch) -> Columns:
-        shingles = _shingles(nodes["words"], method)
+    def cut(texts: pa.RecordBatch) -> Columns:
+        shingles = _shingles(texts["words"], method)
         lists = as_lists(np.concatenate(shingles).view(np.int64), list(map(len, shingles)))
-        return {"node": nodes["node"], "component": nodes["component"], "shingles": lists}
-
-    seated = words.join(seats.select("node", "component").distinct(), "node")
-    shingles = map_slices(seated, cut, "node long, component long, shingles array<long>", "words")
-    shingles = materialize(shingles, "shingles").selectExpr(
-        "node", "component", "size(shingles) AS total", "explode(shingles) AS shingle"
+        return {**{name: texts[name] for name in carried}, "shingles": lists}
+
+    carried, schema = nodes.columns, f"{nodes.schema.toDDL()}, shingles array<bigint>"
+    lists = materialize(map_slices(words.join(nodes, "node"), cut, schema, "words"), "shingles")
+    shingles = lists.selectExpr(*carried, "size(shingles) AS total", "explode(shingles) AS shingle")
+    host = F.max_by("component", F.struct("centrality", "node")).alias("host")
+    shared = shingles.groupBy("shingle").agg(_is_mixed(), host, F.count("*").alias("frequency"))
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    return (
+        Salting.measure(shingles, ["shingle"])
+        .join(shingles, shared.where("is_mixed"), "node")
+        .withColumn("place", F.row_number().over(frequent_first))
+        .where(F.col("place") / F.col("total") >= method.similarity)
+        .select("host", "node", "component")
+        .distinct()
+        .withColumns({"probes": F.col("component") != F.col("host"), "probed": F.lit(True)})
     )
-    crossing = (F.min("component") != F.max("component")).alias("crossing")
-    shared = shingles.groupBy("shingle").agg(crossing).where("crossing").select("shingle")
-    counts = Salting.measure(shingles, ["shingle"]).join(shingles, shared, "node", "semi")
-    counts = counts.groupBy("node", "total").count()
-    reachable = counts.where(F.col("count") / F.col("total") >= method.similarity)
-    return seats.join(reachable, "node", "semi")
+
+
+def _is_mixed() -> Column:
+    return (F.min("component") != F.max("component")).alias("is_mixed")
 
 
 def _links(seats: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -186,25 +187,30 @@ def _links(seats: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFram
     def parts(role: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(role), F.col("length"))) / TILE_WORDS)
 
-    def own(parts: str) -> Column:
-        return F.pmod(F.xxhash64("node"), parts)
-
-    def every(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    def own_or_every(count: str, has_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        return F.explode(F.when(has_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     seats = materialize(seats.join(words.drop("words"), "node"), "seats")
     grid = parts("probes").alias("rows"), parts("probed").alias("columns")
     hosts = seats.groupBy("host").agg(*grid)
     seats = Salting.measure(seats, ["host"]).join(seats, hosts.dropna(), "node")
-    probing = seats.where("probes").withColumns({"row": own("rows"), "column": every("columns")})
-    probed = seats.where("probed").withColumns(
-        {"probes": F.lit(False), "row": every("rows"), "column": own("columns")}
+    roles = F.array(F.when(F.col("probes"), True), F.when(F.col("probed"), False))
+    tiles = (
+        seats.withColumn("probes", F.explode(F.array_compact(roles)))
+        .withColumn("row", own_or_every("rows", F.col("probes")))
+        .withColumn("column", own_or_every("columns", ~F.col("probes")))
+        .join(words.drop("length"), "node")
+        .groupBy("host", "row", "column")
     )
-    seated = probing.unionByName(probed).join(words.drop("length"), "node")
-    tiles = seated.groupBy("host", "row", "column")
     return materialize(tiles.applyInArrow(link, "a long, b long"), "links")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """The links lie in many small files. The more a task merges, the fewer passes follow."""
+    return connected_components(links.coalesce(links.count() // LINKS_PER_CHUNK + 1))
+
+
 def _classes(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """``digest``, ``leader`` and ``class_size`` for the texts whose class has several rows."""
     linked = nodes.drop("keys").join(components, "node", "left")

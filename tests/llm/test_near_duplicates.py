@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from breachlens.llm import near_duplicates, queries
 from breachlens.llm.order_minhash import OrderMinHash, banded_distance
@@ -87,6 +88,19 @@ def test_classes_equal_brute_force(spark, as_if_large, monkeypatch):
     assert 10 <= len({expected[i] for i in range(120)}) < 110 and sizes[120] == len(chain)
 
 
+def test_a_bucket_of_unrelated_families_loses_no_link(spark, monkeypatch):
+    def in_one_bucket(*arguments):
+        return sketches(*arguments).withColumn("keys", F.array(F.lit(0)))
+
+    sketches, draw = near_duplicates._sketches, random.Random(1)
+    monkeypatch.setattr(near_duplicates, "_sketches", in_one_bucket)
+    bases = [prose(0, 30) * 2 + prose(family, 44) for family in range(1, 21)] * 5
+    texts = {n: edited(base, draw.sample(range(104), 3)) for n, base in enumerate(bases)}
+    found = near_duplicates.classify(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.class_id for row in found} == classes_by_brute_force(texts)
+    assert 20 < sum(row.keep for row in found) < 95
+
+
 def test_one_row_of_each_class_stays(spark):
     long = text(1, 30_000)
     copies = [(50, f"{long} and more"), (None, "ONE, ID"), (51, "?!"), (52, "?!"), (53, "...")]
