@@ -14,7 +14,7 @@ from breachlens.operators import broadcasts
 MIN_BUCKETS = 16_384
 BUCKETS_PER_TASK = 16
 # Fewer rows than this overload no task.
-MIN_PART_ROWS = 5_000
+MIN_PART_ROWS = 250
 
 
 @dataclass(frozen=True)
