@@ -13,8 +13,6 @@ from breachlens.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import plan_of, write_dataset
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +21,8 @@ def spark(tmp_path_factory):
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs gain nothing from the optimizing compiler or from checksum files.
-        .config("spark.driver.extraJavaOptions", QUICK_START)
+        # Thousands of tiny jobs need room for their generated code, and no checksum files.
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

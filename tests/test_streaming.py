@@ -63,6 +63,15 @@ class Landing:
         assert_rows(self.warehouse.read(table), run_sql(self.data.folder, statement(query)))
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Each shuffle partition opens a state store of its own in every batch."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 @pytest.fixture
 def landing(spark, awkward, tmp_path) -> Landing:
     return Landing(Views(spark, awkward), tmp_path)
