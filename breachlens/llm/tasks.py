@@ -22,6 +22,8 @@ Columns = Mapping[str, Any]
 
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2**20
+# By default Spark hands over thousands of texts at once, and both sides hold them several times.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 _applications_with_package: set[str] = set()
 
@@ -45,12 +47,13 @@ def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each task into the columns of the schema."""
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -67,7 +70,14 @@ def slices(
             yield batch.slice(first, end - first)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Send the library along, and bound Arrow batches unless the session has its own bound."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it came as an archive anyway."""
     context, package = spark.sparkContext, Path(breachlens.__file__).parent
     if context.applicationId in _applications_with_package or not package.is_dir():

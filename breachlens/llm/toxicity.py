@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachlens.llm.corpus import texts_of, whole_text
-from breachlens.llm.tasks import ship_package, slices
+from breachlens.llm.tasks import prepare_executors, slices
 from breachlens.llm.toxicity_model import Example, ToxicityModel
 from breachlens.scratch import materialize
 
@@ -58,7 +58,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
 
     A null or empty text scores like any text without a suspicious window.
     """
-    ship_package(spark)
+    prepare_executors(spark)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(pa.record_batch({"text": batch}) for batch in batches):

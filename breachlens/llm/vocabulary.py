@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from breachlens.llm.arrays import as_lists, offsets_of, ranges
 
 # Larger slices repeat more of their words, which are encoded once.
-ENCODING_SLICE_BYTES = 6 * 2**20
+ENCODING_SLICE_BYTES = 2 * 2**20
 # Longer pre-tokens are too few to be merged side by side.
 _WIDEST_MATRIX = 48
 
