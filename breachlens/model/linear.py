@@ -113,7 +113,7 @@ class Trainer:
             *(slot.alias(f"slot_{n}") for n, (slot, _) in enumerate(terms)),
             *(value.alias(f"value_{n}") for n, (_, value) in enumerate(terms)),
         )
-        self._design = materialize(design.coalesce(census.solver_tasks), "design")
+        self._design = materialize(design, "design").coalesce(census.solver_tasks)
         self._terms = len(terms)
         self._start = np.append(np.zeros(encoding.size), np.log(odds))
         self._encoding = encoding
