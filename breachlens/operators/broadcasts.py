@@ -1,6 +1,6 @@
 """Broadcasting behind a check of the real size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A table is broadcast only within both of these limits.
@@ -9,9 +9,13 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def fetch_if_small(aggregate: DataFrame) -> DataFrame | None:
-    """Compute a narrow aggregate now and return it in memory, or ``None`` if it is too large."""
-    fetched = aggregate.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
+    """Compute a narrow aggregate now and return it in memory, or ``None`` if it is too large.
+
+    Its text columns are measured on an executor, and stay there if they exceed the limit.
+    """
+    fetched = _without_excess_text(aggregate.limit(MAX_BROADCAST_ROWS + 1)).toArrow()
+    fits, fetched = fetched["_fits"].to_numpy().all(), fetched.drop_columns("_fits")
+    if not fits or fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
         return None
     return aggregate.sparkSession.createDataFrame(fetched, aggregate.schema)
 
@@ -24,3 +28,14 @@ def broadcast_if_small(aggregate: DataFrame) -> DataFrame:
     """
     fetched = fetch_if_small(aggregate)
     return aggregate if fetched is None else F.broadcast(fetched)
+
+
+def _without_excess_text(rows: DataFrame) -> DataFrame:
+    """Add ``_fits``, whether all texts together are within the limit; if not, make them null."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    if not texts:
+        return rows.withColumn("_fits", F.lit(True))
+    row_bytes = sum(F.zeroifnull(F.octet_length(name)).cast("bigint") for name in texts)
+    fits = F.sum(row_bytes).over(Window.partitionBy()) <= MAX_BROADCAST_BYTES
+    kept = {name: F.when(F.col("_fits"), F.col(name)) for name in texts}
+    return rows.withColumn("_fits", fits).withColumns(kept)

@@ -109,6 +109,20 @@ def test_only_a_small_table_is_broadcast(spark):
     assert broadcast_if_small(largest) is not largest
 
 
+def test_texts_that_are_too_long_to_broadcast_are_not_fetched(spark, monkeypatch):
+    short, long = (spark.range(40).selectExpr(f"repeat(id, {n}) AS text") for n in (2, 2**20))
+    fetched, to_arrow = [], type(short).toArrow
+
+    def recorded(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(short), "toArrow", recorded)
+    assert sorted(broadcast_if_small(short).collect()) == sorted(short.collect())
+    assert broadcast_if_small(long) is long
+    assert max(table.nbytes for table in fetched) < 1000
+
+
 def test_salting_cuts_up_a_frequent_key_and_leaves_the_others_whole(spark):
     rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key")
     parts = rows.groupBy("key", Salting.measure(rows, ["key"]).salt("id")).count()
