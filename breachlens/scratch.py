@@ -15,13 +15,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in this run's own folder under ``spark.checkpoint.dir``; it ends with the run."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{fresh_name(label)}"
+    return f"{_scope_folder.get() or run_folder(spark)}/{fresh_name(label)}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release a block's scratch tables when it ends. No DataFrame that reads one may leave it."""
-    with passing_folder(spark, _run_folder(spark), "scope") as folder:
+    with passing_folder(spark, run_folder(spark), "scope") as folder:
         token = _scope_folder.set(folder)
         try:
             yield
@@ -49,7 +49,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """This run's own folder, for files that must outlive every ``scratch_scope``."""
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = make_temporary_folder(spark, shared, "breachlens")
