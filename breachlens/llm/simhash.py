@@ -21,7 +21,6 @@ MAX_TERM_WEIGHT = 32
 MAX_BUCKET = 1024
 # A table's key is so many blocks. A radius of 3 then makes 20 tables, with keys of about 32 bits.
 _KEY_BLOCKS = 3
-_HALF = BITS // 2
 
 
 def fingerprints(texts: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -42,17 +41,9 @@ def fingerprints(texts: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFram
     term_bytes = sum(F.coalesce(F.octet_length(word), F.lit(0)) for word in ("word", "next_word"))
     weight = F.least(term_bytes, F.lit(MAX_TERM_WEIGHT))
     votes = terms.withColumns({"term": F.xxhash64("word", "next_word"), "weight": weight})
-    # Each sum counts for two bits, one in each of its halves.
-    sums = [
-        F.expr(f"sum((shiftright(term, {bit}) & {2**_HALF + 1}) * weight) AS for_{bit}")
-        for bit in range(_HALF)
-    ]
+    sums = [F.expr(f"sum(((term >> {bit}) & 1) * weight) AS for_{bit}") for bit in range(BITS)]
     tally = votes.groupBy(*own, "text_hash").agg(F.sum("weight").alias("total"), *sums)
-    bits = [
-        f"(bigint(2 * ((for_{bit} >> {half}) & {2**_HALF - 1}) > total) << {half + bit})"
-        for half in (0, _HALF)
-        for bit in range(_HALF)
-    ]
+    bits = [f"(bigint(2 * for_{bit} > total) << {bit})" for bit in range(BITS)]
     return tally.select(*own, F.expr(" | ".join(bits))).toDF(*key, "fingerprint")
 
 

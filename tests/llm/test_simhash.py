@@ -48,6 +48,12 @@ def test_fingerprints_equal_voting_in_a_loop(spark, built_ins_only, rows):
     assert Counter(simhash.fingerprints(documents(spark, rows)).collect()) == expected
 
 
+def test_a_row_that_is_repeated_for_billions_of_votes_keeps_its_fingerprint(spark):
+    content = "incomprehensible " * 1000
+    copies = spark.range(70_000).selectExpr("bigint(NULL) AS doc_id", f"'{content}' AS text")
+    assert simhash.fingerprints(copies).collect() == [(None, fingerprint_by_loop(content))]
+
+
 def test_the_distance_grows_with_the_edit(spark):
     texts = [text(1, 900), f"{text(1, 899)} new", f"{text(1, 600)} {text(2, 300)}", text(3, 900)]
     prints = dict(simhash.fingerprints(documents(spark, enumerate(texts))).collect())
