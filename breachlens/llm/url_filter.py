@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from breachlens.llm.corpus import whole_text
 from breachlens.llm.expressions import let
 from breachlens.llm.logistic import fit_logistic
-from breachlens.operators.skew import Salting
+from breachlens.operators.skew import Salting, unused_name
 from breachlens.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -86,10 +86,15 @@ class UrlModel:
         return cls(contexts, *fit.coefficients.tolist())
 
     def with_scores(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Add the ``score`` and ``p_block`` of each row's ``url``. A URL is scored only once."""
-        scores = _scores(rows.select(whole_text("url").alias("url")).distinct(), self.contexts)
-        keyed = rows.withColumn("digest", _digest(whole_text("url")))
-        scored = Salting.measure(keyed, ["digest"]).join(keyed, scores, spread_by).drop("digest")
+        """Add the ``score`` and ``p_block`` of each row's ``url``, in place of any such columns.
+
+        All other columns stay. A URL is scored only once, and a null one as an empty one.
+        """
+        digest = unused_name(rows, "digest")
+        urls = rows.select(whole_text("url").alias("url")).distinct()
+        scores = _scores(urls, self.contexts).withColumnRenamed("digest", digest)
+        keyed = rows.drop("score").withColumn(digest, _digest(whole_text("url")))
+        scored = Salting.measure(keyed, [digest]).join(keyed, scores, spread_by).drop(digest)
         log_odds = self.intercept + self.slope * F.col("score")
         return scored.withColumn("p_block", 1 / (1 + F.exp(-log_odds)))
 

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from breachlens.llm import queries, url_filter
-from breachlens.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls
+from breachlens.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, apply_rules, judge_urls
 from tests.llm.corpora import PAGES, documents, prose
 from tests.support import read_rows
 
@@ -85,6 +85,14 @@ def test_without_both_kinds_of_example_only_rules_block(spark, urls):
     }
 
 
+def test_a_model_scores_rows_whose_columns_clash_with_its_own(spark):
+    rows = pages(spark, PARTS)
+    scored = UrlModel.fit(apply_rules(rows, queries.URL_RULES)).with_scores(rows, "page_id")
+    assert sorted(scored.columns) == sorted([*rows.columns, "p_block"])
+    found = [(row.digest, type(row.score)) for row in scored.collect()]
+    assert found == [("own", float)] * len(PARTS)
+
+
 def test_the_query_scores_as_a_loop_does(spark, medium, monkeypatch):
     monkeypatch.setattr(url_filter, "MIN_CONTEXT_SHARE", 0.001)
     urls = {page["page_id"]: page["url"] for page in read_rows(medium, "pages")}
