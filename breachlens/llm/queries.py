@@ -111,15 +111,24 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
     return sequence_plan(read_table(spark, sf_dir, "documents"), tokenizer)
 
 
+def training_sequences(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The sequences themselves, each with its token ``ids``, ``bucket`` and ``sequence_id``."""
+    return packing.into_buckets(_pieces(documents, tokenizer))
+
+
 def sequence_plan(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Which ids of which document each sequence holds. A piece fills its sequence from offset 0."""
-    pieces = packing.decompose(documents, _vocabulary(tokenizer), SEQUENCE_END_ID, CONTEXT_TOKENS)
+    pieces = _pieces(documents, tokenizer)
     checksum = F.crc32("ids").alias("ids_crc32")
     plan = packing.into_buckets(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
     offset = F.lit(0).cast("bigint").alias("offset")
     return plan.select(*plan.drop("bucket").columns, offset, "bucket")
 
 
+def _pieces(documents: DataFrame, tokenizer: str | None) -> DataFrame:
+    return packing.decompose(documents, _vocabulary(tokenizer), SEQUENCE_END_ID, CONTEXT_TOKENS)
+
+
 def _held_out() -> Column:
     """Whether a document is in the test third. One without an id isn't, and has no label anyway."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import breachlens
-from breachlens.filesystem import write_bytes
-from breachlens.scratch import scratch_folder
+from breachlens.filesystem import fresh_name, write_bytes
+from breachlens.scratch import run_folder
 
 Columns = Mapping[str, Any]
 
@@ -86,7 +86,8 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{scratch_folder(spark, package.name)}.zip"
+    # An executor that replaces a lost one fetches the archive again, however much later.
+    path = f"{run_folder(spark)}/{fresh_name(package.name)}.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _applications_with_package.add(context.applicationId)
