@@ -5,6 +5,9 @@ A document is cut along the binary digits of its length: 2,500 tokens give piece
 draw batches from. So no sequence crosses documents, and none needs padding.
 """
 
+import json
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +17,12 @@ from breachlens.llm.arrays import as_binary, offsets_of
 from breachlens.llm.corpus import texts_of
 from breachlens.llm.tasks import Columns, map_slices
 from breachlens.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary
-from breachlens.operators.ordering import sequence_in_blocks
+from breachlens.operators.skew import unused_name
 from breachlens.scratch import materialize
 
+# Spark's increasing ids hold the task's number above so many bits, and the row's place below.
+_ROW_BITS = 33
+
 
 def decompose(
     documents: DataFrame, vocabulary: Vocabulary, end_id: int, max_length: int
@@ -57,12 +63,23 @@ def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
 
     The ids count from 0 through one bucket after the other. Within a bucket the order is a
     shuffle that depends on the seed and the pieces alone, so consecutive ids make a batch. Equal
-    pieces get different ids. Buckets are numbered in ranges, and none is sorted in one task.
+    pieces get different ids. Other columns stay, and those that have these two names are replaced.
+
+    The pieces are shuffled once, into even ranges, so no bucket is sorted in one task.
     """
+    pieces = pieces.drop("bucket", "sequence_id")
+    draw, serial = unused_name(pieces, "draw"), unused_name(pieces, "serial")
     order = {
         "bucket": F.bit_count(F.col("length") - 1),
-        "_draw": F.xxhash64(F.lit(seed), *pieces.columns),
-        "_copy": F.monotonically_increasing_id(),
+        draw: F.xxhash64(F.lit(seed), *pieces.columns),
+        serial: F.monotonically_increasing_id(),
     }
-    numbered = sequence_in_blocks(materialize(pieces.withColumns(order), "pieces"), [], list(order))
-    return numbered.select(*pieces.columns, "bucket", (F.col("position") - 1).alias("sequence_id"))
+    ranges = materialize(pieces.withColumns(order), "pieces").repartitionByRange(*order)
+    in_order = ranges.sortWithinPartitions(*order).drop(draw, serial)
+    placed = materialize(in_order.withColumn(serial, F.monotonically_increasing_id()), "sequences")
+    own_range = F.shiftright(serial, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(own_range).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    first_ids = F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")
+    sequence_id = first_ids[own_range] + F.col(serial) % 2**_ROW_BITS
+    return placed.withColumn("sequence_id", sequence_id).drop(serial)

@@ -41,6 +41,13 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark, vocabulary):
     assert first == again != other
 
 
+def test_equal_pieces_are_spread_over_tasks_and_keep_their_own_columns(spark, as_if_large):
+    own = [f"'own' AS {name}" for name in ("draw", "serial", "bucket", "sequence_id")]
+    sequences = packing.into_buckets(spark.range(4000).selectExpr("4L AS length", *own))
+    assert sorted(sequences.collect()) == [(4, "own", "own", 2, n) for n in range(4000)]
+    assert len(sequences.inputFiles()) == 8
+
+
 def test_the_longest_sequence_must_be_a_power_of_two(spark, vocabulary):
     with pytest.raises(ValueError, match="power of two"):
         packing.decompose(documents(spark, []), vocabulary, end_id=1, max_length=1000)
