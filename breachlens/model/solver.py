@@ -3,7 +3,7 @@
 The objective is the weighted sum of log losses plus ``penalty`` times half the sum of squared
 weights, with a free intercept. Among trillions of rows, a rare category changes that sum by less
 than its rounding error, and only the penalty decides how overlapping indicators share their effect.
-MLlib's solvers resolve neither. So the gradient is summed in decimals, without rounding error, and
+MLlib's solvers resolve neither. So the gradient's whole and fractional parts are summed apart, and
 the fit ends on the gradient instead of the loss. The method is the same at every size.
 """
 
@@ -67,8 +67,8 @@ def _sums(design: DataFrame, terms: int, weights: np.ndarray, penalty: float) ->
         for m, n in combinations_with_replacement(range(terms), 2)
     ]
     stacked = ", ".join(str(part) for amount in amounts for part in amount)
-    is_gradient = (F.col("i") != _NO_SLOT) & (F.col("j") == _NO_SLOT)
-    exact = F.sum(F.when(is_gradient, F.col("amount").cast("decimal(38, 12)"))).cast("double")
+    # Doubles add whole numbers exactly up to 2**53, and what is left of each amount is small.
+    total = F.sum(F.rint("amount")) + F.sum(F.col("amount") - F.rint("amount"))
     as_array = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
     table = (
         design.withColumn("weights", as_array)
@@ -81,7 +81,7 @@ def _sums(design: DataFrame, terms: int, weights: np.ndarray, penalty: float) ->
         )
         .selectExpr(f"stack({len(amounts)}, {stacked}) AS (i, j, amount)")
         .groupBy("i", "j")
-        .agg(F.coalesce(exact, F.sum("amount")))
+        .agg(total)
         .toArrow()
         .sort_by([("i", "ascending"), ("j", "ascending")])
     )
