@@ -82,7 +82,7 @@ def enriched(spark):
 
 def test_conversion(spark):
     exports = CsvTexts(frame(spark, PORTAL_FILES, [(1, "export.csv", at("2024-04-01"), EXPORT)]))
-    converted = portal.convert_exports(exports)
+    converted = portal.convert_disclosures(portal.parse_exports(exports).disclosures)
     assert_rows(
         converted.select("event_id", "breach_type", "records_affected", "location"),
         [
