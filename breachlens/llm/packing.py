@@ -6,6 +6,7 @@ draw batches from. So no sequence crosses documents, and none needs padding.
 """
 
 import json
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -58,12 +59,13 @@ def decompose(
     return map_slices(texts_of(documents), cut, schema, slice_bytes=ENCODING_SLICE_BYTES)
 
 
-def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
+def into_buckets(pieces: DataFrame, seed: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Add to each piece its ``bucket``, the exponent of its length, and its ``sequence_id``.
 
     The ids count from 0 through one bucket after the other. Within a bucket the order is a
     shuffle that depends on the seed and the pieces alone, so consecutive ids make a batch. Equal
     pieces get different ids. Other columns stay, and those that have these two names are replaced.
+    The columns in ``carry`` have no say in the order.
 
     The pieces are shuffled once, into even ranges, so no bucket is sorted in one task.
     """
@@ -71,7 +73,7 @@ def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
     draw, serial = unused_name(pieces, "draw"), unused_name(pieces, "serial")
     order = {
         "bucket": F.bit_count(F.col("length") - 1),
-        draw: F.xxhash64(F.lit(seed), *pieces.columns),
+        draw: F.xxhash64(F.lit(seed), *pieces.drop(*carry).columns),
         serial: F.monotonically_increasing_id(),
     }
     ranges = materialize(pieces.withColumns(order), "pieces").repartitionByRange(*order)

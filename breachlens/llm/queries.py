@@ -112,21 +112,22 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
 
 
 def training_sequences(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The sequences themselves, each with its token ``ids``, ``bucket`` and ``sequence_id``."""
-    return packing.into_buckets(_pieces(documents, tokenizer))
+    """The sequences themselves: the rows of ``sequence_plan``, each with its token ``ids``."""
+    return _sequences(documents, tokenizer, "ids")
 
 
 def sequence_plan(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Which ids of which document each sequence holds. A piece fills its sequence from offset 0."""
-    pieces = _pieces(documents, tokenizer)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    plan = packing.into_buckets(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
-    offset = F.lit(0).cast("bigint").alias("offset")
-    return plan.select(*plan.drop("bucket").columns, offset, "bucket")
+    return _sequences(documents, tokenizer)
 
 
-def _pieces(documents: DataFrame, tokenizer: str | None) -> DataFrame:
-    return packing.decompose(documents, _vocabulary(tokenizer), SEQUENCE_END_ID, CONTEXT_TOKENS)
+def _sequences(documents: DataFrame, tokenizer: str | None, *carry: str) -> DataFrame:
+    pieces = packing.decompose(documents, _vocabulary(tokenizer), SEQUENCE_END_ID, CONTEXT_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *carry)
+    placed = packing.into_buckets(pieces, carry=carry)
+    offset = F.lit(0).cast("bigint").alias("offset")
+    return placed.select(*placed.drop("bucket", *carry).columns, offset, "bucket", *carry)
 
 
 def _held_out() -> Column:

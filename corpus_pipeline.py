@@ -48,12 +48,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Plan training sequences whose lengths are powers of two, with a checksum of each."""
-    return queries.sequence_plan(docs)
-
-
-def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same pieces as those of ``pack``, with their token ids instead of checksums."""
+    """Build training sequences whose lengths are powers of two: token ids, place and checksum."""
     return queries.training_sequences(docs)
 
 
@@ -79,7 +74,7 @@ def build(spark: SparkSession, corpus: str, output: str) -> list[StageResult]:
 
     A stopped build goes on after its last finished stage when it is started again.
     """
-    return run_stages(spark, [*STAGES[:-1], ("sequences", pack_with_ids)], corpus, output)
+    return run_stages(spark, [*STAGES[:-1], ("sequences", pack)], corpus, output)
 
 
 def main() -> None:

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from breachlens.llm import queries
 from breachlens.scratch import materialize
 from tests.llm.corpora import CLASHING, library_ids, odd_rows, text
 from tests.llm.test_toxicity import LABELS, labelled
-from tests.support import arrow_table
+from tests.support import arrow_table, assert_rows
 
 COLUMNS = {
     "doc_id": "bigint",
@@ -74,3 +75,15 @@ def test_a_build_ends_in_the_token_ids_of_the_cleaned_documents(spark, tmp_path)
     for piece in spark.read.parquet(sequences.folder).orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert ids == {1: [*library_ids(text(1, 900)), 1], 4: [*library_ids("Write to [EMAIL]"), 1]}
+
+
+def test_the_last_stage_gives_the_token_ids_of_the_planned_sequences(spark, tmp_path):
+    rows = [(1, text(1, 3000)), (2, None), (3, text(3, 20))]
+    folder = write_corpus(tmp_path, rows, [], [])
+    _, pack = corpus_pipeline.STAGES[-1]
+    sequences = pack(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    ids = {doc_id: [] for doc_id, _ in rows}
+    for piece in sequences.orderBy("start").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {doc_id: [*library_ids(own), 1] for doc_id, own in rows}
+    assert_rows(sequences.drop("ids"), queries.packed_sequences(spark, folder))
