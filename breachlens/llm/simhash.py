@@ -72,8 +72,9 @@ def near_pairs(rows: DataFrame, radius: int = 3) -> DataFrame:
     difference = F.col("a").bitwiseXOR(F.col("b"))
     first_table = F.coalesce(*(F.when(difference.bitwiseAND(mask) == 0, mask) for mask in tables))
     left, right = (entries.withColumnRenamed("fingerprint", side) for side in "ab")
+    # Spark sizes the entries as if each fingerprint had one, and would broadcast all tables.
     return (
-        left.join(right, "bucket")
+        left.join(right.hint("merge"), "bucket")
         .where((F.col("a") < F.col("b")) & (distance("a", "b") <= radius))
         .where(F.col("bucket.table") == first_table)
         .select("a", "b", distance("a", "b").alias("distance"))
@@ -90,9 +91,9 @@ def with_near_count(rows: DataFrame, spread_by: str, radius: int = 3) -> DataFra
     sizes = materialize(rows.groupBy("fingerprint").count(), "fingerprint-sizes")
     ends = [F.struct(F.col(x).alias("own"), F.col(y).alias("fingerprint")) for x, y in ("ab", "ba")]
     both_ways = near_pairs(sizes, radius).select(F.inline(F.array(*ends)))
-    neighbours = both_ways.join(sizes, "fingerprint")
+    neighbours = both_ways.join(sizes.hint("merge"), "fingerprint")
     counts = sizes.union(neighbours.select("own", "count")).groupBy("fingerprint")
-    counts = counts.agg((F.sum("count") - 1).alias("n_near"))
+    counts = counts.agg((F.sum("count") - 1).alias("n_near")).hint("merge")
     rows = rows.drop("n_near")
     counted = Salting.measure(rows, ["fingerprint"]).join(rows, counts, spread_by, "left")
     return counted.select(*rows.columns, "n_near")

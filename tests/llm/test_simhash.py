@@ -10,7 +10,7 @@ import xxhash
 
 from breachlens.llm import simhash
 from tests.llm.corpora import documents, odd_rows, text
-from tests.support import frame
+from tests.support import frame, plan_of
 
 PRINTS = {"doc_id": "bigint", "fingerprint": "bigint"}
 
@@ -76,3 +76,10 @@ def test_neighbours_are_counted_with_their_copies(spark, as_if_large, count):
     counted = simhash.with_near_count(frame(spark, PRINTS, enumerate(prints)), "doc_id")
     expected = [sum(differing(own, other) <= 3 for other in prints) - 1 for own in prints]
     assert [row.n_near for row in sorted(counted.collect())] == expected
+
+
+def test_the_search_sends_no_block_table_through_the_driver(spark):
+    prints = frame(spark, PRINTS, enumerate(clustered(50)))
+    counted = simhash.with_near_count(prints, "doc_id")
+    assert len(counted.collect()) == 50
+    assert "BroadcastExchange" not in plan_of(counted)
