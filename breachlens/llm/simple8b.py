@@ -50,7 +50,7 @@ def pack(ids: np.ndarray) -> Packed:
 
     selectors = densest[firsts]
     words = selectors.astype(np.uint64) << _SELECTOR_SHIFT
-    for selector in np.flatnonzero(SLOT_BITS):
+    for selector in _with_slot_bits(selectors):
         chosen = np.flatnonzero(selectors == selector)
         slots, shifts = _layout(selector)
         words[chosen] |= np.bitwise_or.reduce(codes[firsts[chosen] + slots] << shifts)
@@ -70,7 +70,7 @@ def unpack(packed: Packed, first_block: int = 0, end_block: int = -1) -> np.ndar
     counts = SLOTS[selectors]
     firsts = np.cumsum(counts) - counts
     codes = np.full(counts.sum(), _RUN, np.uint32)
-    for selector in np.flatnonzero(SLOT_BITS):
+    for selector in _with_slot_bits(selectors):
         chosen = np.flatnonzero(selectors == selector)
         slots, shifts = _layout(selector)
         mask = np.uint64(2 ** int(SLOT_BITS[selector]) - 1)
@@ -80,6 +80,11 @@ def unpack(packed: Packed, first_block: int = 0, end_block: int = -1) -> np.ndar
     return ids
 
 
+def _with_slot_bits(selectors: np.ndarray) -> np.ndarray:
+    """The selectors that occur, but for those of runs."""
+    return np.flatnonzero(np.bincount(selectors, minlength=len(SLOTS)) * SLOT_BITS)
+
+
 def _layout(selector: int) -> tuple[np.ndarray, np.ndarray]:
     """The number and lowest bit of each slot, as columns."""
     slots = np.arange(SLOTS[selector])[:, None]
@@ -89,12 +94,16 @@ def _layout(selector: int) -> tuple[np.ndarray, np.ndarray]:
 def _densest_selectors(codes: np.ndarray) -> np.ndarray:
     """For each position, the selector that takes the most ids from there on within the block."""
     too_wide = np.iinfo(np.uint8).max
-    widest = np.pad(_BITS_NEEDED[codes], (0, -len(codes) % BLOCK_IDS), constant_values=too_wide)
+    widths = _BITS_NEEDED.take(codes)
+    widest = np.pad(widths, (0, -len(codes) % BLOCK_IDS), constant_values=too_wide)
     widest = widest.reshape(-1, BLOCK_IDS)
     selectors = np.full(widest.shape, len(SLOTS) - 1, np.uint8)
     # Each selector has at most twice the slots of the next, so two windows of that one cover it.
     for selector in range(len(SLOTS) - 2, -1, -1):
         more = SLOTS[selector] - SLOTS[selector + 1]
         widest = np.maximum(widest[:, :-more], widest[:, more:])
-        selectors[:, : widest.shape[1]] -= widest <= SLOT_BITS[selector]
+        fits = widest <= SLOT_BITS[selector]
+        if not fits.any():
+            break
+        selectors[:, : widest.shape[1]] -= fits
     return selectors.ravel()

@@ -3,13 +3,14 @@
 A string in the vocabulary need not encode as its own token, because earlier merges may cut across
 it. So each one is encoded alone once, before any job runs. Pre-tokens that equal a proven string
 are then looked up, and only the others are merged, each distinct one once per slice of texts.
+Each worker also remembers the ids of recent words, so most words of a slice aren't encoded at all.
 """
 
 import json
 import re
 import string
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from breachlens.llm.arrays import as_lists, offsets_of, ranges
+from breachlens.llm.word_cache import WordCache
 
 # Larger slices repeat more of their words, which are encoded once.
 ENCODING_SLICE_BYTES = 2 * 2**20
 # Longer pre-tokens are too few to be merged side by side.
 _WIDEST_MATRIX = 48
+_PLACE_BITS = _WIDEST_MATRIX.bit_length()
 
 # The byte-level alphabet: printable bytes stand for themselves, the others for U+0100 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -59,14 +62,18 @@ class Vocabulary:
         self._library = Tokenizer.from_str(definition)
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         symbols = _to_symbols(bytes(range(256)))
-        self._byte_ids = np.array([ids[symbol] for symbol in symbols], np.int32)
-        self._last_byte_ids = np.array([ids[symbol + word_end] for symbol in symbols], np.int32)
+        # Each byte within a pre-token, and then each byte at its end.
+        symbol_ids = [ids[symbol + end] for end in ("", word_end) for symbol in symbols]
+        self._symbol_ids = np.array(symbol_ids, np.int32)
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
+        rights, lefts = np.meshgrid(self._symbol_ids, self._symbol_ids)
+        self._symbol_ranks = self._ranks(lefts.ravel(), rights.ravel())
 
         special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self._largest_id = max(*ids.values(), *special.values())
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         proven = {_SPECIAL + content.encode(): token for content, token in special.items()}
@@ -77,11 +84,13 @@ class Vocabulary:
         self._whole_ids = pa.array([[token] for token in proven.values()], pa.list_(pa.int32()))
         self._by_words = self._cuts_like_plain_words()
 
+    def __getstate__(self) -> dict:
+        """Remembered words stay in the process that saw them."""
+        return {name: value for name, value in vars(self).items() if name != "_recent_words"}
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many belong to each text."""
-        encoded = _expand(
-            self._words(texts), lambda words: _expand(self._pre_tokens(words), self._ids)
-        )
+        encoded = _expand(self._words(texts), self._word_ids)
         offsets = encoded.offsets.to_numpy()
         return np.insert(encoded.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
 
@@ -112,6 +121,19 @@ class Vocabulary:
             return pc.ascii_split_whitespace(texts)
         return as_lists(texts, np.ones(len(texts), np.int64))
 
+    @cached_property
+    def _recent_words(self) -> WordCache:
+        return WordCache(self._largest_id)
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        def encode_and_keep(new: pa.Array) -> pa.ListArray:
+            ids = _expand(self._pre_tokens(new), self._ids)
+            self._recent_words.keep(new, ids)
+            return ids
+
+        held, recalled = self._recent_words.recall(words)
+        return _either(words, held, lambda _: recalled, encode_and_keep)
+
     def _pre_tokens(self, words: pa.Array) -> pa.ListArray:
         plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._by_words
         return _either(words, plain, _cut_plain, self._cut_by_library)
@@ -135,10 +157,9 @@ class Vocabulary:
         return np.asarray(pc.is_in(pre_tokens, self.whole_tokens))
 
     def _ids(self, pre_tokens: pa.Array) -> pa.ListArray:
-        def look_up(whole: pa.Array) -> pa.ListArray:
-            return self._whole_ids.take(pc.index_in(whole, self.whole_tokens))
-
-        return _either(pre_tokens, self._is_whole(pre_tokens), look_up, self._merge)
+        places = pc.index_in(pre_tokens, self.whole_tokens)
+        whole = self._whole_ids.take(places.drop_null())
+        return _either(pre_tokens, np.asarray(places.is_valid()), lambda _: whole, self._merge)
 
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         def one_by_one(long: pa.Array) -> pa.ListArray:
@@ -152,32 +173,47 @@ class Vocabulary:
         return [token.id for token in self._library.model.tokenize(symbols)]
 
     def _merge_side_by_side(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """Pre-tokens of one width form a matrix. A merge moves a row to the next narrower one."""
+        """Pre-tokens of one width form a matrix. A merge moves one to the next narrower matrix.
+
+        The ranks of its pairs move along, so only the two pairs beside a merge are looked up anew.
+        """
         lengths = pc.binary_length(pre_tokens).to_numpy()
         offsets = offsets_of(lengths)
-        content = np.frombuffer(pre_tokens.buffers()[2], np.uint8, offsets[-1])
-        ids = self._byte_ids[content]
-        ids[offsets[1:] - 1] = self._last_byte_ids[content[offsets[1:] - 1]]
-        counts, widest = lengths.copy(), lengths.max(initial=0)
-        rows, matrix = np.empty(0, np.int64), np.empty((0, widest), np.int32)
+        symbols = np.frombuffer(pre_tokens.buffers()[2], np.uint8, offsets[-1]).astype(np.int64)
+        symbols[offsets[1:] - 1] += 256
+        ids = self._symbol_ids.take(symbols)
+        first_ranks = self._symbol_ranks.take(symbols[:-1] * len(self._symbol_ids) + symbols[1:])
+        counts, widest = lengths.copy(), lengths.max(initial=1)
+        active, matrix = np.empty(0, np.int64), np.empty((widest, 0), np.int32)
+        ranks = matrix[1:]
         for width in range(widest, 1, -1):
-            arriving, columns = np.flatnonzero(lengths == width), np.arange(width)
-            rows = np.concatenate([rows, arriving])
-            matrix = np.concatenate([matrix, ids[offsets[arriving, None] + columns]])
-            pairs = matrix[:, :-1].astype(np.int64) << 32 | matrix[:, 1:]
-            # A pair without a merge is at -1, which is the last rank when read as unsigned.
-            ranks = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
-            at = ranks.view(np.uint64).argmin(axis=1)
-            rank = ranks[np.arange(len(rows)), at]
-            done = rank < 0
-            ids[offsets[rows[done], None] + columns] = matrix[done]
-            rows, matrix, at, rank = rows[~done], matrix[~done], at[~done], rank[~done]
-            matrix = np.where(columns[:-1] < at[:, None], matrix[:, :-1], matrix[:, 1:])
-            matrix[np.arange(len(rows)), at] = self._merged_ids[rank]
-            counts[rows] -= 1
-        ids[offsets[rows]] = matrix.ravel()
+            arriving = np.flatnonzero(lengths == width)
+            places = np.arange(width, dtype=np.int32)[:, None]
+            active, cells = np.concatenate([active, arriving]), offsets[arriving] + places
+            matrix = np.hstack([matrix, ids.take(cells)])
+            ranks = np.hstack([ranks, first_ranks.take(cells[:-1])])
+            best = (ranks << _PLACE_BITS | places[:-1]).min(axis=0)
+            merges = best >> _PLACE_BITS < len(self._pairs)
+            done, going = np.flatnonzero(~merges), np.flatnonzero(merges)
+            ids[offsets[active[done]] + places] = matrix.take(done, axis=1)
+            counts[active[done]] = width
+            active, best = active[going], best[going]
+            at, merged = best & 2**_PLACE_BITS - 1, self._merged_ids.take(best >> _PLACE_BITS)
+            matrix = _without_place(matrix.take(going, axis=1), at)
+            ranks = _without_place(ranks.take(going, axis=1), at)
+            own = at.astype(np.int64) * len(at) + np.arange(len(at))
+            matrix.put(own, merged)
+            beside = np.concatenate([own[at > 0] - len(at), own[at < width - 2]])
+            ranks.put(beside, self._ranks(matrix.take(beside), matrix.take(beside + len(at))))
+        counts[active] = 1
+        ids[offsets[active]] = matrix.ravel()
         return as_lists(ids[ranges(offsets[:-1], counts)], counts)
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair's merge; after all others for a pair that has none."""
+        found = self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
+        return np.minimum(found.view(np.uint64), len(self._pairs)).astype(np.int32)
+
 
 @cache
 def load_vocabulary(path: str) -> Vocabulary:
@@ -204,6 +240,12 @@ def _cut_plain(words: pa.Array) -> pa.ListArray:
     return as_lists(pre_tokens, np.count_nonzero(lengths, axis=1))
 
 
+def _without_place(matrix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Drop one place from each column. Multiplying by the choice is quicker than branching."""
+    is_before = np.arange(len(matrix) - 1, dtype=np.int32)[:, None] < at
+    return matrix[1:] + (matrix[:-1] - matrix[1:]) * is_before
+
+
 def _expand(lists: pa.ListArray, work: _ToLists) -> pa.ListArray:
     """Replace each item of the lists by the items that the work gives for it."""
     items = lists.values.dictionary_encode()
