@@ -12,7 +12,7 @@ from breachlens.functions.dates import DATE_FORMATS
 from breachlens.plans import portal
 from breachlens.scratch import materialize
 from breachlens.session import concurrently
-from breachlens.sources.csv_documents import CsvDocuments, write_csv
+from breachlens.sources.csv_documents import CsvDocuments, write_csv, write_csv_documents
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def convert_exports(
 
     def write_breaches() -> DataFrame:
         converted = materialize(portal.convert_disclosures(disclosures, source_url), "converted")
-        write_csv(_by_export(converted), f"{output}/breaches", "file_id")
+        write_csv_documents(_by_export(converted), f"{output}/breaches", "file_id")
         return converted.select(*_EXPORT_COLUMNS)
 
     def write_unusable() -> int:

@@ -1,10 +1,17 @@
 """CSV documents whose headers differ, read from a table of texts or from files."""
 
+import os
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens import filesystem
 from breachlens.functions.csv_text import csv_cells, csv_records, first_csv_record
 from breachlens.functions.evaluation import computed_once
 from breachlens.operators.broadcasts import broadcast_if_small
@@ -26,6 +33,8 @@ _BLOCK_BITS = 12
 # Spark's reader sets memory aside for so many cells in each file, and fails on a longer record.
 _MOST_CELLS = 2**20
 _FILES_NAMED_IN_ERRORS = 5
+# What stands for null in the name of a partition's folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class CsvDocuments(ABC):
@@ -132,6 +141,46 @@ def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     rows.write.partitionBy(*folder_columns).options(**CSV_DIALECT).csv(path)
 
 
+def write_csv_documents(rows: DataFrame, path: str, document: str) -> None:
+    """``write_csv`` for very many subfolders, one per whole number in the column ``document``.
+
+    Within a partition, the rows of one document must follow one another.
+
+    On a mounted file system, Hadoop starts a process to set the mode of each file and folder, and
+    the driver then moves the folders one by one. So there the tasks write the files themselves,
+    into a draft that is renamed once when all are whole.
+    """
+    spark = rows.sparkSession
+    path = filesystem.absolute(spark, path)
+    if not path.startswith("file:"):
+        write_csv(rows, path, document)
+        return
+    columns = rows.drop(document).columns
+    lines = rows.select(document, F.to_csv(F.struct(*columns), CSV_DIALECT).cast("binary"))
+    with filesystem.passing_folder(spark, path.rpartition("/")[0], "_draft") as draft:
+        _write_lines(lines, f"{draft.removeprefix('file:')}/{document}=", ",".join(columns))
+        filesystem.write_bytes(spark, f"{draft}/_SUCCESS", b"")
+        filesystem.rename(spark, draft, path)
+
+
+def _write_lines(lines: DataFrame, folder_prefix: str, header: str) -> None:
+    """Write numbered lines to their number's folder. A task that is retried replaces its files."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for number, own in groupby(pairs, itemgetter(0)):
+            folder = f"{folder_prefix}{_NULL_FOLDER if number is None else number}"
+            os.makedirs(folder, exist_ok=True)
+            with open(f"{folder}/.attempt-{task.taskAttemptId()}", "wb") as file:
+                file.write(f"{header}\n".encode())
+                file.writelines(line + b"\n" for _, line in own)
+            os.replace(file.name, f"{folder}/part-{task.partitionId():05d}.csv")
+        return iter(())
+
+    lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()
+
+
 def _missing_cells() -> Column:
     return F.array_except(F.lit(list(REQUIRED_BREACH_CELLS)), F.coalesce("header", F.array()))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from breachlens.jobs.conversion import convert_archive, convert_exports
 from breachlens.plans import catalog, enrichment, loads, portal
-from breachlens.sources import inputs, landed_files
+from breachlens.sources import csv_documents, inputs, landed_files
 from breachlens.sources.csv_documents import CsvFiles, CsvTexts, breach_loads_from
 from breachlens.sources.dataset import Dataset
 from tests.awkward_data import HEADERS
@@ -183,3 +183,28 @@ def test_responses_read_alike_from_json_lines_and_from_the_table(spark, awkward,
     from_table = Dataset(spark, awkward).read("nvd_responses")
     sources = landed_files.read_responses(spark, path), from_table
     assert_rows(*map(enrichment.read_responses, sources))
+
+
+def test_each_document_is_one_file_with_the_bytes_that_spark_writes(spark, tmp_path):
+    cells = [None, "", " a ", 'b,"c"', "d\r\ne\n", "\r", "#é\\", "\t"]
+    records = [(n, first, last) for n in (-1, 2**62, None) for first in cells for last in cells]
+    rows = frame(spark, {"n": "bigint", "first": "string", "last": "string"}, records)
+    rows = rows.repartition(2, "n").sortWithinPartitions(*rows.columns)
+    own, by_spark = tmp_path / "out %20" / "own", tmp_path / "by-spark"
+    csv_documents.write_csv_documents(rows, str(own), "n")
+    csv_documents.write_csv(rows, str(by_spark), "n")
+    written, expected = (
+        sorted((file.parent.name, file.read_bytes()) for file in files)
+        for files in (own.glob("*/*"), by_spark.glob("*/*.csv"))
+    )
+    assert written == expected and len(written) == 3
+    assert list(own.parent.iterdir()) == [own]
+
+
+def test_documents_appear_only_when_all_are_written(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(
+        "id div 10000 AS n", "if(id = 29999, raise_error('stop'), id) AS cell"
+    )
+    with pytest.raises(Exception, match="stop"):
+        csv_documents.write_csv_documents(rows, str(tmp_path / "documents"), "n")
+    assert not (tmp_path / "documents").exists()
