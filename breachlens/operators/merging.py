@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachlens.operators import broadcasts
+from breachlens.operators.key_filter import MAY_MATCH, mark_candidates
 from breachlens.tables import Table
 
 
@@ -25,13 +27,20 @@ def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(F.struct(*key).alias("key")).distinct().select("key.*")
 
 
-def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def matching(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int = 0
+) -> DataFrame:
     """The stored rows whose key occurs in the batch.
 
     Unlike an outer join from the batch, this lets Spark broadcast a small batch, so that the
-    large table is scanned but not shuffled.
+    large table is scanned but not shuffled. If ``batch_rows`` says that the batch is too large for
+    that, a filter of its keys is broadcast instead, and only the rows that pass it are shuffled.
     """
-    return stored.join(distinct_keys(batch, key), list(key), "left_semi")
+    candidates = _candidates(stored, batch, key, batch_rows)
+    if batch_rows <= broadcasts.MAX_BROADCAST_ROWS:
+        return candidates
+    # Spark would move a semi join ahead of the filter.
+    return candidates.join(batch.select(*key).distinct().hint("merge"), list(key))
 
 
 def upsert_rows(
@@ -102,12 +111,35 @@ def before_streaming(name: str) -> Column:
     return F.when(F.isnull("last_position"), F.col(name)).otherwise(F.col(f"original_{name}"))
 
 
-def overlay(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, with the changed rows in place of those that share their key."""
-    kept = stored.join(changed, list(key), "left_anti")
+def overlay(
+    stored: DataFrame, changed: DataFrame, key: Sequence[str], changed_rows: int = 0
+) -> DataFrame:
+    """The stored rows, with the changed rows in place of those that share their key.
+
+    If ``changed_rows`` says that their keys are too many to broadcast, the stored rows are scanned
+    twice, and only those that pass a filter of the keys are shuffled.
+    """
+    if changed_rows <= broadcasts.MAX_BROADCAST_ROWS:
+        kept = stored.join(changed, list(key), "left_anti")
+    else:
+        marked = mark_candidates(stored, changed, key, changed_rows)
+        keys = changed.select(*key, F.lit(True).alias("_is_changed"))
+        # Spark would move an anti join ahead of the filter.
+        checked = marked.where(MAY_MATCH).join(keys.hint("merge"), list(key), "left")
+        spared = checked.where(F.isnull("_is_changed")).drop("_is_changed")
+        kept = marked.where(~F.col(MAY_MATCH)).unionByName(spared).drop(MAY_MATCH)
     return changed.select(*stored.columns).unionByName(kept)
 
 
+def _candidates(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
+) -> DataFrame:
+    """The stored rows whose key occurs in the batch and, if that is large, a few others."""
+    if batch_rows <= broadcasts.MAX_BROADCAST_ROWS:
+        return stored.join(distinct_keys(batch, key), list(key), "left_semi")
+    return mark_candidates(stored, batch, key, batch_rows).where(MAY_MATCH).drop(MAY_MATCH)
+
+
 def _first_and_last(batch: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
     position = F.struct(*order)
     return batch.groupBy(*table.key).agg(

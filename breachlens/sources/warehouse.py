@@ -82,15 +82,14 @@ class Warehouse:
         With ``keys``, which has some of the key's columns, only the rows that match are given.
         """
         pointer = self._existing_pointer(table)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else matching(rows, keys, keys.columns)
-
-        rows = wanted(self._published_rows(table, pointer))
+        rows = self._published_rows(table, pointer)
+        if keys is not None:
+            rows = matching(rows, keys, keys.columns, _rows_to_join(pointer, keys))
         if folders := self._changes(table, pointer):
-            schema = ddl({**table.stored_columns, _BATCH: "int"})
-            changes = wanted(self.spark.read.schema(schema).parquet(*folders))
-            rows = overlay(rows, latest_per_key(changes, table.key, [_BATCH]), table.key)
+            changes = self._appended_rows(table, folders)
+            count = _rows_to_join(pointer, changes) if keys is None else 0
+            changes = changes if keys is None else matching(changes, keys, keys.columns)
+            rows = overlay(rows, _latest(table, changes, len(folders)), table.key, count)
         return rows.select(*(table.stored_columns if with_positions else table.columns))
 
     def replace(self, table: Table, rows: DataFrame, basis: str | None = None) -> int:
@@ -198,6 +197,10 @@ class Warehouse:
         names = filesystem.list_names(self.spark, folder)
         return pointer.shared_changes + [f"{folder}/{n}" for n in names if n.startswith("batch-")]
 
+    def _appended_rows(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = ddl({**table.stored_columns, _BATCH: "int"})
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _write_checked(self, table: Table, rows: DataFrame, path: str) -> int:
         rows.write.parquet(path)
         return enforce_constraints(self.spark.read.schema(rows.schema).parquet(path), table)
@@ -213,3 +216,14 @@ class Warehouse:
         else:
             rows.write.parquet(self._path(table, name))
         self._publish(table, _Pointer(self._pointer(table).number + 1, name, bucket_count))
+
+
+def _rows_to_join(pointer: _Pointer, rows: DataFrame) -> int:
+    """The number of the rows; or 0 if the table is empty or bucketed, and so is never shuffled."""
+    return rows.count() if pointer.folder and not pointer.buckets else 0
+
+
+def _latest(table: Table, appended: DataFrame, batches: int) -> DataFrame:
+    """Each key's last appended row. Within one batch, keys are known to be unique."""
+    latest = appended if batches == 1 else latest_per_key(appended, table.key, [_BATCH])
+    return latest.drop(_BATCH)

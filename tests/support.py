@@ -1,7 +1,8 @@
 """Building small inputs, comparing results and stopping jobs."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -88,6 +89,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, filesystem.fresh_name("counted"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 
