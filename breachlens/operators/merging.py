@@ -50,9 +50,9 @@ def upsert_rows(
 
     The batch's last row in the order gives all values, nulls included. The stamp stays that of
     the stored row; for a new key it is that of the batch's first row. ``was_stored`` tells the two
-    apart, and the order columns are those of the last row.
+    apart, and the order columns are those of the last row. The batch is counted now.
     """
-    stamps = matching(stored, batch, table.key).select(
+    stamps = _candidates(stored, batch, table.key, batch.count()).select(
         *table.key, F.col(table.stamp).alias("_stored_stamp")
     )
     joined = _first_and_last(batch, table, order).join(stamps, list(table.key), "left")

@@ -103,17 +103,24 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Rewrite the table with the rows in place of those with their key; return their number.
 
-        Only the new rows are checked. A bucketed table is merged without being shuffled.
+        Only the new rows are checked. A bucketed table is merged without being shuffled; of any
+        other, little more than the replaced rows is.
         """
         pointer = self._pointer(table)
-        has_changes = bool(self._changes(table, pointer))
-        if not (pointer.folder or has_changes):
+        folders = self._changes(table, pointer)
+        if not (pointer.folder or folders):
             return self.replace(table, rows)
         rows = materialize(table.conform(rows), "upserted")
         if count := enforce_constraints(rows, table):
-            changed = rows.repartition(pointer.buckets, *table.key) if pointer.buckets else rows
-            merged = overlay(self.read(table, with_positions=True), changed, table.key)
-            self._rewrite(table, merged, pointer.buckets, is_in_buckets=not has_changes)
+            changed, changed_rows = rows, count
+            if folders:
+                appended = self._appended_rows(table, folders)
+                changed = overlay(_latest(table, appended, len(folders)), rows, table.key, count)
+                changed_rows += appended.count()
+            if pointer.buckets:
+                changed, changed_rows = changed.repartition(pointer.buckets, *table.key), 0
+            merged = overlay(self._published_rows(table, pointer), changed, table.key, changed_rows)
+            self._rewrite(table, merged, pointer.buckets, is_in_buckets=True)
         return count
 
     def append(self, table: Table, rows: DataFrame) -> int:

@@ -3,7 +3,7 @@
 import pytest
 
 from breachlens.operators import key_filter
-from breachlens.operators.merging import matching, overlay
+from breachlens.operators.merging import matching, overlay, upsert_rows
 from breachlens.tables import Table
 from tests.support import assert_rows, shuffled_rows
 
@@ -40,3 +40,13 @@ def test_a_streamed_table_is_read_without_being_shuffled(spark, stocked, batch):
     assert sorted(whole) == sorted((str(n), int(n < 100)) for n in range(-100, STORED_ROWS))
     assert sorted(found) == sorted((str(n), 1) for n in range(-100, 100))
     assert 0 < sum(counts) < STORED_ROWS / 4
+
+
+def test_an_upsert_shuffles_little_more_than_the_rows_that_it_replaces(spark, stocked, batch):
+    with shuffled_rows(spark) as counts:
+        rows = upsert_rows(stocked.read(STAMPED), batch.selectExpr("*", "1 n"), STAMPED, ["n"])
+        assert stocked.upsert(STAMPED, rows) == 200
+    kinds = stocked.read(STAMPED).selectExpr("v", "unix_seconds(at) < 100 AS is_new")
+    expected = [(0, False, STORED_ROWS - 100), (1, False, 100), (1, True, 100)]
+    assert_rows(kinds.groupBy("v", "is_new").count(), expected)
+    assert 0 < sum(counts) < STORED_ROWS / 4
