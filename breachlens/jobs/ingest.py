@@ -46,12 +46,17 @@ class IngestReport:
 
 
 def load_exports(
-    warehouse: Warehouse, exports: CsvDocuments, source_url: str = portal.PORTAL_URL
+    warehouse: Warehouse,
+    exports: CsvDocuments,
+    source_url: str = portal.PORTAL_URL,
+    write: Writer | None = None,
 ) -> tuple[IngestReport, DataFrame]:
     """Convert portal exports and upsert them into the raw breach table in landing order.
 
     Also returns the upserted rows, each with the last ``file_id`` that held it and ``was_stored``.
+    Ahead of another upsert, ``write`` may be the warehouse's ``append``, which saves a rewrite.
     """
+    write = write or warehouse.upsert
     warehouse.create(RAW_BREACHES)
     parsed = portal.parse_exports(exports, warehouse.settings.date_formats)
 
@@ -60,7 +65,7 @@ def load_exports(
         converted = materialize(converted, "converted")
         rows = portal.upserted_disclosures(warehouse.read(RAW_BREACHES), converted)
         rows = materialize(rows, "loaded-exports")
-        return converted.count(), warehouse.upsert(RAW_BREACHES, rows), rows
+        return converted.count(), write(RAW_BREACHES, rows), rows
 
     set_aside = partial(warehouse.upsert, rejects.UNUSABLE_EXPORTS, parsed.unusable)
     (submitted, upserted, rows), unusable = concurrently(

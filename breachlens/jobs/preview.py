@@ -30,5 +30,5 @@ def preview_settings(
         old.share(table, in_use)
         new.share(table, in_use)
     concurrently(spark, (partial(full_refresh, copy, landed, as_of) for copy in (old, new)))
-    differences = (column_differences(old.read(t), new.read(t), t) for t in REBUILT_TABLES)
-    return reduce(DataFrame.union, differences)
+    compare = (partial(column_differences, old.read(t), new.read(t), t) for t in REBUILT_TABLES)
+    return reduce(DataFrame.union, concurrently(spark, compare))

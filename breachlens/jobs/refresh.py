@@ -41,9 +41,10 @@ def full_refresh(warehouse: Warehouse, landed: LandedInput, as_of: date) -> Data
     warehouse.create(*CORE_TABLES)
 
     def refresh_breaches() -> None:
-        # Loads come second, so that they win over exports.
+        # Loads come second, so that they win over exports. One rewrite of the table takes in both.
         if landed.exports is not None:
-            ingest.load_exports(warehouse, landed.exports, landed.portal_url)
+            write = warehouse.upsert if landed.breach_loads is None else warehouse.append
+            ingest.load_exports(warehouse, landed.exports, landed.portal_url, write)
         if landed.breach_loads is not None:
             ingest.ingest_breaches(warehouse, landed.breach_loads)
         marts.stage_breaches(warehouse)

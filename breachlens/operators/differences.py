@@ -1,48 +1,86 @@
 """How two versions of a table differ, column by column."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.functions.numbers import or_zero, widened
+from breachlens.operators.merging import matching
+from breachlens.scratch import materialize
 from breachlens.tables import Table
 
 # Doubles that are no further apart than this are equal.
 TOLERANCE = 1e-9
 
+_SIDES = ("old", "new")
+
 
 def column_differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
-    """Per value column, from one join: the keys added and removed, the rows changed, both totals.
+    """Per value column: the keys added and removed, the rows changed, and both totals.
 
     Null equals only null. True counts as 1 in a total, and texts and dates have none.
+
+    The versions are joined now, with one 64-bit digest in place of a row's texts. The texts
+    themselves are shuffled and compared only where the digests differ.
     """
-    sides = [
-        rows.select(*table.key, F.struct(*table.values).alias(side))
-        for side, rows in (("old", old), ("new", new))
-    ]
+    texts = [name for name in table.values if table.columns[name] == "string"]
+    others = [name for name in table.values if name not in texts]
+    summed = [name for name in others if table.columns[name] not in ("date", "timestamp")]
 
     def differs(name: str) -> Column:
         before, after = F.col("old")[name], F.col("new")[name]
         unequal = ~before.eqNullSafe(after)
-        if table.columns[name] == "double":
+        if table.columns.get(name) == "double":
             unequal = F.coalesce(F.abs(after - before) > TOLERANCE, unequal)
         return F.isnotnull("old") & F.isnotnull("new") & unequal
 
+    def changed(name: str) -> Column:
+        return F.count_if(differs(name)).alias(f"changed_{name}")
+
+    def subtotal(side: str, name: str) -> Column:
+        value = F.col(side)[name]
+        exact = value if table.columns[name] == "double" else widened(value.cast("bigint"))
+        return F.sum(exact).alias(f"{side}_{name}")
+
     def total(side: str, name: str) -> Column:
-        value, kind = F.col(side)[name], table.columns[name]
-        if kind in ("string", "date", "timestamp"):
-            return F.lit(None)
-        return or_zero(F.sum(value if kind == "double" else widened(value.cast("bigint"))))
+        return or_zero(F.sum(f"{side}_{name}")) if name in summed else F.lit(None)
+
+    # A hash passes over nulls, so it is also told where they are.
+    digest = F.xxhash64(*texts, *map(F.isnull, texts)) if texts else F.lit(0)
+    both = _side_by_side((old, new), table.key, [*others, digest.alias("_texts")])
+    tallies = both.groupBy(F.when(differs("_texts"), F.struct(*table.key)).alias("reworded")).agg(
+        F.count_if(F.isnull("old")).alias("added"),
+        F.count_if(F.isnull("new")).alias("removed"),
+        *map(changed, others),
+        *(subtotal(side, name) for side in _SIDES for name in summed),
+    )
+    tallies = materialize(tallies, "differences")
+    if texts:
+        keys = tallies.where(F.isnotnull("reworded")).select("reworded.*")
+        count = keys.count()
+        reworded = (matching(rows, keys, table.key, count) for rows in (old, new))
+        by_text = _side_by_side(reworded, table.key, texts).agg(*map(changed, texts))
+        tallies = tallies.unionByName(by_text, allowMissingColumns=True)
 
     lines = [
         F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.count_if(F.isnull("old")).alias("added_rows"),
-            F.count_if(F.isnull("new")).alias("removed_rows"),
-            F.count_if(differs(name)).alias("changed_rows"),
-            *(total(side, name).cast("double").alias(f"{side}_total") for side in ("old", "new")),
+            *(or_zero(F.sum(kind)).alias(f"{kind}_rows") for kind in ("added", "removed")),
+            or_zero(F.sum(f"changed_{name}")).alias("changed_rows"),
+            *(total(side, name).cast("double").alias(f"{side}_total") for side in _SIDES),
         )
         for name in table.values
     ]
-    both = sides[0].join(sides[1], list(table.key), "full")
-    return both.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return tallies.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _side_by_side(
+    versions: Iterable[DataFrame], key: Sequence[str], values: Sequence[Column | str]
+) -> DataFrame:
+    """Each key with its values as the structs ``old`` and ``new``; null where it is absent."""
+    old, new = (
+        rows.select(*key, F.struct(*values).alias(side)) for side, rows in zip(_SIDES, versions)
+    )
+    return old.join(new, list(key), "full")

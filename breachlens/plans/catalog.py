@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.dates import DATE_FORMATS, lenient_date
 from breachlens.functions.text import empty_to_null
+from breachlens.operators.broadcasts import broadcast_if_small
 from breachlens.operators.ordering import with_previous_state
 from breachlens.scratch import materialize
 from breachlens.sources.json_documents import with_document
@@ -82,7 +83,8 @@ def rejected_entries(flattened: DataFrame) -> DataFrame:
 
 def unreadable_feeds(flattened: DataFrame, feeds: DataFrame) -> DataFrame:
     """The feeds whose body is not one well-formed JSON object, as they were fetched."""
-    return feeds.join(flattened.where(F.col("outcome") == "unreadable"), "feed_id", "left_semi")
+    unreadable = flattened.where(F.col("outcome") == "unreadable").select("feed_id")
+    return feeds.join(broadcast_if_small(unreadable), "feed_id", "left_semi")
 
 
 def feed_summary(stored: DataFrame, feeds: DataFrame) -> DataFrame:

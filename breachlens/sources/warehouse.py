@@ -24,6 +24,7 @@ from breachlens.tables import Table, ddl
 log = logging.getLogger(__name__)
 
 _BATCH = "_batch"
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -209,7 +210,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write_checked(self, table: Table, rows: DataFrame, path: str) -> int:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=_COMPRESSION)
         return enforce_constraints(self.spark.read.schema(rows.schema).parquet(path), table)
 
     def _rewrite(
@@ -221,7 +222,7 @@ class Warehouse:
             rows = rows if is_in_buckets else rows.repartition(bucket_count, *table.key)
             buckets.write(rows, self._path(table, name), table, bucket_count)
         else:
-            rows.write.parquet(self._path(table, name))
+            rows.write.parquet(self._path(table, name), compression=_COMPRESSION)
         self._publish(table, _Pointer(self._pointer(table).number + 1, name, bucket_count))
 
 

@@ -171,3 +171,12 @@ def test_trends_follow_the_selection_in_month_order(data, stocked):
         rows = dashboards.industry_trends(mart, selection).collect()
         assert sorted({row.industry for row in rows}) == shown
         assert [row.period_start for row in rows] == sorted(row.period_start for row in rows)
+
+
+def test_a_refresh_rewrites_the_raw_breaches_once_for_exports_and_loads(data, stocked):
+    full_refresh(stocked, landed(data), REFRESHED_AS_OF)
+    assert not [path for path in stocked.unused_folders(tables.RAW_BREACHES) if "/rows-" in path]
+    one_by_one = data.working_copy("breach_events")
+    ingest.load_exports(one_by_one, landed(data).exports)
+    ingest.ingest_breaches(one_by_one, data.read("breach_loads"))
+    assert_rows(stocked.read(tables.RAW_BREACHES), one_by_one.read(tables.RAW_BREACHES))

@@ -3,9 +3,10 @@
 import pytest
 
 from breachlens.operators import key_filter
+from breachlens.operators.differences import column_differences
 from breachlens.operators.merging import matching, overlay, upsert_rows
 from breachlens.tables import Table
-from tests.support import assert_rows, shuffled_rows
+from tests.support import assert_rows, frame, shuffled_rows
 
 STORED_ROWS = 20_000
 STAMPED = Table("test.stamped", {"k": "string", "v": "int", "at": "timestamp"}, ("k",), stamp="at")
@@ -50,3 +51,12 @@ def test_an_upsert_shuffles_little_more_than_the_rows_that_it_replaces(spark, st
     expected = [(0, False, STORED_ROWS - 100), (1, False, 100), (1, True, 100)]
     assert_rows(kinds.groupBy("v", "is_new").count(), expected)
     assert 0 < sum(counts) < STORED_ROWS / 4
+
+
+def test_changed_texts_are_counted_in_their_own_columns(spark, as_if_large):
+    table = Table("test.texts", {"k": "int", "a": "string", "b": "string", "n": "int"}, ("k",))
+    old = [(1, "x", None, 1), (2, "ab", "c", 2), (3, "", "y", 3), (4, "z", "z", 4), (5, "", "", 5)]
+    new = [(1, None, "x", 1), (2, "a", "bc", 9), (3, None, "y", 3), (4, "z", "z", None)]
+    found = column_differences(*(frame(spark, table.columns, rows) for rows in (old, new)), table)
+    expected = [("a", 0, 1, 3, None, None), ("b", 0, 1, 2, None, None), ("n", 0, 1, 2, 15.0, 13.0)]
+    assert_rows(found.drop("table_name"), expected)
